@@ -1,0 +1,62 @@
+"""Jobs that build the tables for load tests: copied, cut to size, or evenly spread."""
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from coppice.datasets import CONNECTIONS, SWEEP_BASE_ROWS, VIEWING, VIEWING_COPIES
+from coppice.operators.cleaning import clean
+from coppice.operators.profiling import subset_coverage
+from coppice.operators.volume import leading_rows, nth_smallest, rebalance, replicate, spread_copies
+from coppice.sources.stored_table import rows_per_partition, store
+from coppice.sources.tables import read_table
+from coppice.specs import Parallelism
+from coppice.workspace import output_folder
+
+# A load-test table gets more files than the cluster has tasks once they would hold more rows than this.
+_ROWS_PER_FILE = 20_000_000
+
+
+def replicate_viewing_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, copies: int = VIEWING_COPIES
+) -> DataFrame:
+    """Store 32 copies of the cleaned history for repeated training runs, and count the copies of each distinct row.
+
+    The table, ``output/copies``, is written in files of even size, and a rerun replaces it.
+    """
+    base = clean(read_table(spark, data_dir, "viewing_history"), VIEWING, keep=["session_id"])
+    n_rows = base.count()
+    files = Parallelism(min_partitions=math.ceil(n_rows * copies / _ROWS_PER_FILE))
+    stored = store(spread_copies(base, n_rows, copies, files), f"{output_folder(spark, output)}/copies")
+    return stored.groupBy(*stored.columns).agg(F.count("*").alias("copies"))
+
+
+def replicate_connection_records(spark: SparkSession, data_dir: str, copies: int = 4) -> DataFrame:
+    """Multiply the raw connections, to put load on a cluster without changing any distribution."""
+    return replicate(read_table(spark, data_dir, "connection_records"), copies)
+
+
+def connection_base_rows(spark: SparkSession, data_dir: str, base_rows: int = SWEEP_BASE_ROWS) -> DataFrame:
+    """Take the 50,000 earliest connections, cleaned, as a repeatable base for scaling runs."""
+    records = read_table(spark, data_dir, "connection_records")
+    return clean(leading_rows(records, "record_id", base_rows), CONNECTIONS, keep=["record_id"])
+
+
+def base_rows_coverage(spark: SparkSession, data_dir: str, base_rows: int = SWEEP_BASE_ROWS) -> DataFrame:
+    """Show which labels and category values the base of scaling runs misses or distorts, against the whole capture."""
+    records = read_table(spark, data_dir, "connection_records")
+    in_base = F.col("record_id") <= nth_smallest(records, "record_id", base_rows)
+    return subset_coverage(clean(records, CONNECTIONS, keep=["record_id"]), CONNECTIONS.indexed, in_base)
+
+
+def rebalance_viewing_history(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    parallelism: Parallelism = Parallelism(cores=3, tasks_per_core=1, min_partitions=80),
+) -> DataFrame:
+    """Rewrite the history as evenly filled partitions in ``output/rebalanced``, and count what each of them holds."""
+    history = read_table(spark, data_dir, "viewing_history")
+    stored = store(rebalance(history, parallelism), f"{output_folder(spark, output)}/rebalanced")
+    return rows_per_partition(stored, parallelism.partitions(spark))

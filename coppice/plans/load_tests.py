@@ -1,0 +1,163 @@
+"""Jobs that put training load on a cluster and time it."""
+
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from coppice.datasets import (
+    ATTACK_TREE,
+    CONNECTION_CSV,
+    CONNECTIONS,
+    PLAN_TREE,
+    SWEEP_BASE_ROWS,
+    VIEWING,
+    VIEWING_COPIES,
+    VIEWING_CSV,
+)
+from coppice.operators.cleaning import clean
+from coppice.operators.evaluation import accuracy
+from coppice.operators.scaling import FULL_SWEEP, RUN_SCHEMA, sweep_report, time_copies
+from coppice.operators.scoring import predicted_class
+from coppice.operators.shaping import report_table
+from coppice.operators.training import Fit, fit_tree, training_rows
+from coppice.operators.volume import any_rows, rebalance, spread_copies
+from coppice.plans.ingest import read_and_report
+from coppice.sources.stored_table import StoredTable, store
+from coppice.sources.tables import read_table
+from coppice.specs import Parallelism
+from coppice.workspace import cached, output_folder
+
+
+def classify_subscription_plans(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    parallelism: Parallelism = Parallelism(),
+    copies: int = VIEWING_COPIES,
+) -> DataFrame:
+    """Train the plan tree on 32 copies of a folder of viewing exports, and report fit time and training accuracy.
+
+    The copies are made and cached before the clock starts, and scored after it stops, so ``fit_seconds`` covers only
+    indexing and fitting.
+    """
+    exports = read_and_report(spark, folder, VIEWING_CSV, output)
+    with cached(spread_copies(clean(exports.rows, VIEWING), exports.n_rows, copies, parallelism)) as rows:
+        train_rows = rows.count()
+        fit = fit_tree(rows, VIEWING, PLAN_TREE)
+        train_accuracy = rows.agg(accuracy(fit.tree)).first()[0]
+    return report_table(
+        spark,
+        [(exports.n_rows, train_rows, train_rows / exports.n_rows, fit.seconds, train_accuracy)],
+        "base_rows long, train_rows long, growth_factor double, fit_seconds double, train_accuracy double",
+    )
+
+
+def connection_scaling_sweep(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    parallelism: Parallelism = Parallelism(),
+    multipliers: Sequence[int] = FULL_SWEEP,
+    base_rows: int = SWEEP_BASE_ROWS,
+) -> DataFrame:
+    """Train on 1 to 256 copies of 50,000 connections from a folder of captures, and report how fit time grows.
+
+    The report, which holds both curves of a scaling chart, is stored as ``output/report``.
+    """
+    output = output_folder(spark, output)
+    captures = read_and_report(spark, folder, CONNECTION_CSV, output)
+    base = clean(any_rows(captures.rows.drop("path"), captures.n_rows, base_rows), CONNECTIONS)
+    runs = time_copies(base, multipliers, CONNECTIONS, ATTACK_TREE, parallelism)
+    report = sweep_report(report_table(spark, runs, RUN_SCHEMA), multipliers).select(
+        "run",
+        "multiplier",
+        F.lit(captures.n_rows).cast("long").alias("source_rows"),
+        "n_rows",
+        "size_gb",
+        "fit_seconds",
+        "gb_per_second",
+        "size_factor",
+        "time_factor",
+    )
+    return store(report, f"{output}/report")
+
+
+def viewing_scaling_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    parallelism: Parallelism = Parallelism(),
+    multipliers: Sequence[int] = (1, 2, 4, 8, 16, 32),
+) -> DataFrame:
+    """Train on 1 to 32 copies of the whole viewing history, to confirm that copies add load but not accuracy.
+
+    Each run is added to ``output/runs`` as it finishes. After a stop, only the missing multipliers are run.
+    """
+    log = StoredTable(spark, f"{output_folder(spark, output)}/runs")
+    done = {run.multiplier for run in log.read().select("multiplier").collect()} if log.versions() else set()
+    missing = [multiplier for multiplier in multipliers if multiplier not in done]
+    if missing:
+        history = clean(read_table(spark, data_dir, "viewing_history"), VIEWING)
+        for run in time_copies(history, missing, VIEWING, PLAN_TREE, parallelism):
+            log.add(report_table(spark, [run], RUN_SCHEMA))
+    return sweep_report(log.read(), multipliers).select(
+        "multiplier", "n_rows", "n_classes", "fit_seconds", "rows_per_second", "time_factor", "train_accuracy"
+    )
+
+
+def partition_count_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Sequence[Parallelism] = (Parallelism(2), Parallelism(1), Parallelism(1, min_partitions=80)),
+) -> DataFrame:
+    """Compare the attack tree's fit time and accuracy under several partition settings.
+
+    Thresholds come from a sample drawn per partition, so the seed alone does not fix the tree. ``n_changed`` counts the
+    rows predicted differently than under the first setting.
+    """
+    cores = Parallelism().available_cores(spark)
+    settings = [replace(setting, cores=cores) for setting in settings]
+
+    def fit_under(rows: DataFrame, setting: Parallelism) -> Fit:
+        with cached(rebalance(rows, setting)) as spread:
+            spread.count()
+            return fit_tree(spread, CONNECTIONS, ATTACK_TREE)
+
+    with training_rows(read_table(spark, data_dir, "connection_records"), CONNECTIONS) as rows:
+        fits = [fit_under(rows, setting) for setting in settings]
+        predictions = [predicted_class(fit.tree) for fit in fits]
+        changed = rows.agg(*(F.count_if(~other.eqNullSafe(predictions[0])) for other in predictions)).first()
+    records = [
+        (s.tasks_per_core, s.min_partitions, cores, s.partitions(spark), f.tree.train_rows, f.seconds)
+        + (f.tree.train_accuracy, n_changed)
+        for s, f, n_changed in zip(settings, fits, changed)
+    ]
+    schema = (
+        "tasks_per_core int, min_partitions int, cores int, n_partitions int, n_rows long, fit_seconds double, "
+        "train_accuracy double, n_changed long"
+    )
+    return report_table(spark, records, schema)
+
+
+def compare_tree_limits(
+    spark: SparkSession, data_dir: str, depths: Sequence[int] = (1, 3, 5, 8), bins: Sequence[int] = (32, 64)
+) -> DataFrame:
+    """Weigh the plan tree's depth and bin count against fit time and accuracy, on the history and on later sessions."""
+    grid = [replace(PLAN_TREE, max_depth=depth, max_bins=n_bins) for depth in depths for n_bins in bins]
+    with training_rows(read_table(spark, data_dir, "viewing_history"), VIEWING) as rows:
+        rows.count()
+        fits = [fit_tree(rows, VIEWING, settings) for settings in grid]
+    feed = clean(read_table(spark, data_dir, "viewing_feed"), VIEWING)
+    feed_rows, *on_feed = feed.agg(F.count("*"), *(accuracy(fit.tree) for fit in fits)).first()
+    records = [
+        (s.max_depth, s.max_bins, f.tree.train_rows, feed_rows, len(f.tree.nodes), f.seconds)
+        + (f.tree.train_accuracy, feed_accuracy)
+        for s, f, feed_accuracy in zip(grid, fits, on_feed)
+    ]
+    schema = (
+        "max_depth int, max_bins int, train_rows long, feed_rows long, n_nodes int, fit_seconds double, "
+        "train_accuracy double, feed_accuracy double"
+    )
+    return report_table(spark, records, schema)
