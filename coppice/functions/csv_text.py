@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from coppice.functions.literals import literal
+
 # A field and the comma after it. A quoted field may hold commas and backslash-escaped quotes. The quantifiers are
 # possessive so that very long fields cannot overflow the stack of the regular-expression engine.
 _FIELD = r'(?s)("(?:[^"\\]++|\\.)*+"|[^,]*+),'
@@ -58,4 +60,4 @@ def _header_names(header: Column) -> Column:
 
 
 def _in_lower_case(columns: Sequence[str]) -> Column:
-    return F.lit([name.lower() for name in columns])
+    return literal([name.lower() for name in columns])

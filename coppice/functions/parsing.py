@@ -1,4 +1,4 @@
-"""Lenient parsing of raw text, and tests on the values that come out of it.
+"""Lenient parsing of raw text, filling of gaps, and tests on the values that come out.
 
 Nothing here raises on bad text, whether or not the session runs in ANSI mode.
 """
@@ -9,6 +9,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from coppice.functions.literals import literal
+
+NUMBER_FILLER = 0.0
+CATEGORY_FILLER = "unknown"
+
 
 def parse_number(text: Column) -> Column:
     """The text as a double, or null if it is not a number.
@@ -27,6 +32,28 @@ def parse_flag(text: Column) -> Column:
     return text.try_cast("boolean")
 
 
+def fill_number(number: Column, filler: float = NUMBER_FILLER) -> Column:
+    """The filler in place of null and NaN. Infinities and outliers stay."""
+    # Using the number more than once makes Spark generate its parsing as a method of its own. With coalesce and nanvl,
+    # the code for a few dozen columns grows past what the JVM compiles, and runs almost three times slower.
+    return F.when(is_missing(number), filler).otherwise(number)
+
+
+def clean_number(text: Column) -> Column:
+    """The text as a double, with the filler for whatever is not a number."""
+    return fill_number(parse_number(text))
+
+
+def clean_flag(text: Column) -> Column:
+    """1.0 for a true flag; 0.0 for a false, missing or unparsable one."""
+    return F.coalesce(parse_flag(text).cast("double"), F.lit(NUMBER_FILLER))
+
+
+def clean_category(text: Column) -> Column:
+    """The filler in place of null. All other text stays exactly as it is, the empty string included."""
+    return F.coalesce(text, F.lit(CATEGORY_FILLER))
+
+
 def is_missing(number: Column) -> Column:
     """Whether a double is null or NaN."""
     return F.isnull(number) | F.isnan(number)
@@ -42,19 +69,23 @@ def is_finite(number: Column) -> Column:
     return F.coalesce(F.abs(number) < math.inf, F.lit(False))
 
 
-def names_where(test: Callable[[Column], Column], columns: Sequence[str]) -> Column:
-    """The array of those column names, in the given order, whose value in the row passes ``test``."""
-    names = F.array(*(F.when(test(F.col(name)), name) for name in columns))
-    return F.array_compact(names.cast("array<string>"))
+def as_doubles(columns: Sequence[Column | str]) -> Column:
+    """The row's values in the given numeric columns, as one array."""
+    return F.array(*columns).cast("array<double>")
 
 
-def any_infinite(numbers: Sequence[str]) -> Column:
-    """Whether any of the named doubles is infinite; false for nulls."""
-    values = F.array(*numbers).cast("array<double>")
-    return (F.array_position(values, math.inf) > 0) | (F.array_position(values, -math.inf) > 0)
+def has_gap(numbers: Column) -> Column:
+    """Whether an array of doubles holds a null or a NaN."""
+    # array_contains is null, not false, when it finds no NaN but meets a null.
+    return F.coalesce(F.array_contains(numbers, math.nan), F.lit(True))
 
 
-def any_missing(numbers: Sequence[str]) -> Column:
-    """Whether any of the named doubles is null or NaN."""
-    # array_contains is null, not false, when it finds no NaN but meets a null.
-    return F.coalesce(F.array_contains(F.array(*numbers).cast("array<double>"), math.nan), F.lit(True))
+def has_infinity(numbers: Column) -> Column:
+    """Whether an array of doubles holds either infinity."""
+    return F.array_position(numbers, math.inf) + F.array_position(numbers, -math.inf) > 0
+
+
+def names_where(test: Callable[[Column], Column], columns: Sequence[str]) -> Column:
+    """The array of those column names, in the given order, whose value in the row passes ``test``."""
+    names = F.zip_with(F.array(*columns), literal(columns), lambda value, name: F.when(test(value), name))
+    return F.array_compact(names.cast("array<string>"))

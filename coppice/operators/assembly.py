@@ -1,15 +1,17 @@
 """Packing encoded rows into feature vectors: category indices first, then numbers, then flag indicators.
 
-Vectors are plain ``array<double>`` columns, which any engine can read from Parquet.
-``pyspark.ml.functions.array_to_vector`` hands them to MLlib.
+Stored vectors are plain ``array<double>`` columns, which any engine can read from Parquet. MLlib gets its own type.
 """
 
 import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.parsing import any_missing, is_missing, names_where
+from coppice.functions.parsing import as_doubles, has_gap, is_missing, names_where
+from coppice.operators.vocabulary import index_of
 from coppice.specs import FeatureSpec
 
 
@@ -21,11 +23,27 @@ def slot_columns(spec: FeatureSpec) -> list[str]:
 def assemble_lenient(spec: FeatureSpec) -> Column:
     """The feature vector of an encoded row, with NaN for every gap."""
     gap = F.lit(math.nan)
-    return F.array(*(F.coalesce(F.col(name).cast("double"), gap) for name in slot_columns(spec)))
+    return F.array(*(F.coalesce(name, gap) for name in slot_columns(spec)))
 
 
 def assemble_strict(spec: FeatureSpec) -> Column:
     """The feature vector of an encoded row. A null or NaN stops the job with the names of the columns at fault."""
     slots = slot_columns(spec)
+    vector = as_doubles(slots)
     complaint = F.concat(F.lit("cannot assemble a gap in "), F.array_join(names_where(is_missing, slots), ", "))
-    return F.when(any_missing(slots), F.raise_error(complaint)).otherwise(F.array(*slots).cast("array<double>"))
+    return F.when(has_gap(vector), F.raise_error(complaint)).otherwise(vector)
+
+
+def assemble_for_mllib(rows: DataFrame, spec: FeatureSpec, vocabularies: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add to cleaned rows the ``features`` vector and the ``<column>_idx`` columns, the label's too, that MLlib reads.
+
+    The indices are marked as nominal, as a ``StringIndexer`` that keeps unseen values would mark them. Without that mark
+    a tree would treat them as ordered numbers.
+    """
+
+    def nominal_index(name: str) -> Column:
+        mark = {"ml_attr": {"type": "nominal", "num_vals": len(vocabularies[name]) + 1}}
+        return index_of(F.col(name), vocabularies[name]).cast("double").alias(f"{name}_idx", metadata=mark)
+
+    indexed = rows.select("*", *map(nominal_index, spec.indexed))
+    return VectorAssembler(inputCols=slot_columns(spec), outputCol="features").transform(indexed)

@@ -2,21 +2,42 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.parsing import is_finite, is_infinite, is_missing, names_where, parse_flag, parse_number
+from coppice.functions.parsing import (
+    CATEGORY_FILLER,
+    NUMBER_FILLER,
+    clean_category,
+    clean_flag,
+    clean_number,
+    fill_number,
+    is_finite,
+    is_infinite,
+    names_where,
+    parse_flag,
+    parse_number,
+)
 from coppice.specs import FeatureSpec
 
-NUMBER_FILLER = 0.0
-CATEGORY_FILLER = "unknown"
+
+def clean(raw: DataFrame, spec: FeatureSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """The table that training and scoring read: the ``keep`` columns, then those of ``spec`` typed and filled.
+
+    Each flag is replaced by its indicator, at the end. The label is never filled: a missing one is a class of its own.
+    This equals parsing, making indicators and filling one after the other, but is a single projection.
+    """
+    numbers = {name: clean_number(F.col(name)) for name in spec.numbers}
+    categories = {name: clean_category(F.col(name)) for name in spec.categories}
+    indicators = {name: clean_flag(F.col(flag)) for name, flag in zip(spec.indicators, spec.flags)}
+    return raw.select(*keep, *spec.columns).withColumns(numbers | categories | indicators).drop(*spec.flags)
 
 
-def parse_columns(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+def parse_columns(raw: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Turn numbers into doubles and flags into booleans, in place. Bad text becomes null and nothing is filled."""
     numbers = {name: parse_number(F.col(name)) for name in spec.numbers}
     flags = {name: parse_flag(F.col(name)) for name in spec.flags}
-    return rows.withColumns(numbers | flags)
+    return raw.withColumns(numbers | flags)
 
 
 def flags_to_indicators(parsed: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -25,41 +46,38 @@ def flags_to_indicators(parsed: DataFrame, spec: FeatureSpec) -> DataFrame:
     return parsed.withColumns(indicators).drop(*spec.flags)
 
 
-def fill_numbers(rows: DataFrame, columns: Sequence[str], filler: float = NUMBER_FILLER) -> DataFrame:
-    """Replace null and NaN by a constant. Infinities and outliers stay."""
-    return rows.fillna(filler, subset=list(columns))
+def fill_numbers(parsed: DataFrame, columns: Sequence[str], filler: float = NUMBER_FILLER) -> DataFrame:
+    """Replace null and NaN in the given doubles by a constant."""
+    return parsed.withColumns({name: fill_number(F.col(name), filler) for name in columns})
 
 
 def fill_categories(rows: DataFrame, columns: Sequence[str], filler: str = CATEGORY_FILLER) -> DataFrame:
-    """Replace null by a token. All other text stays exactly as it is, the empty string included."""
+    """Replace null in the given text columns by a token."""
     return rows.fillna(filler, subset=list(columns))
 
 
-def clean(rows: DataFrame, spec: FeatureSpec, keep: Sequence[str] = ()) -> DataFrame:
-    """The table that training and scoring read: the ``keep`` columns, then those of ``spec`` typed and filled.
-
-    The label is never filled; a missing label is a class of its own.
-    """
-    typed = flags_to_indicators(parse_columns(rows.select(*keep, *spec.columns), spec), spec)
-    return fill_categories(fill_numbers(typed, spec.numeric_features), spec.categories)
-
-
 def find_unusable_numbers(raw: DataFrame, numbers: Sequence[str]) -> DataFrame:
     """The raw rows that could not be trained on without filling: those with a missing or an infinite number.
 
-    Adds ``n_missing``, ``n_infinite`` and ``bad_columns``, the names of both kinds in the order of ``numbers``.
+    Adds ``bad_columns``, the names of both kinds in the order of ``numbers``, and ``n_missing`` and ``n_infinite``.
     """
-    parsed = F.transform(F.array(*numbers), parse_number)
-    values = F.col("_values")
-    findings = {
-        "n_missing": F.size(F.filter(values, is_missing)),
-        "n_infinite": F.size(F.filter(values, is_infinite)),
-        "bad_columns": F.filter(F.lit(list(numbers)), lambda _, place: ~is_finite(values[place])),
-    }
-    return raw.where(~F.forall(parsed, is_finite)).withColumn("_values", parsed).withColumns(findings).drop("_values")
+    return (
+        raw.where(F.exists(F.array(*numbers), _parses_to_unusable))
+        .withColumn("bad_columns", names_where(_parses_to_unusable, numbers))
+        .withColumn("n_infinite", F.size(F.filter(F.array(*numbers), _parses_to_infinity)))
+        .withColumn("n_missing", F.size("bad_columns") - F.col("n_infinite"))
+    )
 
 
 def find_infinite_numbers(raw: DataFrame, numbers: Sequence[str]) -> DataFrame:
     """The raw rows that cannot be trained on even after cleaning, with their infinite numbers in ``bad_columns``."""
-    bad_columns = names_where(lambda text: is_infinite(parse_number(text)), numbers)
-    return raw.withColumn("bad_columns", bad_columns).where(F.size("bad_columns") > 0)
+    infinite = raw.where(F.exists(F.array(*numbers), _parses_to_infinity))
+    return infinite.withColumn("bad_columns", names_where(_parses_to_infinity, numbers))
+
+
+def _parses_to_unusable(text: Column) -> Column:
+    return ~is_finite(parse_number(text))
+
+
+def _parses_to_infinity(text: Column) -> Column:
+    return is_infinite(parse_number(text))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coppice.functions.literals import literal
 from coppice.functions.measures import majority, ratio_or_nan
 from coppice.operators.scoring import actual_class, is_correct, is_seen, predicted_class
 from coppice.operators.shaping import report_table
@@ -28,7 +29,7 @@ def confusion_matrix(rows: DataFrame, tree: Tree) -> DataFrame:
     )
     matching = F.filter("cells", lambda found: found.predicted.eqNullSafe(F.col("predicted")))
     n_rows = F.aggregate(matching, F.lit(0).cast("long"), lambda total, found: total + found.n_rows)
-    dense = by_actual.withColumn("predicted", F.explode(F.lit(tree.classes).cast("array<string>")))
+    dense = by_actual.withColumn("predicted", F.explode(literal(tree.classes)))
     return dense.select("actual", "predicted", n_rows.alias("n_rows"), "actual_rows")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 16 * 2**20
+BROADCAST_BYTES = 32 * 2**20
 
 # A key with more than this share of the rows is hot. There can be at most 1 / HOT_SHARE such keys.
 HOT_SHARE = 0.001

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from coppice.workspace import checkpoint
 
+# The column that identifies a block: a run of one group's rows that is small enough for one task.
+BLOCK = "_block"
+
 
 def running_totals(
     rows: DataFrame,
@@ -24,28 +27,30 @@ def running_totals(
     ``<weight>_so_far`` is the sum up to and including the row in the given ``order``, and ``<weight>_total`` the sum
     over the group. ``<name>_min`` is the group's smallest value of each column in ``minima``. The order must not tie
     within a group, which it never does once equal values have been counted together.
+
+    The result keeps the ``BLOCK`` column, and further windows over it need no new shuffle.
     """
     block = F.struct(*keys, F.spark_partition_id().alias("_range"))
     # Range bounds come from a sample, so the blocks are pinned before they are read twice.
-    blocks = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_block", block))
+    blocks = checkpoint(rows.repartitionByRange(*keys, *order).withColumn(BLOCK, block))
 
-    group = Window.partitionBy(*(f"_block.{key}" for key in keys)).orderBy("_block._range")
+    group = Window.partitionBy(*(f"{BLOCK}.{key}" for key in keys)).orderBy(f"{BLOCK}._range")
     earlier_blocks = group.rowsBetween(Window.unboundedPreceding, -1)
     all_blocks = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     surroundings = (
-        blocks.groupBy("_block")
+        blocks.groupBy(BLOCK)
         .agg(*(F.sum(name).alias(name) for name in weights), *(F.min(name).alias(name) for name in minima))
         .select(
-            "_block",
+            BLOCK,
             *(F.coalesce(F.sum(name).over(earlier_blocks), F.lit(0)).alias(f"{name}_so_far") for name in weights),
             *(F.sum(name).over(all_blocks).alias(f"{name}_total") for name in weights),
             *(F.min(name).over(all_blocks).alias(f"{name}_min") for name in minima),
         )
     )
 
-    within_block = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within_block = Window.partitionBy(BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(within_block) for name in weights}
-    return blocks.join(surroundings, "_block").withColumns(so_far).drop("_block")
+    return blocks.join(surroundings, BLOCK).withColumns(so_far)
 
 
 def number_rows(
@@ -60,7 +65,7 @@ def number_rows(
     """Number each group's rows from ``start`` in a column ``name``. The rest is as in :func:`running_totals`."""
     counted = running_totals(rows.withColumn("_one", F.lit(1)), keys, order, ["_one", *weights], minima)
     number = (F.col("_one_so_far") + (start - 1)).cast("int")
-    return counted.withColumn(name, number).drop("_one", "_one_so_far", "_one_total")
+    return counted.withColumn(name, number).drop(BLOCK, "_one", "_one_so_far", "_one_total")
 
 
 def weighted_median(value: str, weight: str) -> Column:

@@ -1,6 +1,6 @@
 """Reports on what raw columns hold and on what cleaning does to them.
 
-Columns are stacked into rows, so that one scan with one small aggregate covers a table of any width.
+Columns are stacked before their text is parsed, so that one scan and one small loop cover a table of any width.
 """
 
 from collections.abc import Sequence
@@ -8,84 +8,83 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coppice.functions.parsing import is_finite, is_infinite, is_missing, parse_flag, parse_number
-from coppice.operators.cleaning import CATEGORY_FILLER, NUMBER_FILLER
+from coppice.functions.parsing import (
+    CATEGORY_FILLER,
+    NUMBER_FILLER,
+    clean_category,
+    clean_flag,
+    clean_number,
+    is_finite,
+    is_infinite,
+    is_missing,
+    parse_flag,
+    parse_number,
+)
 from coppice.operators.ordering import running_totals, weighted_mean, weighted_median
-from coppice.operators.shaping import report_table
-from coppice.operators.vocabulary import VALUE_KEY, count_values, stack_values
+from coppice.operators.shaping import slot_name, stack_columns, sum_by_slot
+from coppice.operators.vocabulary import VALUE_KEY, stack_values
 from coppice.specs import FeatureSpec
 
-# Distinct counts use 2 ** 14 buckets, for a standard error below 1%.
-_SKETCH_BITS = 14
+# Sketches of distinct values have 2 ** 14 buckets, for a standard error below 1%.
+_DISTINCT_SKETCH_BITS = 14
 
-# Approximate quantiles are off by at most 1 / QUANTILE_ACCURACY of the rows.
-QUANTILE_ACCURACY = 1000
-
-
-def _stack_text(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    return rows.unpivot(list(keep), list(columns), "column_name", "raw_text")
-
-
-def _for_every_column(figures: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Complete a table with one row of counts per ``column_name``: columns without a row get zeros."""
-    names = report_table(figures.sparkSession, [(name,) for name in columns], "column_name string")
-    return names.join(F.broadcast(figures), "column_name", "left").fillna(0)
+# Quantile sketches of this size misplace a cut by less than 0.1% of the rows.
+_QUANTILE_SKETCH_SIZE = 4000
 
 
 def missing_values(raw: DataFrame, spec: FeatureSpec) -> DataFrame:
     """For each raw column, how many values cleaning overwrites and why, and how many equal the filler already."""
-    name, text, value = F.col("column_name"), F.col("raw_text"), F.col("value")
-    is_text, is_label = name.isin(*spec.indexed), name == spec.label
-    parsed = F.when(name.isin(list(spec.flags)), parse_flag(text).cast("double")).when(~is_text, parse_number(text))
-    figures = (
-        _stack_text(raw, spec.columns)
-        .withColumn("value", parsed)
-        .groupBy("column_name")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count(text).alias("n_text"),
-            F.count(value).alias("n_parsed"),
-            F.count_if(F.isnan(value)).alias("n_nan"),
-            F.count_if(is_infinite(value)).alias("n_infinite"),
-            F.count_if(value == NUMBER_FILLER).alias("n_zero"),
-            F.count_if(text == CATEGORY_FILLER).alias("n_unknown"),
-        )
+    columns = (*spec.numbers, *spec.flags, *spec.categories, spec.label)
+    slot, text, parsed = F.col("slot"), F.col("value"), F.col("parsed")
+    is_parsed, is_filled = slot < len(spec.numeric_features), slot < len(spec.features)
+    as_double = F.when(slot < len(spec.numbers), parse_number(text)).when(is_parsed, parse_flag(text).cast("double"))
+    tests = {
+        "n_null": text.isNull(),
+        "n_unparsable": is_parsed & text.isNotNull() & parsed.isNull(),
+        "n_nan": F.isnan(parsed),
+        "n_infinite": is_infinite(parsed),
+        "n_like_filler": F.when(is_parsed, parsed == NUMBER_FILLER).otherwise(is_filled & (text == CATEGORY_FILLER)),
+    }
+    counts = (
+        stack_columns(raw, columns)
+        .withColumn("parsed", as_double)
+        .groupBy("slot")
+        .agg(F.count("*").alias("n_rows"), *(F.count_if(test).alias(name) for name, test in tests.items()))
     )
-    n_null = F.col("n_rows") - F.col("n_text")
-    n_unparsable = F.when(is_text, 0).otherwise(F.col("n_text") - F.col("n_parsed"))
-    return _for_every_column(figures, spec.columns).select(
-        "column_name",
+    gaps = F.col("n_null") + F.col("n_unparsable") + F.col("n_nan")
+    return sum_by_slot(counts, len(columns)).select(
+        slot_name(columns).alias("column_name"),
         "n_rows",
-        n_null.alias("n_null"),
-        n_unparsable.alias("n_unparsable"),
+        "n_null",
+        "n_unparsable",
         "n_nan",
         "n_infinite",
-        F.when(is_label, 0).otherwise(n_null + n_unparsable + F.col("n_nan")).alias("n_filled"),
-        F.when(is_label, 0).when(is_text, F.col("n_unknown")).otherwise(F.col("n_zero")).alias("n_like_filler"),
+        F.when(is_filled, gaps).otherwise(0).alias("n_filled"),
+        "n_like_filler",
     )
 
 
 def unparsable_texts(raw: DataFrame, numbers: Sequence[str], top: int = 10) -> DataFrame:
     """For each column, the ``top`` most frequent texts that are not numbers, ties by code point."""
-    text = F.col("raw_text")
-    commonest_first = Window.partitionBy("column_name").orderBy(F.desc("n_rows"), "raw_text")
+    text = F.col("value")
+    commonest_first = Window.partitionBy("slot").orderBy(F.desc("n_rows"), text)
     # Spark applies the limit on place in every task before the shuffle, so no task receives a whole column.
     return (
-        _stack_text(raw, numbers)
+        stack_columns(raw, numbers)
         .where(text.isNotNull() & parse_number(text).isNull())
-        .groupBy("column_name", "raw_text")
+        .groupBy("slot", text)
         .agg(F.count("*").alias("n_rows"))
-        .select("column_name", F.row_number().over(commonest_first).alias("place"), "raw_text", "n_rows")
+        .withColumn("place", F.row_number().over(commonest_first))
         .where(F.col("place") <= top)
+        .select(slot_name(numbers).alias("column_name"), "place", text.alias("raw_text"), "n_rows")
     )
 
 
 def flag_spellings(raw: DataFrame, flag: str) -> DataFrame:
     """Every spelling of a flag, with what it is parsed to, the indicator it ends up as, and its row count."""
-    parsed = parse_flag(F.col("raw_text"))
-    indicator = F.coalesce(parsed.cast("double"), F.lit(NUMBER_FILLER))
+    text = F.col("raw_text")
     spellings = raw.groupBy(F.col(flag).alias("raw_text")).agg(F.count("*").alias("n_rows"))
-    return spellings.select("raw_text", parsed.alias("parsed"), indicator.alias(f"{flag}_num"), "n_rows")
+    return spellings.select(text, parse_flag(text).alias("parsed"), clean_flag(text).alias(f"{flag}_num"), "n_rows")
 
 
 def fill_effect(raw: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -93,17 +92,17 @@ def fill_effect(raw: DataFrame, spec: FeatureSpec) -> DataFrame:
 
     Infinite values are left out of every figure.
     """
-    keys, number = [spec.label, "column_name"], F.col("number")
+    keys, number = [spec.label, "slot"], F.col("number")
     values = (
-        _stack_text(raw, spec.numbers, [spec.label])
-        .withColumn("number", parse_number(F.col("raw_text")))
+        stack_columns(raw, spec.numbers, keep=[spec.label])
+        .select(*keys, parse_number(F.col("value")).alias("number"))
         .groupBy(*keys, F.when(is_finite(number), number).otherwise(NUMBER_FILLER).alias("value"))
         .agg(F.count_if(is_finite(number)).alias("before"), F.count_if(is_missing(number)).alias("filled"))
         .withColumn("after", F.col("before") + F.col("filled"))
     )
     return (
         running_totals(values, keys, ["value"], ["before", "after"])
-        .groupBy(*keys)
+        .groupBy(spec.label, slot_name(spec.numbers).alias("column_name"))
         .agg(
             F.sum("before").alias("n_present"),
             F.sum("filled").alias("n_filled"),
@@ -115,25 +114,29 @@ def fill_effect(raw: DataFrame, spec: FeatureSpec) -> DataFrame:
     )
 
 
-def fit_readiness(rows: DataFrame, spec: FeatureSpec, max_bins: int) -> DataFrame:
-    """For each feature of the cleaned rows, whether a fit with ``max_bins`` bins would accept it."""
-    figures = report_table(rows.sparkSession, [], "column_name string, n_rows long, n_values long, n_infinite long")
-    if spec.categories:
-        per_value = count_values(rows, spec.categories).groupBy("column_name")
-        categories = per_value.agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_values"))
-        figures = figures.unionByName(categories, allowMissingColumns=True)
-    if spec.numeric_features:
-        per_number = rows.unpivot([], list(spec.numeric_features), "column_name", "value").groupBy("column_name")
-        numbers = per_number.agg(
-            F.count("*").alias("n_rows"), F.count_if(is_infinite(F.col("value"))).alias("n_infinite")
+def fit_readiness(raw: DataFrame, spec: FeatureSpec, max_bins: int) -> DataFrame:
+    """For each feature, whether a fit with ``max_bins`` bins would accept it once the rows are cleaned."""
+    slot, text, finding = F.col("slot"), F.col("value"), F.col("finding")
+    is_category = slot < len(spec.categories)
+    is_number = ~is_category & (slot < len(spec.categories) + len(spec.numbers))
+    # What matters of a category is which value it has; of a number, only whether it is infinite.
+    notable = F.when(is_category, clean_category(text)).when(is_number & is_infinite(parse_number(text)), "infinite")
+    counts = (
+        stack_columns(raw, (*spec.categories, *spec.numbers, *spec.flags))
+        .groupBy(slot, notable.alias("finding"))
+        .agg(F.count("*").alias("n_rows"))
+        .select(
+            slot,
+            "n_rows",
+            F.lit(1).alias("n_values"),
+            F.when(is_number & finding.isNotNull(), F.col("n_rows")).alias("n_infinite"),
         )
-        figures = figures.unionByName(numbers, allowMissingColumns=True)
-
-    needed = F.when(F.col("column_name").isin(list(spec.categories)), F.col("n_values") + 1)
+    )
+    needed = F.when(is_category, F.col("n_values") + 1)
     allowed = F.least("n_rows", F.lit(max_bins)).cast("int")
-    ready = (F.col("n_rows") > 0) & (F.col("n_infinite") == 0) & (needed.isNull() | (needed <= allowed))
-    return _for_every_column(figures, spec.features).select(
-        F.col("column_name").alias("feature"),
+    ready = (F.col("n_rows") > 0) & (F.col("n_infinite") == 0) & (~is_category | (needed <= allowed))
+    return sum_by_slot(counts, len(spec.features)).select(
+        slot_name(spec.features).alias("feature"),
         needed.alias("bins_needed"),
         allowed.alias("bins_allowed"),
         "n_infinite",
@@ -143,28 +146,31 @@ def fit_readiness(rows: DataFrame, spec: FeatureSpec, max_bins: int) -> DataFram
 
 def column_cardinality(rows: DataFrame) -> DataFrame:
     """For every column, the exact number of values and an estimate of the distinct ones. Only sketches shuffle."""
+    # Hashing lets one sketch function take any type, and count the empty string, which it would otherwise skip.
+    digests = [F.when(F.isnotnull(f"`{name}`"), F.xxhash64(f"`{name}`")) for name in rows.columns]
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", _DISTINCT_SKETCH_BITS))
+    counts = (
+        stack_columns(rows, digests)
+        .groupBy("slot")
+        .agg(F.count("value").alias("n_present"), estimate.alias("approx_distinct"))
+    )
+    name = slot_name(rows.columns).alias("column_name")
+    return sum_by_slot(counts, len(digests)).select(name, "n_present", "approx_distinct")
 
-    def figures(name: str) -> Column:
-        value = F.col(f"`{name}`")
-        # Hashing lets the sketch take any type, and count the empty string, which it would otherwise skip.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(value).alias("n_present"),
-            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
-        )
-
-    return rows.agg(F.array(*map(figures, rows.columns)).alias("figures")).select(F.inline("figures"))
 
+def bin_thresholds(raw: DataFrame, numbers: Sequence[str], bins: int) -> DataFrame:
+    """For each number, the ``bins - 1`` cleaned values that cut it into about equally filled bins.
 
-def bin_thresholds(rows: DataFrame, numbers: Sequence[str], bins: int) -> DataFrame:
-    """For each number, the ``bins - 1`` values that cut it into about equally filled bins. Equal cuts are kept."""
-    shares = [cut / bins for cut in range(1, bins)]
+    Equal cuts are kept. Only sketches shuffle.
+    """
+    shares = F.lit([cut / bins for cut in range(1, bins)])
+    sketch = F.kll_sketch_agg_double("number", _QUANTILE_SKETCH_SIZE)
     return (
-        rows.unpivot([], list(numbers), "feature", "value")
-        .groupBy("feature")
-        .agg(F.percentile_approx("value", shares, QUANTILE_ACCURACY).alias("cuts"), F.count("*").alias("n_rows"))
-        .select("feature", F.posexplode("cuts").alias("place", "threshold"), "n_rows")
+        stack_columns(raw, numbers)
+        .select("slot", clean_number(F.col("value")).alias("number"))
+        .groupBy("slot")
+        .agg(F.kll_sketch_get_quantile_double(sketch, shares).alias("cuts"), F.count("*").alias("n_rows"))
+        .select(slot_name(numbers).alias("feature"), F.posexplode("cuts").alias("place", "threshold"), "n_rows")
         .select("feature", (F.col("place") + 1).alias("cut_no"), "threshold", "n_rows")
     )
 
@@ -173,6 +179,6 @@ def subset_coverage(rows: DataFrame, columns: Sequence[str], in_base: Column) ->
     """The count and share of each value of ``columns``, null included, in all rows and in those ``in_base``."""
     marked = rows.withColumn("in_base", in_base)
     counts = [F.count("*").alias("n_all"), F.count_if("in_base").alias("n_base")]
-    all_rows, base_rows = marked.agg(*counts).first()
-    shares = {"share_all": F.try_divide("n_all", F.lit(all_rows)), "share_base": F.try_divide("n_base", F.lit(base_rows))}
+    totals = marked.agg(*counts).first()
+    shares = {f"share_{part}": F.try_divide(f"n_{part}", F.lit(totals[f"n_{part}"])) for part in ("all", "base")}
     return stack_values(marked, columns, ["in_base"]).groupBy(*VALUE_KEY).agg(*counts).withColumns(shares)

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coppice.functions.literals import literal
 from coppice.operators.tree import ROOT, Split, Tree, children
 
 
@@ -62,17 +63,17 @@ def count_unseen(tree: Tree) -> Column:
 def score(rows: DataFrame, tree: Tree) -> DataFrame:
     """Add what the training rows in each row's leaf say about it.
 
-    ``predicted`` names the largest class and ``prediction`` is its index. ``probability`` holds the share of every
-    class in the order of ``tree.classes``, ``confidence`` the largest share, and ``leaf_rows`` the rows behind them.
+    ``class_counts`` holds their number for every class, in the order of ``tree.classes``, and ``probability`` their
+    shares. ``predicted`` names the largest class, ``prediction`` is its index and ``confidence`` its share.
     """
     places = {node_id: place for place, node_id in enumerate(tree.leaves)}
     leaves = tree.leaves.values()
     by_place = {
-        "predicted": F.lit([tree.class_of(leaf) for leaf in leaves]).cast("array<string>"),
-        "prediction": F.lit([leaf.prediction for leaf in leaves]),
-        "probability": F.lit([leaf.shares for leaf in leaves]),
-        "confidence": F.lit([max(leaf.shares) for leaf in leaves]),
-        "leaf_rows": F.lit([leaf.n_rows for leaf in leaves]).cast("array<bigint>"),
+        "class_counts": literal([leaf.counts for leaf in leaves], "array<array<bigint>>"),
+        "probability": literal([leaf.shares for leaf in leaves], "array<array<double>>"),
+        "predicted": literal([tree.class_of(leaf) for leaf in leaves]),
+        "prediction": literal([leaf.prediction for leaf in leaves], "array<int>"),
+        "confidence": literal([max(leaf.shares) for leaf in leaves], "array<double>"),
     }
     placed = rows.withColumn("_leaf", _by_leaf(tree, places.get))
     return placed.withColumns({name: F.get(values, "_leaf") for name, values in by_place.items()}).drop("_leaf")

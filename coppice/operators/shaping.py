@@ -1,13 +1,15 @@
-"""Putting tables together."""
+"""Putting tables together, and turning columns into rows."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coppice.functions.literals import literal
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, with columns matched by name."""
@@ -19,6 +21,23 @@ def union_sources(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias("source"), "*") for name, rows in tables.items())
 
 
+def stack_columns(rows: DataFrame, columns: Sequence[Column | str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row for each row and column: the ``keep`` columns, the column's position as ``slot``, and its ``value``."""
+    return rows.select(*keep, F.posexplode(F.array(*columns)).alias("slot", "value"))
+
+
+def slot_name(names: Sequence[str]) -> Column:
+    """The name of the column that a stacked row came from."""
+    return F.get(literal(names), "slot")
+
+
+def sum_by_slot(counts: DataFrame, n_slots: int) -> DataFrame:
+    """Sum all other columns for each ``slot``. Slots without rows, as all are for an empty table, get zeros."""
+    slots = counts.sparkSession.range(n_slots, numPartitions=1).select(F.col("id").cast("int").alias("slot"))
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns if name != "slot"]
+    return counts.unionByName(slots, allowMissingColumns=True).groupBy("slot").agg(*sums)
+
+
 def report_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
     """A few records, such as timings or tree nodes, as a DataFrame.
 

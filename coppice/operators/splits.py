@@ -5,15 +5,14 @@ both sides of every threshold, without any task holding a whole feature.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coppice.operators.ordering import running_totals
+from coppice.functions.parsing import clean_number
+from coppice.operators.ordering import BLOCK, running_totals
 from coppice.operators.scoring import leaf_id
-from coppice.operators.shaping import report_table
+from coppice.operators.shaping import report_table, stack_columns
 from coppice.operators.training import UntrainableError
 from coppice.operators.tree import ROOT, Node, Split, Tree, children, depth_of
 from coppice.operators.vocabulary import index_of
@@ -28,18 +27,24 @@ MIN_GAIN = 1e-9
 # Every class takes a column in the table of counts.
 MAX_CLASSES = 1000
 
+# What identifies a candidate split, in the order of preference among ties. A candidate has a threshold or a value.
+_CANDIDATE = ("slot", "threshold", "category_value")
 
-def best_thresholds(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """For each numeric feature of the cleaned rows, the threshold that leaves the lowest Gini impurity.
+
+def best_thresholds(raw: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """For each number, once cleaned, the threshold that leaves the lowest Gini impurity.
 
     Returns ``feature``, ``threshold``, ``n_left``, ``n_right`` and ``split_gini``. Ties go to the smallest threshold.
-    A feature with fewer than two values has nulls.
+    A number with fewer than two values has nulls.
     """
-    classes = list(_count_classes(rows, spec.label))
-    in_root = rows.withColumn("_node", F.lit(ROOT))
-    best = _best_per(_candidates(in_root, spec.label, classes, (), spec.numeric_features), "slot")
-    features = report_table(rows.sparkSession, enumerate(spec.numeric_features), "slot int, feature string")
-    return features.join(best, "slot", "left").select("feature", "threshold", "n_left", "n_right", "split_gini")
+    classes = list(_count_classes(raw, spec.label))
+    labelled = raw.withColumn("_class", index_of(F.col(spec.label), classes[:-1]))
+    cells = stack_columns(labelled, spec.numbers, keep=["_class"]).withColumns(
+        {"_node": F.lit(ROOT), "threshold": clean_number(F.col("value")), "category_value": F.lit(None).cast("string")}
+    )
+    features = report_table(raw.sparkSession, enumerate(spec.numbers), "slot int, feature string")
+    best = features.join(_best_splits(cells, len(classes), per="slot"), "slot", "left")
+    return best.select("feature", "threshold", "n_left", "n_right", "split_gini")
 
 
 def grow_exact_tree(rows: DataFrame, spec: FeatureSpec, max_depth: int = 5) -> Tree:
@@ -58,9 +63,8 @@ def grow_exact_tree(rows: DataFrame, spec: FeatureSpec, max_depth: int = 5) -> T
         mixed = [node_id for node_id, node in nodes.items() if depth_of(node_id) == depth and node.gini > MIN_GAIN]
         if not mixed:
             break
-        routed = rows.withColumn("_node", leaf_id(Tree(spec, classes, nodes))).where(F.col("_node").isin(mixed))
-        candidates = _candidates(routed, spec.label, classes, spec.categories, spec.numeric_features)
-        for best in _best_per(candidates, "_node").collect():
+        cells = _cells_in_leaves(rows, Tree(spec, classes, nodes), mixed)
+        for best in _best_splits(cells, len(classes), per="_node").collect():
             node_id = best["_node"]
             counts = nodes[node_id].counts
             if nodes[node_id].gini - best.lowest_gini > MIN_GAIN:
@@ -81,53 +85,64 @@ def _count_classes(rows: DataFrame, label: str) -> dict[str | None, int]:
     return {**dict(sorted(counts.items())), None: unlabelled}
 
 
-def _candidates(
-    rows: DataFrame, label: str, classes: Sequence[str | None], categories: Sequence[str], numbers: Sequence[str]
-) -> DataFrame:
-    """Every split of every ``_node`` that leaves rows on both sides, with its left class counts and its impurity."""
-    names = [f"class_{index}" for index in range(len(classes))]
-    slot, class_index = F.col("slot"), F.col("class_index")
-    # Categories take the first slots. They have a value but no threshold, and numbers the other way about.
-    thresholds = F.array(*(F.lit(None) for _ in categories), *numbers).cast("array<double>")
-    counts = (
-        rows.select(
-            "_node",
-            index_of(F.col(label), classes[:-1]).alias("class_index"),
-            F.array(*categories).cast("array<string>").alias("texts"),
-            thresholds.alias("thresholds"),
-        )
-        .select("_node", class_index, "texts", F.posexplode("thresholds").alias("slot", "threshold"))
-        .groupBy("_node", "slot", "threshold", F.get("texts", slot).alias("category_value"))
-        .agg(*(F.count_if(class_index == index).alias(name) for index, name in enumerate(names)))
+def _cells_in_leaves(rows: DataFrame, tree: Tree, leaves: Sequence[int]) -> DataFrame:
+    """A row for each feature of each row that ends in one of the ``leaves``, with its ``_node`` and ``_class``."""
+    spec = tree.spec
+    routed = rows.select(
+        leaf_id(tree).alias("_node"),
+        index_of(F.col(spec.label), tree.classes[:-1]).alias("_class"),
+        F.array(*spec.categories).cast("array<string>").alias("_texts"),
+        *spec.numeric_features,
+    ).where(F.col("_node").isin(leaves))
+    thresholds = [F.lit(None).cast("double")] * len(spec.categories) + list(spec.numeric_features)
+    cells = stack_columns(routed, thresholds, keep=["_node", "_class", "_texts"])
+    return cells.withColumns({"threshold": F.col("value"), "category_value": F.get("_texts", "slot")})
+
+
+def _best_splits(cells: DataFrame, n_classes: int, per: str) -> DataFrame:
+    """The winning split ``per`` node or slot, beside the ``lowest_gini`` that it tied with."""
+    gini = F.col("split_gini")
+    # Only a candidate that beats all earlier ones in its block, and ties with the block's best, can win. That leaves a
+    # handful per block even where every threshold is equally good.
+    block = Window.partitionBy(BLOCK).orderBy("threshold", "category_value")
+    beats_earlier = gini < F.min(gini).over(block.rowsBetween(Window.unboundedPreceding, -1))
+    block_best = F.min(gini).over(block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    can_win = F.coalesce(beats_earlier, F.lit(True)) & (gini <= block_best + TIE_TOLERANCE)
+    details = [name for name in _CANDIDATE if name != per] + ["left_counts", "n_left", "n_right", gini, "lowest_gini"]
+    return (
+        _score_candidates(cells, n_classes)
+        .withColumn("can_win", can_win)
+        .where("can_win")
+        .withColumn("lowest_gini", F.min(gini).over(Window.partitionBy(per)))
+        .where(gini <= F.col("lowest_gini") + TIE_TOLERANCE)
+        .groupBy(per)
+        .agg(F.min(F.struct(*details)).alias("best"))
+        .select(per, "best.*")
     )
+
+
+def _score_candidates(cells: DataFrame, n_classes: int) -> DataFrame:
+    """Every split of every node with its left class counts and its impurity, which is null if a side is empty."""
+    names = [f"class_{index}" for index in range(n_classes)]
+    per_class = [F.count_if(F.col("_class") == index).alias(name) for index, name in enumerate(names)]
+    counts = cells.groupBy("_node", *_CANDIDATE).agg(*per_class)
     totals = running_totals(counts, ["_node", "slot"], ["threshold", "category_value"], names)
 
-    so_far = F.array(*(f"{name}_so_far" for name in names))
-    sides = totals.withColumn("left_counts", F.when(slot < len(categories), F.array(*names)).otherwise(so_far))
-    left = [F.get("left_counts", index) for index in range(len(names))]
-    right = [F.col(f"{name}_total") - taken for name, taken in zip(names, left)]
+    own, so_far, in_node = (F.array(*(name + suffix for name in names)) for suffix in ("", "_so_far", "_total"))
     n_left, n_right = F.col("n_left"), F.col("n_right")
-    purity = F.try_divide(_sum_of_squares(left), n_left) + F.try_divide(_sum_of_squares(right), n_right)
+    purity = F.try_divide(_sum_squares("left_counts"), n_left) + F.try_divide(_sum_squares("right_counts"), n_right)
     return (
-        sides.withColumns({"n_left": reduce(add, left), "n_right": reduce(add, right)})
-        .where(n_right > 0)
+        totals.withColumn("left_counts", F.when(F.isnull("threshold"), own).otherwise(so_far))
+        .withColumn("right_counts", F.zip_with(in_node, "left_counts", lambda total, left: total - left))
+        .withColumns({"n_left": _sum("left_counts"), "n_right": _sum("right_counts")})
         .withColumn("split_gini", 1 - purity / (n_left + n_right))
     )
 
 
-def _sum_of_squares(counts: Sequence[Column]) -> Column:
-    """As a double, because the square of a count above three billion overflows a long."""
-    return reduce(add, (F.pow(count, 2.0) for count in counts))
+def _sum(counts: str) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
 
 
-def _best_per(candidates: DataFrame, key: str) -> DataFrame:
-    """The winning candidate for each value of ``key``, a node or a slot, beside the ``lowest_gini`` it tied with."""
-    fields = ["slot", "threshold", "category_value", "left_counts", "n_left", "n_right", "split_gini", "lowest_gini"]
-    lowest = candidates.groupBy(key).agg(F.min("split_gini").alias("lowest_gini"))
-    return (
-        candidates.join(F.broadcast(lowest), key)  # one row per node of a level, or per feature
-        .where(F.col("split_gini") <= F.col("lowest_gini") + TIE_TOLERANCE)
-        .groupBy(key)
-        .agg(F.min(F.struct(*(name for name in fields if name != key))).alias("best"))
-        .select(key, "best.*")
-    )
+def _sum_squares(counts: str) -> Column:
+    """As a double, because the square of a count above three billion overflows a long."""
+    return F.aggregate(counts, F.lit(0.0), lambda total, count: total + count.cast("double") * count)

@@ -1,19 +1,18 @@
 """Fitting a decision tree with MLlib."""
 
 import json
+import logging
 import time
 from collections.abc import Mapping
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.functions.parsing import is_infinite
-from coppice.operators.assembly import slot_columns
+from coppice.functions.parsing import as_doubles, has_infinity, is_infinite, names_where
+from coppice.operators.assembly import assemble_for_mllib
 from coppice.operators.cleaning import clean
 from coppice.operators.tree import ROOT, Node, Split, Tree, children
 from coppice.operators.vocabulary import count_values, list_values
@@ -21,6 +20,8 @@ from coppice.operators.volume import occupy_cores
 from coppice.specs import FeatureSpec, TreeSettings
 from coppice.workspace import cached
 
+logger = logging.getLogger(__name__)
+
 # A model is held in memory and copied to every task, so its categories and classes together are bounded.
 MAX_MODEL_VALUES = 20_000
 
@@ -38,10 +39,10 @@ class UntrainableError(ValueError):
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted model, as a :class:`Tree` and as MLlib stages, with the wall time of indexing and fitting."""
+    """A fitted model, as a :class:`Tree` and as MLlib made it, with the wall time of indexing and fitting."""
 
     tree: Tree
-    stages: PipelineModel
+    model: DecisionTreeClassificationModel
     seconds: float
 
 
@@ -56,6 +57,12 @@ def train(raw: DataFrame, spec: FeatureSpec, settings: TreeSettings = TreeSettin
         return fit_tree(rows, spec, settings).tree
 
 
+def train_on_finite(rows: DataFrame, spec: FeatureSpec, settings: TreeSettings = TreeSettings()) -> Tree:
+    """Fit a tree on those cleaned rows that have no infinite number."""
+    with cached(rows.withColumn("_finite", ~has_infinity(as_doubles(spec.numbers)))) as marked:
+        return fit_tree(marked.where("_finite"), spec, settings).tree
+
+
 def fit_tree(rows: DataFrame, spec: FeatureSpec, settings: TreeSettings = TreeSettings()) -> Fit:
     """Index and fit on cleaned rows, partitioned as they are. They are read four times, so cache costly ones.
 
@@ -65,28 +72,25 @@ def fit_tree(rows: DataFrame, spec: FeatureSpec, settings: TreeSettings = TreeSe
     started = time.perf_counter()
     counts = _count_model_values(rows, spec)
     max_bins = _usable_bins(counts, spec, settings)
-    vocabularies = {name: list(counts[name]) for name in spec.categories}
-
-    indexers = [
-        StringIndexerModel.from_labels(list(counts[name]), name, f"{name}_idx", handleInvalid="keep")
-        for name in spec.indexed
-    ]
-    assembler = VectorAssembler(inputCols=slot_columns(spec), outputCol="features")
+    vocabularies = {name: list(counts[name]) for name in spec.indexed}
     learner = DecisionTreeClassifier(
         labelCol=f"{spec.label}_idx", maxDepth=settings.max_depth, maxBins=max_bins, seed=settings.seed
     )
-    stages = Pipeline(stages=[*indexers, assembler, learner]).fit(rows.select(spec.label, *spec.features))
+    model = learner.fit(assemble_for_mllib(rows.select(spec.label, *spec.features), spec, vocabularies))
     seconds = time.perf_counter() - started
 
-    nodes = _read_nodes(rows.sparkSession, stages.stages[-1], spec, vocabularies)
-    return Fit(Tree(spec, [*counts[spec.label], None], nodes, vocabularies, max_bins), stages, seconds)
+    classes = [*vocabularies.pop(spec.label), None]
+    nodes = _read_nodes(rows.sparkSession, model, spec, vocabularies)
+    logger.info("fitted %d nodes for %s on %d rows in %.2f s", len(nodes), spec.label, nodes[ROOT].n_rows, seconds)
+    return Fit(Tree(spec, classes, nodes, vocabularies, max_bins), model, seconds)
 
 
 def _count_model_values(rows: DataFrame, spec: FeatureSpec) -> dict[str, dict[str, int]]:
     """Count the values of the categories, of the label and of the helper column that marks infinite features."""
-    culprits = (F.when(is_infinite(F.col(name)), name) for name in spec.numeric_features)
+    first_infinite = F.get(names_where(is_infinite, spec.numbers), 0)
+    culprit = F.when(has_infinity(as_doubles(spec.numbers)), first_infinite).otherwise(_ALL_FINITE)
     columns = [*spec.indexed, _INFINITE]
-    vocabulary = count_values(rows.withColumn(_INFINITE, F.coalesce(*culprits, F.lit(_ALL_FINITE))), columns)
+    vocabulary = count_values(rows.withColumn(_INFINITE, culprit), columns)
     counts = list_values(vocabulary, columns, MAX_MODEL_VALUES)
     if counts is None:
         name, size = vocabulary.groupBy("column_name").count().orderBy(F.desc("count")).first()
@@ -123,25 +127,34 @@ def _read_nodes(
     spec: FeatureSpec,
     vocabularies: Mapping[str, list[str]],
 ) -> dict[int, Node]:
-    """Copy the nodes out of an MLlib model. PySpark has no accessor for them, so they are read from its JVM twin."""
+    """Copy the nodes out of an MLlib model. PySpark has no accessor for them, so they are read from its JVM twin.
+
+    MLlib may single out one value by sending all the others left, and unseen values, which go right, would then share
+    its fate. Such a split is mirrored, so that unseen values always join the side with more values.
+    """
     as_text = spark.sparkContext._jvm.java.util.Arrays.toString
+    nodes = {}
 
     def whole_numbers(java_array) -> list[int]:
         return [int(number) for number in json.loads(as_text(java_array))]
 
-    def read_split(java_split) -> Split:
-        feature = spec.features[java_split.featureIndex()]
-        if feature not in vocabularies:
-            return Split(feature, threshold=java_split.threshold())
-        left = whole_numbers(java_split.leftCategories())
-        return Split(feature, left_values=sorted(vocabularies[feature][index] for index in left))
-
-    nodes = {}
-    pending = [(ROOT, model._java_obj.rootNode())]
-    while pending:
-        node_id, java_node = pending.pop()
-        split = read_split(java_node.split()) if java_node.numDescendants() else None
-        nodes[node_id] = Node(whole_numbers(java_node.impurityStats().stats()), split)
-        if split:
-            pending.extend(zip(children(node_id), (java_node.leftChild(), java_node.rightChild())))
+    def visit(node_id: int, java_node) -> None:
+        counts = whole_numbers(java_node.impurityStats().stats())
+        if not java_node.numDescendants():
+            nodes[node_id] = Node(counts)
+            return
+        rule, sides = java_node.split(), [java_node.leftChild(), java_node.rightChild()]
+        feature = spec.features[rule.featureIndex()]
+        if feature in vocabularies:
+            values = vocabularies[feature]
+            left = {values[index] for index in whole_numbers(rule.leftCategories())}
+            if 2 * len(left) > len(values):
+                left, sides = set(values) - left, sides[::-1]
+            nodes[node_id] = Node(counts, Split(feature, left_values=sorted(left)))
+        else:
+            nodes[node_id] = Node(counts, Split(feature, threshold=rule.threshold()))
+        for child, side in zip(children(node_id), sides):
+            visit(child, side)
+
+    visit(ROOT, model._java_obj.rootNode())
     return dict(sorted(nodes.items()))

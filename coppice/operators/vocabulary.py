@@ -12,6 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coppice.functions.literals import literal
 from coppice.operators.joins import lookup_join
 from coppice.operators.ordering import number_rows
 from coppice.operators.shaping import union_sources
@@ -57,7 +58,7 @@ def list_values(
 
 def index_of(value: Column, values: Sequence[str]) -> Column:
     """The place of a value among ``values``, from 0, or the spare index."""
-    place = F.array_position(F.lit(list(values)).cast("array<string>"), value)
+    place = F.array_position(literal(values), value)
     return F.pmod(F.coalesce(place, F.lit(0)) - 1, F.lit(len(values) + 1)).cast("int")
 
 

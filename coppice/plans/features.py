@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coppice.datasets import CONNECTIONS, VIEWING
 from coppice.operators.assembly import assemble_lenient, assemble_strict
-from coppice.operators.cleaning import clean, flags_to_indicators, parse_columns
+from coppice.operators.cleaning import clean, fill_categories, flags_to_indicators, parse_columns
 from coppice.operators.vocabulary import VALUE_KEY, Encoder, count_values, index_values, label_classes, unseen_values
 from coppice.sources.stored_table import StoredTable
 from coppice.sources.tables import read_table
@@ -14,7 +14,7 @@ from coppice.workspace import output_folder
 
 def viewing_category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the index of every value of the five viewing categories, most frequent first."""
-    history = clean(read_table(spark, data_dir, "viewing_history"), VIEWING)
+    history = fill_categories(read_table(spark, data_dir, "viewing_history"), VIEWING.categories)
     return index_values(count_values(history, VIEWING.categories)).select(*VALUE_KEY, "idx", "n_rows")
 
 
@@ -25,16 +25,16 @@ def connection_label_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_viewing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode new sessions with the history's vocabularies; values never seen before get the spare index."""
-    history = clean(read_table(spark, data_dir, "viewing_history"), VIEWING)
-    feed = clean(read_table(spark, data_dir, "viewing_feed"), VIEWING, keep=["delivery_id"])
+    history = fill_categories(read_table(spark, data_dir, "viewing_history"), VIEWING.categories)
+    feed = fill_categories(read_table(spark, data_dir, "viewing_feed"), VIEWING.categories)
     encoded = Encoder.learn(history, VIEWING.indexed).encode(feed)
     return encoded.select("delivery_id", *(f"{name}_idx" for name in VIEWING.indexed))
 
 
 def unseen_connection_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the feed's category values and labels that a model trained on the capture would lump into its spare index."""
-    records = clean(read_table(spark, data_dir, "connection_records"), CONNECTIONS)
-    feed = clean(read_table(spark, data_dir, "connection_feed"), CONNECTIONS, keep=["message_id"])
+    records = fill_categories(read_table(spark, data_dir, "connection_records"), CONNECTIONS.categories)
+    feed = fill_categories(read_table(spark, data_dir, "connection_feed"), CONNECTIONS.categories)
     unseen = unseen_values(records, feed, CONNECTIONS.indexed, "message_id")
     return unseen.withColumnsRenamed({"n_ids": "n_messages", "first_id": "first_message_id"})
 

@@ -18,12 +18,12 @@ def read_and_report(spark: SparkSession, folder: str, layout: CsvLayout, output:
 
 def read_viewing_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Read a folder of viewing exports by header name, keeping the eleven columns that the classifier needs."""
-    return read_and_report(spark, folder, VIEWING_CSV, output).rows.drop("path")
+    return read_and_report(spark, folder, VIEWING_CSV, output).rows
 
 
 def read_connection_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Read a folder of headerless connection captures, naming their 42 columns by position."""
-    return read_and_report(spark, folder, CONNECTION_CSV, output).rows.drop("path")
+    return read_and_report(spark, folder, CONNECTION_CSV, output).rows
 
 
 def audit_viewing_csv(spark: SparkSession, folder: str) -> DataFrame:

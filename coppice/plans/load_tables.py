@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.datasets import CONNECTIONS, SWEEP_BASE_ROWS, VIEWING, VIEWING_COPIES
-from coppice.operators.cleaning import clean
+from coppice.operators.cleaning import clean, fill_categories
 from coppice.operators.profiling import subset_coverage
 from coppice.operators.volume import leading_rows, nth_smallest, rebalance, replicate, spread_copies
 from coppice.sources.stored_table import rows_per_partition, store
@@ -47,7 +47,7 @@ def base_rows_coverage(spark: SparkSession, data_dir: str, base_rows: int = SWEE
     """Show which labels and category values the base of scaling runs misses or distorts, against the whole capture."""
     records = read_table(spark, data_dir, "connection_records")
     in_base = F.col("record_id") <= nth_smallest(records, "record_id", base_rows)
-    return subset_coverage(clean(records, CONNECTIONS, keep=["record_id"]), CONNECTIONS.indexed, in_base)
+    return subset_coverage(fill_categories(records, CONNECTIONS.categories), CONNECTIONS.indexed, in_base)
 
 
 def rebalance_viewing_history(

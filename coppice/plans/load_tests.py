@@ -68,7 +68,7 @@ def connection_scaling_sweep(
     """
     output = output_folder(spark, output)
     captures = read_and_report(spark, folder, CONNECTION_CSV, output)
-    base = clean(any_rows(captures.rows.drop("path"), captures.n_rows, base_rows), CONNECTIONS)
+    base = clean(any_rows(captures.rows, captures.n_rows, base_rows), CONNECTIONS)
     runs = time_copies(base, multipliers, CONNECTIONS, ATTACK_TREE, parallelism)
     report = sweep_report(report_table(spark, runs, RUN_SCHEMA), multipliers).select(
         "run",

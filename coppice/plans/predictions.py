@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coppice.datasets import CONNECTIONS, VIEWING
 from coppice.operators import evaluation
 from coppice.operators.baselines import accuracy_bounds, lookup_rule_accuracy
-from coppice.operators.cleaning import clean
+from coppice.operators.cleaning import clean, fill_categories
 from coppice.operators.scoring import count_unseen, predicted_class, score
 from coppice.operators.shaping import union_sources
 from coppice.plans.trees import train_attack_tree, train_plan_tree
@@ -101,7 +101,8 @@ def accuracy_floor_and_ceiling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score one-column lookup rules on training and later traffic, as baselines that the attack tree should beat."""
-    records = clean(read_table(spark, data_dir, "connection_records"), CONNECTIONS)
-    messages = _connection_deliveries(spark, data_dir).select("message_id", *CONNECTIONS.indexed).distinct()
+    records = fill_categories(read_table(spark, data_dir, "connection_records"), CONNECTIONS.categories)
+    feed = fill_categories(read_table(spark, data_dir, "connection_feed"), CONNECTIONS.categories)
+    messages = feed.select("message_id", *CONNECTIONS.indexed).distinct()
     report = lookup_rule_accuracy(records, messages, CONNECTIONS)
     return report.withColumnsRenamed({"later_rows": "feed_rows", "later_accuracy": "feed_accuracy"})

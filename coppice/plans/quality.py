@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coppice.datasets import ATTACK_TREE, CONNECTION_CSV, CONNECTIONS, PLAN_TREE, VIEWING, VIEWING_CSV
 from coppice.operators import profiling
-from coppice.operators.cleaning import clean
 from coppice.operators.shaping import union_sources
 from coppice.sources.csv_files import audit_lines
 from coppice.sources.tables import read_table
@@ -63,7 +62,7 @@ def check_fit_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     return union_sources(
         {
-            name: profiling.fit_readiness(clean(read_table(spark, data_dir, name), spec), spec, settings.max_bins)
+            name: profiling.fit_readiness(read_table(spark, data_dir, name), spec, settings.max_bins)
             for name, (spec, settings) in tables.items()
         }
     )
@@ -78,5 +77,5 @@ def estimate_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame
 
 def connection_bin_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the cuts that divide each connection number into 64 bins, the resolution at which the tree sees it."""
-    rows = clean(read_table(spark, data_dir, "connection_records"), CONNECTIONS)
-    return profiling.bin_thresholds(rows, CONNECTIONS.numbers, ATTACK_TREE.max_bins)
+    records = read_table(spark, data_dir, "connection_records")
+    return profiling.bin_thresholds(records, CONNECTIONS.numbers, ATTACK_TREE.max_bins)

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from coppice.functions.measures import usable_seconds
 from coppice.operators.joins import lookup_join
 from coppice.operators.ordering import running_totals, weighted_median
-from coppice.operators.profiling import QUANTILE_ACCURACY
 from coppice.operators.scaling import FULL_SWEEP, relative_to_first, scaling_lines, with_throughput
 from coppice.sources.tables import read_table
 from coppice.specs import FALLBACK_CORES, TASKS_PER_CORE
 
+# An estimated quantile is off by at most one in this many runs.
+_QUANTILE_ACCURACY = 1000
+
 
 def _runs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Each run once. The log may repeat a row, but never with other values; a retry has an id of its own."""
@@ -52,7 +54,7 @@ def sweep_scaling_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and tail fit times for each cluster setting and data size."""
     percents = (50, 90, 99)
-    quantiles = F.percentile_approx("fit_seconds", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx("fit_seconds", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     return (
         _runs(spark, data_dir, "launch_id", "multiplier", "fit_seconds")
         .where(_is_timed())

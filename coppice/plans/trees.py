@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.datasets import ATTACK_TREE, CONNECTIONS, PLAN_TREE, VIEWING
-from coppice.functions.parsing import any_infinite
 from coppice.operators.baselines import class_lift
 from coppice.operators.cleaning import clean, find_infinite_numbers
 from coppice.operators.inspection import importance_table, node_table
 from coppice.operators.shaping import report_table, union_sources
 from coppice.operators.splits import best_thresholds, grow_exact_tree
-from coppice.operators.training import fit_tree, train, training_rows
+from coppice.operators.training import train, train_on_finite, training_rows
 from coppice.operators.tree import Tree
+from coppice.operators.volume import occupy_cores
 from coppice.sources.models import ModelStore
 from coppice.sources.stored_table import StoredTable
 from coppice.sources.tables import read_table
@@ -62,9 +62,8 @@ def retrain_plan_tree(spark: SparkSession, data_dir: str, output: str | None = N
     def publish_next(*tables: str) -> None:
         raw = union_sources({t: read_table(spark, data_dir, t).select("session_id", *VIEWING.columns) for t in tables})
         quarantine(models.next_version()).replace(find_infinite_numbers(raw, VIEWING.numbers))
-        with training_rows(raw, VIEWING) as rows:
-            usable = rows.where(~any_infinite(VIEWING.numbers))
-            models.publish(fit_tree(usable, VIEWING, replace(PLAN_TREE, widen_bins=True)).tree)
+        rows = clean(occupy_cores(raw), VIEWING)
+        models.publish(train_on_finite(rows, VIEWING, replace(PLAN_TREE, widen_bins=True)))
 
     def describe(version: int) -> tuple:
         tree, rejected_rows = models.load(version), quarantine(version).read().count()
@@ -95,7 +94,7 @@ def grow_exact_plan_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_connection_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each connection number the threshold that best separates the labels, to see which carry signal."""
-    return best_thresholds(clean(read_table(spark, data_dir, "connection_records"), CONNECTIONS), CONNECTIONS)
+    return best_thresholds(read_table(spark, data_dir, "connection_records"), CONNECTIONS)
 
 
 def plan_counts_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ and every row is bound with the column positions of its file. Both passes split
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -27,7 +27,7 @@ _LOGGED_REJECTS = 20
 class CsvInput:
     """What a folder of CSV files held.
 
-    ``rows`` has each record's ``path`` and the layout's columns as text. ``files`` has a row per file with its ``path``,
+    ``rows`` has the layout's columns as text. ``files`` has a row per file with its ``path``,
     ``n_records`` and ``problem``, which is null if it was accepted. ``n_rows`` counts the records of accepted files.
     """
 
@@ -36,26 +36,32 @@ class CsvInput:
     n_rows: int
 
 
-def read_csv(spark: SparkSession, paths: str | Sequence[str], layout: CsvLayout) -> CsvInput:
+def read_csv(
+    spark: SparkSession, paths: str | Sequence[str], layout: CsvLayout, per_file: Mapping[str, Column] | None = None
+) -> CsvInput:
     """Read the CSV files at or below ``paths``, leaving out and logging those that do not fit the layout.
 
     Blank lines are skipped, empty and missing fields become null, and surplus fields are dropped. Nothing is trimmed. A
     later line that repeats the header is a record. Files of zero bytes are ignored, as Spark ignores them.
+
+    ``per_file`` names expressions on ``path``. They are worked out once per file, and added to its rows and its verdict.
     """
-    files = checkpoint(_judge_files(read_lines(spark, paths), layout))
+    per_file = dict(per_file or {})
+    files = checkpoint(_judge_files(read_lines(spark, paths), layout).withColumns(per_file))
     accepted = files.where(F.col("problem").isNull())
     n_rows, width, n_invisible = accepted.agg(F.sum("n_records"), F.max("n_fields"), F.sum("n_invisible")).first()
     _log_rejects(files)
 
-    fields = _read_fields(spark, paths, layout, width or len(layout.columns), bool(n_invisible))
+    fields = [f"_c{place}" for place in range(width or len(layout.columns))]
+    records = _read_records(spark, paths, fields, layout.has_header, bool(n_invisible))
     if layout.has_header:
-        fields = lookup_join(fields, accepted.select("path", "positions"), ["path"])
+        bound = lookup_join(records, accepted.select("path", "positions", *per_file), ["path"])
+        bound = bound.withColumn("fields", F.array(*fields))
         values = [F.get("fields", F.get("positions", place)) for place in range(len(layout.columns))]
     else:
-        fields = lookup_join(fields, accepted.select("path"), ["path"], "left_semi")
-        values = [F.get("fields", place) for place in range(len(layout.columns))]
-    rows = fields.select("path", *values).toDF("path", *layout.columns)
-    return CsvInput(rows, files.select("path", "n_records", "problem"), n_rows or 0)
+        bound, values = lookup_join(records, accepted.select("path", *per_file), ["path"]), fields
+    rows = bound.select(*per_file, *values).toDF(*per_file, *layout.columns)
+    return CsvInput(rows, files.select("path", *per_file, "n_records", "problem"), n_rows or 0)
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -135,20 +141,18 @@ def _judge_files(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     return per_file.withColumns(verdict).drop("first_line")
 
 
-def _read_fields(
-    spark: SparkSession, paths: str | Sequence[str], layout: CsvLayout, width: int, has_invisible_lines: bool
+def _read_records(
+    spark: SparkSession, paths: str | Sequence[str], fields: Sequence[str], has_header: bool, has_invisible_lines: bool
 ) -> DataFrame:
-    """The ``path`` of every record and the array of its first ``width`` ``fields``."""
-    names = [f"_c{place}" for place in range(width)]
+    """The ``path`` and the leading ``fields``, by position, of every record."""
     # With a column that is never selected, the parser pads and cuts lines itself instead of raising for each of them.
-    schema = ", ".join(f"{name} string" for name in (*names, "_spare"))
-    records = _reader(spark).csv(paths, schema=schema, header=layout.has_header)
-    fields = records.select(_path(), F.array(*names).alias("fields"))
+    schema = ", ".join(f"{name} string" for name in (*fields, "_spare"))
+    records = _reader(spark).csv(paths, schema=schema, header=has_header).select(_path(), *fields)
     if not has_invisible_lines:
-        return fields
+        return records
     # Spark's reader skips lines of tabs or control characters too. They are not blank: each is a record of one field.
     skipped = read_lines(spark, paths).where(is_invisible(F.col("line")))
-    return fields.unionByName(skipped.select("path", F.array("line").alias("fields")))
+    return records.unionByName(skipped.select("path", F.col("line").alias(fields[0])), allowMissingColumns=True)
 
 
 def _log_rejects(files: DataFrame) -> None:

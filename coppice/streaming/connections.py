@@ -5,12 +5,14 @@ then drops the repeats, so that only narrow rows are shuffled and only ids are k
 """
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.datasets import BENIGN, CONNECTION_FEED_SCHEMA, CONNECTIONS
-from coppice.functions.parsing import any_infinite, any_missing
+from coppice.functions.parsing import as_doubles, has_gap, has_infinity
 from coppice.operators.cleaning import clean, fill_categories, parse_columns
 from coppice.operators.scoring import actual_class, predicted_class
 from coppice.operators.vocabulary import VALUE_KEY, Encoder, count_values, index_values
@@ -90,14 +92,13 @@ def stream_connection_feed_health(
         vocabulary.replace(count_values(records, categories))
     encoder = Encoder(vocabulary.read(), categories)
 
-    lacks_category = F.array_contains(F.array(*map(F.isnull, categories)), True)
     parsed = parse_columns(read_deliveries(spark, data_dir, pace), CONNECTIONS)
-    findings = parsed.select(
+    findings = parsed.withColumn("numbers", as_doubles(CONNECTIONS.numbers)).select(
         "message_id",
         *_observed_hour(),
         *categories,
-        (lacks_category | any_missing(CONNECTIONS.numbers)).alias("filled"),
-        any_infinite(CONNECTIONS.numbers).alias("infinite"),
+        (reduce(or_, map(F.isnull, categories)) | has_gap(F.col("numbers"))).alias("filled"),
+        has_infinity(F.col("numbers")).alias("infinite"),
         (F.col("received_at") - F.col("observed_at") > LATE_AFTER).alias("late"),
     )
     kinds = ("filled", "infinite", "unseen", "late")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from coppice.datasets import CONNECTION_CSV, CONNECTIONS
 from coppice.operators.cleaning import CATEGORY_FILLER, clean
-from coppice.operators.joins import lookup_join
 from coppice.operators.shaping import report_table
 from coppice.sources.csv_files import read_csv
 from coppice.sources.paths import literal_path
@@ -35,15 +34,14 @@ def load_connection_files(
     """
     output = output_folder(spark, output)
     connections, verdicts = StoredTable(spark, f"{output}/connections"), StoredTable(spark, f"{output}/files")
+    file_id = F.regexp_extract("path", file_id_pattern, 1).try_cast("long")
 
     def load_batch(listing: DataFrame, batch_id: int) -> None:
         paths = [literal_path(file.path) for file in listing.collect()]  # at most pace.files_per_batch
         if paths:
-            captures = read_csv(spark, paths, CONNECTION_CSV)
-            files = captures.files.withColumn("file_id", F.regexp_extract("path", file_id_pattern, 1).try_cast("long"))
-            rows = lookup_join(captures.rows, files.select("path", "file_id"), ["path"])
-            connections.add(clean(rows, CONNECTIONS, keep=["file_id"]), batch_id)
-            verdicts.add(files, batch_id)
+            captures = read_csv(spark, paths, CONNECTION_CSV, per_file={"file_id": file_id})
+            connections.add(clean(captures.rows, CONNECTIONS, keep=["file_id"]), batch_id)
+            verdicts.add(captures.files, batch_id)
 
     # Only the names of new files are streamed; their content is not read here.
     listing = watch_files(spark, pace).load(folder, "binaryFile", _LISTING_SCHEMA, recursiveFileLookup=True)

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coppice.datasets import ATTACK_TREE, CONNECTIONS
-from coppice.functions.parsing import any_infinite
 from coppice.operators.cleaning import clean
 from coppice.operators.scoring import score
 from coppice.operators.shaping import report_table
-from coppice.operators.training import UntrainableError, fit_tree
+from coppice.operators.training import UntrainableError, train_on_finite
 from coppice.operators.tree import Tree
 from coppice.operators.volume import occupy_cores
 from coppice.sources.models import ModelStore
@@ -26,7 +25,7 @@ from coppice.sources.stored_table import StoredTable
 from coppice.sources.tables import read_table
 from coppice.streaming.connections import read_deliveries
 from coppice.streaming.runner import Pace, add_batch, start
-from coppice.workspace import cached, output_folder
+from coppice.workspace import output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -94,9 +93,7 @@ class RefittingScorer:
         rows = clean(occupy_cores(self._records.select(*CONNECTIONS.columns)), CONNECTIONS)
         if n_batches:
             rows = rows.unionByName(self.messages.read(version=n_batches - 1).select(*rows.columns))
-        with cached(rows):
-            usable = rows.where(~any_infinite(CONNECTIONS.numbers))
-            return fit_tree(usable, CONNECTIONS, replace(ATTACK_TREE, widen_bins=True)).tree
+        return train_on_finite(rows, CONNECTIONS, replace(ATTACK_TREE, widen_bins=True))
 
 
 def stream_refit_connection_tree(

@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -36,6 +37,12 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_generated_method(rows: DataFrame) -> int:
+    """The bytecode size of the largest method that Spark generates for a plan without shuffles."""
+    report = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", report)))
+
+
 def _columns(table: pa.Table) -> list[tuple]:
     return [(f.name, [f.type.value_type] if pa.types.is_list(f.type) else f.type) for f in table.schema]
 

@@ -1,9 +1,11 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from coppice.sources.stored_table import StoredTable
 from tests.made_up import awkward_tables, write_tables
 
 
@@ -54,3 +56,25 @@ def trainable_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     tables = {name: table.slice(0, 0) for name, table in awkward_tables(trainable=True).items()}
     return write_tables(tmp_path_factory.mktemp("empty"), tables)
+
+
+@pytest.fixture
+def stop_at_write(monkeypatch):
+    """A block whose job is stopped just before, or just after, its n-th write to a stored table."""
+
+    @contextmanager
+    def block(n, after):
+        write, seen = StoredTable._write, []
+
+        def failing_write(table, *arguments, **named):
+            seen.append(table)
+            if len(seen) != n or after:
+                write(table, *arguments, **named)
+            if len(seen) == n:
+                raise RuntimeError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(StoredTable, "_write", failing_write)
+            yield
+
+    return block

@@ -58,6 +58,14 @@ def land(folder: Path, name: str, rows: pa.Table) -> Path:
     return (table / ".landing").rename(target)
 
 
+def write_csv_files(folder: Path, files: list[list[str]], first_id: int = 1) -> str:
+    """Write each list of lines as ``file-<id>.csv``."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for file_id, lines in enumerate(files, first_id):
+        (folder / f"file-{file_id}.csv").write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
 def awkward_tables(trainable: bool, seed: int = 7) -> dict[str, pa.Table]:
     """All input tables. One session, one viewer and one sweep each hold a third of their table."""
     rng = random.Random(seed)

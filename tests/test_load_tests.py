@@ -1,0 +1,126 @@
+"""The jobs that time training. The CSV files in this module are made up for the tests."""
+
+import math
+
+import pytest
+
+from coppice.datasets import CONNECTIONS, VIEWING
+from coppice.operators import scaling
+from coppice.operators.training import UntrainableError, fit_tree
+from coppice.plans import load_tests
+from coppice.sources.stored_table import StoredTable
+from coppice.specs import Parallelism
+from tests.brute_force import accuracy, clean_rows, greedy_tree
+from tests.compare import assert_same_rows
+from tests.made_up import CAPTURE_LINE, HEADER, awkward_tables, write_csv_files, write_tables
+
+# Spending tells the plan in nine of every ten rows.
+SESSIONS = [
+    f"{'' if number % 10 == 0 else plan},{number % 3},n/a,30,{spend},tv,left,,5,drama,yes"
+    for plan, spend in (("Lite", 6), ("Core", 12), ("Max", 19))
+    for number in range(30)
+]
+
+
+@pytest.fixture
+def fitted_shapes(monkeypatch):
+    """The number of rows and of partitions that each fit was given."""
+    shapes = []
+
+    def recording_fit(rows, *arguments):
+        shapes.append((rows.count(), rows.rdd.getNumPartitions()))
+        return fit_tree(rows, *arguments)
+
+    monkeypatch.setattr(load_tests, "fit_tree", recording_fit)
+    monkeypatch.setattr(scaling, "fit_tree", recording_fit)
+    return shapes
+
+
+def test_the_plan_tree_is_trained_and_scored_on_all_32_copies(spark, tmp_path, fitted_shapes, caplog):
+    folder = write_csv_files(tmp_path, [[HEADER, *SESSIONS], ["no,header", *SESSIONS]])
+    report = load_tests.classify_subscription_plans(spark, folder, parallelism=Parallelism(1, min_partitions=6)).first()
+    assert report[:3] == (90, 90 * 32, 32.0)
+    assert report.fit_seconds > 0
+    assert report.train_accuracy == 0.9
+    assert fitted_shapes == [(90 * 32, 6)]
+    assert "file-2.csv: header lacks" in caplog.text
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("job", "lines", "cause"),
+    [
+        (load_tests.classify_subscription_plans, [HEADER], "no rows"),
+        (load_tests.classify_subscription_plans, [HEADER, "Max,1,1,inf"], "age is infinite"),
+        (load_tests.classify_subscription_plans, [HEADER, *(f",,,,,d{n}" for n in range(32))], "device_type has 32"),
+        (load_tests.connection_scaling_sweep, ["too,short"], "no rows"),
+        (load_tests.connection_scaling_sweep, [CAPTURE_LINE.replace("web", str(n)) for n in range(64)], "service has 64"),
+    ],
+)
+def test_files_that_cannot_be_trained_on_stop_the_job_with_the_cause(spark, tmp_path, job, lines, cause):
+    with pytest.raises(UntrainableError, match=cause):
+        job(spark, write_csv_files(tmp_path, [lines]))
+
+
+def test_the_connection_sweep_reports_growth_relative_to_its_first_run(spark, tmp_path, fitted_shapes):
+    lines = [CAPTURE_LINE.replace("300", str(n)).replace("benign", "ab"[n < 200]) for n in range(500)]
+    folder, output = write_csv_files(tmp_path / "in", [lines]), str(tmp_path / "out")
+    report = sorted(load_tests.connection_scaling_sweep(spark, folder, output, multipliers=(4, 1, 8), base_rows=40).collect())
+    seconds = [run.fit_seconds for run in report]
+    wanted = [
+        (run, copies, 500, 40 * copies, 0.025 * copies, took, 0.025 * copies / took, copies / 4, took / seconds[0])
+        for run, (copies, took) in enumerate(zip((4, 1, 8), seconds), 1)
+    ]
+    assert_same_rows(report, wanted)
+    assert_same_rows(StoredTable(spark, f"{output}/report").read().collect(), wanted)
+    assert fitted_shapes == [(40 * copies, Parallelism().partitions(spark)) for copies in (4, 1, 8)]
+
+
+def test_a_stopped_viewing_sweep_runs_only_what_is_missing(spark, small_dir, tmp_path, stop_at_write, fitted_shapes):
+    def sweep():
+        return load_tests.viewing_scaling_sweep(spark, small_dir, str(tmp_path), multipliers=(1, 2, 32))
+
+    with stop_at_write(2, after=True):
+        sweep()
+    report = sorted(sweep().collect())
+    assert sorted(sweep().collect()) == report
+
+    rows = clean_rows(small_dir, "viewing_history", VIEWING)
+    assert [shape[0] for shape in fitted_shapes] == [run.n_rows for run in report] == [len(rows) * m for m in (1, 2, 32)]
+    exact = accuracy(greedy_tree(rows, VIEWING), rows, VIEWING.label)
+    for run in report:
+        assert run.n_classes == len({None, *(row[VIEWING.label] for row in rows)})
+        assert run.rows_per_second == pytest.approx(run.n_rows / run.fit_seconds)
+        assert run.time_factor == pytest.approx(run.fit_seconds / report[0].fit_seconds)
+        assert run.train_accuracy >= exact - 0.05
+
+
+def test_partition_settings_change_few_predictions(spark, sample_dir, fitted_shapes):
+    rows, cores = clean_rows(sample_dir, "connection_records", CONNECTIONS), spark.sparkContext.defaultParallelism
+    report = load_tests.partition_count_sweep(spark, sample_dir).collect()
+    assert [run[:4] for run in report] == [(2, 0, cores, 2 * cores), (1, 0, cores, cores), (1, 80, cores, 80)]
+    assert fitted_shapes == [(len(rows), run.n_partitions) for run in report]
+    assert report[0].n_changed == 0
+    exact = accuracy(greedy_tree(rows, CONNECTIONS), rows, CONNECTIONS.label)
+    for run in report:
+        assert run.train_accuracy >= exact - 0.05
+        assert abs(run.train_accuracy - report[0].train_accuracy) <= run.n_changed / run.n_rows + 1e-12
+
+
+def test_every_tree_limit_comes_close_to_an_equally_deep_exact_tree(spark, small_dir):
+    history, feed = (clean_rows(small_dir, name, VIEWING) for name in ("viewing_history", "viewing_feed"))
+    report = load_tests.compare_tree_limits(spark, small_dir).collect()
+    assert [run[:4] for run in report] == [(d, b, len(history), len(feed)) for d in (1, 3, 5, 8) for b in (32, 64)]
+    plans = {row[VIEWING.label] for row in history}
+    for run in report:
+        exact = greedy_tree(history, VIEWING, run.max_depth)
+        assert run.n_nodes % 2 == 1 and run.n_nodes < 2 ** (run.max_depth + 1)
+        assert run.train_accuracy >= accuracy(exact, history, VIEWING.label) - 0.05
+        assert run.feed_accuracy >= accuracy(exact, feed, VIEWING.label, plans) - 0.1
+
+
+def test_an_empty_feed_has_no_accuracy(spark, tmp_path):
+    tables = awkward_tables(trainable=True)
+    data_dir = write_tables(tmp_path, tables | {"viewing_feed": tables["viewing_feed"].slice(0, 0)})
+    run = load_tests.compare_tree_limits(spark, data_dir, depths=[1], bins=[32]).first()
+    assert run.feed_rows == 0 and math.isnan(run.feed_accuracy)
