@@ -33,13 +33,13 @@ def count_fields(line: Column) -> Column:
 
 def header_positions(header: Column, columns: Sequence[str]) -> Column:
     """The array of each column's position, from 0, in a header line that names them all."""
-    names = _header_names(header)
+    names = _header_names(header, columns)
     return F.transform(_in_lower_case(columns), lambda name: (F.array_position(names, name) - 1).cast("int"))
 
 
 def header_problem(header: Column, columns: Sequence[str]) -> Column:
     """Null if a header line names each column exactly once, or else a text that says which it lacks or repeats."""
-    names = _header_names(header)
+    names = _header_names(header, columns)
 
     def mentions(name: Column) -> Column:
         return F.size(names) - F.size(F.array_remove(names, name))
@@ -53,10 +53,13 @@ def header_problem(header: Column, columns: Sequence[str]) -> Column:
     return F.nullif(F.concat_ws("; ", *complaints), F.lit(""))
 
 
-def _header_names(header: Column) -> Column:
-    """The array of names in a header line: without quotes and in lower case, but not trimmed."""
-    fields = F.regexp_extract_all(F.concat(header, F.lit(",")), F.lit(_FIELD), 1)
-    return F.transform(fields, lambda field: F.lower(F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1")))
+def _header_names(header: Column, columns: Sequence[str]) -> Column:
+    """The array of names in a header line: without quotes, not trimmed, and with the letters of ``columns`` lowered."""
+    # The first call of lower() in an executor spends seconds on loading Unicode tables.
+    letters = sorted({letter for name in columns for letter in name.lower() if len(letter.upper()) == 1})
+    lowered = F.translate(header, "".join(letters).upper(), "".join(letters))
+    fields = F.regexp_extract_all(F.concat(lowered, F.lit(",")), F.lit(_FIELD), 1)
+    return F.transform(fields, lambda field: F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1"))
 
 
 def _in_lower_case(columns: Sequence[str]) -> Column:

@@ -3,7 +3,7 @@
 Columns are stacked before their text is parsed, so that one scan and one small loop cover a table of any width.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,8 +28,11 @@ from coppice.specs import FeatureSpec
 # Sketches of distinct values have 2 ** 14 buckets, for a standard error below 1%.
 _DISTINCT_SKETCH_BITS = 14
 
-# Quantile sketches of this size misplace a cut by less than 0.1% of the rows.
-_QUANTILE_SKETCH_SIZE = 4000
+# Quantile sketches of this size misplace a cut by less than 0.15% of the rows.
+_QUANTILE_SKETCH_SIZE = 2000
+
+# A column's sketches, one from every task, are first merged in this many groups so that no task receives them all.
+_SKETCH_GROUPS = 256
 
 
 def missing_values(raw: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -148,11 +151,9 @@ def column_cardinality(rows: DataFrame) -> DataFrame:
     """For every column, the exact number of values and an estimate of the distinct ones. Only sketches shuffle."""
     # Hashing lets one sketch function take any type, and count the empty string, which it would otherwise skip.
     digests = [F.when(F.isnotnull(f"`{name}`"), F.xxhash64(f"`{name}`")) for name in rows.columns]
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", _DISTINCT_SKETCH_BITS))
-    counts = (
-        stack_columns(rows, digests)
-        .groupBy("slot")
-        .agg(F.count("value").alias("n_present"), estimate.alias("approx_distinct"))
+    sketch = F.hll_sketch_agg("value", _DISTINCT_SKETCH_BITS)
+    counts = _sketch_by_slot(stack_columns(rows, digests), sketch, F.hll_union_agg).select(
+        "slot", F.col("n_values").alias("n_present"), F.hll_sketch_estimate("sketch").alias("approx_distinct")
     )
     name = slot_name(rows.columns).alias("column_name")
     return sum_by_slot(counts, len(digests)).select(name, "n_present", "approx_distinct")
@@ -163,15 +164,24 @@ def bin_thresholds(raw: DataFrame, numbers: Sequence[str], bins: int) -> DataFra
 
     Equal cuts are kept. Only sketches shuffle.
     """
-    shares = F.lit([cut / bins for cut in range(1, bins)])
-    sketch = F.kll_sketch_agg_double("number", _QUANTILE_SKETCH_SIZE)
+    values = stack_columns(raw, numbers).withColumn("value", clean_number(F.col("value")))
+    sketch = F.kll_sketch_agg_double("value", _QUANTILE_SKETCH_SIZE)
+    cuts = F.kll_sketch_get_quantile_double("sketch", F.lit([cut / bins for cut in range(1, bins)]))
     return (
-        stack_columns(raw, numbers)
-        .select("slot", clean_number(F.col("value")).alias("number"))
+        _sketch_by_slot(values, sketch, F.kll_merge_agg_double)
+        .select(slot_name(numbers).alias("feature"), F.posexplode(cuts).alias("place", "threshold"), "n_values")
+        .select("feature", (F.col("place") + 1).alias("cut_no"), "threshold", F.col("n_values").alias("n_rows"))
+    )
+
+
+def _sketch_by_slot(values: DataFrame, sketch: Column, merge: Callable[[str], Column]) -> DataFrame:
+    """One ``sketch`` of each stacked column, with the number of values in it."""
+    return (
+        values.withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS)
+        .groupBy("slot", "group")
+        .agg(sketch.alias("sketch"), F.count("value").alias("n_values"))
         .groupBy("slot")
-        .agg(F.kll_sketch_get_quantile_double(sketch, shares).alias("cuts"), F.count("*").alias("n_rows"))
-        .select(slot_name(numbers).alias("feature"), F.posexplode("cuts").alias("place", "threshold"), "n_rows")
-        .select("feature", (F.col("place") + 1).alias("cut_no"), "threshold", "n_rows")
+        .agg(merge("sketch").alias("sketch"), F.sum("n_values").alias("n_values"))
     )
 
 

@@ -8,10 +8,10 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.functions.parsing import as_doubles, has_infinity, is_infinite, names_where
+from coppice.functions.parsing import is_infinite
 from coppice.operators.assembly import assemble_for_mllib
 from coppice.operators.cleaning import clean
 from coppice.operators.tree import ROOT, Node, Split, Tree, children
@@ -25,9 +25,8 @@ logger = logging.getLogger(__name__)
 # A model is held in memory and copied to every task, so its categories and classes together are bounded.
 MAX_MODEL_VALUES = 20_000
 
-# A helper column that names a row's first infinite feature, or holds _ALL_FINITE.
+# A helper column that tells whether a row has an infinite number.
 _INFINITE = "_infinite"
-_ALL_FINITE = ""
 
 
 class UntrainableError(ValueError):
@@ -59,8 +58,8 @@ def train(raw: DataFrame, spec: FeatureSpec, settings: TreeSettings = TreeSettin
 
 def train_on_finite(rows: DataFrame, spec: FeatureSpec, settings: TreeSettings = TreeSettings()) -> Tree:
     """Fit a tree on those cleaned rows that have no infinite number."""
-    with cached(rows.withColumn("_finite", ~has_infinity(as_doubles(spec.numbers)))) as marked:
-        return fit_tree(marked.where("_finite"), spec, settings).tree
+    with cached(rows.withColumn(_INFINITE, _has_infinite_number(spec))) as marked:
+        return fit_tree(marked.where(~F.col(_INFINITE)), spec, settings).tree
 
 
 def fit_tree(rows: DataFrame, spec: FeatureSpec, settings: TreeSettings = TreeSettings()) -> Fit:
@@ -71,7 +70,9 @@ def fit_tree(rows: DataFrame, spec: FeatureSpec, settings: TreeSettings = TreeSe
     """
     started = time.perf_counter()
     counts = _count_model_values(rows, spec)
-    max_bins = _usable_bins(counts, spec, settings)
+    widest = max((len(counts[name]) for name in spec.categories), default=0)
+    max_bins = max(settings.max_bins, widest + 1) if settings.widen_bins else settings.max_bins
+    _check_trainable(rows, counts, spec, max_bins)
     vocabularies = {name: list(counts[name]) for name in spec.indexed}
     learner = DecisionTreeClassifier(
         labelCol=f"{spec.label}_idx", maxDepth=settings.max_depth, maxBins=max_bins, seed=settings.seed
@@ -85,12 +86,16 @@ def fit_tree(rows: DataFrame, spec: FeatureSpec, settings: TreeSettings = TreeSe
     return Fit(Tree(spec, classes, nodes, vocabularies, max_bins), model, seconds)
 
 
+def _has_infinite_number(spec: FeatureSpec) -> Column:
+    """Cleaned rows hold no NaN, so their extremes tell. The zeros make up the two arguments that Spark asks for."""
+    numbers = [F.lit(0.0), F.lit(0.0), *spec.numbers]
+    return is_infinite(F.greatest(*numbers)) | is_infinite(F.least(*numbers))
+
+
 def _count_model_values(rows: DataFrame, spec: FeatureSpec) -> dict[str, dict[str, int]]:
-    """Count the values of the categories, of the label and of the helper column that marks infinite features."""
-    first_infinite = F.get(names_where(is_infinite, spec.numbers), 0)
-    culprit = F.when(has_infinity(as_doubles(spec.numbers)), first_infinite).otherwise(_ALL_FINITE)
+    """Count the values of the categories, of the label and of the helper column that marks infinite rows."""
     columns = [*spec.indexed, _INFINITE]
-    vocabulary = count_values(rows.withColumn(_INFINITE, culprit), columns)
+    vocabulary = count_values(rows.withColumn(_INFINITE, _has_infinite_number(spec).cast("string")), columns)
     counts = list_values(vocabulary, columns, MAX_MODEL_VALUES)
     if counts is None:
         name, size = vocabulary.groupBy("column_name").count().orderBy(F.desc("count")).first()
@@ -98,27 +103,23 @@ def _count_model_values(rows: DataFrame, spec: FeatureSpec) -> dict[str, dict[st
     return counts
 
 
-def _usable_bins(counts: Mapping[str, Mapping[str, int]], spec: FeatureSpec, settings: TreeSettings) -> int:
-    """The number of bins to fit with, once the counts have shown that a fit is possible."""
+def _check_trainable(rows: DataFrame, counts: Mapping[str, dict[str, int]], spec: FeatureSpec, max_bins: int) -> None:
+    """Raise if the counts show that a fit would fail. The rows are read again only to name infinite numbers."""
     n_rows = sum(counts[_INFINITE].values())
     if n_rows == 0:
         raise UntrainableError("there are no rows")
-    sizes = {name: len(counts[name]) for name in spec.categories}
-    max_bins = settings.max_bins
-    if settings.widen_bins:
-        max_bins = max(max_bins, max(sizes.values(), default=0) + 1)
-
-    causes = [f"{name} is infinite in {n} row(s)" for name, n in counts[_INFINITE].items() if name != _ALL_FINITE]
-    # MLlib never uses more bins than there are rows.
-    allowed = min(max_bins, n_rows) - 1
+    causes = []
+    if "true" in counts[_INFINITE]:
+        infinite = rows.agg(*(F.count_if(is_infinite(F.col(name))) for name in spec.numbers)).first()
+        causes += [f"{name} is infinite in {n} row(s)" for name, n in zip(spec.numbers, infinite) if n]
+    allowed = min(max_bins, n_rows) - 1  # MLlib never uses more bins than there are rows
     causes += [
-        f"{name} has {size} values, but {max_bins} bins and {n_rows} row(s) allow at most {allowed}"
-        for name, size in sizes.items()
-        if size > allowed
+        f"{name} has {len(counts[name])} values, but {max_bins} bins and {n_rows} row(s) allow at most {allowed}"
+        for name in spec.categories
+        if len(counts[name]) > allowed
     ]
     if causes:
         raise UntrainableError(*causes)
-    return max_bins
 
 
 def _read_nodes(

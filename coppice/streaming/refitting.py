@@ -43,12 +43,12 @@ class RefittingScorer:
     was trained on it.
     """
 
-    def __init__(self, spark: SparkSession, records: DataFrame, output: str) -> None:
-        self._spark = spark
+    def __init__(self, records: DataFrame, output: str) -> None:
+        self._spark = records.sparkSession
         self._records = records
         self._output = output
-        self.messages = StoredTable(spark, f"{output}/messages")
-        self.models = ModelStore(spark, f"{output}/model")
+        self.messages = StoredTable(self._spark, f"{output}/messages")
+        self.models = ModelStore(self._spark, f"{output}/model")
         self._load_model = lru_cache(maxsize=1)(self.models.load)
         self._tried_version = None
 
@@ -96,15 +96,10 @@ class RefittingScorer:
         return train_on_finite(rows, CONNECTIONS, replace(ATTACK_TREE, widen_bins=True))
 
 
-def stream_refit_connection_tree(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
-) -> DataFrame:
-    """Score incoming connections while refitting the tree on all received so far, switching models without a pause.
-
-    Returns one verdict per message, with the version of the model that gave it.
-    """
-    scorer = RefittingScorer(spark, read_table(spark, data_dir, "connection_records"), output_folder(spark, output))
-    query = scorer.start_scoring(read_deliveries(spark, data_dir, pace), pace)
+def score_while_refitting(records: DataFrame, deliveries: DataFrame, output: str, pace: Pace = Pace()) -> DataFrame:
+    """Run the scorer on a stream of ``deliveries`` and the trainer beside it, until the stream ends."""
+    scorer = RefittingScorer(records, output)
+    query = scorer.start_scoring(deliveries, pace)
     try:
         while not query.awaitTermination(_POLL_SECONDS):
             scorer.refit()
@@ -112,3 +107,14 @@ def stream_refit_connection_tree(
         query.stop()
     scorer.refit()
     return scorer.verdicts()
+
+
+def stream_refit_connection_tree(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Score incoming connections while refitting the tree on all received so far, switching models without a pause.
+
+    Returns one verdict per message, with the version of the model that gave it.
+    """
+    records = read_table(spark, data_dir, "connection_records")
+    return score_while_refitting(records, read_deliveries(spark, data_dir, pace), output_folder(spark, output), pace)

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from coppice.sources.stored_table import StoredTable
 from coppice.sources.tables import table_path
+from coppice.specs import Parallelism
 
 # By default Spark ignores a file that is a week older than the newest one. Here no file is too late.
 _ANY_AGE = "36500d"
@@ -84,8 +85,12 @@ def keep_current(figures: DataFrame, key: Sequence[str], output: str, name: str,
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Lend the session the state settings that it lacks. A query copies the session's settings as it starts."""
-    unset = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    """Lend the session the state settings that it lacks. A query copies the session's settings as it starts.
+
+    Its first start also fixes the number of state partitions for good, so that is sized to the cluster.
+    """
+    defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": Parallelism().partitions(spark)}
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in unset.items():
         spark.conf.set(name, value)
     try:

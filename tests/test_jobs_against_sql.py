@@ -53,7 +53,6 @@ JOBS_AND_SQL = [
     (trees.plan_counts_by_category, trees_sql.PLAN_COUNTS_BY_CATEGORY),
     (predictions.accuracy_floor_and_ceiling, predictions_sql.ACCURACY_FLOOR_AND_CEILING),
     (predictions.category_baseline_accuracy, predictions_sql.CATEGORY_BASELINE_ACCURACY),
-    (run_log._launches, run_log_sql._LAUNCHES),
     (run_log.run_throughput, run_log_sql.RUN_THROUGHPUT),
     (run_log.normalize_runs_to_first, run_log_sql.NORMALIZE_RUNS_TO_FIRST),
     (run_log.sweep_scaling_fit, run_log_sql.SWEEP_SCALING_FIT),

@@ -97,7 +97,7 @@ def test_each_capture_file_is_loaded_exactly_once(spark, tmp_path, stop_at_write
 
 def test_scoring_goes_on_during_a_refit_and_then_switches_models(spark, tmp_path, monkeypatch):
     data_dir, pieces = without_feed(tmp_path / "in", "connection_feed")
-    scorer = refitting.RefittingScorer(spark, read_table(spark, data_dir, "connection_records"), str(tmp_path / "out"))
+    scorer = refitting.RefittingScorer(read_table(spark, data_dir, "connection_records"), str(tmp_path / "out"))
     pace = Pace(interval="100 milliseconds")
     query = scorer.start_scoring(connections.read_deliveries(spark, data_dir, pace), pace)
 
