@@ -67,6 +67,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     trees.fit_connection_tree,
     trees.retrain_plan_tree,
     trees.grow_exact_plan_tree,
+    trees.compare_exact_plan_tree,
     trees.best_connection_splits,
     trees.plan_counts_by_category,
     trees.connection_feature_importance,
@@ -75,6 +76,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     predictions.plan_confusion_matrix,
     predictions.connection_class_accuracy,
     predictions.plan_accuracy_by_segment,
+    predictions.plan_rule_drift,
     predictions.predict_viewer_plans,
     predictions.accuracy_floor_and_ceiling,
     predictions.category_baseline_accuracy,
@@ -85,6 +87,8 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     run_log.speedup_by_cores,
     run_log.launch_partition_load,
     run_log.unfinished_sweeps,
+    run_log.slow_fit_runs,
+    run_log.forecast_fit_seconds,
     viewing.stream_clean_viewing_feed,
     viewing.stream_daily_plan_accuracy,
     connections.stream_connection_vocabulary,
@@ -103,6 +107,8 @@ _OPTIONS = {
     "base_rows": {"type": int, "help": "rows in the base of a scaling run"},
     "depths": {"type": int, "nargs": "+", "help": "tree depths to try"},
     "bins": {"type": int, "nargs": "+", "help": "bin counts to try"},
+    "slowdown": {"type": float, "help": "how many times the median a run must take to count as slow"},
+    "target_gb": {"type": float, "help": "nominal data size to forecast for"},
     "file_id_pattern": {"help": "regular expression whose first group finds a file's id in its path"},
     "tasks_per_core": {"type": int, "help": "partitions per core"},
     "min_partitions": {"type": int, "help": "least number of partitions"},

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 def literal(values: Sequence, data_type: str = "array<string>") -> Column:
     """An array constant of a given type, even if it is empty or all null.
 
-    ``F.lit`` calls the JVM once per element. This sends one JSON text, which the optimizer folds into the same constant.
+    ``F.lit`` calls the JVM once per element. This sends one JSON text, which the optimizer folds into the same
+    constant.
     """
     return F.from_json(F.lit(json.dumps(list(values))), data_type)

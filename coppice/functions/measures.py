@@ -19,8 +19,9 @@ def majority(value: Column, votes: Column) -> Column:
 
     Ties go to the smallest value by code point. Null can win, but loses every tie.
     """
-    ballot = F.struct((-votes).alias("lead"), F.isnull(value).alias("blank"), value.alias("value"), votes.alias("votes"))
-    return F.min(ballot).dropFields("lead", "blank")
+    standing = F.struct(-votes, F.isnull(value))
+    ballot = F.struct(standing.alias("standing"), value.alias("value"), votes.alias("votes"))
+    return F.min(ballot).dropFields("standing")
 
 
 def nominal_gb(multiplier: Column) -> Column:

@@ -37,8 +37,8 @@ def assemble_strict(spec: FeatureSpec) -> Column:
 def assemble_for_mllib(rows: DataFrame, spec: FeatureSpec, vocabularies: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add to cleaned rows the ``features`` vector and the ``<column>_idx`` columns, the label's too, that MLlib reads.
 
-    The indices are marked as nominal, as a ``StringIndexer`` that keeps unseen values would mark them. Without that mark
-    a tree would treat them as ordered numbers.
+    The indices are marked as nominal, as a ``StringIndexer`` that keeps unseen values would mark them. Without that
+    mark a tree would treat them as ordered numbers.
     """
 
     def nominal_index(name: str) -> Column:

@@ -53,7 +53,7 @@ def _class_sizes(counts: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def class_lift(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """For each category value and class: the rows, the class's ``share`` of the value, and that over its usual share."""
+    """For each category value and class: the rows, the class's ``share`` there, and that over its usual share."""
     counts = _count_by_class(rows, spec)
     classes = _class_sizes(counts, spec)
     values = counts.groupBy(*VALUE_KEY).agg(F.sum("n_rows").alias("value_rows"))
@@ -80,7 +80,7 @@ def lookup_rule_accuracy(train: DataFrame, later: DataFrame, spec: FeatureSpec)
         _count_by_class(later, spec).withColumn("in_training", F.lit(False))
     )
     known_label = F.when(F.col("class_rows").isNotNull(), label)
-    judged = lookup_join(lookup_join(counts, rules, VALUE_KEY, "left"), classes, [spec.label], "left").select(
+    scored = lookup_join(lookup_join(counts, rules, VALUE_KEY, "left"), classes, [spec.label], "left").select(
         "column_name", in_training, n_rows, F.coalesce("rule", fallback).value.eqNullSafe(known_label).alias("right")
     )
 
@@ -90,7 +90,7 @@ def lookup_rule_accuracy(train: DataFrame, later: DataFrame, spec: FeatureSpec)
     train_rows, later_rows, right = rows_where(in_training), rows_where(~in_training), F.col("right")
     every_category = report_table(train.sparkSession, [(name,) for name in spec.categories], "column_name string")
     return (
-        judged.unionByName(every_category, allowMissingColumns=True)
+        scored.unionByName(every_category, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
             train_rows.alias("train_rows"),

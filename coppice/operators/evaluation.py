@@ -1,21 +1,41 @@
 """How well a tree predicts cleaned rows. Null labels and labels that it never saw form one extra class."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from coppice.functions.literals import literal
 from coppice.functions.measures import majority, ratio_or_nan
-from coppice.operators.scoring import actual_class, is_correct, is_seen, predicted_class
+from coppice.operators.inspection import rule_table
+from coppice.operators.scoring import actual_class, is_correct, is_seen, leaf_id, predicted_class
 from coppice.operators.shaping import report_table
 from coppice.operators.tree import ROOT, Tree
 from coppice.operators.vocabulary import VALUE_KEY, stack_values
 
 
 def accuracy(tree: Tree) -> Column:
-    """Aggregate rows to the share that is predicted right; NaN for no rows. Several trees can share one pass."""
+    """Aggregate rows to the share that is predicted right; NaN for no rows."""
     return ratio_or_nan(F.sum(is_correct(tree).cast("long")), F.count("*"))
 
 
+def compare_trees(rows: DataFrame, trees: Sequence[Tree]) -> list[Row]:
+    """Score several trees in one pass.
+
+    Gives for each tree ``n_rows``, its ``accuracy`` and ``n_changed``, the rows that the first tree predicts otherwise.
+    """
+    predictions = {f"_predicted_{place}": predicted_class(tree) for place, tree in enumerate(trees)}
+
+    def figures(predicted: str, tree: Tree) -> Column:
+        return F.struct(
+            F.count("*").alias("n_rows"),
+            ratio_or_nan(F.count_if(F.equal_null(predicted, actual_class(tree))), F.count("*")).alias("accuracy"),
+            F.count_if(~F.equal_null(predicted, "_predicted_0")).alias("n_changed"),
+        )
+
+    return list(rows.withColumns(predictions).agg(*map(figures, predictions, trees)).first())
+
+
 def confusion_matrix(rows: DataFrame, tree: Tree) -> DataFrame:
     """Rows by ``actual`` and ``predicted`` class, with a cell for each of the tree's classes even if it is empty."""
     cell = F.struct("predicted", "n_rows")
@@ -34,9 +54,10 @@ def confusion_matrix(rows: DataFrame, tree: Tree) -> DataFrame:
 
 
 def class_accuracy(scored: DataFrame, tree: Tree) -> DataFrame:
-    """Precision and recall of every label in the tree's training rows or in ``scored``, which has a ``predicted`` class.
+    """Precision and recall of every label in the tree's training rows or in ``scored``.
 
-    Rows without a label are left out, and a prediction of the extra class counts for no label.
+    That table holds labels and ``predicted`` classes. Rows without a label are left out, and a prediction of the extra
+    class counts for no label.
     """
     label, figures = tree.spec.label, ("train_rows", "n_actual", "n_predicted", "n_correct")
     n_rows, is_prediction = F.col("n_rows"), F.col("role") == 1
@@ -78,6 +99,14 @@ def segment_accuracy(rows: DataFrame, tree: Tree) -> DataFrame:
     )
 
 
+def rule_accuracy(rows: DataFrame, tree: Tree) -> DataFrame:
+    """Each leaf's rule and training figures, beside the ``n_rows`` that end in it and the ``accuracy`` on those."""
+    per_leaf = rows.groupBy(leaf_id(tree).alias("node_id")).agg(
+        F.count("*").alias("n_rows"), accuracy(tree).alias("accuracy")
+    )
+    return rule_table(rows.sparkSession, tree).join(per_leaf, "node_id", "left").fillna({"n_rows": 0})
+
+
 def vote_by_entity(rows: DataFrame, tree: Tree, entity: str) -> DataFrame:
     """For each non-null ``entity``, its most frequent label (``recorded``) and its most frequent prediction.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.operators.shaping import report_table
-from coppice.operators.tree import Node, Tree, depth_of
+from coppice.operators.tree import ROOT, Node, Tree, depth_of
 
 _NODE_SCHEMA = (
     "node_id int, depth int, feature string, threshold double, left_values array<string>, "
@@ -26,3 +26,25 @@ def importance_table(spark: SparkSession, tree: Tree) -> DataFrame:
     n_splits, importance = tree.split_counts(), tree.importances()
     records = [(name, slot, n_splits[name], importance[name]) for slot, name in enumerate(tree.spec.features)]
     return report_table(spark, records, "feature string, slot int, n_splits int, importance double")
+
+
+def rule_table(spark: SparkSession, tree: Tree) -> DataFrame:
+    """One row per leaf: the conditions that lead to it in words, what it predicts, and how it did in training."""
+    records = [
+        (node_id, " and ".join(_conditions(tree, node_id)), tree.class_of(leaf), leaf.n_rows, max(leaf.shares))
+        for node_id, leaf in tree.leaves.items()
+    ]
+    schema = "node_id int, rule string, predicted string, train_rows long, train_accuracy double"
+    return report_table(spark, records, schema)
+
+
+def _conditions(tree: Tree, node_id: int) -> list[str]:
+    if node_id == ROOT:
+        return []
+    parent, went_right = divmod(node_id, 2)
+    split = tree.nodes[parent].split
+    if split.left_values is None:
+        test = f"{'>' if went_right else '<='} {split.threshold:.12g}"
+    else:
+        test = f"{'not in' if went_right else 'in'} {split.left_values}"
+    return [*_conditions(tree, parent), f"{split.feature} {test}"]

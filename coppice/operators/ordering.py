@@ -82,3 +82,10 @@ def weighted_median(value: str, weight: str) -> Column:
 def weighted_mean(value: str, weight: str) -> Column:
     """Aggregate a group of :func:`running_totals` to its mean. Shares are summed, so huge values cannot overflow."""
     return F.sum(F.col(value) * F.try_divide(weight, f"{weight}_total"))
+
+
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """For each group of ``keys``, the number of non-null values (``n_values``) and their exact ``median``."""
+    counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("_n"))
+    groups = running_totals(counts, keys, [value], ["_n"]).groupBy(*keys)
+    return groups.agg(F.sum("_n").alias("n_values"), weighted_median(value, "_n").alias("median"))

@@ -90,7 +90,7 @@ def relative_to_first(runs: DataFrame, series: Sequence[str], order: Sequence[st
 
 
 def scaling_lines(runs: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Fit two least-squares lines to the timed runs of each series.
+    """Fit two least-squares lines to the timed runs of each series, which reach up to ``largest_gb``.
 
     Time on size gives ``overhead_seconds`` and ``seconds_per_gb``. Their logarithms give the ``exponent``, which is 1
     for proportional growth. All three are null unless the series has two different sizes.
@@ -100,6 +100,7 @@ def scaling_lines(runs: DataFrame, series: Sequence[str]) -> DataFrame:
     has_slope = F.min("size") < F.max("size")
     return points.groupBy(*series).agg(
         F.count("size").alias("n_runs"),
+        F.max("size").alias("largest_gb"),
         F.when(has_slope, F.regr_intercept("fit_seconds", "size")).alias("overhead_seconds"),
         F.when(has_slope, F.regr_slope("fit_seconds", "size")).alias("seconds_per_gb"),
         F.when(has_slope, F.regr_slope(F.ln("fit_seconds"), F.ln("size"))).alias("exponent"),

@@ -32,7 +32,7 @@ def encode_viewing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unseen_connection_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the feed's category values and labels that a model trained on the capture would lump into its spare index."""
+    """List the feed's category values and labels that a model of the capture would lump into its spare index."""
     records = fill_categories(read_table(spark, data_dir, "connection_records"), CONNECTIONS.categories)
     feed = fill_categories(read_table(spark, data_dir, "connection_feed"), CONNECTIONS.categories)
     unseen = unseen_values(records, feed, CONNECTIONS.indexed, "message_id")

@@ -17,9 +17,8 @@ from coppice.datasets import (
     VIEWING_CSV,
 )
 from coppice.operators.cleaning import clean
-from coppice.operators.evaluation import accuracy
+from coppice.operators.evaluation import accuracy, compare_trees
 from coppice.operators.scaling import FULL_SWEEP, RUN_SCHEMA, sweep_report, time_copies
-from coppice.operators.scoring import predicted_class
 from coppice.operators.shaping import report_table
 from coppice.operators.training import Fit, fit_tree, training_rows
 from coppice.operators.volume import any_rows, rebalance, spread_copies
@@ -127,12 +126,19 @@ def partition_count_sweep(
 
     with training_rows(read_table(spark, data_dir, "connection_records"), CONNECTIONS) as rows:
         fits = [fit_under(rows, setting) for setting in settings]
-        predictions = [predicted_class(fit.tree) for fit in fits]
-        changed = rows.agg(*(F.count_if(~other.eqNullSafe(predictions[0])) for other in predictions)).first()
+        scores = compare_trees(rows, [fit.tree for fit in fits])
     records = [
-        (s.tasks_per_core, s.min_partitions, cores, s.partitions(spark), f.tree.train_rows, f.seconds)
-        + (f.tree.train_accuracy, n_changed)
-        for s, f, n_changed in zip(settings, fits, changed)
+        (
+            setting.tasks_per_core,
+            setting.min_partitions,
+            cores,
+            setting.partitions(spark),
+            scored.n_rows,
+            fit.seconds,
+            scored.accuracy,
+            scored.n_changed,
+        )
+        for setting, fit, scored in zip(settings, fits, scores)
     ]
     schema = (
         "tasks_per_core int, min_partitions int, cores int, n_partitions int, n_rows long, fit_seconds double, "
@@ -150,11 +156,18 @@ def compare_tree_limits(
         rows.count()
         fits = [fit_tree(rows, VIEWING, settings) for settings in grid]
     feed = clean(read_table(spark, data_dir, "viewing_feed"), VIEWING)
-    feed_rows, *on_feed = feed.agg(F.count("*"), *(accuracy(fit.tree) for fit in fits)).first()
     records = [
-        (s.max_depth, s.max_bins, f.tree.train_rows, feed_rows, len(f.tree.nodes), f.seconds)
-        + (f.tree.train_accuracy, feed_accuracy)
-        for s, f, feed_accuracy in zip(grid, fits, on_feed)
+        (
+            limits.max_depth,
+            limits.max_bins,
+            fit.tree.train_rows,
+            on_feed.n_rows,
+            len(fit.tree.nodes),
+            fit.seconds,
+            fit.tree.train_accuracy,
+            on_feed.accuracy,
+        )
+        for limits, fit, on_feed in zip(grid, fits, compare_trees(feed, [fit.tree for fit in fits]))
     ]
     schema = (
         "max_depth int, max_bins int, train_rows long, feed_rows long, n_nodes int, fit_seconds double, "

@@ -1,4 +1,4 @@
-"""Jobs that score rows with a tree and judge how good its predictions are."""
+"""Jobs that score rows with a tree and measure how good its predictions are."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +84,16 @@ def plan_accuracy_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.segment_accuracy(feed, train_plan_tree(spark, data_dir))
 
 
+def plan_rule_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the plan tree's rules in words, with their rows and accuracy in training and on new sessions.
+
+    When accuracy falls, this shows which rules no longer hold, such as a spending threshold after a price rise.
+    """
+    feed = clean(read_table(spark, data_dir, "viewing_feed"), VIEWING)
+    rules = evaluation.rule_accuracy(feed, train_plan_tree(spark, data_dir))
+    return rules.withColumnsRenamed({"predicted": "predicted_plan", "n_rows": "feed_rows", "accuracy": "feed_accuracy"})
+
+
 def predict_viewer_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll session predictions up to one plan per viewer, to find accounts that behave like another plan's."""
     history = clean(read_table(spark, data_dir, "viewing_history"), VIEWING, keep=["viewer_id"])

@@ -35,7 +35,7 @@ rules AS (
     GROUP BY column_name, category_value, label
     QUALIFY row_number() OVER (PARTITION BY column_name, category_value ORDER BY count(*) DESC, label NULLS LAST) = 1),
 commonest AS (SELECT label FROM train GROUP BY label ORDER BY count(*) DESC, label NULLS LAST LIMIT 1),
-judged AS (
+scored AS (
     SELECT column_name, in_train, label IS NOT DISTINCT FROM if(known, predicted, (FROM commonest)) AS hit
     FROM (SELECT *, true AS in_train FROM train UNION ALL SELECT *, false FROM feed)
     LEFT JOIN rules USING (column_name, category_value))
@@ -43,6 +43,6 @@ SELECT column_name, count(*) FILTER (in_train) AS train_rows, count(*) FILTER (N
        {ratio_or_nan("count(*) FILTER (hit AND in_train)", "train_rows")} AS train_accuracy,
        {ratio_or_nan("count(*) FILTER (hit AND NOT in_train)", "feed_rows * sign(train_rows)")} AS feed_accuracy
 FROM unnest({list(CONNECTIONS.categories)}) AS names(column_name)
-LEFT JOIN judged USING (column_name)
+LEFT JOIN scored USING (column_name)
 GROUP BY column_name
 """

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from coppice.functions.measures import usable_seconds
 from coppice.operators.joins import lookup_join
-from coppice.operators.ordering import running_totals, weighted_median
+from coppice.operators.ordering import exact_medians
 from coppice.operators.scaling import FULL_SWEEP, relative_to_first, scaling_lines, with_throughput
 from coppice.sources.tables import read_table
 from coppice.specs import FALLBACK_CORES, TASKS_PER_CORE
+from coppice.workspace import checkpoint
 
 # An estimated quantile is off by at most one in this many runs.
 _QUANTILE_ACCURACY = 1000
@@ -23,6 +24,10 @@ def _is_timed() -> Column:
     return usable_seconds(F.col("fit_seconds")).isNotNull()
 
 
+def _median_times(timed_runs: DataFrame, keys: list[str]) -> DataFrame:
+    return exact_medians(timed_runs, keys, "fit_seconds").toDF(*keys, "n_runs", "median_seconds")
+
+
 def _launches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster setting with the ``cores`` and ``target_partitions`` that jobs ran with under it."""
     detected = F.when(F.col("detected_cores") > 0, F.col("detected_cores"))
@@ -48,7 +53,8 @@ def normalize_runs_to_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sweep_scaling_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each sweep by fixed overhead, cost per gigabyte and growth exponent, to tell if it scales linearly."""
-    return scaling_lines(_runs(spark, data_dir, "sweep_id", "multiplier", "fit_seconds"), ["sweep_id"])
+    runs = _runs(spark, data_dir, "sweep_id", "multiplier", "fit_seconds")
+    return scaling_lines(runs, ["sweep_id"]).drop("largest_gb")
 
 
 def fit_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,15 +74,9 @@ def fit_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def speedup_by_cores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much faster training gets as cores are added: exact median times against those of the fewest cores."""
-    keys = ["multiplier", "cores"]
     runs = _runs(spark, data_dir, "launch_id", "multiplier", "fit_seconds").where(_is_timed())
     launches = _launches(spark, data_dir).where(F.col("cores") > 0).select("launch_id", "cores")
-    times = lookup_join(runs, launches, ["launch_id"]).groupBy(*keys, "fit_seconds").agg(F.count("*").alias("n"))
-    medians = (
-        running_totals(times, keys, ["fit_seconds"], ["n"])
-        .groupBy(*keys)
-        .agg(F.sum("n").alias("n_runs"), weighted_median("fit_seconds", "n").alias("median_seconds"))
-    )
+    medians = _median_times(lookup_join(runs, launches, ["launch_id"]), ["multiplier", "cores"])
     fewest_first = Window.partitionBy("multiplier").orderBy("cores")  # one row per number of cores
     speedup = F.first("median_seconds").over(fewest_first) / F.col("median_seconds")
     efficiency = speedup * F.first("cores").over(fewest_first) / F.col("cores")
@@ -119,3 +119,31 @@ def unfinished_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("n_timed") == 0)
         .drop("n_timed")
     )
+
+
+def slow_fit_runs(spark: SparkSession, data_dir: str, slowdown: float = 2.0) -> DataFrame:
+    """List the runs that took over twice the median time of their cluster setting and size, and so bend its curves."""
+    keys = ["launch_id", "multiplier"]
+    runs = _runs(spark, data_dir, "sweep_id", *keys, "fit_seconds").where(_is_timed() & F.isnotnull("launch_id"))
+    medians = checkpoint(_median_times(runs, keys).drop("n_runs"))
+    compared = lookup_join(runs, medians, keys).withColumn("slowdown", F.col("fit_seconds") / F.col("median_seconds"))
+    return compared.where(F.col("slowdown") > slowdown)
+
+
+def forecast_fit_seconds(spark: SparkSession, data_dir: str, target_gb: float = 100.0) -> DataFrame:
+    """Forecast how long each cluster setting would take to train on 100 GB, from a line through its median times.
+
+    Medians keep cold starts and stragglers out of the line. ``largest_gb`` shows how far the forecast reaches beyond
+    what was measured.
+    """
+    keys = ["launch_id", "multiplier"]
+    usable = _is_timed() & F.isnotnull("launch_id") & (F.col("multiplier") > 0)
+    medians = _median_times(_runs(spark, data_dir, *keys, "fit_seconds").where(usable), keys)
+    return scaling_lines(medians.withColumnRenamed("median_seconds", "fit_seconds"), ["launch_id"]).select(
+        "launch_id",
+        F.col("n_runs").alias("n_sizes"),
+        "largest_gb",
+        "overhead_seconds",
+        "seconds_per_gb",
+        (F.col("overhead_seconds") + F.col("seconds_per_gb") * target_gb).alias("forecast_seconds"),
+    )

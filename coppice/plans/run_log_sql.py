@@ -54,3 +54,24 @@ LEFT JOIN {RUNS} USING (sweep_id, multiplier)
 GROUP BY sweep_id, multiplier
 HAVING count(seconds) = 0
 """
+
+SLOW_FIT_RUNS = f"""
+SELECT run_id, sweep_id, launch_id, multiplier, fit_seconds,
+       median(seconds) OVER (PARTITION BY launch_id, multiplier) AS median_seconds, seconds / median_seconds AS slowdown
+FROM {RUNS}
+WHERE seconds IS NOT NULL AND launch_id IS NOT NULL
+QUALIFY slowdown > 2
+"""
+
+FORECAST_FIT_SECONDS = f"""
+SELECT launch_id, count(*) AS n_sizes, max(size_gb) AS largest_gb,
+       CASE WHEN n_sizes > 1 THEN regr_intercept(median_seconds, size_gb) END AS overhead_seconds,
+       CASE WHEN n_sizes > 1 THEN regr_slope(median_seconds, size_gb) END AS seconds_per_gb,
+       overhead_seconds + seconds_per_gb * 100 AS forecast_seconds
+FROM (
+    SELECT launch_id, size_gb, median(seconds) AS median_seconds
+    FROM {RUNS}
+    WHERE seconds IS NOT NULL AND launch_id IS NOT NULL AND multiplier > 0
+    GROUP BY launch_id, size_gb)
+GROUP BY launch_id
+"""

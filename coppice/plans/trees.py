@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from coppice.datasets import ATTACK_TREE, CONNECTIONS, PLAN_TREE, VIEWING
 from coppice.operators.baselines import class_lift
 from coppice.operators.cleaning import clean, find_infinite_numbers
+from coppice.operators.evaluation import compare_trees
 from coppice.operators.inspection import importance_table, node_table
 from coppice.operators.shaping import report_table, union_sources
 from coppice.operators.splits import best_thresholds, grow_exact_tree
-from coppice.operators.training import train, train_on_finite, training_rows
+from coppice.operators.training import fit_tree, train, train_on_finite, training_rows
 from coppice.operators.tree import Tree
 from coppice.operators.volume import occupy_cores
 from coppice.sources.models import ModelStore
@@ -72,8 +73,11 @@ def retrain_plan_tree(spark: SparkSession, data_dir: str, output: str | None = N
     if not models.versions():
         publish_next("viewing_history")
     publish_next("viewing_history", "viewing_feed")
-    schema = "model_version int, train_rows long, rejected_rows long, n_classes int, max_bins int, train_accuracy double"
-    return report_table(spark, map(describe, models.versions()), schema)
+    return report_table(
+        spark,
+        map(describe, models.versions()),
+        "model_version int, train_rows long, rejected_rows long, n_classes int, max_bins int, train_accuracy double",
+    )
 
 
 def grow_exact_plan_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +96,23 @@ def grow_exact_plan_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compare_exact_plan_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the binned plan tree beside the exact one, to tell what binning costs on the history and on new sessions.
+
+    ``n_changed`` counts the new sessions that a tree predicts differently than the exact one.
+    """
+    with training_rows(read_table(spark, data_dir, "viewing_history"), VIEWING) as rows:
+        exact, binned = grow_exact_tree(rows, VIEWING, PLAN_TREE.max_depth), fit_tree(rows, VIEWING, PLAN_TREE).tree
+    feed = clean(read_table(spark, data_dir, "viewing_feed"), VIEWING)
+    trees = {"exact": exact, "binned": binned}
+    records = [
+        (method, len(tree.nodes), tree.train_accuracy, later.n_rows, later.accuracy, later.n_changed)
+        for (method, tree), later in zip(trees.items(), compare_trees(feed, list(trees.values())))
+    ]
+    schema = "method string, n_nodes int, train_accuracy double, feed_rows long, feed_accuracy double, n_changed long"
+    return report_table(spark, records, schema)
+
+
 def best_connection_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each connection number the threshold that best separates the labels, to see which carry signal."""
     return best_thresholds(read_table(spark, data_dir, "connection_records"), CONNECTIONS)

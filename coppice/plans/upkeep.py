@@ -1,4 +1,4 @@
-"""Jobs that fold a feed into a stored table. All of them can be stopped and run again, on the same feed or a later one."""
+"""Jobs that fold a feed into a stored table. They can be stopped and run again, on the same feed or a later one."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -1,8 +1,8 @@
 """Reading folders of CSV files that do not all have the same layout.
 
 Spark's CSV reader takes the columns of one file and applies them by position to all the others, which silently mixes up
-columns when exports differ. Here each file is first judged by its own first line. Spark's reader then splits the fields,
-and every row is bound with the column positions of its file. Both passes split large files over many tasks.
+columns when exports differ. Here each file is first checked by its own first line. Spark's reader then splits the
+fields, and every row is bound with the column positions of its file. Both passes split large files over many tasks.
 """
 
 import logging
@@ -44,10 +44,11 @@ def read_csv(
     Blank lines are skipped, empty and missing fields become null, and surplus fields are dropped. Nothing is trimmed. A
     later line that repeats the header is a record. Files of zero bytes are ignored, as Spark ignores them.
 
-    ``per_file`` names expressions on ``path``. They are worked out once per file, and added to its rows and its verdict.
+    ``per_file`` names expressions on ``path``. They are worked out once per file, and added to its rows and its
+    verdict.
     """
     per_file = dict(per_file or {})
-    files = checkpoint(_judge_files(read_lines(spark, paths), layout).withColumns(per_file))
+    files = checkpoint(_check_files(read_lines(spark, paths), layout).withColumns(per_file))
     accepted = files.where(F.col("problem").isNull())
     n_rows, width, n_invisible = accepted.agg(F.sum("n_records"), F.max("n_fields"), F.sum("n_invisible")).first()
     _log_rejects(files)
@@ -127,7 +128,7 @@ def _problem(first_line: Column, layout: CsvLayout) -> Column:
     return F.when(first_line.isNull(), "only blank lines").otherwise(problem)
 
 
-def _judge_files(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+def _check_files(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """One row per file. Each task sends on one row for each file that it has read a part of."""
     line, first_line = F.col("line"), F.col("first_line")
     per_file = lines.groupBy("path").agg(

@@ -1,8 +1,9 @@
 """Parquet tables that a job can be stopped in the middle of writing.
 
 A table is a folder with one subfolder per write, named ``<version>-<full|change>-<attempt>``. A subfolder counts only
-once Spark has put its ``_SUCCESS`` marker there, and nothing is ever overwritten or deleted. So readers never see half a
-write, and a write that is repeated under the same version number changes nothing. Each table takes one writer at a time.
+once Spark has put its ``_SUCCESS`` marker there, and nothing is ever overwritten or deleted. So readers never see half
+a write, and a write that is repeated under the same version number changes nothing. Each table takes one writer at a
+time.
 """
 
 import re

@@ -1,8 +1,9 @@
 """Scoring connections without a pause while the tree is refitted on everything received so far.
 
-The scorer and the trainer run side by side and meet only in stored tables. The scorer, a streaming query, classifies each
-new message with the latest published model and appends it to ``output/messages``. The trainer publishes a new version in
-``output/model`` whenever that table has grown. The scorer never waits for it, and switches at its next batch.
+The scorer and the trainer run side by side and meet only in stored tables. The scorer, a streaming query, classifies
+each new message with the latest published model and appends it to ``output/messages``. The trainer publishes a new
+version in ``output/model`` whenever that table has grown. The scorer never waits for it, and switches at its next
+batch.
 """
 
 import logging

@@ -33,8 +33,8 @@ _STATE_DEFAULTS = {
 class Pace:
     """How a stream takes its input: at most ``files_per_batch`` files at a time.
 
-    Without an ``interval`` it stops once it has caught up. With one, such as ``"1 minute"``, it looks for new files that
-    often until it is stopped.
+    Without an ``interval`` it stops once it has caught up. With one, such as ``"1 minute"``, it looks for new files
+    that often until it is stopped.
     """
 
     files_per_batch: int = 1000
@@ -76,7 +76,7 @@ def add_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
 
 
 def keep_current(figures: DataFrame, key: Sequence[str], output: str, name: str, pace: Pace) -> DataFrame:
-    """Run a streaming aggregate, upserting the groups that each batch changes into ``output/name``. Returns that table."""
+    """Upsert the groups that each batch of a streaming aggregate changes into ``output/name``, and return it."""
     spark = figures.sparkSession
     table = StoredTable(spark, f"{output}/{name}", key)
     run(spark, figures.writeStream.outputMode("update").foreachBatch(partial(add_batch, table)), output, pace)

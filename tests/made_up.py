@@ -1,4 +1,4 @@
-"""Small tables that are dense with edge cases. Everything in them, the corrupted text included, is made up for tests."""
+"""Small tables that are dense with edge cases. All of it, the corrupted text included, is made up for tests."""
 
 import math
 import random
@@ -82,7 +82,8 @@ def awkward_tables(trainable: bool, seed: int = 7) -> dict[str, pa.Table]:
         row = {name: rng.choice(odd if rng.random() < 1.5 / len(spec.numbers) else NUMBERS) for name in spec.columns}
         row |= {name: rng.choice(CATEGORIES[place:] + [None] + extra) for place, name in enumerate(spec.categories)}
         row |= {name: rng.choice(FLAGS) for name in spec.flags}
-        planted = "benign" if row[spec.numbers[0]] in ("2", "2.5", "7") else "flood" if row[spec.categories[0]] else None
+        attack = "flood" if row[spec.categories[0]] else None
+        planted = "benign" if row[spec.numbers[0]] in ("2", "2.5", "7") else attack
         return row | {spec.label: planted if rng.random() < 0.7 else rng.choice(LABELS + extra)}
 
     def session(is_feed):
@@ -149,10 +150,11 @@ def _lines(files: list[list[str]], rng: random.Random) -> list[dict]:
 
 HEADER = ",".join(VIEWING.columns)
 _SESSION = "Core,1,2,3,4,tv,left,720p,5,drama,True"
+_QUOTED_SESSION = r'"a,\"b\"",no,"x, \"y\"","", ,NULL,1,2,3,4,5,Max'
 
 VIEWING_FILES = [
     [HEADER, _SESSION, _SESSION, "", "  ", HEADER, "Lite,9", f"{_SESSION},surplus,", ",,,,,,,,,,", "\t", "#Max,1"],
-    ["", "   ", f"extra,{','.join(reversed(VIEWING.columns)).upper()}", r'"a,\"b\"",no,"x, \"y\"","", ,NULL,1,2,3,4,5,Max'],
+    ["", "   ", f"extra,{','.join(reversed(VIEWING.columns)).upper()}", _QUOTED_SESSION],
     [HEADER.replace(",age,", ',"Age",') + ',"note, long"', f'{_SESSION},"{"word, " * 9000}"'],
     [HEADER],
     [HEADER.replace(",quality", ""), _SESSION],

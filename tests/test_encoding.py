@@ -33,7 +33,8 @@ def test_encoding_equals_mllibs_string_indexer(spark, awkward_dir, max_literals)
     encoded = Encoder(count_values(history, COLUMNS), COLUMNS, max_literals=max_literals).encode(feed)
     wanted = StringIndexer(inputCols=COLUMNS, outputCols=INDICES, handleInvalid="keep").fit(history).transform(feed)
     assert ("Join" in physical_plan(encoded)) == (max_literals == 3)
-    assert_same_rows(encoded.collect(), wanted.withColumns({name: F.col(name).cast("int") for name in INDICES}).collect())
+    as_integers = wanted.withColumns({name: F.col(name).cast("int") for name in INDICES})
+    assert_same_rows(encoded.collect(), as_integers.collect())
 
 
 def test_a_vocabulary_too_large_for_the_plan_is_numbered_without_gaps(spark):

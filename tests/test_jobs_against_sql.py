@@ -59,6 +59,8 @@ JOBS_AND_SQL = [
     (run_log.speedup_by_cores, run_log_sql.SPEEDUP_BY_CORES),
     (run_log.launch_partition_load, run_log_sql.LAUNCH_PARTITION_LOAD),
     (run_log.unfinished_sweeps, run_log_sql.UNFINISHED_SWEEPS),
+    (run_log.slow_fit_runs, run_log_sql.SLOW_FIT_RUNS),
+    (run_log.forecast_fit_seconds, run_log_sql.FORECAST_FIT_SECONDS),
     (viewing.stream_clean_viewing_feed, final_tables_sql.STREAM_CLEAN_VIEWING_FEED),
     (connections.stream_connection_vocabulary, final_tables_sql.STREAM_CONNECTION_VOCABULARY),
     (connections.stream_connection_feed_health, final_tables_sql.STREAM_CONNECTION_FEED_HEALTH),

@@ -54,7 +54,7 @@ def test_the_plan_tree_is_trained_and_scored_on_all_32_copies(spark, tmp_path, f
         (load_tests.classify_subscription_plans, [HEADER, "Max,1,1,inf"], "age is infinite"),
         (load_tests.classify_subscription_plans, [HEADER, *(f",,,,,d{n}" for n in range(32))], "device_type has 32"),
         (load_tests.connection_scaling_sweep, ["too,short"], "no rows"),
-        (load_tests.connection_scaling_sweep, [CAPTURE_LINE.replace("web", str(n)) for n in range(64)], "service has 64"),
+        (load_tests.connection_scaling_sweep, [CAPTURE_LINE, *(f",,s{n}" for n in range(63))], "service has 64"),
     ],
 )
 def test_files_that_cannot_be_trained_on_stop_the_job_with_the_cause(spark, tmp_path, job, lines, cause):
@@ -65,7 +65,8 @@ def test_files_that_cannot_be_trained_on_stop_the_job_with_the_cause(spark, tmp_
 def test_the_connection_sweep_reports_growth_relative_to_its_first_run(spark, tmp_path, fitted_shapes):
     lines = [CAPTURE_LINE.replace("300", str(n)).replace("benign", "ab"[n < 200]) for n in range(500)]
     folder, output = write_csv_files(tmp_path / "in", [lines]), str(tmp_path / "out")
-    report = sorted(load_tests.connection_scaling_sweep(spark, folder, output, multipliers=(4, 1, 8), base_rows=40).collect())
+    sweep = load_tests.connection_scaling_sweep(spark, folder, output, multipliers=(4, 1, 8), base_rows=40)
+    report = sorted(sweep.collect())
     seconds = [run.fit_seconds for run in report]
     wanted = [
         (run, copies, 500, 40 * copies, 0.025 * copies, took, 0.025 * copies / took, copies / 4, took / seconds[0])
@@ -86,7 +87,7 @@ def test_a_stopped_viewing_sweep_runs_only_what_is_missing(spark, small_dir, tmp
     assert sorted(sweep().collect()) == report
 
     rows = clean_rows(small_dir, "viewing_history", VIEWING)
-    assert [shape[0] for shape in fitted_shapes] == [run.n_rows for run in report] == [len(rows) * m for m in (1, 2, 32)]
+    assert [n for n, _ in fitted_shapes] == [run.n_rows for run in report] == [len(rows) * m for m in (1, 2, 32)]
     exact = accuracy(greedy_tree(rows, VIEWING), rows, VIEWING.label)
     for run in report:
         assert run.n_classes == len({None, *(row[VIEWING.label] for row in rows)})

@@ -93,17 +93,18 @@ def test_feature_importance(spark, attacks):
     for node_id, node in attacks.nodes.items():
         if node["feature"]:
             gains[node["feature"]].append(impurity(node_id) - impurity(2 * node_id) - impurity(2 * node_id + 1))
-    total = sum(map(sum, gains.values()))
-    wanted = [(name, slot, len(gains[name]), sum(gains[name]) / total) for slot, name in enumerate(CONNECTIONS.features)]
+    total, slots = sum(map(sum, gains.values())), enumerate(CONNECTIONS.features)
+    wanted = [(name, slot, len(gains[name]), sum(gains[name]) / total) for slot, name in slots]
     assert_same_rows(trees.connection_feature_importance(spark, attacks.data_dir).collect(), wanted)
 
 
 def test_viewing_predictions(spark, plans, tmp_path):
     classes = [*sorted(plans.labels, key=lambda plan: (-plans.labels[plan], plan)), None]
-    wanted = [
-        (row["delivery_id"], row[VIEWING.label], row["predicted"], [row["leaf"][c] / row["leaf"].total() for c in classes])
-        for row in plans.feed
-    ]
+
+    def shares(counts):
+        return [counts[plan] / counts.total() for plan in classes]
+
+    wanted = [(row["delivery_id"], row[VIEWING.label], row["predicted"], shares(row["leaf"])) for row in plans.feed]
     assert_same_rows(predictions.score_viewing_feed(spark, plans.data_dir).collect(), wanted)
     predictions.score_viewing_feed(spark, plans.data_dir, str(tmp_path), model=plans.model)
     assert_same_rows(StoredTable(spark, f"{tmp_path}/predictions").read().collect(), wanted)
@@ -151,6 +152,33 @@ def test_segment_accuracy(spark, plans):
     assert_same_rows(predictions.plan_accuracy_by_segment(spark, plans.data_dir).collect(), wanted)
 
 
+def test_rule_drift(spark, plans):
+    wanted = []
+    for node_id, leaf in plans.nodes.items():
+        if leaf["feature"] is None:
+            rows = [row for row in plans.feed if row["leaf"] is plans.counts[node_id]]
+            in_training = (leaf["n_rows"], leaf["n_correct"] / leaf["n_rows"])
+            on_feed = (len(rows), n_correct(rows) / len(rows) if rows else None)
+            wanted.append((node_id, leaf["predicted"], *in_training, *on_feed))
+    assert_same_rows(predictions.plan_rule_drift(spark, plans.data_dir).drop("rule").collect(), wanted)
+
+
+def test_comparison_with_the_exact_tree(spark, plans):
+    exact = greedy_tree(plans.train, VIEWING)
+    wanted = [
+        (
+            method,
+            len(nodes),
+            brute_force.accuracy(nodes, plans.train, VIEWING.label),
+            len(plans.feed),
+            brute_force.accuracy(nodes, plans.feed, VIEWING.label, plans.labels),
+            sum(brute_force.predict(nodes, row) != brute_force.predict(exact, row) for row in plans.feed),
+        )
+        for method, nodes in (("exact", exact), ("binned", plans.nodes))
+    ]
+    assert_same_rows(trees.compare_exact_plan_tree(spark, plans.data_dir).collect(), wanted)
+
+
 def test_viewer_votes(spark, plans):
     wanted = []
     for viewer, rows in grouped(plans.train, lambda row: row["viewer_id"]):

@@ -5,8 +5,8 @@ from coppice.specs import FeatureSpec, Parallelism
 
 
 def test_slots_are_categories_then_numbers_then_flags():
-    assert VIEWING.features[:5] == VIEWING.categories
-    assert VIEWING.features[5:] == ("watch_duration_minutes", "progress_percentage", "age", "monthly_spend", "is_active_num")
+    assert VIEWING.numbers == ("watch_duration_minutes", "progress_percentage", "age", "monthly_spend")
+    assert VIEWING.features == (*VIEWING.categories, *VIEWING.numbers, "is_active_num")
     assert (len(CONNECTIONS.columns), len(CONNECTIONS.numbers), len(CONNECTIONS.features)) == (42, 37, 41)
     assert CONNECTIONS.features[3:6] == ("land", "duration", "src_bytes")
 

@@ -13,6 +13,7 @@ from coppice.operators import training
 from coppice.operators.assembly import slot_columns
 from coppice.operators.cleaning import clean
 from coppice.operators.evaluation import accuracy
+from coppice.operators.inspection import rule_table
 from coppice.operators.scoring import count_unseen, score
 from coppice.operators.shaping import report_table
 from coppice.operators.training import UntrainableError, fit_tree, train
@@ -84,6 +85,16 @@ def test_scoring_reads_only_the_columns_that_the_tree_splits_on(history):
     assert "UDF" not in plan
 
 
+def test_rules_spell_out_the_way_to_each_leaf(spark):
+    splits = {1: Node([5, 4], Split("x", 0.1 + 0.2)), 3: Node([1, 4], Split("kind", left_values=["a", "b"]))}
+    tree = Tree(SPEC, ["yes", None], splits | {2: Node([4, 0]), 6: Node([1, 3]), 7: Node([0, 1])})
+    assert rule_table(spark, tree).collect() == [
+        (2, "x <= 0.3", "yes", 4, 1.0),
+        (6, "x > 0.3 and kind in ['a', 'b']", None, 4, 0.75),
+        (7, "x > 0.3 and kind not in ['a', 'b']", None, 1, 1.0),
+    ]
+
+
 def test_a_saved_tree_comes_back_equal_and_earlier_versions_stay(spark, tmp_path, fit):
     models = ModelStore(spark, str(tmp_path))
     other = Tree(SPEC, [None], {1: Node([2**40], Split("x", math.inf)), 2: Node([2**40]), 3: Node([0])})
