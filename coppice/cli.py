@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import signal
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,7 +101,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
 
 # The job parameters that can be set from the command line. A job offers those that it has, with its own defaults.
 _OPTIONS = {
-    "output": {"help": "folder for the job's tables, models and progress; give the same one again to resume"},
+    "output": {"help": "folder for the job's tables, models and progress (default: a fresh one)"},
     "model": {"help": "folder of a saved model to score with, instead of training one"},
     "copies": {"type": int, "help": "copies of each row"},
     "multipliers": {"type": int, "nargs": "+", "help": "numbers of copies to train on, in order"},
@@ -142,16 +143,26 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run the chosen job, then save and print its result."""
+def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
+    """Parse and check a command line. ``settings`` holds the keyword arguments for the chosen ``job``."""
+    parser = build_parser()
+    arguments = parser.parse_args(argv)
     given = vars(arguments)
-    settings = {}
+    arguments.settings = {}
     for name, parameter in inspect.signature(arguments.job).parameters.items():
-        if name in _GROUPS:
-            settings[name] = _GROUPS[name](**{field: given[field] for field in vars(parameter.default)})
-        elif name in _OPTIONS:
-            settings[name] = given[name]
-    result = arguments.job(spark, arguments.input, **settings)
+        if name in _OPTIONS:
+            arguments.settings[name] = given[name]
+        elif name in _GROUPS:
+            try:
+                arguments.settings[name] = _GROUPS[name](**{field: given[field] for field in vars(parameter.default)})
+            except ValueError as error:
+                parser.error(str(error))
+    return arguments
+
+
+def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run the chosen job, then save and print its result."""
+    result = arguments.job(spark, arguments.input, **arguments.settings)
     if arguments.save:
         result.write.parquet(arguments.save)
         result = spark.read.parquet(arguments.save)
@@ -159,11 +170,13 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Parse the command line and run its job in a session of its own."""
-    arguments = build_parser().parse_args(argv)
+    """Run the job on the command line in a session of its own."""
+    arguments = parse_arguments(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("coppice").setLevel(logging.INFO)
     with SparkSession.builder.appName(f"coppice {arguments.job.__name__}").getOrCreate() as spark:
+        # Every job may be stopped at any point, so Ctrl-C can simply end the process.
+        signal.signal(signal.SIGINT, signal.SIG_DFL)
         try:
             run(spark, arguments)
         except UntrainableError as error:

@@ -11,8 +11,6 @@ from coppice.functions.literals import literal
 # possessive so that very long fields cannot overflow the stack of the regular-expression engine.
 _FIELD = r'(?s)("(?:[^"\\]++|\\.)*+"|[^,]*+),'
 
-_SPACE_AND_CONTROLS = "".join(map(chr, range(ord(" ") + 1)))
-
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or holds only spaces."""
@@ -21,7 +19,8 @@ def is_blank(line: Column) -> Column:
 
 def is_invisible(line: Column) -> Column:
     """Whether a line is not blank, yet holds nothing but spaces, tabs and other control characters."""
-    return (line < "!") & ~is_blank(line) & (F.ltrim(line, F.lit(_SPACE_AND_CONTROLS)) == "")
+    starts_invisibly = line < "!"  # spares nearly all lines the regular expression
+    return starts_invisibly & ~is_blank(line) & ~line.rlike(r"[^\x00-\x20]")
 
 
 def count_fields(line: Column) -> Column:

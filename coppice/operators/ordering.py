@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from coppice.workspace import checkpoint
 
-# The column that identifies a block: a run of one group's rows that is small enough for one task.
-BLOCK = "_block"
+# The number of the range that a row fell in. The rows of one group in one range make up a block.
+RANGE = "_range"
 
 
 def running_totals(
@@ -28,29 +28,39 @@ def running_totals(
     over the group. ``<name>_min`` is the group's smallest value of each column in ``minima``. The order must not tie
     within a group, which it never does once equal values have been counted together.
 
-    The result keeps the ``BLOCK`` column, and further windows over it need no new shuffle.
+    The result keeps the ``RANGE`` column, and further windows over blocks need no new shuffle.
     """
-    block = F.struct(*keys, F.spark_partition_id().alias("_range"))
-    # Range bounds come from a sample, so the blocks are pinned before they are read twice.
-    blocks = checkpoint(rows.repartitionByRange(*keys, *order).withColumn(BLOCK, block))
+    # Range bounds come from a sample, so the ranges are pinned before they are read twice.
+    ranged = checkpoint(rows.repartitionByRange(*keys, *order).withColumn(RANGE, F.spark_partition_id()))
 
-    group = Window.partitionBy(*(f"{BLOCK}.{key}" for key in keys)).orderBy(f"{BLOCK}._range")
+    # Each block gets an opening row, which weighs as much as all earlier blocks and carries the group's figures.
+    group = Window.partitionBy(*keys).orderBy(RANGE)
     earlier_blocks = group.rowsBetween(Window.unboundedPreceding, -1)
     all_blocks = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    surroundings = (
-        blocks.groupBy(BLOCK)
+    opening_rows = (
+        ranged.groupBy(RANGE, *keys)
         .agg(*(F.sum(name).alias(name) for name in weights), *(F.min(name).alias(name) for name in minima))
         .select(
-            BLOCK,
-            *(F.coalesce(F.sum(name).over(earlier_blocks), F.lit(0)).alias(f"{name}_so_far") for name in weights),
+            RANGE,
+            *keys,
+            F.lit(True).alias("_opens"),
+            *(F.sum(name).over(earlier_blocks).alias(name) for name in weights),
             *(F.sum(name).over(all_blocks).alias(f"{name}_total") for name in weights),
             *(F.min(name).over(all_blocks).alias(f"{name}_min") for name in minima),
         )
     )
 
-    within_block = Window.partitionBy(BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(within_block) for name in weights}
-    return blocks.join(surroundings, BLOCK).withColumns(so_far)
+    block = Window.partitionBy(RANGE, *keys).orderBy(F.desc("_opens"), *order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = {f"{name}_so_far": F.sum(name).over(block) for name in weights}
+    carried = [f"{name}_total" for name in weights] + [f"{name}_min" for name in minima]
+    n_tasks = max(ranged.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+    return (
+        ranged.unionByName(opening_rows, allowMissingColumns=True)
+        .repartitionById(n_tasks, RANGE)  # hashing would pile several ranges on some tasks
+        .withColumns(so_far | {name: F.first(name).over(block) for name in carried})
+        .where(F.isnull("_opens"))
+        .drop("_opens")
+    )
 
 
 def number_rows(
@@ -65,7 +75,7 @@ def number_rows(
     """Number each group's rows from ``start`` in a column ``name``. The rest is as in :func:`running_totals`."""
     counted = running_totals(rows.withColumn("_one", F.lit(1)), keys, order, ["_one", *weights], minima)
     number = (F.col("_one_so_far") + (start - 1)).cast("int")
-    return counted.withColumn(name, number).drop(BLOCK, "_one", "_one_so_far", "_one_total")
+    return counted.withColumn(name, number).drop(RANGE, "_one", "_one_so_far", "_one_total")
 
 
 def weighted_median(value: str, weight: str) -> Column:

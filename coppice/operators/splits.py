@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.parsing import clean_number
-from coppice.operators.ordering import BLOCK, running_totals
+from coppice.operators.ordering import RANGE, running_totals
 from coppice.operators.scoring import leaf_id
 from coppice.operators.shaping import report_table, stack_columns
 from coppice.operators.training import UntrainableError
@@ -104,7 +104,7 @@ def _best_splits(cells: DataFrame, n_classes: int, per: str) -> DataFrame:
     gini = F.col("split_gini")
     # Only a candidate that beats all earlier ones in its block, and ties with the block's best, can win. That leaves a
     # handful per block even where every threshold is equally good.
-    block = Window.partitionBy(BLOCK).orderBy("threshold", "category_value")
+    block = Window.partitionBy(RANGE, "_node", "slot").orderBy("threshold", "category_value")
     beats_earlier = gini < F.min(gini).over(block.rowsBetween(Window.unboundedPreceding, -1))
     block_best = F.min(gini).over(block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     can_win = F.coalesce(beats_earlier, F.lit(True)) & (gini <= block_best + TIE_TOLERANCE)

@@ -145,7 +145,10 @@ def _check_files(lines: DataFrame, layout: CsvLayout) -> DataFrame:
 def _read_records(
     spark: SparkSession, paths: str | Sequence[str], fields: Sequence[str], has_header: bool, has_invisible_lines: bool
 ) -> DataFrame:
-    """The ``path`` and the leading ``fields``, by position, of every record."""
+    """The ``path`` and the leading ``fields``, by position, of every record.
+
+    Spark drops each file's header line. Its warning that the header does not match these field names is expected.
+    """
     # With a column that is never selected, the parser pads and cuts lines itself instead of raising for each of them.
     schema = ", ".join(f"{name} string" for name in (*fields, "_spare"))
     records = _reader(spark).csv(paths, schema=schema, header=has_header).select(_path(), *fields)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

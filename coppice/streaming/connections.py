@@ -20,7 +20,7 @@ from coppice.plans.trees import train_attack_tree
 from coppice.sources.models import ModelStore
 from coppice.sources.stored_table import StoredTable
 from coppice.sources.tables import read_table
-from coppice.streaming.runner import Pace, keep_current, read_feed
+from coppice.streaming.runner import Pace, drop_repeats, keep_current, read_feed
 from coppice.workspace import output_folder
 
 # A message is late if it is received more than this long after it was observed.
@@ -47,7 +47,7 @@ def stream_connection_vocabulary(
     One message can shift the index of any value, so the table holds the counts, and indices are derived as it is read.
     """
     deliveries = fill_categories(read_deliveries(spark, data_dir, pace), CONNECTIONS.categories)
-    messages = deliveries.select("message_id", *CONNECTIONS.indexed).dropDuplicates(["message_id"])
+    messages = drop_repeats(deliveries.select("message_id", *CONNECTIONS.indexed), "message_id")
     counts = count_values(messages, CONNECTIONS.indexed, "n_messages")
     stored = keep_current(counts, VALUE_KEY, output_folder(spark, output), "vocabulary", pace)
     return index_values(stored, "n_messages").select(*VALUE_KEY, "idx", "n_messages")
@@ -64,16 +64,13 @@ def stream_score_connections(
     tree = ModelStore(spark, f"{folder}/model").first_or_train(lambda: train_attack_tree(spark, data_dir))
     classes = [actual_class(tree).alias("actual"), predicted_class(tree).alias("predicted")]
     predicted, key = F.col("predicted"), ("sensor", *_HOUR_KEY)
-    hourly = (
-        clean(read_deliveries(spark, data_dir, pace), CONNECTIONS, keep=["message_id", "sensor", "observed_at"])
-        .select("message_id", "sensor", *_observed_hour(), *classes)
-        .dropDuplicates(["message_id"])
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.count_if(~predicted.eqNullSafe(BENIGN)).alias("n_alerts"),
-            F.count_if(predicted.eqNullSafe(F.col("actual"))).alias("n_correct"),
-        )
+    raw = read_deliveries(spark, data_dir, pace)
+    deliveries = clean(raw, CONNECTIONS, keep=["message_id", "sensor", "observed_at"])
+    messages = drop_repeats(deliveries.select("message_id", "sensor", *_observed_hour(), *classes), "message_id")
+    hourly = messages.groupBy(*key).agg(
+        F.count("*").alias("n_messages"),
+        F.count_if(~predicted.eqNullSafe(BENIGN)).alias("n_alerts"),
+        F.count_if(predicted.eqNullSafe(F.col("actual"))).alias("n_correct"),
     )
     return keep_current(hourly, key, folder, "hourly", pace)
 
@@ -102,12 +99,9 @@ def stream_connection_feed_health(
         (F.col("received_at") - F.col("observed_at") > LATE_AFTER).alias("late"),
     )
     kinds = ("filled", "infinite", "unseen", "late")
-    hourly = (
-        encoder.encode(fill_categories(findings, categories))
-        .withColumn("unseen", encoder.any_unseen())
-        .select("message_id", *_HOUR_KEY, *kinds)
-        .dropDuplicates(["message_id"])
-        .groupBy(*_HOUR_KEY)
-        .agg(F.count("*").alias("n_messages"), *(F.count_if(kind).alias(f"n_{kind}") for kind in kinds))
+    deliveries = encoder.encode(fill_categories(findings, categories)).withColumn("unseen", encoder.any_unseen())
+    messages = drop_repeats(deliveries.select("message_id", *_HOUR_KEY, *kinds), "message_id")
+    hourly = messages.groupBy(*_HOUR_KEY).agg(
+        F.count("*").alias("n_messages"), *(F.count_if(kind).alias(f"n_{kind}") for kind in kinds)
     )
     return keep_current(hourly, _HOUR_KEY, folder, "hourly", pace)

@@ -44,7 +44,7 @@ def load_connection_files(
             verdicts.add(captures.files, batch_id)
 
     # Only the names of new files are streamed; their content is not read here.
-    listing = watch_files(spark, pace).load(folder, "binaryFile", _LISTING_SCHEMA, recursiveFileLookup=True)
+    listing = watch_files(spark, pace).load(folder, "binaryFile", _LISTING_SCHEMA)
     run(spark, listing.select("path").writeStream.foreachBatch(load_batch), output, pace)
 
     if not connections.versions():

@@ -25,7 +25,7 @@ from coppice.sources.models import ModelStore
 from coppice.sources.stored_table import StoredTable
 from coppice.sources.tables import read_table
 from coppice.streaming.connections import read_deliveries
-from coppice.streaming.runner import Pace, add_batch, start
+from coppice.streaming.runner import Pace, add_batch, drop_repeats, start
 from coppice.workspace import output_folder
 
 logger = logging.getLogger(__name__)
@@ -57,7 +57,7 @@ class RefittingScorer:
         """Score a stream of raw deliveries in the background. On the very first start, version 0 is trained first."""
         if not self.models.versions():
             self.models.publish(self._fit(0), 0)
-        messages = clean(deliveries, CONNECTIONS, keep=["message_id"]).dropDuplicates(["message_id"])
+        messages = drop_repeats(clean(deliveries, CONNECTIONS, keep=["message_id"]), "message_id")
         return start(self._spark, messages.writeStream.foreachBatch(self._score), f"{self._output}/checkpoint", pace)
 
     def refit(self) -> None:

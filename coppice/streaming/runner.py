@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
@@ -43,13 +45,29 @@ class Pace:
 
 def watch_files(spark: SparkSession, pace: Pace) -> DataStreamReader:
     """A reader that takes each file once. Files must land whole, by a rename or an upload, and not change after."""
-    return spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge=_ANY_AGE)
+    return spark.readStream.options(
+        maxFilesPerTrigger=pace.files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True
+    )
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str, schema: str, pace: Pace) -> DataFrame:
     """An input table as a stream of its files."""
-    # A stream needs a folder or a glob. The braces make the path a glob that matches a folder or a single file.
-    return watch_files(spark, pace).schema(schema).parquet(table_path(data_dir, f"{{{name}}}"))
+    return watch_files(spark, pace).schema(schema).parquet(table_path(data_dir, name))
+
+
+def drop_repeats(deliveries: DataFrame, key: str) -> DataFrame:
+    """Let each ``key`` through once, however late it comes again. Rows with the same key must be equal.
+
+    On a stream, Spark shuffles every copy of a row to the one task that holds its state, and offers no step to thin
+    them out first. So copies are dropped within each Arrow batch, and a row that floods the feed cannot flood that
+    task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), value_set=batch[key]))
+
+    return deliveries.mapInArrow(thin_out, deliveries.schema).dropDuplicates([key])
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:

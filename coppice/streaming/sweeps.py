@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coppice.datasets import FIT_RUNS_SCHEMA
 from coppice.functions.measures import usable_seconds
-from coppice.streaming.runner import Pace, keep_current, read_feed
+from coppice.streaming.runner import Pace, drop_repeats, keep_current, read_feed
 from coppice.workspace import output_folder
 
 
@@ -16,20 +16,16 @@ def stream_sweep_progress(
 
     A sweep's state is its counts and its earliest and latest run, so it stays the same size however many runs it has.
     """
+    log = read_feed(spark, data_dir, "fit_runs", FIT_RUNS_SCHEMA, pace)
+    seconds = usable_seconds(F.col("fit_seconds")).alias("seconds")
+    runs = drop_repeats(log.select("run_id", "sweep_id", "started_at", "multiplier", seconds), "run_id")
     run = F.struct("started_at", "run_id", "multiplier", "seconds")
     first, last = F.min(run), F.max(run)
-    status = (
-        read_feed(spark, data_dir, "fit_runs", FIT_RUNS_SCHEMA, pace)
-        .withColumn("seconds", usable_seconds(F.col("fit_seconds")))
-        .select("run_id", "sweep_id", "started_at", "multiplier", "seconds")
-        .dropDuplicates(["run_id"])
-        .groupBy("sweep_id")
-        .agg(
-            F.count("*").alias("n_runs"),
-            F.count("seconds").alias("n_timed"),
-            F.zeroifnull(F.sum("seconds")).alias("total_seconds"),
-            last.multiplier.alias("last_multiplier"),
-            (last.seconds / first.seconds).alias("time_factor"),
-        )
+    status = runs.groupBy("sweep_id").agg(
+        F.count("*").alias("n_runs"),
+        F.count("seconds").alias("n_timed"),
+        F.zeroifnull(F.sum("seconds")).alias("total_seconds"),
+        last.multiplier.alias("last_multiplier"),
+        (last.seconds / first.seconds).alias("time_factor"),
     )
     return keep_current(status, ["sweep_id"], output_folder(spark, output), "sweeps", pace)

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from coppice.operators.joins import fits_broadcast, lookup_join
-from coppice.operators.ordering import BLOCK, number_rows, running_totals, weighted_mean, weighted_median
+from coppice.operators.ordering import number_rows, running_totals, weighted_mean, weighted_median
 from coppice.operators.shaping import report_table
 from tests.compare import assert_same_rows, physical_plan
 
@@ -35,9 +35,9 @@ def test_running_totals_equal_window_functions(skewed):
     assert_same_rows(found.select("id", "place", "weight_so_far", "weight_total", "id_min").collect(), wanted.collect())
 
 
-def test_a_single_huge_group_is_cut_into_even_blocks(skewed):
+def test_a_single_huge_group_is_spread_evenly_over_all_tasks(skewed):
     totals = running_totals(skewed.withColumn("key", F.lit(1)), ["key"], ["id"], ["weight"])
-    sizes = [row["count"] for row in totals.groupBy(BLOCK).count().collect()]
+    sizes = Counter(row.task for row in totals.withColumn("task", F.spark_partition_id()).collect()).values()
     assert len(sizes) == 4
     assert max(sizes) < 0.4 * sum(sizes)
 

@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from coppice.datasets import CONNECTIONS
@@ -14,7 +15,7 @@ from coppice.sources.models import ModelStore
 from coppice.sources.stored_table import StoredTable
 from coppice.sources.tables import read_table
 from coppice.streaming import connections, final_tables_sql, landing, refitting, sweeps, viewing
-from coppice.streaming.runner import Pace
+from coppice.streaming.runner import Pace, drop_repeats, read_feed, start
 from tests.brute_force import clean_rows
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.made_up import CONNECTION_FILES, awkward_tables, land, write_csv_files, write_tables
@@ -68,6 +69,15 @@ def test_a_replayed_batch_of_deliveries_is_not_appended_twice(spark, trainable_d
     assert_matches_sql(stored, trainable_dir, final_tables_sql.STREAM_CLEAN_VIEWING_FEED)
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    land(tmp_path, "flood", pa.table({"id": [7] * 30_000 + list(range(100))}))
+    unique = drop_repeats(read_feed(spark, str(tmp_path), "flood", "id long", Pace()), "id")
+    query = start(spark, unique.writeStream.format("memory").queryName("flood"), str(tmp_path / "state"), Pace())
+    query.awaitTermination()
+    assert sorted(row.id for row in spark.table("flood").collect()) == list(range(100))
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_feed_health_with_a_vocabulary_too_large_to_broadcast(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(vocabulary, "list_values", lambda *_: None)
     monkeypatch.setattr(joins, "fits_broadcast", lambda *_: False)
