@@ -9,33 +9,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.operators.training import UntrainableError
-from coppice.plans import (
-    features,
-    ingest,
-    load_tables,
-    load_tests,
-    predictions,
-    preparation,
-    quality,
-    run_log,
-    trees,
-    upkeep,
-)
+from coppice.plans import features, ingest, predictions, preparation, quality, run_log, sizing, timing, trees, upkeep
 from coppice.specs import Parallelism
 from coppice.streaming import connections, landing, refitting, sweeps, viewing
 from coppice.streaming.runner import Pace
 
 JOBS: tuple[Callable[..., DataFrame], ...] = (
-    load_tests.classify_subscription_plans,
-    load_tests.connection_scaling_sweep,
+    timing.classify_subscription_plans,
+    timing.connection_scaling_sweep,
     ingest.read_viewing_csv,
     ingest.read_connection_csv,
     ingest.audit_viewing_csv,
     ingest.audit_connection_csv,
     landing.load_connection_files,
-    load_tests.viewing_scaling_sweep,
-    load_tests.partition_count_sweep,
-    load_tests.compare_tree_limits,
+    timing.viewing_scaling_sweep,
+    timing.partition_count_sweep,
+    timing.compare_tree_limits,
     preparation.clean_viewing_history,
     preparation.clean_connection_records,
     preparation.cast_viewing_feed,
@@ -52,11 +41,11 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     quality.connection_bin_thresholds,
     upkeep.merge_viewing_feed,
     upkeep.refresh_connection_vocabulary,
-    load_tables.replicate_viewing_history,
-    load_tables.replicate_connection_records,
-    load_tables.connection_base_rows,
-    load_tables.base_rows_coverage,
-    load_tables.rebalance_viewing_history,
+    sizing.replicate_viewing_history,
+    sizing.replicate_connection_records,
+    sizing.connection_base_rows,
+    sizing.base_rows_coverage,
+    sizing.rebalance_viewing_history,
     features.viewing_category_vocabulary,
     features.connection_label_classes,
     features.encode_viewing_feed,
@@ -174,7 +163,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parse_arguments(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("coppice").setLevel(logging.INFO)
-    with SparkSession.builder.appName(f"coppice {arguments.job.__name__}").getOrCreate() as spark:
+    session = SparkSession.builder.appName(f"coppice {arguments.job.__name__}").config("spark.scheduler.mode", "FAIR")
+    with session.getOrCreate() as spark:
         # Every job may be stopped at any point, so Ctrl-C can simply end the process.
         signal.signal(signal.SIGINT, signal.SIG_DFL)
         try:

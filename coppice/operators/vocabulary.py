@@ -49,10 +49,11 @@ def list_values(
     vocabulary: DataFrame, columns: Sequence[str], max_values: int, count: str = "n_rows"
 ) -> dict[str, dict[str, int]] | None:
     """For each column, its values in index order with their counts. None if there are over ``max_values`` in all."""
-    wanted = vocabulary.where(F.col("column_name").isin(*columns))
-    found = wanted.orderBy(*index_order(count)).limit(max_values + 1).collect()
+    # Sorting before the limit would make every partition of a large vocabulary send in its own leading values.
+    found = vocabulary.where(F.col("column_name").isin(*columns)).limit(max_values + 1).collect()
     if len(found) > max_values:
         return None
+    found.sort(key=lambda row: (-row[count], row.category_value))
     return {name: {row.category_value: row[count] for row in found if row.column_name == name} for name in columns}
 
 

@@ -49,6 +49,8 @@ class SessionTable:
 class ConnectionVocabulary:
     """The counts of the connections' category values and labels in ``folder/vocabulary``, refreshed from the feed.
 
+    Each value has its current count, ``n_rows``, and the one it started with, ``n_initial``.
+
     ``folder/messages`` lists the messages counted so far. A refresh first adds its new messages there, and then their
     counts under the same version number, so one that was stopped in between is completed by the next.
     """
@@ -60,7 +62,8 @@ class ConnectionVocabulary:
     def start_from(self, records: DataFrame) -> None:
         """Store the vocabulary of the raw ``records`` as the first version, unless the table exists."""
         filled = fill_categories(records, CONNECTIONS.categories)
-        self.counts.replace(count_values(filled, CONNECTIONS.indexed), version=1)
+        counts = count_values(filled, CONNECTIONS.indexed)
+        self.counts.replace(counts.withColumn("n_initial", F.col("n_rows")), version=1)
 
     def refresh(self, feed: DataFrame) -> None:
         """Add the counts of the raw feed's messages that no refresh has counted yet."""
@@ -75,8 +78,9 @@ class ConnectionVocabulary:
         version = self.counts.next_version()
         if version in self._messages.versions():
             added = count_values(self._messages.written_at(version), CONNECTIONS.indexed, "n_added")
-            total = (F.zeroifnull("n_rows") + F.col("n_added")).alias("n_rows")
-            self.counts.add(added.join(self.counts.read(), list(VALUE_KEY), "left").select(*VALUE_KEY, total), version)
+            changed = added.join(self.counts.read(), list(VALUE_KEY), "left").fillna(0)
+            total = F.col("n_rows") + F.col("n_added")
+            self.counts.add(changed.select(*VALUE_KEY, total.alias("n_rows"), "n_initial"), version)
 
 
 def merge_viewing_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -95,4 +99,6 @@ def refresh_connection_vocabulary(spark: SparkSession, data_dir: str, output: st
     vocabulary = ConnectionVocabulary(spark, output_folder(spark, output))
     vocabulary.start_from(read_table(spark, data_dir, "connection_records"))
     vocabulary.refresh(read_table(spark, data_dir, "connection_feed"))
-    return compare_vocabularies(vocabulary.counts.read(version=1), vocabulary.counts.read())
+    counts = vocabulary.counts.read()
+    initial = counts.where(F.col("n_initial") > 0).withColumn("n_rows", F.col("n_initial"))
+    return compare_vocabularies(initial, counts)

@@ -8,8 +8,7 @@ from coppice.operators.cleaning import CATEGORY_FILLER, clean
 from coppice.operators.shaping import report_table
 from coppice.sources.csv_files import read_csv
 from coppice.sources.paths import literal_path
-from coppice.sources.stored_table import StoredTable
-from coppice.streaming.runner import Pace, run, watch_files
+from coppice.streaming.runner import Pace, batch_table, run, watch_files
 from coppice.workspace import output_folder
 
 # The first number in a file's name, as in capture-17.csv.
@@ -33,7 +32,7 @@ def load_connection_files(
     a batch's rows appear together or not at all, so a stop never leaves a file half loaded or loads it twice.
     """
     output = output_folder(spark, output)
-    connections, verdicts = StoredTable(spark, f"{output}/connections"), StoredTable(spark, f"{output}/files")
+    connections, verdicts = batch_table(spark, output, "connections"), batch_table(spark, output, "files")
     file_id = F.regexp_extract("path", file_id_pattern, 1).try_cast("long")
 
     def load_batch(listing: DataFrame, batch_id: int) -> None:

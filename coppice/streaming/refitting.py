@@ -3,7 +3,7 @@
 The scorer and the trainer run side by side and meet only in stored tables. The scorer, a streaming query, classifies
 each new message with the latest published model and appends it to ``output/messages``. The trainer publishes a new
 version in ``output/model`` whenever that table has grown. The scorer never waits for it, and switches at its next
-batch.
+batch. With ``spark.scheduler.mode=FAIR``, which the command line sets, it also need not queue behind a fit for cores.
 """
 
 import logging
@@ -22,10 +22,9 @@ from coppice.operators.training import UntrainableError, train_on_finite
 from coppice.operators.tree import Tree
 from coppice.operators.volume import occupy_cores
 from coppice.sources.models import ModelStore
-from coppice.sources.stored_table import StoredTable
 from coppice.sources.tables import read_table
 from coppice.streaming.connections import read_deliveries
-from coppice.streaming.runner import Pace, add_batch, drop_repeats, start
+from coppice.streaming.runner import Pace, add_batch, batch_table, drop_repeats, start
 from coppice.workspace import output_folder
 
 logger = logging.getLogger(__name__)
@@ -48,7 +47,7 @@ class RefittingScorer:
         self._spark = records.sparkSession
         self._records = records
         self._output = output
-        self.messages = StoredTable(self._spark, f"{output}/messages")
+        self.messages = batch_table(self._spark, output, "messages")
         self.models = ModelStore(self._spark, f"{output}/model")
         self._load_model = lru_cache(maxsize=1)(self.models.load)
         self._tried_version = None
@@ -80,6 +79,7 @@ class RefittingScorer:
         return self.messages.read().select(*nothing.columns) if self.messages.versions() else nothing
 
     def _score(self, messages: DataFrame, batch_id: int) -> None:
+        self._spark.sparkContext.setLocalProperty("spark.scheduler.pool", "scoring")
         version = self.models.versions()[-1]
         scored = score(messages, self._load_model(version)).select(
             *messages.columns,

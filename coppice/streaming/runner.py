@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from coppice.sources.paths import find_paths, literal_path
 from coppice.sources.stored_table import StoredTable
 from coppice.sources.tables import table_path
 from coppice.specs import Parallelism
@@ -58,9 +59,8 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, schema: str, pace:
 def drop_repeats(deliveries: DataFrame, key: str) -> DataFrame:
     """Let each ``key`` through once, however late it comes again. Rows with the same key must be equal.
 
-    On a stream, Spark shuffles every copy of a row to the one task that holds its state, and offers no step to thin
-    them out first. So copies are dropped within each Arrow batch, and a row that floods the feed cannot flood that
-    task.
+    On a stream, Spark shuffles every copy of a row to the one task that holds its state, and has no step to thin them
+    out first. Dropping them within each Arrow batch keeps a row that floods the feed from flooding that task.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,22 +70,34 @@ def drop_repeats(deliveries: DataFrame, key: str) -> DataFrame:
     return deliveries.mapInArrow(thin_out, deliveries.schema).dropDuplicates([key])
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
-    """Start a query from the progress recorded in ``checkpoint``."""
+def start(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
+    """Start a query from the progress recorded in ``output``."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     with _state_defaults(spark):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
 
 
 def run(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> None:
     """Run a query until it has caught up or, if it has an interval, until it is stopped."""
-    query = start(spark, writer, f"{output}/checkpoint", pace)
+    query = start(spark, writer, output, pace)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def batch_table(spark: SparkSession, output: str, name: str, key: Sequence[str] = ()) -> StoredTable:
+    """The table ``output/name``, whose versions are a stream's batch numbers.
+
+    A stream that lost its progress would count from zero again, and its batches would be taken for replays and skipped.
+    So a table without its checkpoint is refused.
+    """
+    table = StoredTable(spark, f"{output}/{name}", key)
+    if table.versions() and not find_paths(spark, literal_path(f"{output}/checkpoint/offsets")):
+        raise RuntimeError(f"{output}/{name} has lost its checkpoint; start again with a new output folder")
+    return table
+
+
 def add_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
     """Add a batch to a table under its own number, so that a batch replayed after a stop is not added twice."""
     if not table.add(rows, version=batch_id):
@@ -96,7 +108,7 @@ def add_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
 def keep_current(figures: DataFrame, key: Sequence[str], output: str, name: str, pace: Pace) -> DataFrame:
     """Upsert the groups that each batch of a streaming aggregate changes into ``output/name``, and return it."""
     spark = figures.sparkSession
-    table = StoredTable(spark, f"{output}/{name}", key)
+    table = batch_table(spark, output, name, key)
     run(spark, figures.writeStream.outputMode("update").foreachBatch(partial(add_batch, table)), output, pace)
     return table.read() if table.versions() else spark.createDataFrame([], figures.schema)
 

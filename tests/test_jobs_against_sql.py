@@ -5,8 +5,6 @@ import pytest
 from coppice.plans import (
     features,
     features_sql,
-    load_tables,
-    load_tables_sql,
     predictions,
     predictions_sql,
     preparation,
@@ -15,6 +13,8 @@ from coppice.plans import (
     quality_sql,
     run_log,
     run_log_sql,
+    sizing,
+    sizing_sql,
     trees,
     trees_sql,
     upkeep,
@@ -36,10 +36,10 @@ JOBS_AND_SQL = [
     (quality.active_flag_spellings, quality_sql.ACTIVE_FLAG_SPELLINGS),
     (quality.zero_fill_effect, quality_sql.ZERO_FILL_EFFECT),
     (quality.check_fit_readiness, quality_sql.CHECK_FIT_READINESS),
-    (load_tables.replicate_viewing_history, load_tables_sql.REPLICATE_VIEWING_HISTORY),
-    (load_tables.replicate_connection_records, load_tables_sql.REPLICATE_CONNECTION_RECORDS),
-    (load_tables.connection_base_rows, load_tables_sql.CONNECTION_BASE_ROWS),
-    (load_tables.base_rows_coverage, load_tables_sql.BASE_ROWS_COVERAGE),
+    (sizing.replicate_viewing_history, sizing_sql.REPLICATE_VIEWING_HISTORY),
+    (sizing.replicate_connection_records, sizing_sql.REPLICATE_CONNECTION_RECORDS),
+    (sizing.connection_base_rows, sizing_sql.CONNECTION_BASE_ROWS),
+    (sizing.base_rows_coverage, sizing_sql.BASE_ROWS_COVERAGE),
     (features.viewing_category_vocabulary, features_sql.VIEWING_CATEGORY_VOCABULARY),
     (features.connection_label_classes, features_sql.CONNECTION_LABEL_CLASSES),
     (features.encode_viewing_feed, features_sql.ENCODE_VIEWING_FEED),

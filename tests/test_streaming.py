@@ -69,6 +69,20 @@ def test_a_replayed_batch_of_deliveries_is_not_appended_twice(spark, trainable_d
     assert_matches_sql(stored, trainable_dir, final_tables_sql.STREAM_CLEAN_VIEWING_FEED)
 
 
+def test_a_table_without_its_checkpoint_is_refused(spark, trainable_dir, tmp_path):
+    StoredTable(spark, f"{tmp_path}/sweeps").add(spark.range(1), version=0)
+    with pytest.raises(RuntimeError, match="lost its checkpoint"):
+        sweeps.stream_sweep_progress(spark, trainable_dir, str(tmp_path))
+
+
+def test_many_small_batches_are_compacted_on_the_way(spark, trainable_dir, tmp_path):
+    for offset in range(0, len(TABLES["fit_runs"]), 26):
+        land(tmp_path / "in", "fit_runs", TABLES["fit_runs"].slice(offset, 26))
+    status = sweeps.stream_sweep_progress(spark, str(tmp_path / "in"), str(tmp_path / "out"), ONE_FILE)
+    assert_matches_sql(status, trainable_dir, final_tables_sql.STREAM_SWEEP_PROGRESS)
+    assert len(StoredTable(spark, f"{tmp_path}/out/sweeps").superseded_paths()) == 17
+
+
 def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
     land(tmp_path, "flood", pa.table({"id": [7] * 30_000 + list(range(100))}))
     unique = drop_repeats(read_feed(spark, str(tmp_path), "flood", "id long", Pace()), "id")

@@ -7,7 +7,7 @@ import pytest
 from coppice.datasets import CONNECTIONS, VIEWING
 from coppice.operators import scaling
 from coppice.operators.training import UntrainableError, fit_tree
-from coppice.plans import load_tests
+from coppice.plans import timing
 from coppice.sources.stored_table import StoredTable
 from coppice.specs import Parallelism
 from tests.brute_force import accuracy, clean_rows, greedy_tree
@@ -31,14 +31,14 @@ def fitted_shapes(monkeypatch):
         shapes.append((rows.count(), rows.rdd.getNumPartitions()))
         return fit_tree(rows, *arguments)
 
-    monkeypatch.setattr(load_tests, "fit_tree", recording_fit)
+    monkeypatch.setattr(timing, "fit_tree", recording_fit)
     monkeypatch.setattr(scaling, "fit_tree", recording_fit)
     return shapes
 
 
 def test_the_plan_tree_is_trained_and_scored_on_all_32_copies(spark, tmp_path, fitted_shapes, caplog):
     folder = write_csv_files(tmp_path, [[HEADER, *SESSIONS], ["no,header", *SESSIONS]])
-    report = load_tests.classify_subscription_plans(spark, folder, parallelism=Parallelism(1, min_partitions=6)).first()
+    report = timing.classify_subscription_plans(spark, folder, parallelism=Parallelism(1, min_partitions=6)).first()
     assert report[:3] == (90, 90 * 32, 32.0)
     assert report.fit_seconds > 0
     assert report.train_accuracy == 0.9
@@ -50,11 +50,11 @@ def test_the_plan_tree_is_trained_and_scored_on_all_32_copies(spark, tmp_path, f
 @pytest.mark.parametrize(
     ("job", "lines", "cause"),
     [
-        (load_tests.classify_subscription_plans, [HEADER], "no rows"),
-        (load_tests.classify_subscription_plans, [HEADER, "Max,1,1,inf"], "age is infinite"),
-        (load_tests.classify_subscription_plans, [HEADER, *(f",,,,,d{n}" for n in range(32))], "device_type has 32"),
-        (load_tests.connection_scaling_sweep, ["too,short"], "no rows"),
-        (load_tests.connection_scaling_sweep, [CAPTURE_LINE, *(f",,s{n}" for n in range(63))], "service has 64"),
+        (timing.classify_subscription_plans, [HEADER], "no rows"),
+        (timing.classify_subscription_plans, [HEADER, "Max,1,1,inf"], "age is infinite"),
+        (timing.classify_subscription_plans, [HEADER, *(f",,,,,d{n}" for n in range(32))], "device_type has 32"),
+        (timing.connection_scaling_sweep, ["too,short"], "no rows"),
+        (timing.connection_scaling_sweep, [CAPTURE_LINE, *(f",,s{n}" for n in range(63))], "service has 64"),
     ],
 )
 def test_files_that_cannot_be_trained_on_stop_the_job_with_the_cause(spark, tmp_path, job, lines, cause):
@@ -65,7 +65,7 @@ def test_files_that_cannot_be_trained_on_stop_the_job_with_the_cause(spark, tmp_
 def test_the_connection_sweep_reports_growth_relative_to_its_first_run(spark, tmp_path, fitted_shapes):
     lines = [CAPTURE_LINE.replace("300", str(n)).replace("benign", "ab"[n < 200]) for n in range(500)]
     folder, output = write_csv_files(tmp_path / "in", [lines]), str(tmp_path / "out")
-    sweep = load_tests.connection_scaling_sweep(spark, folder, output, multipliers=(4, 1, 8), base_rows=40)
+    sweep = timing.connection_scaling_sweep(spark, folder, output, multipliers=(4, 1, 8), base_rows=40)
     report = sorted(sweep.collect())
     seconds = [run.fit_seconds for run in report]
     wanted = [
@@ -79,7 +79,7 @@ def test_the_connection_sweep_reports_growth_relative_to_its_first_run(spark, tm
 
 def test_a_stopped_viewing_sweep_runs_only_what_is_missing(spark, small_dir, tmp_path, stop_at_write, fitted_shapes):
     def sweep():
-        return load_tests.viewing_scaling_sweep(spark, small_dir, str(tmp_path), multipliers=(1, 2, 32))
+        return timing.viewing_scaling_sweep(spark, small_dir, str(tmp_path), multipliers=(1, 2, 32))
 
     with stop_at_write(2, after=True):
         sweep()
@@ -98,7 +98,7 @@ def test_a_stopped_viewing_sweep_runs_only_what_is_missing(spark, small_dir, tmp
 
 def test_partition_settings_change_few_predictions(spark, sample_dir, fitted_shapes):
     rows, cores = clean_rows(sample_dir, "connection_records", CONNECTIONS), spark.sparkContext.defaultParallelism
-    report = load_tests.partition_count_sweep(spark, sample_dir).collect()
+    report = timing.partition_count_sweep(spark, sample_dir).collect()
     assert [run[:4] for run in report] == [(2, 0, cores, 2 * cores), (1, 0, cores, cores), (1, 80, cores, 80)]
     assert fitted_shapes == [(len(rows), run.n_partitions) for run in report]
     assert report[0].n_changed == 0
@@ -110,7 +110,7 @@ def test_partition_settings_change_few_predictions(spark, sample_dir, fitted_sha
 
 def test_every_tree_limit_comes_close_to_an_equally_deep_exact_tree(spark, small_dir):
     history, feed = (clean_rows(small_dir, name, VIEWING) for name in ("viewing_history", "viewing_feed"))
-    report = load_tests.compare_tree_limits(spark, small_dir).collect()
+    report = timing.compare_tree_limits(spark, small_dir).collect()
     assert [run[:4] for run in report] == [(d, b, len(history), len(feed)) for d in (1, 3, 5, 8) for b in (32, 64)]
     plans = {row[VIEWING.label] for row in history}
     for run in report:
@@ -123,5 +123,5 @@ def test_every_tree_limit_comes_close_to_an_equally_deep_exact_tree(spark, small
 def test_an_empty_feed_has_no_accuracy(spark, tmp_path):
     tables = awkward_tables(trainable=True)
     data_dir = write_tables(tmp_path, tables | {"viewing_feed": tables["viewing_feed"].slice(0, 0)})
-    run = load_tests.compare_tree_limits(spark, data_dir, depths=[1], bins=[32]).first()
+    run = timing.compare_tree_limits(spark, data_dir, depths=[1], bins=[32]).first()
     assert run.feed_rows == 0 and math.isnan(run.feed_accuracy)

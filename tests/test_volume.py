@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coppice.operators import volume
 from coppice.operators.shaping import report_table
-from coppice.plans import load_tables, load_tables_sql
+from coppice.plans import sizing, sizing_sql
 from coppice.sources.stored_table import StoredTable
 from coppice.sources.tables import read_table
 from coppice.specs import Parallelism
@@ -71,8 +71,8 @@ def test_nth_smallest_is_exact_for_any_longs(spark):
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
-        (load_tables.connection_base_rows, load_tables_sql.CONNECTION_BASE_ROWS),
-        (load_tables.base_rows_coverage, load_tables_sql.BASE_ROWS_COVERAGE),
+        (sizing.connection_base_rows, sizing_sql.CONNECTION_BASE_ROWS),
+        (sizing.base_rows_coverage, sizing_sql.BASE_ROWS_COVERAGE),
     ],
     ids=["rows", "coverage"],
 )
@@ -81,15 +81,15 @@ def test_a_base_smaller_than_the_table(spark, awkward_dir, job, sql):
 
 
 def test_the_base_is_a_filter_that_reaches_the_scan(spark, small_dir):
-    plan = physical_plan(load_tables.connection_base_rows(spark, small_dir, base_rows=25))
+    plan = physical_plan(sizing.connection_base_rows(spark, small_dir, base_rows=25))
     assert "LessThanOrEqual(record_id" in plan
     assert "Exchange" not in plan and "TakeOrdered" not in plan
 
 
 def test_the_load_test_table_has_even_files_and_a_rerun_replaces_it(spark, small_dir, tmp_path):
     n_rows = read_table(spark, small_dir, "viewing_history").count()
-    load_tables.replicate_viewing_history(spark, small_dir, str(tmp_path), copies=2)
-    load_tables.replicate_viewing_history(spark, small_dir, str(tmp_path))
+    sizing.replicate_viewing_history(spark, small_dir, str(tmp_path), copies=2)
+    sizing.replicate_viewing_history(spark, small_dir, str(tmp_path))
     files = StoredTable(spark, f"{tmp_path}/copies").read().inputFiles()
     sizes = [pq.read_metadata(Path(name.removeprefix("file://"))).num_rows for name in files]
     assert (len(sizes), sum(sizes)) == (Parallelism().partitions(spark), 32 * n_rows)
@@ -100,7 +100,7 @@ def test_the_load_test_table_has_even_files_and_a_rerun_replaces_it(spark, small
 def test_rebalancing_stores_the_same_rows_in_even_partitions(spark, request, tables, tmp_path):
     data_dir = request.getfixturevalue(tables)
     history = read_table(spark, data_dir, "viewing_history").collect()
-    report = load_tables.rebalance_viewing_history(spark, data_dir, str(tmp_path)).collect()
+    report = sizing.rebalance_viewing_history(spark, data_dir, str(tmp_path)).collect()
     mean = len(history) / 80
     assert sorted(row.partition_no for row in report) == list(range(80))
     assert {row.total_rows for row in report} == {sum(row.n_rows for row in report)} == {len(history)}
