@@ -35,14 +35,16 @@ def assemble_strict(spec: FeatureSpec) -> Column:
 
 
 def assemble_for_mllib(rows: DataFrame, spec: FeatureSpec, vocabularies: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Add to cleaned rows the ``features`` vector and the ``<column>_idx`` columns, the label's too, that MLlib reads.
+    """Add to training rows the ``features`` vector and the ``<column>_idx`` columns, the label's too, that MLlib reads.
 
-    The indices are marked as nominal, as a ``StringIndexer`` that keeps unseen values would mark them. Without that
-    mark a tree would treat them as ordered numbers.
+    The indices are marked as nominal; without that mark a tree would treat them as ordered numbers. Only the label
+    declares its spare index. No training row has that of a category, and it would double the subsets that MLlib tries
+    for a category with few values, without adding a single new way to split the rows.
     """
 
     def nominal_index(name: str) -> Column:
-        mark = {"ml_attr": {"type": "nominal", "num_vals": len(vocabularies[name]) + 1}}
+        n_indices = len(vocabularies[name]) + (name == spec.label)
+        mark = {"ml_attr": {"type": "nominal", "num_vals": n_indices}}
         return index_of(F.col(name), vocabularies[name]).cast("double").alias(f"{name}_idx", metadata=mark)
 
     indexed = rows.select("*", *map(nominal_index, spec.indexed))

@@ -118,7 +118,10 @@ def fill_effect(raw: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def fit_readiness(raw: DataFrame, spec: FeatureSpec, max_bins: int) -> DataFrame:
-    """For each feature, whether a fit with ``max_bins`` bins would accept it once the rows are cleaned."""
+    """For each feature, whether it is ready for a fit with ``max_bins`` bins once the rows are cleaned.
+
+    A category needs a bin for each value and a spare one, and a table never gets more bins than it has rows.
+    """
     slot, text, finding = F.col("slot"), F.col("value"), F.col("finding")
     is_category = slot < len(spec.categories)
     is_number = ~is_category & (slot < len(spec.categories) + len(spec.numbers))

@@ -105,18 +105,16 @@ def _count_model_values(rows: DataFrame, spec: FeatureSpec) -> dict[str, dict[st
 
 def _check_trainable(rows: DataFrame, counts: Mapping[str, dict[str, int]], spec: FeatureSpec, max_bins: int) -> None:
     """Raise if the counts show that a fit would fail. The rows are read again only to name infinite numbers."""
-    n_rows = sum(counts[_INFINITE].values())
-    if n_rows == 0:
+    if not counts[_INFINITE]:
         raise UntrainableError("there are no rows")
     causes = []
     if "true" in counts[_INFINITE]:
         infinite = rows.agg(*(F.count_if(is_infinite(F.col(name))) for name in spec.numbers)).first()
         causes += [f"{name} is infinite in {n} row(s)" for name, n in zip(spec.numbers, infinite) if n]
-    allowed = min(max_bins, n_rows) - 1  # MLlib never uses more bins than there are rows
     causes += [
-        f"{name} has {len(counts[name])} values, but {max_bins} bins and {n_rows} row(s) allow at most {allowed}"
+        f"{name} has {len(counts[name])} values, but {max_bins} bins allow at most {max_bins - 1}"
         for name in spec.categories
-        if len(counts[name]) > allowed
+        if len(counts[name]) >= max_bins
     ]
     if causes:
         raise UntrainableError(*causes)

@@ -8,7 +8,7 @@ from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from coppice.datasets import VIEWING
+from coppice.datasets import ATTACK_TREE, VIEWING
 from coppice.operators import training
 from coppice.operators.assembly import slot_columns
 from coppice.operators.cleaning import clean
@@ -40,14 +40,18 @@ def fit(history):
     return fit_tree(history, VIEWING)
 
 
-@pytest.fixture(scope="module")
-def stock_model(history):
+def fit_stock_stages(rows, spec, max_bins=32):
     """The same model from nothing but stock MLlib stages."""
-    names = list(VIEWING.indexed)
+    names = list(spec.indexed)
     indexer = StringIndexer(inputCols=names, outputCols=[f"{name}_idx" for name in names], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=slot_columns(VIEWING), outputCol="features")
-    learner = DecisionTreeClassifier(labelCol="subscription_plan_idx", seed=42)
-    return Pipeline(stages=[indexer, assembler, learner]).fit(history)
+    assembler = VectorAssembler(inputCols=slot_columns(spec), outputCol="features")
+    learner = DecisionTreeClassifier(labelCol=f"{spec.label}_idx", maxBins=max_bins, seed=42)
+    return Pipeline(stages=[indexer, assembler, learner]).fit(rows)
+
+
+@pytest.fixture(scope="module")
+def stock_model(history):
+    return fit_stock_stages(history, VIEWING)
 
 
 def test_the_tree_equals_that_of_stock_mllib_stages(fit, stock_model):
@@ -58,6 +62,15 @@ def test_the_tree_equals_that_of_stock_mllib_stages(fit, stock_model):
     assert fit.seconds > 0
 
 
+def test_categories_with_few_values_split_the_rows_as_in_stock_stages(spark, small_dir):
+    spec = FeatureSpec(("protocol_type", "land", "src_bytes", "label"), "label", categories=("protocol_type", "land"))
+    rows = clean(read_table(spark, small_dir, "connection_records"), spec, keep=["record_id"])
+    tree = fit_tree(rows, spec, ATTACK_TREE).tree
+    wanted = fit_stock_stages(rows, spec, 64).transform(rows).select("record_id", vector_to_array("probability"))
+    assert tree.split_counts()["protocol_type"] > 0
+    assert_same_rows(score(rows, tree).select("record_id", "probability").collect(), wanted.collect())
+
+
 def test_compiled_scoring_equals_mllibs_on_known_values_and_any_numbers(spark, trainable_dir, fit, stock_model):
     deliveries = clean(read_table(spark, trainable_dir, "viewing_feed"), VIEWING, keep=["delivery_id"])
     feed = deliveries.where(count_unseen(fit.tree) == 0)
@@ -150,6 +163,11 @@ def test_a_category_may_fill_all_bins_but_one(spark, max_bins):
         fit_tree(table(spark, with_values(max_bins)), SPEC, settings)
 
 
+@pytest.mark.parametrize("n_rows", [1, 2, 3])
+def test_a_table_may_have_as_many_values_as_rows(spark, n_rows):
+    assert fit_tree(table(spark, with_values(n_rows)[:n_rows]), SPEC).tree.train_accuracy == 1.0
+
+
 def test_bins_widen_on_request(spark):
     assert fit_tree(table(spark, with_values(40)), SPEC, TreeSettings(widen_bins=True)).tree.max_bins == 41
 
@@ -159,8 +177,7 @@ def test_bins_widen_on_request(spark):
     [
         ([], "there are no rows"),
         ([("a", -math.inf, "x"), ("a", math.inf, "y"), ("a", 1.0, "y")], r"x is infinite in 2 row"),
-        ([("a", 0.0, "x"), ("b", 0.0, "y")], r"kind has 2 values, but 32 bins and 2 row"),
-        ([("a", math.inf, "x")], "x is infinite in 1 row.*; kind has 1 values"),
+        ([("a", math.inf, "x"), *with_values(31)], "x is infinite in 1 row.*; kind has 32 values"),
     ],
 )
 def test_unusable_rows_are_refused_with_the_cause(spark, rows, cause):
