@@ -1,6 +1,8 @@
 """The corrupted texts in this module are made up for the tests."""
 
+import itertools
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +48,19 @@ def test_parsing_is_lenient_in_either_sql_mode(spark, ansi, parse, cases):
     assert_same_rows(texts.select("text", parse(F.col("text"))).collect(), cases.items())
 
 
+def test_every_short_text_is_a_number_exactly_if_the_grammar_says_so(spark):
+    def expected(text):
+        plain = re.fullmatch(r"\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?)[df]?\s*", text, re.ASCII | re.IGNORECASE)
+        special = re.fullmatch(r"\s*([+-]?inf(?:inity)?|nan)\s*", text, re.ASCII | re.IGNORECASE)
+        return float((plain or special)[1]) if plain or special else None
+
+    pieces = ["", " ", "\x0b", "+", "-", "0", "950", ".", "e", "E", "d", "F", ",", "_", "iNf", "inity", "nan", "٣"]
+    texts = {"".join(chosen) for chosen in itertools.product(pieces, repeat=4)}
+    rows = report_table(spark, [(text,) for text in texts], "text string")
+    parsed = rows.withColumn("number", parsing.parse_number(F.col("text"))).where("number IS NOT NULL")
+    assert_same_rows(parsed.collect(), [(text, expected(text)) for text in texts if expected(text) is not None])
+
+
 def test_cleaning_fills_features_but_not_the_label_and_keeps_infinities(spark):
     spec = FeatureSpec(("on", "size", "kind", "label"), "label", categories=("kind",), flags=("on",))
     raw = report_table(

@@ -1,13 +1,14 @@
 """The broken CSV files in this module are made up for the tests."""
 
 import gzip
+import random
 from pathlib import Path
 
 import pytest
 
 from coppice.datasets import VIEWING
 from coppice.plans import ingest
-from coppice.sources.csv_files import read_csv
+from coppice.sources.csv_files import audit_lines, read_csv, read_lines
 from coppice.sources.stored_table import StoredTable
 from coppice.specs import CsvLayout
 from tests.compare import assert_same_rows
@@ -77,6 +78,24 @@ def test_a_large_file_is_split_over_tasks_and_loses_only_its_header(spark, tmp_p
     assert_same_rows(found.rows.collect(), [("a", "B")] * 399 + [("x", str(number)) for number in range(400)])
 
 
+def test_random_fields_come_back_exactly_as_they_were_written(spark, tmp_path):
+    rng = random.Random(3)
+    pieces = ["", " ", "\t", ",", '"', "'", "#", "x", "NULL", "é", "\U0001f600", "\\n", "\u2028", "\x85"]
+    widths = rng.choices(range(2, 6), k=3000)
+    records = [["".join(rng.choices(pieces, k=rng.randrange(4))) for _ in range(width)] for width in widths]
+
+    def written(field):
+        needs_quotes = "," in field or '"' in field or rng.random() < 0.3
+        return '"' + field.replace('"', '\\"') + '"' if needs_quotes else field
+
+    folder = write_csv_files(tmp_path, [["c,b,a", *(",".join(map(written, record)) for record in records)]])
+    layout = CsvLayout(("a", "b", "c"), has_header=True)
+    wanted = [[field or None for field in (record + [""])[2::-1]] for record in records]
+    assert_same_rows(read_csv(spark, folder, layout).rows.collect(), wanted)
+    audit = audit_lines(read_lines(spark, folder), layout).first()
+    assert (audit.n_short, audit.n_long) == (sum(len(r) < 3 for r in records), sum(len(r) > 3 for r in records))
+
+
 def test_compression_byte_order_marks_line_ends_and_odd_paths(spark, tmp_path):
     nested = tmp_path / "a=1" / "with space%20[x]"
     nested.mkdir(parents=True)
