@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coppice.functions.literals import literal
 from coppice.functions.measures import majority, ratio_or_nan
 from coppice.operators.inspection import rule_table
-from coppice.operators.scoring import actual_class, is_correct, is_seen, leaf_id, predicted_class
+from coppice.operators.scoring import actual_class, is_correct, is_seen, predicted_class, route
 from coppice.operators.shaping import report_table
 from coppice.operators.tree import ROOT, Tree
 from coppice.operators.vocabulary import VALUE_KEY, stack_values
@@ -101,7 +101,7 @@ def segment_accuracy(rows: DataFrame, tree: Tree) -> DataFrame:
 
 def rule_accuracy(rows: DataFrame, tree: Tree) -> DataFrame:
     """Each leaf's rule and training figures, beside the ``n_rows`` that end in it and the ``accuracy`` on those."""
-    per_leaf = rows.groupBy(leaf_id(tree).alias("node_id")).agg(
+    per_leaf = rows.groupBy(route(tree.splits).alias("node_id")).agg(
         F.count("*").alias("n_rows"), accuracy(tree).alias("accuracy")
     )
     return rule_table(rows.sparkSession, tree).join(per_leaf, "node_id", "left").fillna({"n_rows": 0})

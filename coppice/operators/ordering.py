@@ -27,12 +27,29 @@ def running_totals(
     ``<weight>_so_far`` is the sum up to and including the row in the given ``order``, and ``<weight>_total`` the sum
     over the group. ``<name>_min`` is the group's smallest value of each column in ``minima``. The order must not tie
     within a group, which it never does once equal values have been counted together.
-
-    The result keeps the ``RANGE`` column, and further windows over blocks need no new shuffle.
     """
-    # Range bounds come from a sample, so the ranges are pinned before they are read twice.
-    ranged = checkpoint(rows.repartitionByRange(*keys, *order).withColumn(RANGE, F.spark_partition_id()))
+    return totals_over_ranges(*cut_into_ranges(rows, [*keys, *order]), keys, order, weights, minima)
+
+
+def cut_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
+    """Add the number of each row's ``RANGE``, which rises along ``order``. Also returns how many ranges there are."""
+    # Range bounds come from a sample, so the ranges are pinned before they are read more than once.
+    ranged = checkpoint(rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()))
+    return ranged, ranged.rdd.getNumPartitions()
 
+
+def totals_over_ranges(
+    ranged: DataFrame,
+    n_ranges: int,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    weights: Sequence[str],
+    minima: Sequence[str] = (),
+) -> DataFrame:
+    """:func:`running_totals` for rows that are already cut into ranges, so that several totals can share one cut.
+
+    The result is partitioned by ``RANGE``, and further aggregates or windows within ranges need no new shuffle.
+    """
     # Each block gets an opening row, which weighs as much as all earlier blocks and carries the group's figures.
     group = Window.partitionBy(*keys).orderBy(RANGE)
     earlier_blocks = group.rowsBetween(Window.unboundedPreceding, -1)
@@ -53,7 +70,7 @@ def running_totals(
     block = Window.partitionBy(RANGE, *keys).orderBy(F.desc("_opens"), *order).rowsBetween(Window.unboundedPreceding, 0)
     so_far = {f"{name}_so_far": F.sum(name).over(block) for name in weights}
     carried = [f"{name}_total" for name in weights] + [f"{name}_min" for name in minima]
-    n_tasks = max(ranged.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+    n_tasks = max(n_ranges, ranged.sparkSession.sparkContext.defaultParallelism)
     return (
         ranged.unionByName(opening_rows, allowMissingColumns=True)
         .repartitionById(n_tasks, RANGE)  # hashing would pile several ranges on some tasks

@@ -4,7 +4,7 @@ The tree is compiled into a nested ``CASE`` expression. Scoring thus stays in ge
 only the columns that the tree splits on, works on streams, and copes with unseen values and infinite numbers.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,23 +18,17 @@ def _goes_left(split: Split) -> Column:
     return feature <= split.threshold if split.left_values is None else feature.isin(split.left_values)
 
 
-def _by_leaf(tree: Tree, value_at: Callable[[int], object], node_id: int = ROOT) -> Column:
-    """The literal that ``value_at`` gives for the leaf that a row ends in."""
-    split = tree.nodes[node_id].split
-    if split is None:
+def route(splits: Mapping[int, Split], value_at: Callable[[int], object] = int, node_id: int = ROOT) -> Column:
+    """Follow the splits to a row's leaf, and give what ``value_at`` returns for its id: by default the id itself."""
+    if node_id not in splits:
         return F.lit(value_at(node_id))
-    left, right = (_by_leaf(tree, value_at, child) for child in children(node_id))
-    return F.when(_goes_left(split), left).otherwise(right)
-
-
-def leaf_id(tree: Tree) -> Column:
-    """The id of the leaf that a row ends in."""
-    return _by_leaf(tree, int)
+    left, right = (route(splits, value_at, child) for child in children(node_id))
+    return F.when(_goes_left(splits[node_id]), left).otherwise(right)
 
 
 def predicted_class(tree: Tree) -> Column:
     """The name of the class predicted for a row, null for the extra class."""
-    return _by_leaf(tree, lambda node_id: tree.class_of(tree.nodes[node_id])).cast("string")
+    return route(tree.splits, lambda node_id: tree.class_of(tree.nodes[node_id])).cast("string")
 
 
 def actual_class(tree: Tree) -> Column:
@@ -75,5 +69,5 @@ def score(rows: DataFrame, tree: Tree) -> DataFrame:
         "prediction": literal([leaf.prediction for leaf in leaves], "array<int>"),
         "confidence": literal([max(leaf.shares) for leaf in leaves], "array<double>"),
     }
-    placed = rows.withColumn("_leaf", _by_leaf(tree, places.get))
+    placed = rows.withColumn("_leaf", route(tree.splits, places.get))
     return placed.withColumns({name: F.get(values, "_leaf") for name, values in by_place.items()}).drop("_leaf")

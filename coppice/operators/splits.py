@@ -1,21 +1,22 @@
 """Exact split search: every threshold and every single category value is tried, so nothing depends on a sample.
 
-Rows are first reduced to class counts per distinct feature value. Running totals over those give the class counts on
-both sides of every threshold, without any task holding a whole feature.
+Rows are first counted per feature value and class. The Gini impurity of a side needs only its row count and the sum of
+its squared class counts, and running totals give both at every threshold. No task ever holds a whole feature, and no
+row a vector of classes.
 """
 
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.parsing import clean_number
-from coppice.operators.ordering import RANGE, running_totals
-from coppice.operators.scoring import leaf_id
+from coppice.operators.ordering import RANGE, cut_into_ranges, totals_over_ranges
+from coppice.operators.scoring import route
 from coppice.operators.shaping import report_table, stack_columns
-from coppice.operators.training import UntrainableError
-from coppice.operators.tree import ROOT, Node, Split, Tree, children, depth_of
-from coppice.operators.vocabulary import index_of
+from coppice.operators.training import MAX_MODEL_VALUES, UntrainableError
+from coppice.operators.tree import ROOT, Node, Split, Tree, children
 from coppice.specs import FeatureSpec
 
 # Splits whose impurities differ by no more than this tie, so that floating-point noise never picks the winner.
@@ -24,11 +25,12 @@ TIE_TOLERANCE = 1e-12
 # A node is split only if that lowers its impurity by more than this.
 MIN_GAIN = 1e-9
 
-# Every class takes a column in the table of counts.
-MAX_CLASSES = 1000
+# One feature of one node, and a candidate split on it, which has either a threshold or a value.
+_FEATURE = ("_node", "slot")
+_CANDIDATE = ("threshold", "category_value")
 
-# What identifies a candidate split, in the order of preference among ties. A candidate has a threshold or a value.
-_CANDIDATE = ("slot", "threshold", "category_value")
+# Products of two counts outgrow a long from three billion rows on. As decimals they stay exact.
+_COUNT = "decimal(18, 0)"
 
 
 def best_thresholds(raw: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -37,13 +39,11 @@ def best_thresholds(raw: DataFrame, spec: FeatureSpec) -> DataFrame:
     Returns ``feature``, ``threshold``, ``n_left``, ``n_right`` and ``split_gini``. Ties go to the smallest threshold.
     A number with fewer than two values has nulls.
     """
-    classes = list(_count_classes(raw, spec.label))
-    labelled = raw.withColumn("_class", index_of(F.col(spec.label), classes[:-1]))
-    cells = stack_columns(labelled, spec.numbers, keep=["_class"]).withColumns(
+    cells = stack_columns(raw.withColumn("_class", F.col(spec.label)), spec.numbers, keep=["_class"]).withColumns(
         {"_node": F.lit(ROOT), "threshold": clean_number(F.col("value")), "category_value": F.lit(None).cast("string")}
     )
     features = report_table(raw.sparkSession, enumerate(spec.numbers), "slot int, feature string")
-    best = features.join(_best_splits(cells, len(classes), per="slot"), "slot", "left")
+    best = features.join(_best_splits(cells, per="slot"), "slot", "left")
     return best.select("feature", "threshold", "n_left", "n_right", "split_gini")
 
 
@@ -51,98 +51,105 @@ def grow_exact_tree(rows: DataFrame, spec: FeatureSpec, max_depth: int = 5) -> T
     """Grow the greedy Gini tree of the cleaned rows, which is the same however they are ordered or partitioned.
 
     Ties go to the earliest feature slot, then to the smallest value. The rows are read once per level, so cache costly
-    ones. Only the winning split of each node leaves the cluster.
+    ones. Only the winning split and the class counts of each node leave the cluster.
     """
-    class_counts = _count_classes(rows, spec.label)
-    classes = list(class_counts)
-    nodes = {ROOT: Node(list(class_counts.values()))}
-    if nodes[ROOT].n_rows == 0:
-        raise UntrainableError("there are no rows")
-
-    for depth in range(max_depth):
-        mixed = [node_id for node_id, node in nodes.items() if depth_of(node_id) == depth and node.gini > MIN_GAIN]
-        if not mixed:
-            break
-        cells = _cells_in_leaves(rows, Tree(spec, classes, nodes), mixed)
-        for best in _best_splits(cells, len(classes), per="_node").collect():
-            node_id = best["_node"]
-            counts = nodes[node_id].counts
-            if nodes[node_id].gini - best.lowest_gini > MIN_GAIN:
+    splits, level = {}, [ROOT]
+    for _ in range(max_depth):
+        for best in _best_splits(_cells_in_nodes(rows, spec, splits, level), per="_node").collect():
+            if best.node_gini - best.lowest_gini > MIN_GAIN:
                 left_values = None if best.category_value is None else [best.category_value]
-                left, right = children(node_id)
-                nodes[node_id] = Node(counts, Split(spec.features[best.slot], best.threshold, left_values))
-                nodes[left] = Node(best.left_counts)
-                nodes[right] = Node([total - taken for total, taken in zip(counts, best.left_counts)])
-    return Tree(spec, classes, dict(sorted(nodes.items())))
+                splits[best["_node"]] = Split(spec.features[best.slot], best.threshold, left_values)
+        level = [child for node_id in level if node_id in splits for child in children(node_id)]
+        if not level:
+            break
+    return _count_nodes(rows, spec, splits)
 
 
-def _count_classes(rows: DataFrame, label: str) -> dict[str | None, int]:
-    """The rows of each class, by code point and with the null class last."""
-    counts = dict(rows.groupBy(label).agg(F.count("*")).limit(MAX_CLASSES + 1).collect())
-    if len(counts) > MAX_CLASSES:
-        raise UntrainableError(f"{label} has more than {MAX_CLASSES} classes")
-    unlabelled = counts.pop(None, 0)
-    return {**dict(sorted(counts.items())), None: unlabelled}
+def _count_nodes(rows: DataFrame, spec: FeatureSpec, splits: Mapping[int, Split]) -> Tree:
+    """Complete splits to a tree. Its classes are in code-point order with null last, which settles tied predictions."""
+    max_cells = MAX_MODEL_VALUES * (len(splits) + 1)
+    cells = rows.groupBy(route(splits).alias("_node"), spec.label).agg(F.count("*")).limit(max_cells + 1).collect()
+    if not cells:
+        raise UntrainableError("there are no rows")
+    counts = defaultdict(Counter)
+    for node_id, label, n_rows in cells:
+        while node_id >= ROOT:
+            counts[node_id][label] += n_rows
+            node_id //= 2
+    if len(counts[ROOT]) > MAX_MODEL_VALUES:
+        raise UntrainableError(f"{spec.label} has more classes than the {MAX_MODEL_VALUES} that a model holds")
+    classes = [*sorted(counts[ROOT].keys() - {None}), None]
+    nodes = {node_id: Node([own[name] for name in classes], splits.get(node_id)) for node_id, own in counts.items()}
+    return Tree(spec, classes, dict(sorted(nodes.items())))
 
 
-def _cells_in_leaves(rows: DataFrame, tree: Tree, leaves: Sequence[int]) -> DataFrame:
-    """A row for each feature of each row that ends in one of the ``leaves``, with its ``_node`` and ``_class``."""
-    spec = tree.spec
+def _cells_in_nodes(rows: DataFrame, spec: FeatureSpec, splits: Mapping[int, Split], nodes: Sequence[int]) -> DataFrame:
+    """A row for each feature of each row that ends in one of the nodes, with its ``_node`` and ``_class``."""
     routed = rows.select(
-        leaf_id(tree).alias("_node"),
-        index_of(F.col(spec.label), tree.classes[:-1]).alias("_class"),
+        route(splits).alias("_node"),
+        F.col(spec.label).alias("_class"),
         F.array(*spec.categories).cast("array<string>").alias("_texts"),
         *spec.numeric_features,
-    ).where(F.col("_node").isin(leaves))
+    ).where(F.col("_node").isin(nodes))
     thresholds = [F.lit(None).cast("double")] * len(spec.categories) + list(spec.numeric_features)
     cells = stack_columns(routed, thresholds, keep=["_node", "_class", "_texts"])
     return cells.withColumns({"threshold": F.col("value"), "category_value": F.get("_texts", "slot")})
 
 
-def _best_splits(cells: DataFrame, n_classes: int, per: str) -> DataFrame:
+def _best_splits(cells: DataFrame, per: str) -> DataFrame:
     """The winning split ``per`` node or slot, beside the ``lowest_gini`` that it tied with."""
     gini = F.col("split_gini")
     # Only a candidate that beats all earlier ones in its block, and ties with the block's best, can win. That leaves a
     # handful per block even where every threshold is equally good.
-    block = Window.partitionBy(RANGE, "_node", "slot").orderBy("threshold", "category_value")
+    block = Window.partitionBy(RANGE, *_FEATURE).orderBy(*_CANDIDATE)
     beats_earlier = gini < F.min(gini).over(block.rowsBetween(Window.unboundedPreceding, -1))
     block_best = F.min(gini).over(block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     can_win = F.coalesce(beats_earlier, F.lit(True)) & (gini <= block_best + TIE_TOLERANCE)
-    details = [name for name in _CANDIDATE if name != per] + ["left_counts", "n_left", "n_right", gini, "lowest_gini"]
+    rivals = Window.partitionBy(per)
     return (
-        _score_candidates(cells, n_classes)
+        score_candidates(cells.groupBy(*_FEATURE, *_CANDIDATE, "_class").agg(F.count("*").alias("n")))
         .withColumn("can_win", can_win)
         .where("can_win")
-        .withColumn("lowest_gini", F.min(gini).over(Window.partitionBy(per)))
+        .withColumn("lowest_gini", F.min(gini).over(rivals))
         .where(gini <= F.col("lowest_gini") + TIE_TOLERANCE)
-        .groupBy(per)
-        .agg(F.min(F.struct(*details)).alias("best"))
-        .select(per, "best.*")
+        .withColumn("place", F.row_number().over(rivals.orderBy("slot", *_CANDIDATE)))
+        .where(F.col("place") == 1)
     )
 
 
-def _score_candidates(cells: DataFrame, n_classes: int) -> DataFrame:
-    """Every split of every node with its left class counts and its impurity, which is null if a side is empty."""
-    names = [f"class_{index}" for index in range(n_classes)]
-    per_class = [F.count_if(F.col("_class") == index).alias(name) for index, name in enumerate(names)]
-    counts = cells.groupBy("_node", *_CANDIDATE).agg(*per_class)
-    totals = running_totals(counts, ["_node", "slot"], ["threshold", "category_value"], names)
+def score_candidates(counts: DataFrame) -> DataFrame:
+    """From the rows ``n`` per node, slot, candidate and class, each split's impurity; null if a side is empty.
 
-    own, so_far, in_node = (F.array(*(name + suffix for name in names)) for suffix in ("", "_so_far", "_total"))
-    n_left, n_right = F.col("n_left"), F.col("n_right")
-    purity = F.try_divide(_sum_squares("left_counts"), n_left) + F.try_divide(_sum_squares("right_counts"), n_right)
-    return (
-        totals.withColumn("left_counts", F.when(F.isnull("threshold"), own).otherwise(so_far))
-        .withColumn("right_counts", F.zip_with(in_node, "left_counts", lambda total, left: total - left))
-        .withColumns({"n_left": _sum("left_counts"), "n_right": _sum("right_counts")})
-        .withColumn("split_gini", 1 - purity / (n_left + n_right))
+    With ``L`` of a class's ``T`` rows on the left, the squared counts add up to ``sum(L * L)`` there, and to
+    ``sum(T * T) - 2 * sum(L * T) + sum(L * L)`` on the right. Each value adds a known step to each of these sums.
+    """
+    ranged, n_ranges = cut_into_ranges(counts, [*_FEATURE, *_CANDIDATE])
+    is_number = F.isnotnull("threshold")
+
+    n, so_far, total = (F.col(name).cast(_COUNT) for name in ("n", "n_so_far", "n_total"))
+    steps = (
+        totals_over_ranges(ranged, n_ranges, [*_FEATURE, "_class"], _CANDIDATE, ["n"])
+        .groupBy(RANGE, *_FEATURE, *_CANDIDATE)
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum(n * F.when(is_number, so_far + so_far - n).otherwise(n).cast(_COUNT)).alias("squares"),
+            F.sum(n * total).alias("products"),
+        )
     )
 
-
-def _sum(counts: str) -> Column:
-    return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
-
-
-def _sum_squares(counts: str) -> Column:
-    """As a double, because the square of a count above three billion overflows a long."""
-    return F.aggregate(counts, F.lit(0.0), lambda total, count: total + count.cast("double") * count)
+    # A threshold sends all values up to it left, and a category only its own.
+    n_left, squares, products = (
+        F.when(is_number, F.col(f"{name}_so_far")).otherwise(F.col(name)) for name in ("n", "squares", "products")
+    )
+    n_rows, all_squares = F.col("n_total"), F.col("products_total")
+    n_right, right_squares = n_rows - n_left, all_squares - products - products + squares
+    purity = squares.cast("double") / n_left + F.try_divide(right_squares.cast("double"), n_right)
+    return totals_over_ranges(steps, n_ranges, _FEATURE, _CANDIDATE, ["n", "squares", "products"]).select(
+        RANGE,
+        *_FEATURE,
+        *_CANDIDATE,
+        n_left.alias("n_left"),
+        n_right.alias("n_right"),
+        (1 - purity / n_rows).alias("split_gini"),
+        (1 - all_squares.cast("double") / n_rows / n_rows).alias("node_gini"),
+    )

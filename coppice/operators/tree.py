@@ -81,6 +81,11 @@ class Tree:
     vocabularies: dict[str, list[str]] | None = None
     max_bins: int | None = None
 
+    @property
+    def splits(self) -> dict[int, Split]:
+        """The split of each node that has one."""
+        return {node_id: node.split for node_id, node in self.nodes.items() if node.split}
+
     @property
     def leaves(self) -> dict[int, Node]:
         """The nodes without a split."""
@@ -102,15 +107,14 @@ class Tree:
 
     def split_counts(self) -> Counter[str]:
         """How many nodes split on each feature."""
-        return Counter(node.split.feature for node in self.nodes.values() if node.split)
+        return Counter(split.feature for split in self.splits.values())
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity that the splits removed; all zero for a tree without splits."""
         impurity = {node_id: node.n_rows * node.gini for node_id, node in self.nodes.items()}
         gains = dict.fromkeys(self.spec.features, 0.0)
-        for node_id, node in self.nodes.items():
-            if node.split:
-                gains[node.split.feature] += max(impurity[node_id] - sum(map(impurity.get, children(node_id))), 0.0)
+        for node_id, split in self.splits.items():
+            gains[split.feature] += max(impurity[node_id] - sum(map(impurity.get, children(node_id))), 0.0)
         total = sum(gains.values())
         return {feature: gain / total if total else 0.0 for feature, gain in gains.items()}
 

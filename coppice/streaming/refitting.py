@@ -57,7 +57,7 @@ class RefittingScorer:
         if not self.models.versions():
             self.models.publish(self._fit(0), 0)
         messages = drop_repeats(clean(deliveries, CONNECTIONS, keep=["message_id"]), "message_id")
-        return start(self._spark, messages.writeStream.foreachBatch(self._score), f"{self._output}/checkpoint", pace)
+        return start(self._spark, messages.writeStream.foreachBatch(self._score), self._output, pace)
 
     def refit(self) -> None:
         """Publish a model that covers all messages stored so far, unless the latest does.

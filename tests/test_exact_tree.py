@@ -1,15 +1,18 @@
+from collections import Counter
+from fractions import Fraction
+
 import pytest
 from pyspark.sql import functions as F
 
 from coppice.datasets import VIEWING
 from coppice.operators.evaluation import accuracy
 from coppice.operators.shaping import report_table
-from coppice.operators.splits import best_thresholds, grow_exact_tree
+from coppice.operators.splits import best_thresholds, grow_exact_tree, score_candidates
 from coppice.operators.training import UntrainableError
 from coppice.operators.tree import Split
 from coppice.plans import trees
 from coppice.specs import FeatureSpec
-from tests.brute_force import clean_rows, greedy_tree
+from tests.brute_force import clean_rows, gini, greedy_tree
 from tests.compare import assert_same_rows
 
 SPEC = FeatureSpec(("x", "y", "kind", "label"), "label", categories=("kind",))
@@ -53,3 +56,23 @@ def test_no_rows_is_an_error(spark):
 def test_the_smallest_threshold_wins_when_all_of_them_tie(spark):
     raw = spark.range(5000).select(F.col("id").cast("string").alias("x"), F.lit("a").alias("label"))
     assert best_thresholds(raw, FeatureSpec(("x", "label"), "label")).collect() == [("x", 0.0, 1, 4999, 0.0)]
+
+
+def test_any_number_of_classes(spark):
+    spec = FeatureSpec(("x", "label"), "label")
+    rows = [{"x": number % 37, "label": str(number if number % 37 < 20 else number % 5)} for number in range(6000)]
+    root, left, right = (node for _, node in sorted(greedy_tree(rows, spec, max_depth=1).items()))
+    impurity = (left["n_rows"] * left["gini"] + right["n_rows"] * right["gini"]) / len(rows)
+    raw = report_table(spark, [(str(row["x"]), row["label"]) for row in rows], "x string, label string")
+    wanted = ("x", float(root["threshold"]), left["n_rows"], right["n_rows"], impurity)
+    assert_same_rows(best_thresholds(raw, spec).collect(), [wanted])
+
+
+def test_impurity_stays_exact_with_trillions_of_rows_on_one_side_and_three_on_the_other(spark):
+    sides = {1.0: {"a": 3 * 10**12 + 1, "b": 10**12 + 7}, 2.0: {"a": 1, "b": 2}}
+    cells = [(1, 0, value, None, label, n) for value, side in sides.items() for label, n in side.items()]
+    schema = "_node int, slot int, threshold double, category_value string, _class string, n long"
+    found = score_candidates(report_table(spark, cells, schema)).where("threshold = 1").first()
+    exact = [Counter({label: Fraction(n) for label, n in side.items()}) for side in sides.values()]
+    wanted = sum(side.total() * gini(side) for side in exact) / sum(side.total() for side in exact)
+    assert found.split_gini == pytest.approx(float(wanted), abs=1e-15, rel=0)
