@@ -28,6 +28,12 @@ from coppice.sources.tables import read_table
 from coppice.specs import Parallelism
 from coppice.workspace import cached, output_folder
 
+PARTITION_SETTINGS = (
+    Parallelism(tasks_per_core=2),
+    Parallelism(tasks_per_core=1),
+    Parallelism(tasks_per_core=1, min_partitions=80),
+)
+
 
 def classify_subscription_plans(
     spark: SparkSession,
@@ -107,9 +113,7 @@ def viewing_scaling_sweep(
 
 
 def partition_count_sweep(
-    spark: SparkSession,
-    data_dir: str,
-    settings: Sequence[Parallelism] = (Parallelism(2), Parallelism(1), Parallelism(1, min_partitions=80)),
+    spark: SparkSession, data_dir: str, settings: Sequence[Parallelism] = PARTITION_SETTINGS
 ) -> DataFrame:
     """Compare the attack tree's fit time and accuracy under several partition settings.
 

@@ -44,8 +44,7 @@ def read_csv(
     Blank lines are skipped, empty and missing fields become null, and surplus fields are dropped. Nothing is trimmed. A
     later line that repeats the header is a record. Files of zero bytes are ignored, as Spark ignores them.
 
-    ``per_file`` names expressions on ``path``. They are worked out once per file, and added to its rows and its
-    verdict.
+    ``per_file`` names expressions on ``path``. They are worked out once per file and added to both tables.
     """
     per_file = dict(per_file or {})
     files = checkpoint(_check_files(read_lines(spark, paths), layout).withColumns(per_file))

@@ -1,9 +1,8 @@
 """Parquet tables that a job can be stopped in the middle of writing.
 
-A table is a folder with one subfolder per write, named ``<version>-<full|change>-<attempt>``. A subfolder counts only
-once Spark has put its ``_SUCCESS`` marker there, and nothing is ever overwritten or deleted. So readers never see half
-a write, and a write that is repeated under the same version number changes nothing. Each table takes one writer at a
-time.
+A table is a folder with one subfolder, a part, per write: ``<version>-<full|append|upsert>-<attempt>``. A part counts
+only once Spark has put its ``_SUCCESS`` marker there, and nothing is ever overwritten or deleted. So readers never see
+half a write, and a write that is repeated under the same version changes nothing. A table takes one writer at a time.
 """
 
 import re
@@ -13,17 +12,18 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coppice.operators.joins import lookup_join
 from coppice.operators.shaping import union_all
 from coppice.sources.paths import find_paths, literal_path
 
-_PART = re.compile(r"(?P<path>.*/(?P<version>\d+)-(?P<kind>full|change)-\w+)/_SUCCESS")
+_PART = re.compile(r"(?P<path>.*/(?P<version>\d+)-(?P<kind>full|append|upsert)-\w+)/_SUCCESS")
 
 
 class _Part(NamedTuple):
     version: int
-    is_full: bool
+    kind: str
     path: str
 
 
@@ -51,17 +51,12 @@ class StoredTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at ``version``. Later writes do not change what was returned."""
         base, *changes = self._live_parts(version)
-        if not self._key or not changes:
+        if all(part.kind == "append" for part in changes):
             return self._scan(base, *changes)
+        if not self._key:
+            raise ValueError(f"the table in {self._folder} holds upserts, so it can only be read with its key")
         stored = self._scan(base)
-        reader = self._spark.read.schema(stored.schema)
-        newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_version"))
-        changed = (
-            union_all(reader.parquet(literal_path(p.path)).withColumn("_version", F.lit(p.version)) for p in changes)
-            .withColumn("_age", F.row_number().over(newest_first) if len(changes) > 1 else F.lit(1))
-            .where(F.col("_age") == 1)
-            .select(*stored.columns)
-        )
+        changed = self._latest_per_key(changes, stored.schema)
         return changed.unionByName(lookup_join(stored, changed.select(*self._key), self._key, "left_anti"))
 
     def written_at(self, version: int) -> DataFrame:
@@ -70,11 +65,11 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> bool:
         """Make ``rows`` the whole table. Returns False, without computing them, if ``version`` was written before."""
-        return self._write_once(rows, version, is_full=True)
+        return self._write_once(rows, version, "full")
 
     def add(self, rows: DataFrame, version: int | None = None) -> bool:
         """Append ``rows``, or upsert them, one per key, into a keyed table. Returns as :meth:`replace` does."""
-        written = self._write_once(rows, version, is_full=False)
+        written = self._write_once(rows, version, "upsert" if self._key else "append")
         if self._key and len(self._live_parts()) > self._max_changes:
             self.compact()
         return written
@@ -83,39 +78,49 @@ class StoredTable:
         """Store the current version in one piece, so that reading it needs no merge. Its rows stay the same."""
         parts = self._live_parts()
         if len(parts) > 1:
-            self._write(self.read().hint("rebalance"), parts[-1].version, is_full=True)
+            self._write(self.read().hint("rebalance"), parts[-1].version, "full")
 
     def superseded_paths(self) -> list[str]:
-        """The subfolders that only older versions need, for a retention job to remove when nobody reads those."""
+        """The parts that only older versions need, for a retention job to remove when nobody reads those."""
         live = self._live_parts()
         return [part.path for part in self._parts() if part not in live]
 
-    def _write_once(self, rows: DataFrame, version: int | None, is_full: bool) -> bool:
+    def _write_once(self, rows: DataFrame, version: int | None, kind: str) -> bool:
         latest = max(self.versions(), default=None)
         if version is None:
             version = (latest or 0) + 1
         elif latest is not None and version <= latest:
             return False
-        self._write(rows, version, is_full)
+        self._write(rows, version, kind)
         return True
 
-    def _write(self, rows: DataFrame, version: int, is_full: bool) -> None:
-        name = f"{version:08d}-{'full' if is_full else 'change'}-{uuid.uuid4().hex[:12]}"
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        name = f"{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self._folder}/{name}")
 
     def _parts(self) -> list[_Part]:
-        """The complete subfolders, oldest first. Should one write have succeeded twice, only one attempt counts."""
+        """The complete parts, oldest first. Should one write have succeeded twice, only one attempt counts."""
         markers = find_paths(self._spark, f"{literal_path(self._folder)}/*/_SUCCESS")
         found = filter(None, map(_PART.fullmatch, markers))
-        paths = {(int(match["version"]), match["kind"] == "full"): match["path"] for match in found}
-        return sorted(_Part(*identity, path) for identity, path in paths.items())
+        paths = {(int(match["version"]), match["kind"]): match["path"] for match in found}
+        parts = (_Part(*identity, path) for identity, path in paths.items())
+        return sorted(parts, key=lambda part: (part.version, part.kind == "full"))  # a compaction follows its version
 
     def _live_parts(self, version: int | None = None) -> list[_Part]:
         """The last full part up to ``version``, or else the very first part, and the changes after it."""
         parts = [part for part in self._parts() if version is None or part.version <= version]
         if not parts:
             raise FileNotFoundError(f"no complete version of the table in {self._folder}")
-        return parts[max((place for place, part in enumerate(parts) if part.is_full), default=0) :]
+        return parts[max((place for place, part in enumerate(parts) if part.kind == "full"), default=0) :]
+
+    def _latest_per_key(self, upserts: Sequence[_Part], schema: StructType) -> DataFrame:
+        """A key has at most one row in each part, so no window here holds more rows than there are parts."""
+        scans = [self._spark.read.schema(schema).parquet(literal_path(part.path)) for part in upserts]
+        if len(scans) == 1:
+            return scans[0]
+        stacked = union_all(rows.withColumn("_part", F.lit(place)) for place, rows in enumerate(scans))
+        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_part")))
+        return stacked.withColumn("_age", age).where(F.col("_age") == 1).drop("_part", "_age")
 
     def _scan(self, *parts: _Part) -> DataFrame:
         return self._spark.read.parquet(*(literal_path(part.path) for part in parts))

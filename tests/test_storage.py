@@ -35,7 +35,7 @@ def test_replacing_hides_old_rows_but_deletes_nothing(spark, tmp_path, pairs):
     table.replace(pairs(("b", 2)))
     assert (before.collect(), table.read().collect()) == ([("a", 1)], [("b", 2)])
     assert files_before < set(tmp_path.rglob("*"))
-    assert [Path(path).name[:15] for path in table.superseded_paths()] == ["00000001-change"]
+    assert [Path(path).name[:15] for path in table.superseded_paths()] == ["00000001-append"]
 
 
 def test_upserts_replace_all_rows_of_a_key_null_included_and_survive_compaction(spark, tmp_path, pairs):
@@ -45,11 +45,15 @@ def test_upserts_replace_all_rows_of_a_key_null_included_and_survive_compaction(
     table.add(pairs(("c", None), (None, 3)))
     wanted = [("a", 2), ("b", 1), ("b", 1), ("c", None), (None, 3)]
     assert_same_rows(table.read().collect(), wanted)
+    with pytest.raises(ValueError, match="only be read with its key"):
+        StoredTable(spark, str(tmp_path)).read()
 
     table.add(pairs())
     assert "Join" not in physical_plan(table.read())
     assert table.versions() == [1, 2, 3, 4]
     assert_same_rows(table.read().collect(), wanted)
+    with pytest.raises(ValueError, match="only be read with its key"):
+        StoredTable(spark, str(tmp_path)).read()
 
 
 def test_a_failed_write_is_invisible_and_can_be_repeated(spark, tmp_path):
@@ -67,7 +71,7 @@ def test_files_without_a_success_marker_are_not_read(spark, tmp_path, pairs):
     table = StoredTable(spark, str(tmp_path))
     table.add(pairs(("a", 1)))
     unmarked = pairs(("b", 2)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{tmp_path}/00000002-change-abc")
+    unmarked.parquet(f"{tmp_path}/00000002-append-abc")
     assert (table.versions(), table.read().collect()) == ([1], [("a", 1)])
 
 
