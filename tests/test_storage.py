@@ -52,8 +52,7 @@ def test_upserts_replace_all_rows_of_a_key_null_included_and_survive_compaction(
     assert "Join" not in physical_plan(table.read())
     assert table.versions() == [1, 2, 3, 4]
     assert_same_rows(table.read().collect(), wanted)
-    with pytest.raises(ValueError, match="only be read with its key"):
-        StoredTable(spark, str(tmp_path)).read()
+    assert_same_rows(StoredTable(spark, str(tmp_path)).read().collect(), wanted)
 
 
 def test_a_failed_write_is_invisible_and_can_be_repeated(spark, tmp_path):
