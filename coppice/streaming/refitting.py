@@ -22,6 +22,7 @@ from coppice.operators.training import UntrainableError, train_on_finite
 from coppice.operators.tree import Tree
 from coppice.operators.volume import occupy_cores
 from coppice.sources.models import ModelStore
+from coppice.sources.stored_table import StoredTable
 from coppice.sources.tables import read_table
 from coppice.streaming.connections import read_deliveries
 from coppice.streaming.runner import Pace, add_batch, batch_table, drop_repeats, start
@@ -47,13 +48,18 @@ class RefittingScorer:
         self._spark = records.sparkSession
         self._records = records
         self._output = output
+        self._capture = StoredTable(self._spark, f"{output}/capture")
         self.messages = batch_table(self._spark, output, "messages")
         self.models = ModelStore(self._spark, f"{output}/model")
         self._load_model = lru_cache(maxsize=1)(self.models.load)
         self._tried_version = None
 
     def start_scoring(self, deliveries: DataFrame, pace: Pace) -> StreamingQuery:
-        """Score a stream of raw deliveries in the background. On the very first start, version 0 is trained first."""
+        """Score a stream of raw deliveries in the background.
+
+        The very first start stores the cleaned capture, so that no refit parses it again, and trains version 0 on it.
+        """
+        self._capture.replace(clean(self._records, CONNECTIONS), version=1)
         if not self.models.versions():
             self.models.publish(self._fit(0), 0)
         messages = drop_repeats(clean(deliveries, CONNECTIONS, keep=["message_id"]), "message_id")
@@ -91,7 +97,7 @@ class RefittingScorer:
 
     def _fit(self, n_batches: int) -> Tree:
         """The feed may bring infinite numbers, which are left out, and new values, for which the bins are widened."""
-        rows = clean(occupy_cores(self._records.select(*CONNECTIONS.columns)), CONNECTIONS)
+        rows = occupy_cores(self._capture.read())
         if n_batches:
             rows = rows.unionByName(self.messages.read(version=n_batches - 1).select(*rows.columns))
         return train_on_finite(rows, CONNECTIONS, replace(ATTACK_TREE, widen_bins=True))
