@@ -35,7 +35,7 @@ from coppice.llm.tasks import id_and_text, stored, text_function, with_fields
 
 # English words that tell the kind of abuse in a document that is known to be toxic.
 CATEGORY_CUES = {
-    "threat": ("beat", "burn", "die", "hang", "hurt", "kill", "murder", "shoot", "stab", "strangle"),
+    "threat": ("hurt", "kill", "lynch", "murder", "shoot", "slaughter", "strangle"),
     "obscene": ("asshole", "bastard", "bitch", "bullshit", "crap", "damn", "fuck", "fucking", "piss", "shit"),
     "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid", "ugly"),
     "contempt": ("disgusting", "filth", "garbage", "parasite", "pathetic", "scum", "trash", "vermin", "worthless"),
@@ -49,6 +49,7 @@ _MIN_SUPPORT = 3
 _MIN_DEVIATIONS = 4.0
 
 _SWEEPS = 30
+_LONGEST_STEP = 0.5
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,8 @@ class ChainSettings:
     max_examples: int = 40_000
     max_features: int = 8192
     folds: int = 3
-    l1_penalty: float = 1.0
+    l1_penalty: float = 0.1
+    l2_penalty: float = 3.0
 
 
 class Presence(NamedTuple):
@@ -160,9 +162,9 @@ def fit_links(
     for target in truth.T:
         known, out_of_fold = ~np.isnan(target), np.zeros(len(target))
         for fold in range(settings.folds):
-            link = _fit_link(presence, holders, earlier, target == 1, known & (folds != fold), settings.l1_penalty)
+            link = _fit_link(presence, holders, earlier, target == 1, known & (folds != fold), settings)
             out_of_fold[folds == fold] = link.probabilities(presence, earlier)[folds == fold]
-        links.append(_fit_link(presence, holders, earlier, target == 1, known, settings.l1_penalty))
+        links.append(_fit_link(presence, holders, earlier, target == 1, known, settings))
         earlier = np.column_stack([earlier, out_of_fold])
     return links, earlier
 
@@ -235,43 +237,51 @@ def _fit_link(
     earlier: np.ndarray,
     positive: np.ndarray,
     training: np.ndarray,
-    penalty: float,
+    settings: ChainSettings,
 ) -> Link:
-    """Lasso logistic regression by coordinate descent with bounded Newton steps, on the rows marked as ``training``.
+    """Elastic-net logistic regression on the rows marked as ``training``, by coordinate descent with bounded steps.
 
-    Weights cannot be negative, so no amount of harmless text hides an insult.
+    A word's value is its log count ratio between the classes (Wang and Manning, 2012), so the penalties spare a rare
+    word that only toxic documents use. Weights cannot be negative, so no amount of harmless text hides an insult.
     """
-    positive = positive & training
-    word_weights, n_earlier = np.zeros(len(holders)), earlier.shape[1]
+    positive, negative = positive & training, ~positive & training
     if not positive.any():
-        return Link(-np.inf, word_weights, np.zeros(n_earlier))
-    rate = positive.sum() / (training.sum() + 1)
-    support, total = (np.bincount(presence.features, rows[presence.documents], len(holders)) for rows in (positive, training))
-    offered = np.flatnonzero((support >= _MIN_SUPPORT) & (_deviations(support, total, rate) >= _MIN_DEVIATIONS))
+        return Link(-np.inf, np.zeros(len(holders)), np.zeros(earlier.shape[1]))
+
+    def per_feature(of_documents: np.ndarray) -> np.ndarray:
+        return np.bincount(presence.features, of_documents[presence.documents], len(holders))
+
+    rate, support, against = positive.sum() / (training.sum() + 1), per_feature(positive), per_feature(negative)
+    intercept = np.log(rate / (1 - rate))
+    ratios = np.log((support + rate) / (against + 1 - rate)) - intercept
+    leanings = np.where(support >= _MIN_SUPPORT, _deviations(support, support + against, rate), 0)
+    offered = np.argsort(-leanings, kind="stable")[: np.count_nonzero(leanings >= _MIN_DEVIATIONS)]
 
     everyone = np.flatnonzero(training)
-    columns = [(everyone, earlier[everyone, k]) for k in range(n_earlier)]
-    columns += [(holders[feature][training[holders[feature]]], 1.0) for feature in offered]
-    weights, intercept = np.zeros(len(columns)), np.log(rate / (1 - rate))
-    margins = np.full(len(training), intercept)
+    columns = [(holders[feature][training[holders[feature]]], ratios[feature]) for feature in offered]
+    columns += [(everyone, probabilities[everyone]) for probabilities in earlier.T]
+    weights, margins = np.zeros(len(columns)), np.full(len(training), intercept)
 
-    def newton_step(rows: np.ndarray, values: np.ndarray | float, cost: float) -> float:
+    def newton_step(rows: np.ndarray, values: np.ndarray | float, pull: float) -> float:
         predicted = _sigmoid(margins[rows])
-        slope = ((positive[rows] - predicted) * values).sum() - cost
-        return min(max(slope / ((predicted * (1 - predicted) * values**2).sum() + 1e-9), -1.0), 1.0)
+        slope = ((positive[rows] - predicted) * values).sum() - pull
+        curvature = (predicted * (1 - predicted) * values**2).sum() + settings.l2_penalty
+        return min(max(slope / curvature, -_LONGEST_STEP), _LONGEST_STEP)
 
     for sweep in range(_SWEEPS):
         # Most weights stay at zero, and are only tried again now and then.
-        for k in np.flatnonzero((weights > 0) | (sweep % 5 == 0)):
+        for k in np.flatnonzero((weights > 0) | (sweep % 10 == 0)):
             rows, values = columns[k]
-            step = max(newton_step(rows, values, penalty), -weights[k])
-            weights[k] += step
-            margins[rows] += step * values
+            pull = settings.l1_penalty + settings.l2_penalty * weights[k]
+            if step := max(newton_step(rows, values, pull), -weights[k]):
+                weights[k] += step
+                margins[rows] += step * values
         step = newton_step(everyone, 1.0, 0.0)
         intercept += step
         margins += step
-    word_weights[offered] = weights[n_earlier:]
-    return Link(float(intercept), word_weights, weights[:n_earlier])
+    word_weights = np.zeros(len(holders))
+    word_weights[offered] = weights[: len(offered)] * ratios[offered]
+    return Link(float(intercept), word_weights, weights[len(offered) :])
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
