@@ -14,14 +14,18 @@ from coppice.functions.literals import literal
 NUMBER_FILLER = 0.0
 CATEGORY_FILLER = "unknown"
 
+# The control characters other than white space.
+_CONTROL = r"[\x00-\x08\x0E-\x1F\x7F]"
+
 
 def parse_number(text: Column) -> Column:
     """The text as a double, or null if it is not a number.
 
     Surrounding white space, exponents, a ``d`` or ``f`` suffix, ``inf`` and ``nan`` are understood. Decimal commas,
-    digit separators and units are not.
+    digit separators, units and control characters are not.
     """
-    return text.try_cast("double")
+    is_padded = (text < "!") | (F.substring(text, -1, 1) < "!")  # spares nearly all texts the regular expression
+    return F.when(is_padded, _show_controls(text)).otherwise(text).try_cast("double")
 
 
 def parse_flag(text: Column) -> Column:
@@ -29,7 +33,12 @@ def parse_flag(text: Column) -> Column:
 
     Case and surrounding white space are ignored.
     """
-    return text.try_cast("boolean")
+    return _show_controls(text).try_cast("boolean")
+
+
+def _show_controls(text: Column) -> Column:
+    """Spark's casts strip control characters from both ends along with white space. A visible stand-in stays."""
+    return F.regexp_replace(text, _CONTROL, "?")
 
 
 def fill_number(number: Column, filler: float = NUMBER_FILLER) -> Column:

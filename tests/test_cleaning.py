@@ -48,6 +48,17 @@ def test_parsing_is_lenient_in_either_sql_mode(spark, ansi, parse, cases):
     assert_same_rows(texts.select("text", parse(F.col("text"))).collect(), cases.items())
 
 
+CONTROL_CHARACTERS = ["\x00", "\x01", "\x1b", "\x7f"]
+
+
+def test_every_short_text_is_a_flag_exactly_if_it_is_one_of_the_ten_spellings(spark):
+    spellings = dict.fromkeys(["true", "t", "yes", "y", "1"], True) | dict.fromkeys(["false", "f", "no", "n", "0"], False)
+    pieces = ["", " ", "\t", "\x0c", "\x1f", "\x85", "\xa0", "T", "rue", "Y", "es", "1", "0", "n", "O", *CONTROL_CHARACTERS]
+    texts = {"".join(chosen) for chosen in itertools.product(pieces, repeat=3)}
+    parsed = report_table(spark, zip(texts), "text string").withColumn("flag", parsing.parse_flag(F.col("text")))
+    assert dict(parsed.collect()) == {text: spellings.get(text.strip(" \t\x0c").lower()) for text in texts}
+
+
 def test_every_short_text_is_a_number_exactly_if_the_grammar_says_so(spark):
     def expected(text):
         plain = re.fullmatch(r"\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?)[df]?\s*", text, re.ASCII | re.IGNORECASE)
@@ -55,6 +66,7 @@ def test_every_short_text_is_a_number_exactly_if_the_grammar_says_so(spark):
         return float((plain or special)[1]) if plain or special else None
 
     pieces = ["", " ", "\x0b", "+", "-", "0", "950", ".", "e", "E", "d", "F", ",", "_", "iNf", "inity", "nan", "٣"]
+    pieces += CONTROL_CHARACTERS
     texts = {"".join(chosen) for chosen in itertools.product(pieces, repeat=4)}
     rows = report_table(spark, [(text,) for text in texts], "text string")
     parsed = rows.withColumn("number", parsing.parse_number(F.col("text"))).where("number IS NOT NULL")
