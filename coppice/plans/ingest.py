@@ -1,18 +1,24 @@
 """Jobs that read folders of CSV exports and captures."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.datasets import CONNECTION_CSV, VIEWING_CSV
 from coppice.sources.csv_files import CsvInput, audit_lines, read_csv, read_lines
 from coppice.sources.stored_table import StoredTable
 from coppice.specs import CsvLayout
+from coppice.workspace import output_folder
+
+logger = logging.getLogger(__name__)
 
 
 def read_and_report(spark: SparkSession, folder: str, layout: CsvLayout, output: str | None) -> CsvInput:
-    """Read a CSV folder. Rejected files are logged, and with an ``output`` every verdict goes to ``output/files``."""
-    found = read_csv(spark, folder, layout)
-    if output is not None:
-        StoredTable(spark, f"{output}/files").replace(found.files)
+    """Read a CSV folder, store every file's verdict in the table ``output/files``, and log where the rejects are listed."""
+    found, report = read_csv(spark, folder, layout), f"{output_folder(spark, output)}/files"
+    StoredTable(spark, report).replace(found.files)
+    if found.n_rejected:
+        logger.warning("rejected %d file(s); each is listed with its problem in %s", found.n_rejected, report)
     return found
 
 

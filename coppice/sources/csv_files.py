@@ -5,7 +5,6 @@ columns when exports differ. Here each file is first checked by its own first li
 fields, and every row is bound with the column positions of its file. Both passes split large files over many tasks.
 """
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,10 +16,11 @@ from coppice.operators.joins import lookup_join
 from coppice.specs import CsvLayout
 from coppice.workspace import checkpoint
 
-logger = logging.getLogger(__name__)
+# This many rejected files are named in the query plan, so that they are not even opened. Any more are joined away.
+_PRUNED_FILES = 200
 
-# The log names this many rejected files; the table of files has them all.
-_LOGGED_REJECTS = 20
+# The parser sets aside room for the widest line. Only a line longer than this has its commas counted for that.
+_USUAL_MAX_FIELDS = 20_480
 
 
 @dataclass(frozen=True)
@@ -28,18 +28,20 @@ class CsvInput:
     """What a folder of CSV files held.
 
     ``rows`` has the layout's columns as text. ``files`` has a row per file with its ``path``,
-    ``n_records`` and ``problem``, which is null if it was accepted. ``n_rows`` counts the records of accepted files.
+    ``n_records`` and ``problem``, which is null if it was accepted. ``n_rows`` counts the records of accepted files,
+    and ``n_rejected`` the other files.
     """
 
     rows: DataFrame
     files: DataFrame
     n_rows: int
+    n_rejected: int
 
 
 def read_csv(
     spark: SparkSession, paths: str | Sequence[str], layout: CsvLayout, per_file: Mapping[str, Column] | None = None
 ) -> CsvInput:
-    """Read the CSV files at or below ``paths``, leaving out and logging those that do not fit the layout.
+    """Read the CSV files at or below ``paths``, leaving out those that do not fit the layout.
 
     Blank lines are skipped, empty and missing fields become null, and surplus fields are dropped. Nothing is trimmed. A
     later line that repeats the header is a record. Files of zero bytes are ignored, as Spark ignores them.
@@ -48,20 +50,40 @@ def read_csv(
     """
     per_file = dict(per_file or {})
     files = checkpoint(_check_files(read_lines(spark, paths), layout).withColumns(per_file))
-    accepted = files.where(F.col("problem").isNull())
-    n_rows, width, n_invisible = accepted.agg(F.sum("n_records"), F.max("n_fields"), F.sum("n_invisible")).first()
-    _log_rejects(files)
-
-    fields = [f"_c{place}" for place in range(width or len(layout.columns))]
-    records = _read_records(spark, paths, fields, layout.has_header, bool(n_invisible))
+    is_accepted = F.col("problem").isNull()
+    found = files.agg(
+        F.count("problem").alias("n_rejected"),
+        F.max("most_fields").alias("most_fields"),
+        F.sum(F.when(is_accepted, F.col("n_records"))).alias("n_rows"),
+        F.max(F.when(is_accepted, F.col("n_fields"))).alias("width"),
+        F.bool_or(is_accepted & F.col("has_invisible_lines")).alias("has_invisible_lines"),
+        F.bool_or(is_accepted & F.col("has_late_header")).alias("has_late_headers"),
+    ).first()
+
+    fields = [f"_c{place}" for place in range(found.width or len(layout.columns))]
+    # With a column that is never selected, the parser pads and cuts lines itself instead of raising for each of them.
+    schema = ", ".join(f"{name} string" for name in (*fields, "_spare"))
+    options = {"maxColumns": str(max(found.most_fields or 0, _USUAL_MAX_FIELDS) + 2)}
+    # Spark drops each file's header line. Its warning that the header does not match these field names is expected.
+    records = _reader(spark).csv(paths, schema=schema, header=layout.has_header, **options).select(_path(), *fields)
+    if found.n_rejected:
+        records = records.where(~F.col("path").isin([file.path for file in files.where(~is_accepted).take(_PRUNED_FILES)]))
+    if found.has_invisible_lines:
+        records = records.unionByName(_invisible_records(read_lines(spark, paths)), allowMissingColumns=True)
+
+    accepted = files.where(is_accepted)
     if layout.has_header:
-        bound = lookup_join(records, accepted.select("path", "positions", *per_file), ["path"])
+        bound = lookup_join(records, accepted.where("NOT has_late_header").select("path", "positions", *per_file), ["path"])
+        if found.has_late_headers:
+            late = accepted.where("has_late_header").select("path", "first_line", "positions", *per_file)
+            lines = _lines_after_header(_reader(spark).text(paths).select(_path(), F.col("value").alias("line")), late)
+            bound = bound.unionByName(_parse_lines(lines, schema, options), allowMissingColumns=True)
         bound = bound.withColumn("fields", F.array(*fields))
         values = [F.get("fields", F.get("positions", place)) for place in range(len(layout.columns))]
     else:
         bound, values = lookup_join(records, accepted.select("path", *per_file), ["path"]), fields
     rows = bound.select(*per_file, *values).toDF(*per_file, *layout.columns)
-    return CsvInput(rows, files.select("path", *per_file, "n_records", "problem"), n_rows or 0)
+    return CsvInput(rows, files.select("path", *per_file, "n_records", "problem"), found.n_rows or 0, found.n_rejected)
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -130,38 +152,42 @@ def _problem(first_line: Column, layout: CsvLayout) -> Column:
 def _check_files(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """One row per file. Each task sends on one row for each file that it has read a part of."""
     line, first_line = F.col("line"), F.col("first_line")
+    filled_position = F.when(~is_blank(line), F.col("position"))
+    many_fields = F.when(F.octet_length(line) > _USUAL_MAX_FIELDS, F.regexp_count(line, F.lit(",")) + 1)
     per_file = lines.groupBy("path").agg(
-        F.min_by(line, F.when(~is_blank(line), F.col("position"))).alias("first_line"),
-        _records(F.count_if(~is_blank(line)), layout).alias("n_records"),
-        F.count_if(is_invisible(line)).alias("n_invisible"),
+        F.min_by(line, filled_position).alias("first_line"),
+        _records(F.count(filled_position), layout).alias("n_records"),
+        F.max(many_fields).alias("most_fields"),
+        F.bool_or(is_invisible(line)).alias("has_invisible_lines"),
+        (F.min_by(is_blank(line), "position") & layout.has_header).alias("has_late_header"),
     )
     verdict = {"n_fields": count_fields(first_line), "problem": _problem(first_line, layout)}
     if layout.has_header:
         verdict["positions"] = header_positions(first_line, layout.columns)
-    return per_file.withColumns(verdict).drop("first_line")
+    return per_file.withColumns(verdict)
+
 
+def _invisible_records(lines: DataFrame) -> DataFrame:
+    """Spark's parser skips lines of tabs or control characters. They are not blank: each is a record of one field."""
+    return lines.where(is_invisible(F.col("line"))).drop("position").withColumnRenamed("line", "_c0")
 
-def _read_records(
-    spark: SparkSession, paths: str | Sequence[str], fields: Sequence[str], has_header: bool, has_invisible_lines: bool
-) -> DataFrame:
-    """The ``path`` and the leading ``fields``, by position, of every record.
 
-    Spark drops each file's header line. Its warning that the header does not match these field names is expected.
+def _lines_after_header(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The records of ``files`` that begin with blank lines.
+
+    Spark looks for a header only in a file's first split, and theirs may lie in any. Since records have no order, it is
+    enough to drop one of the lines that equal the header. Each task counts its own, and the first gives one up.
     """
-    # With a column that is never selected, the parser pads and cuts lines itself instead of raising for each of them.
-    schema = ", ".join(f"{name} string" for name in (*fields, "_spare"))
-    records = _reader(spark).csv(paths, schema=schema, header=has_header).select(_path(), *fields)
-    if not has_invisible_lines:
-        return records
-    # Spark's reader skips lines of tabs or control characters too. They are not blank: each is a record of one field.
-    skipped = read_lines(spark, paths).where(is_invisible(F.col("line")))
-    return records.unionByName(skipped.select("path", F.col("line").alias(fields[0])), allowMissingColumns=True)
-
-
-def _log_rejects(files: DataFrame) -> None:
-    rejected = files.where(F.col("problem").isNotNull())
-    named = rejected.orderBy("path").take(_LOGGED_REJECTS)
-    for file in named:
-        logger.warning("rejected %s: %s", file.path, file.problem)
-    if len(named) == _LOGGED_REJECTS:
-        logger.warning("rejected %d files in all", rejected.count())
+    own = lookup_join(lines, files, ["path"]).where(~is_blank(F.col("line")))
+    is_like_header = F.col("line") == F.col("first_line")
+    counts = own.where(is_like_header).groupBy(*own.columns, F.spark_partition_id().alias("_task")).count()
+    is_first = F.row_number().over(Window.partitionBy("path").orderBy("_task")) == 1
+    repeats = counts.withColumn("count", F.col("count").cast("int") - is_first.cast("int"))
+    repeats = repeats.select(*own.columns, F.explode(F.array_repeat(F.lit(0), "count")).alias("_copy")).drop("_copy")
+    return own.where(~is_like_header).unionByName(repeats).drop("first_line")
+
+
+def _parse_lines(lines: DataFrame, schema: str, options: Mapping[str, str]) -> DataFrame:
+    line = F.col("line")
+    parsed = lines.withColumn("_fields", F.from_csv(F.when(~is_invisible(line), line), schema, options))
+    return parsed.select("*", "_fields.*").withColumn("_c0", F.when(is_invisible(line), line).otherwise(F.col("_c0")))

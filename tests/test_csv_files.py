@@ -43,7 +43,31 @@ def test_exports_are_bound_by_their_own_header(spark, tmp_path, caplog):
         "file-9.csv": f"header lacks {', '.join(VIEWING.columns)}",
         "file-10.csv": "only blank lines",
     }
-    assert all(f"{name}: {problem}" in caplog.text for name, problem in found.items())
+    assert f"rejected 6 file(s); each is listed with its problem in {tmp_path}/out/files" in caplog.text
+
+
+def test_every_rejected_file_is_reported_even_without_an_output_folder(spark, tmp_path, caplog):
+    assert ingest.read_viewing_csv(spark, write_csv_files(tmp_path, [["junk"]] * 25)).count() == 0
+    assert len(problems(StoredTable(spark, caplog.records[-1].args[1]).read())) == 25
+
+
+@pytest.mark.parametrize("has_header", [True, False])
+def test_a_line_may_have_any_number_of_surplus_fields(spark, tmp_path, has_header):
+    wide = "1,2" + "," * 21_000
+    folder = write_csv_files(tmp_path, [["a,b", wide], ["", "a,b", wide], [wide]])
+    rows = read_csv(spark, folder, CsvLayout(("a", "b"), has_header)).rows
+    assert_same_rows(rows.collect(), [("1", "2")] * 2 + [("a", "b")] * (0 if has_header else 2))
+
+
+@pytest.mark.parametrize("split_bytes", [40, 2**20])
+def test_a_header_after_blank_lines_is_dropped_once_in_whichever_split_it_lies(spark, tmp_path, split_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    lines = [" "] * 50 + ["b,a", "1,2", "b,a", '"b",a', "\t", "", "#3", r' 4,"x,\"y\"",z', '"",'] + ["b,a"] * 20
+    found = read_csv(session, write_csv_files(tmp_path, [lines]), PAIR)
+    wanted = [("2", "1"), (None, "\t"), (None, "#3"), ('x,"y"', " 4"), (None, None)] + [("a", "b")] * 22
+    assert found.n_rows == len(wanted)
+    assert_same_rows(found.rows.collect(), wanted)
 
 
 def test_captures_are_bound_by_position(spark, tmp_path):
