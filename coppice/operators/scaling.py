@@ -4,15 +4,18 @@ A table of runs has one row per attempt to fit, with its ``multiplier`` and ``fi
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.measures import nominal_gb, per_second, usable_seconds
 from coppice.operators.ordering import number_rows
 from coppice.operators.training import fit_tree
-from coppice.operators.volume import copy_evenly, rebalance
+from coppice.operators.volume import deal_lots, fill_lots, lots_per_row
 from coppice.specs import FeatureSpec, Parallelism, TreeSettings
 from coppice.workspace import cached
 
@@ -41,23 +44,27 @@ def time_copies(
 ) -> Iterator[Run]:
     """Fit and time a fresh tree on each number of evenly spread copies of the cleaned ``base``, one after the other.
 
-    Every copy is indexed, assembled and trained on as a row of its own. Only the base is cached, before any clock
-    starts: making the copies again in each pass costs less than reading them back would.
+    Every copy is indexed, assembled and trained on as a row of its own. The lots are dealt out and cached before a
+    clock starts, so the timed plan is the same on every cluster: read the cache, make the copies in place, fit. Making
+    them again in each pass costs less than reading them back would.
     """
     if len(set(multipliers)) < len(multipliers):
         raise ValueError(f"a sweep runs each multiplier once: {list(multipliers)}")
-    with cached(rebalance(base, parallelism)) as spread:
-        n_rows = spread.count()
-        for multiplier in multipliers:
-            fit = fit_tree(copy_evenly(spread, n_rows, multiplier, parallelism), spec, settings)
-            yield Run(multiplier, fit.tree.train_rows, len(fit.tree.classes), fit.seconds, fit.tree.train_accuracy)
+    parallelism = replace(parallelism, cores=parallelism.available_cores(base.sparkSession))
+    lots_for = partial(lots_per_row, base.count(), n_partitions=parallelism.partitions(base.sparkSession))
+    for lots, alike in groupby(multipliers, lots_for):
+        with cached(deal_lots(base, lots, parallelism)) as dealt:
+            dealt.count()
+            for multiplier in alike:
+                fit = fit_tree(fill_lots(dealt, lots, multiplier), spec, settings)
+                yield Run(multiplier, fit.tree.train_rows, len(fit.tree.classes), fit.seconds, fit.tree.train_accuracy)
 
 
 def sweep_report(runs: DataFrame, multipliers: Sequence[int]) -> DataFrame:
     """The runs of one sweep over ``multipliers``, numbered in that order, with their throughput and growth factors."""
-    place = F.array_position(F.lit(list(multipliers)), F.col("multiplier"))
-    planned = runs.withColumns({"_sweep": F.lit(0), "_place": place}).where(F.col("_place") > 0)
-    return with_throughput(relative_to_first(planned, ["_sweep"], ["_place"])).drop("_sweep", "_place")
+    place = F.array_position(F.lit(list(multipliers)), F.col("multiplier")).cast("int")
+    first = F.first(_size_and_time()).over(Window.orderBy("run"))  # one row per multiplier
+    return with_throughput(_with_factors(runs.withColumn("run", place).where(place > 0), first))
 
 
 def with_throughput(runs: DataFrame) -> DataFrame:
@@ -78,15 +85,24 @@ def relative_to_first(runs: DataFrame, series: Sequence[str], order: Sequence[st
     ``run`` numbers the runs of a series from 1. The first run is the yardstick even if it is not the smallest, and a
     factor is null where either of its two figures is unusable.
     """
-    size, seconds = nominal_gb(F.col("multiplier")), usable_seconds(F.col("fit_seconds"))
-    marked = runs.withColumn("_run", F.struct(*order, size.alias("size"), seconds.alias("seconds")))
-    factors = {
-        "size_gb": size,
-        "size_factor": F.try_divide(size, "_run_min.size"),
-        "time_factor": seconds / F.col("_run_min.seconds"),
-    }
+    marked = runs.withColumn("_run", F.struct(*order, _size_and_time().alias("figures")))
     numbered = number_rows(marked, series, order, "run", start=1, minima=["_run"])
-    return numbered.withColumns(factors).drop("_run", "_run_min")
+    return _with_factors(numbered, F.col("_run_min.figures")).drop("_run", "_run_min")
+
+
+def _size_and_time() -> Column:
+    return F.struct(nominal_gb(F.col("multiplier")).alias("size"), usable_seconds(F.col("fit_seconds")).alias("seconds"))
+
+
+def _with_factors(runs: DataFrame, first: Column) -> DataFrame:
+    own = _size_and_time()
+    return runs.withColumns(
+        {
+            "size_gb": own["size"],
+            "size_factor": F.try_divide(own["size"], first["size"]),
+            "time_factor": own["seconds"] / first["seconds"],
+        }
+    )
 
 
 def scaling_lines(runs: DataFrame, series: Sequence[str]) -> DataFrame:

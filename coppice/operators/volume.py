@@ -12,8 +12,8 @@ from coppice.workspace import checkpoint
 # Copies come from arrays of at most this length, however many are asked for.
 _COPIES_PER_ARRAY = 1024
 
-# With this many rows in each partition, one row more or less no longer matters for balance.
-_EVEN_ROWS_PER_PARTITION = 100
+# With this many lots in each partition, one lot more or less no longer matters for balance.
+_LOTS_PER_PARTITION = 100
 
 # Each step of the search for a key narrows its range by this many bits.
 _SEARCH_BITS = 12
@@ -32,30 +32,37 @@ def occupy_cores(rows: DataFrame) -> DataFrame:
 
 def replicate(rows: DataFrame, copies: int) -> DataFrame:
     """Every row ``copies`` times, in one scan and without a shuffle or a join."""
-    if copies < 0:
-        raise ValueError(f"cannot make {copies} copies")
-    if copies <= _COPIES_PER_ARRAY:
-        portion = F.lit(copies)
-    else:
-        rows = rows.withColumn("_owed", F.explode(F.sequence(F.lit(copies), F.lit(1), F.lit(-_COPIES_PER_ARRAY))))
-        portion = F.least("_owed", F.lit(_COPIES_PER_ARRAY)).cast("int")
-    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), portion))).drop("_owed", "_copy")
+    return fill_lots(rows.withColumn("_lot", F.lit(0)), 1, copies)
 
 
 def spread_copies(rows: DataFrame, n_rows: int, copies: int, parallelism: Parallelism = Parallelism()) -> DataFrame:
     """Replicate a table of ``n_rows`` rows into evenly filled partitions.
 
-    The originals are shuffled and then copied in place, which moves ``copies`` times less data than the other way.
+    Copies are never shuffled. Each row's copies are dealt out as one or more lots, and made where their lot lands.
     """
-    return copy_evenly(rebalance(rows, parallelism), n_rows, copies, parallelism)
+    lots = lots_per_row(n_rows, copies, parallelism.partitions(rows.sparkSession))
+    return fill_lots(deal_lots(rows, lots, parallelism), lots, copies)
+
+
+def lots_per_row(n_rows: int, copies: int, n_partitions: int) -> int:
+    """Into how many lots each row's copies must be divided to fill the partitions evenly."""
+    return max(1, min(copies, math.ceil(_LOTS_PER_PARTITION * n_partitions / max(n_rows, 1))))
 
 
-def copy_evenly(rebalanced: DataFrame, n_rows: int, copies: int, parallelism: Parallelism) -> DataFrame:
-    """Replicate a rebalanced table. The copies are shuffled only if the originals are too few to fill evenly."""
-    copied = replicate(rebalanced, copies)
-    if n_rows >= _EVEN_ROWS_PER_PARTITION * parallelism.partitions(rebalanced.sparkSession):
-        return copied
-    return rebalance(copied, parallelism)
+def deal_lots(rows: DataFrame, lots: int, parallelism: Parallelism) -> DataFrame:
+    """One row for each lot of each row, dealt out evenly."""
+    return rebalance(rows.withColumn("_lot", F.explode(F.sequence(F.lit(0), F.lit(lots - 1)))), parallelism)
+
+
+def fill_lots(dealt: DataFrame, lots: int, copies: int) -> DataFrame:
+    """Turn each lot, in place, into its share of the row's ``copies``."""
+    if copies < 0:
+        raise ValueError(f"cannot make {copies} copies")
+    portion = F.floor((copies + F.col("_lot").cast("long")) / lots)
+    if copies > lots * _COPIES_PER_ARRAY:
+        dealt = dealt.withColumn("_owed", F.explode(F.sequence(portion, F.lit(1), F.lit(-_COPIES_PER_ARRAY))))
+        portion = F.least("_owed", F.lit(_COPIES_PER_ARRAY))
+    return dealt.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), portion.cast("int")))).drop("_lot", "_owed", "_copy")
 
 
 def any_rows(rows: DataFrame, n_rows: int, wanted: int) -> DataFrame:

@@ -46,10 +46,11 @@ def test_copies_are_spread_evenly_however_few_the_originals(spark, n_rows):
     assert max(sizes) <= 1.02 * min(sizes)
 
 
-def test_only_the_originals_are_shuffled_when_there_are_enough(spark):
-    plan = physical_plan(volume.spread_copies(spark.range(10_000), 10_000, 32))
+@pytest.mark.parametrize("cores", [8, 251, 1000])
+def test_copies_are_made_after_the_only_shuffle_on_any_cluster(spark, cores):
+    plan = physical_plan(volume.spread_copies(spark.range(50_000), 50_000, 32, Parallelism(cores=cores)))
     assert plan.count("Exchange") == 1
-    assert plan.index("Generate") < plan.index("Exchange")
+    assert plan.rindex("array_repeat") < plan.index("Exchange")
 
 
 @pytest.mark.parametrize(("n_rows", "wanted"), [(0, 5), (5, 5), (6, 5), (100_000, 1), (100_000, 3000)])
