@@ -1,13 +1,16 @@
 """Parquet tables that a job can be stopped in the middle of writing.
 
-A table is a folder with one subfolder, a part, per write: ``<version>-<full|append|upsert>-<attempt>``. A part counts
+A table is a folder with one subfolder, a part, per write: ``<version>-<full|append|upsert>-<attempt>``. A part that
+stands for several appends is named ``<version>-merged<tier>from<first version>-<attempt>``. A part counts
 only once Spark has put its ``_SUCCESS`` marker there, and nothing is ever overwritten or deleted. So readers never see
 half a write, and a write that is repeated under the same version changes nothing. A table takes one writer at a time.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,27 +21,44 @@ from coppice.operators.joins import lookup_join
 from coppice.operators.shaping import union_all
 from coppice.sources.paths import find_paths, literal_path
 
-_PART = re.compile(r"(?P<path>.*/(?P<version>\d+)-(?P<kind>full|append|upsert)-\w+)/_SUCCESS")
+_PART = re.compile(r".*/(?P<version>\d+)-(?:(?P<kind>full|append|upsert)|merged(?P<tier>\d+)from(?P<first>\d+))-\w+")
 
 
 class _Part(NamedTuple):
+    """A part holds the versions from ``first`` to ``version``, and its rows have been merged ``tier`` times."""
+
     version: int
+    first: int
     kind: str
+    tier: int
     path: str
 
+    @classmethod
+    def at(cls, path: str) -> "_Part | None":
+        if not (name := _PART.fullmatch(path)):
+            return None
+        first = -1 if name["kind"] == "full" else int(name["first"] or name["version"])
+        return cls(int(name["version"]), first, name["kind"] or "append", int(name["tier"] or 0), path)
+
 
 class StoredTable:
     """A versioned table in ``folder``. With a ``key``, added rows replace the stored rows that have the same key.
 
     Adding writes only the added rows. A keyed table merges them in when it is read, and rewrites itself in full once
-    ``max_changes`` of them have piled up.
+    ``max_changes`` of them have piled up. A table without a key merges that many appends into one, and that many merged
+    parts again, so the parts to read and the times that a row is rewritten both grow only logarithmically.
+
+    A ``sole_writer`` lists the folder once and then keeps track of its own writes, which suits a long-running stream.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = (), max_changes: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, key: Sequence[str] = (), max_changes: int = 16, sole_writer: bool = False
+    ) -> None:
         self._spark = spark
         self._folder = folder.rstrip("/")
         self._key = list(key)
         self._max_changes = max_changes
+        self._known_parts = self._list_parts() if sole_writer else None
 
     def versions(self) -> list[int]:
         """The versions that were written completely, oldest first."""
@@ -70,7 +90,9 @@ class StoredTable:
     def add(self, rows: DataFrame, version: int | None = None) -> bool:
         """Append ``rows``, or upsert them, one per key, into a keyed table. Returns as :meth:`replace` does."""
         written = self._write_once(rows, version, "upsert" if self._key else "append")
-        if self._key and len(self._live_parts()) > self._max_changes:
+        if not self._key:
+            self._merge_appends()
+        elif len(self._live_parts()) > self._max_changes:
             self.compact()
         return written
 
@@ -94,24 +116,38 @@ class StoredTable:
         self._write(rows, version, kind)
         return True
 
+    def _merge_appends(self) -> None:
+        for tier in count():
+            parts = [part for part in self._live_parts() if (part.kind, part.tier) == ("append", tier)]
+            if len(parts) < max(self._max_changes, 2):
+                return
+            self._write(self._scan(*parts).hint("rebalance"), parts[-1].version, f"merged{tier + 1}from{parts[0].first}")
+
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        name = f"{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self._folder}/{name}")
+        path = f"{self._folder}/{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        if self._known_parts is not None:
+            self._known_parts = [*self._known_parts, _Part.at(path)]
 
     def _parts(self) -> list[_Part]:
-        """The complete parts, oldest first. Should one write have succeeded twice, only one attempt counts."""
+        """The complete parts, oldest first. One that stands for several versions follows the last of them."""
+        return self._list_parts() if self._known_parts is None else self._known_parts
+
+    def _list_parts(self) -> list[_Part]:
         markers = find_paths(self._spark, f"{literal_path(self._folder)}/*/_SUCCESS")
-        found = filter(None, map(_PART.fullmatch, markers))
-        paths = {(int(match["version"]), match["kind"]): match["path"] for match in found}
-        parts = (_Part(*identity, path) for identity, path in paths.items())
-        return sorted(parts, key=lambda part: (part.version, part.kind == "full"))  # a compaction follows its version
+        parts = filter(None, (_Part.at(marker.removesuffix("/_SUCCESS")) for marker in markers))
+        return sorted(parts, key=lambda part: (part.version, -part.first))
 
     def _live_parts(self, version: int | None = None) -> list[_Part]:
-        """The last full part up to ``version``, or else the very first part, and the changes after it."""
-        parts = [part for part in self._parts() if version is None or part.version <= version]
-        if not parts:
+        """The fewest parts that make up a version. Should one write have succeeded twice, only one attempt counts."""
+        live, needed = [], math.inf if version is None else version
+        for part in reversed(self._parts()):
+            if part.version <= needed:
+                live.append(part)
+                needed = part.first - 1
+        if not live:
             raise FileNotFoundError(f"no complete version of the table in {self._folder}")
-        return parts[max((place for place, part in enumerate(parts) if part.kind == "full"), default=0) :]
+        return live[::-1]
 
     def _latest_per_key(self, upserts: Sequence[_Part], schema: StructType) -> DataFrame:
         """A key has at most one row in each part, so no window here holds more rows than there are parts."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coppice import workspace
 from coppice.operators.shaping import report_table
+from coppice.sources import stored_table
 from coppice.sources.stored_table import StoredTable
 from tests.compare import assert_same_rows, physical_plan
 
@@ -27,6 +28,20 @@ def test_appends_add_up_and_a_repeated_version_changes_nothing(spark, tmp_path,
     assert table.written_at(1).collect() == [("a", 2)]
 
 
+def test_appends_are_merged_in_tiers_and_a_sole_writer_lists_only_once(spark, tmp_path, pairs, monkeypatch):
+    writer = StoredTable(spark, str(tmp_path), max_changes=2, sole_writer=True)
+    with monkeypatch.context() as patch:
+        patch.setattr(stored_table, "find_paths", lambda *_: pytest.fail("listed again"))
+        for version in range(7):
+            writer.add(pairs(("a", version)), version)
+    reader = StoredTable(spark, str(tmp_path))
+    assert reader.versions() == writer.versions() == list(range(7))
+    assert len({Path(file).parent for file in reader.read().inputFiles()}) == 3
+    for version in (2, 6):
+        assert sorted(row.value for row in reader.read(version).collect()) == list(range(version + 1))
+    assert reader.written_at(3).collect() == [("a", 3)]
+
+
 def test_replacing_hides_old_rows_but_deletes_nothing(spark, tmp_path, pairs):
     (tmp_path / "notes.txt").write_text("not the table's")
     table = StoredTable(spark, str(tmp_path))
