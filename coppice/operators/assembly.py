@@ -4,14 +4,13 @@ Stored vectors are plain ``array<double>`` columns, which any engine can read fr
 """
 
 import math
-from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.parsing import as_doubles, has_gap, is_missing, names_where
-from coppice.operators.vocabulary import index_of
+from coppice.operators.vocabulary import Encoder
 from coppice.specs import FeatureSpec
 
 
@@ -34,18 +33,22 @@ def assemble_strict(spec: FeatureSpec) -> Column:
     return F.when(has_gap(vector), F.raise_error(complaint)).otherwise(vector)
 
 
-def assemble_for_mllib(rows: DataFrame, spec: FeatureSpec, vocabularies: Mapping[str, Sequence[str]]) -> DataFrame:
+def assemble_for_mllib(rows: DataFrame, spec: FeatureSpec, encoder: Encoder, declare_spares: bool = False) -> DataFrame:
     """Add to training rows the ``features`` vector and the ``<column>_idx`` columns, the label's too, that MLlib reads.
 
-    The indices are marked as nominal; without that mark a tree would treat them as ordered numbers. Only the label
-    declares its spare index. No training row has that of a category, and it would double the subsets that MLlib tries
-    for a category with few values, without adding a single new way to split the rows.
+    The indices are marked as nominal; without that mark a tree would treat them as ordered numbers. By default only the
+    label declares its spare index. No training row has that of a category, and it would double the subsets that MLlib
+    tries for a category with few values, without adding a single new way to split the rows.
     """
 
     def nominal_index(name: str) -> Column:
-        n_indices = len(vocabularies[name]) + (name == spec.label)
+        n_indices = encoder.spare_index[name] + (declare_spares or name == spec.label)
         mark = {"ml_attr": {"type": "nominal", "num_vals": n_indices}}
-        return index_of(F.col(name), vocabularies[name]).cast("double").alias(f"{name}_idx", metadata=mark)
+        return F.col(f"{name}_idx").cast("double").alias(f"{name}_idx", metadata=mark)
 
-    indexed = rows.select("*", *map(nominal_index, spec.indexed))
-    return VectorAssembler(inputCols=slot_columns(spec), outputCol="features").transform(indexed)
+    return assembler(spec).transform(encoder.encode(rows).select(*spec.numeric_features, *map(nominal_index, spec.indexed)))
+
+
+def assembler(spec: FeatureSpec) -> VectorAssembler:
+    """The MLlib stage that packs an encoded row into ``features``."""
+    return VectorAssembler(inputCols=slot_columns(spec), outputCol="features")

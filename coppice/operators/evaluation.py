@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from coppice.functions.literals import literal
 from coppice.functions.measures import majority, ratio_or_nan
 from coppice.operators.inspection import rule_table
-from coppice.operators.scoring import actual_class, is_correct, is_seen, predicted_class, route
-from coppice.operators.shaping import report_table
-from coppice.operators.tree import ROOT, Tree
-from coppice.operators.vocabulary import VALUE_KEY, stack_values
+from coppice.operators.scoring import actual_class, is_correct, mark_unseen, predicted_class, route
+from coppice.operators.shaping import report_table, slot_name, stack_columns
+from coppice.operators.tree import ROOT, Tree, children, path_to
+from coppice.operators.volume import rebalance
 
 
 def accuracy(tree: Tree) -> Column:
@@ -20,20 +21,21 @@ def accuracy(tree: Tree) -> Column:
 
 
 def compare_trees(rows: DataFrame, trees: Sequence[Tree]) -> list[Row]:
-    """Score several trees in one pass.
+    """Score in one pass several trees that were trained on the same rows.
 
     Gives for each tree ``n_rows``, its ``accuracy`` and ``n_changed``, the rows that the first tree predicts otherwise.
     """
     predictions = {f"_predicted_{place}": predicted_class(tree) for place, tree in enumerate(trees)}
+    actual = actual_class(max(trees, key=lambda tree: len(tree.classes)))
 
-    def figures(predicted: str, tree: Tree) -> Column:
+    def figures(predicted: str) -> Column:
         return F.struct(
             F.count("*").alias("n_rows"),
-            ratio_or_nan(F.count_if(F.equal_null(predicted, actual_class(tree))), F.count("*")).alias("accuracy"),
+            ratio_or_nan(F.count_if(F.equal_null(predicted, actual)), F.count("*")).alias("accuracy"),
             F.count_if(~F.equal_null(predicted, "_predicted_0")).alias("n_changed"),
         )
 
-    return list(rows.withColumns(predictions).agg(*map(figures, predictions, trees)).first())
+    return list(rows.withColumns(predictions).agg(*map(figures, predictions)).first())
 
 
 def confusion_matrix(rows: DataFrame, tree: Tree) -> DataFrame:
@@ -49,7 +51,8 @@ def confusion_matrix(rows: DataFrame, tree: Tree) -> DataFrame:
     )
     matching = F.filter("cells", lambda found: found.predicted.eqNullSafe(F.col("predicted")))
     n_rows = F.aggregate(matching, F.lit(0).cast("long"), lambda total, found: total + found.n_rows)
-    dense = by_actual.withColumn("predicted", F.explode(literal(tree.classes)))
+    # Each of these few rows becomes a whole row of the matrix, so they are spread first.
+    dense = rebalance(by_actual).withColumn("predicted", F.explode(literal(tree.classes)))
     return dense.select("actual", "predicted", n_rows.alias("n_rows"), "actual_rows")
 
 
@@ -88,17 +91,40 @@ def class_accuracy(scored: DataFrame, tree: Tree) -> DataFrame:
 
 def segment_accuracy(rows: DataFrame, tree: Tree) -> DataFrame:
     """Accuracy within each value of each category, and whether training has ``seen`` that value."""
-    name, value, categories = F.col("column_name"), F.col("category_value"), tree.spec.categories
-    seen = F.coalesce(*(F.when(name == category, is_seen(tree, category, value)) for category in categories))
+    marked = mark_unseen(rows, tree).withColumn("correct", is_correct(tree))
     return (
-        stack_values(rows.withColumn("correct", is_correct(tree)), categories, ["correct"])
-        .groupBy(*VALUE_KEY)
+        stack_columns(marked, tree.spec.categories, keep=["correct", "unseen"])
+        .groupBy("slot", F.col("value").alias("category_value"), (~F.get("unseen", "slot")).alias("seen"))
         .agg(F.count("*").alias("n_rows"), F.count_if("correct").alias("n_correct"))
-        .select(*VALUE_KEY, seen.alias("seen"), "n_rows", "n_correct")
+        .select(slot_name(tree.spec.categories).alias("column_name"), "category_value", "seen", "n_rows", "n_correct")
         .withColumn("accuracy", F.col("n_correct") / F.col("n_rows"))
     )
 
 
+def unseen_routing(rows: DataFrame, tree: Tree) -> DataFrame:
+    """For each node, the rows that reach it (``n_reached``) and what its split does with values that it never saw.
+
+    ``n_unseen`` counts the rows with such a value, which go right, and ``n_changed`` those of them that would be
+    predicted differently had they gone left.
+    """
+    figures, leaf = {}, F.col("_leaf")
+    for node_id, split in tree.splits.items():
+        if split.left_values is not None:
+            below = leaf.isin([leaf_id for leaf_id in tree.leaves if node_id in path_to(leaf_id)])
+            unseen = below & F.col("unseen")[tree.spec.categories.index(split.feature)]
+            changed = unseen & ~predicted_class(tree, children(node_id)[0]).eqNullSafe(F.col("_predicted"))
+            figures[node_id] = F.array(F.count_if(unseen), F.count_if(changed))
+    routed = mark_unseen(rows, tree).withColumns({"_leaf": route(tree.splits), "_predicted": predicted_class(tree)})
+
+    totals = {node_id: np.zeros(3, np.int64) for node_id in tree.nodes}
+    for leaf_id, n_rows, *counts in routed.groupBy(leaf).agg(F.count("*"), *figures.values()).collect():
+        by_node = dict(zip(figures, counts))
+        for node_id in path_to(leaf_id):
+            totals[node_id] += (n_rows, *by_node.get(node_id, (0, 0)))
+    records = [(node_id, *sums.tolist()) for node_id, sums in totals.items()]
+    return report_table(rows.sparkSession, records, "node_id int, n_reached long, n_unseen long, n_changed long")
+
+
 def rule_accuracy(rows: DataFrame, tree: Tree) -> DataFrame:
     """Each leaf's rule and training figures, beside the ``n_rows`` that end in it and the ``accuracy`` on those."""
     per_leaf = rows.groupBy(route(tree.splits).alias("node_id")).agg(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.literals import literal
+from coppice.operators.joins import lookup_join
 from coppice.operators.tree import ROOT, Split, Tree, children
 
 
@@ -26,9 +27,9 @@ def route(splits: Mapping[int, Split], value_at: Callable[[int], object] = int,
     return F.when(_goes_left(splits[node_id]), left).otherwise(right)
 
 
-def predicted_class(tree: Tree) -> Column:
-    """The name of the class predicted for a row, null for the extra class."""
-    return route(tree.splits, lambda node_id: tree.class_of(tree.nodes[node_id])).cast("string")
+def predicted_class(tree: Tree, start: int = ROOT) -> Column:
+    """The name of the class predicted for a row that enters the tree at ``start``, null for the extra class."""
+    return route(tree.splits, lambda node_id: tree.class_of(tree.nodes[node_id]), start).cast("string")
 
 
 def actual_class(tree: Tree) -> Column:
@@ -42,16 +43,22 @@ def is_correct(tree: Tree) -> Column:
     return predicted_class(tree).eqNullSafe(actual_class(tree))
 
 
-def is_seen(tree: Tree, category: str, value: Column) -> Column:
-    """Whether training saw ``value`` in that category."""
+def mark_unseen(rows: DataFrame, tree: Tree) -> DataFrame:
+    """Add ``unseen``, which tells for each category in turn whether training never saw the row's value."""
     if tree.vocabularies is None:
         raise ValueError("this tree was grown without vocabularies, so it cannot tell which values it has seen")
-    return value.isin(tree.vocabularies[category])
+    unseen = {name: ~F.col(name).isin(values) for name, values in tree.vocabularies.items()}
+    for name in tree.wide_categories:
+        own = tree.wide_values.where(F.col("column_name") == name)
+        rows = lookup_join(rows, own.select("category_value", "idx").toDF(name, f"_{name}_idx"), [name], "left")
+        unseen[name] = F.isnull(f"_{name}_idx")
+    marks = F.array(*(unseen[name] for name in tree.spec.categories)).cast("array<boolean>")
+    return rows.withColumn("unseen", marks).drop(*(f"_{name}_idx" for name in tree.wide_categories))
 
 
 def count_unseen(tree: Tree) -> Column:
-    """How many of a row's categories hold a value that training never saw."""
-    return sum(((~is_seen(tree, name, F.col(name))).cast("int") for name in tree.spec.categories), F.lit(0))
+    """How many categories of a row from :func:`mark_unseen` hold a value that training never saw."""
+    return sum((F.col("unseen")[slot].cast("int") for slot in range(len(tree.spec.categories))), F.lit(0))
 
 
 def score(rows: DataFrame, tree: Tree) -> DataFrame:

@@ -38,6 +38,12 @@ def sum_by_slot(counts: DataFrame, n_slots: int) -> DataFrame:
     return counts.unionByName(slots, allowMissingColumns=True).groupBy("slot").agg(*sums)
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A short text that is the same for the same rows, however they are ordered or partitioned."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28, 0)")
+    return "{} rows, checksum {}".format(*rows.agg(F.count("*"), F.sum(row_hash)).first())
+
+
 def report_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
     """A few records, such as timings or tree nodes, as a DataFrame.
 

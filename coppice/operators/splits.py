@@ -5,19 +5,19 @@ its squared class counts, and running totals give both at every threshold. No ta
 row a vector of classes.
 """
 
-from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.parsing import clean_number
 from coppice.operators.ordering import RANGE, cut_into_ranges, totals_over_ranges
 from coppice.operators.scoring import route
 from coppice.operators.shaping import report_table, stack_columns
-from coppice.operators.training import MAX_MODEL_VALUES, UntrainableError
-from coppice.operators.tree import ROOT, Node, Split, Tree, children
+from coppice.operators.training import UntrainableError
+from coppice.operators.tree import ROOT, Node, Split, Tree, children, depth_of
 from coppice.specs import FeatureSpec
+from coppice.workspace import cached
 
 # Splits whose impurities differ by no more than this tie, so that floating-point noise never picks the winner.
 TIE_TOLERANCE = 1e-12
@@ -43,7 +43,7 @@ def best_thresholds(raw: DataFrame, spec: FeatureSpec) -> DataFrame:
         {"_node": F.lit(ROOT), "threshold": clean_number(F.col("value")), "category_value": F.lit(None).cast("string")}
     )
     features = report_table(raw.sparkSession, enumerate(spec.numbers), "slot int, feature string")
-    best = features.join(_best_splits(cells, per="slot"), "slot", "left")
+    best = features.join(_best_splits(_count_cells(cells), per="slot"), "slot", "left")
     return best.select("feature", "threshold", "n_left", "n_right", "split_gini")
 
 
@@ -51,15 +51,18 @@ def grow_exact_tree(rows: DataFrame, spec: FeatureSpec, max_depth: int = 5) -> T
     """Grow the greedy Gini tree of the cleaned rows, which is the same however they are ordered or partitioned.
 
     Ties go to the earliest feature slot, then to the smallest value. The rows are read once per level, so cache costly
-    ones. Only the winning split and the class counts of each node leave the cluster.
+    ones. Only the winning splits and a few sums per node leave the cluster, however many classes there are.
     """
     splits, level = {}, [ROOT]
     for _ in range(max_depth):
-        for best in _best_splits(_cells_in_nodes(rows, spec, splits, level), per="_node").collect():
+        with cached(_count_cells(_cells_in_nodes(rows, spec, splits, level))) as counts:
+            winners = _best_splits(counts, per="_node").collect()
+        level = []
+        for best in winners:
             if best.node_gini - best.lowest_gini > MIN_GAIN:
                 left_values = None if best.category_value is None else [best.category_value]
                 splits[best["_node"]] = Split(spec.features[best.slot], best.threshold, left_values)
-        level = [child for node_id in level if node_id in splits for child in children(node_id)]
+                level += [child for child, is_pure in zip(children(best["_node"]), best.pure_sides) if not is_pure]
         if not level:
             break
     return _count_nodes(rows, spec, splits)
@@ -67,20 +70,29 @@ def grow_exact_tree(rows: DataFrame, spec: FeatureSpec, max_depth: int = 5) -> T
 
 def _count_nodes(rows: DataFrame, spec: FeatureSpec, splits: Mapping[int, Split]) -> Tree:
     """Complete splits to a tree. Its classes are in code-point order with null last, which settles tied predictions."""
-    max_cells = MAX_MODEL_VALUES * (len(splits) + 1)
-    cells = rows.groupBy(route(splits).alias("_node"), spec.label).agg(F.count("*")).limit(max_cells + 1).collect()
-    if not cells:
-        raise UntrainableError("there are no rows")
-    counts = defaultdict(Counter)
-    for node_id, label, n_rows in cells:
-        while node_id >= ROOT:
-            counts[node_id][label] += n_rows
-            node_id //= 2
-    if len(counts[ROOT]) > MAX_MODEL_VALUES:
-        raise UntrainableError(f"{spec.label} has more classes than the {MAX_MODEL_VALUES} that a model holds")
-    classes = [*sorted(counts[ROOT].keys() - {None}), None]
-    nodes = {node_id: Node([own[name] for name in classes], splits.get(node_id)) for node_id, own in counts.items()}
-    return Tree(spec, classes, dict(sorted(nodes.items())))
+    label, n = F.col(spec.label), F.col("_n")
+    above = F.array(*(F.shiftright("_leaf", steps) for steps in range(depth_of(max(splits, default=ROOT)) + 2)))
+    per_leaf = rows.groupBy(route(splits).alias("_leaf"), label).agg(F.count("*").alias("_n"))
+    per_node = per_leaf.withColumn("_node", F.explode(above)).where(F.col("_node") >= ROOT)
+    with cached(per_node.groupBy("_node", label).agg(F.sum(n).alias("_n"))) as cells:
+        largest = F.min_by(label, F.struct(-n, label.isNull(), label)).alias("largest")
+        sums = cells.groupBy("_node").agg(F.sum(n), F.sum(_squared(n)), largest).collect()
+        if not sums:
+            raise UntrainableError("there are no rows")
+        classes = [*sorted({node.largest for node in sums} - {None}), None]
+        listed = cells.where(label.isNull() | label.isin(classes[:-1])).collect()
+
+    n_in = {(node_id, name): n_rows for node_id, name, n_rows in listed}
+    nodes = {}
+    for node_id, n_rows, squares, _ in sorted(sums):
+        counts = [n_in.get((node_id, name), 0) for name in classes]
+        others = n_rows - sum(counts), int(squares) - sum(count**2 for count in counts)
+        nodes[node_id] = Node(counts, splits.get(node_id), *others)
+    return Tree(spec, classes, nodes)
+
+
+def _count_cells(cells: DataFrame) -> DataFrame:
+    return cells.groupBy(*_FEATURE, *_CANDIDATE, "_class").agg(F.count("*").alias("n"))
 
 
 def _cells_in_nodes(rows: DataFrame, spec: FeatureSpec, splits: Mapping[int, Split], nodes: Sequence[int]) -> DataFrame:
@@ -96,7 +108,7 @@ def _cells_in_nodes(rows: DataFrame, spec: FeatureSpec, splits: Mapping[int, Spl
     return cells.withColumns({"threshold": F.col("value"), "category_value": F.get("_texts", "slot")})
 
 
-def _best_splits(cells: DataFrame, per: str) -> DataFrame:
+def _best_splits(counts: DataFrame, per: str) -> DataFrame:
     """The winning split ``per`` node or slot, beside the ``lowest_gini`` that it tied with."""
     gini = F.col("split_gini")
     # Only a candidate that beats all earlier ones in its block, and ties with the block's best, can win. That leaves a
@@ -107,7 +119,7 @@ def _best_splits(cells: DataFrame, per: str) -> DataFrame:
     can_win = F.coalesce(beats_earlier, F.lit(True)) & (gini <= block_best + TIE_TOLERANCE)
     rivals = Window.partitionBy(per)
     return (
-        score_candidates(cells.groupBy(*_FEATURE, *_CANDIDATE, "_class").agg(F.count("*").alias("n")))
+        score_candidates(counts)
         .withColumn("can_win", can_win)
         .where("can_win")
         .withColumn("lowest_gini", F.min(gini).over(rivals))
@@ -152,4 +164,9 @@ def score_candidates(counts: DataFrame) -> DataFrame:
         n_right.alias("n_right"),
         (1 - purity / n_rows).alias("split_gini"),
         (1 - all_squares.cast("double") / n_rows / n_rows).alias("node_gini"),
+        F.array(squares == _squared(n_left), right_squares == _squared(n_right)).alias("pure_sides"),
     )
+
+
+def _squared(count: Column) -> Column:
+    return count.cast(_COUNT) * count.cast(_COUNT)

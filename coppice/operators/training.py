@@ -3,7 +3,6 @@
 import json
 import logging
 import time
-from collections.abc import Mapping
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
@@ -15,16 +14,13 @@ from coppice.functions.parsing import is_infinite
 from coppice.operators.assembly import assemble_for_mllib
 from coppice.operators.cleaning import clean
 from coppice.operators.tree import ROOT, Node, Split, Tree, children
-from coppice.operators.vocabulary import count_values, list_values
-from coppice.operators.volume import occupy_cores
+from coppice.operators.vocabulary import Encoder
+from coppice.operators.volume import occupy_cores, replicate
 from coppice.specs import FeatureSpec, TreeSettings
 from coppice.workspace import cached
 
 logger = logging.getLogger(__name__)
 
-# A model is held in memory and copied to every task, so its categories and classes together are bounded.
-MAX_MODEL_VALUES = 20_000
-
 # A helper column that tells whether a row has an infinite number.
 _INFINITE = "_infinite"
 
@@ -65,25 +61,34 @@ def train_on_finite(rows: DataFrame, spec: FeatureSpec, settings: TreeSettings =
 def fit_tree(rows: DataFrame, spec: FeatureSpec, settings: TreeSettings = TreeSettings()) -> Fit:
     """Index and fit on cleaned rows, partitioned as they are. They are read four times, so cache costly ones.
 
-    A single pass learns all vocabularies and checks the rows, so that unusable input raises an
-    :class:`UntrainableError` before any of the costly work starts.
+    A single pass counts all values in the cluster and checks the rows, so that unusable input raises an
+    :class:`UntrainableError` before any of the costly work starts. Of a wide vocabulary, only what the fitted tree
+    itself names leaves the cluster: its classes, and the values in its splits.
     """
     started = time.perf_counter()
-    counts = _count_model_values(rows, spec)
-    widest = max((len(counts[name]) for name in spec.categories), default=0)
+    marked = rows.select(spec.label, *spec.features, _has_infinite_number(spec).cast("string").alias(_INFINITE))
+    encoder = Encoder.learn(marked, [*spec.indexed, _INFINITE])
+    widest = max((encoder.spare_index[name] for name in spec.categories), default=0)
     max_bins = max(settings.max_bins, widest + 1) if settings.widen_bins else settings.max_bins
-    _check_trainable(rows, counts, spec, max_bins)
-    vocabularies = {name: list(counts[name]) for name in spec.indexed}
+    _check_trainable(rows, encoder, spec, max_bins)
     learner = DecisionTreeClassifier(
         labelCol=f"{spec.label}_idx", maxDepth=settings.max_depth, maxBins=max_bins, seed=settings.seed
     )
-    model = learner.fit(assemble_for_mllib(rows.select(spec.label, *spec.features), spec, vocabularies))
+    assembled = assemble_for_mllib(marked, spec, encoder, declare_spares=settings.stock_routing)
+    if settings.stock_routing and encoder.listed[_INFINITE]["false"] == widest:
+        # MLlib allows no more bins than rows. Counting each row as two halves makes room for the spare index.
+        assembled, learner = replicate(assembled, 2).withColumn("_half", F.lit(0.5)), learner.setWeightCol("_half")
+    model = learner.fit(assembled)
     seconds = time.perf_counter() - started
 
-    classes = [*vocabularies.pop(spec.label), None]
-    nodes = _read_nodes(rows.sparkSession, model, spec, vocabularies)
+    labels = encoder.values_at(spec.label, range(model.numClasses))
+    classes = [labels.get(index) for index in range(model.numClasses)]
+    nodes = _read_nodes(rows.sparkSession, model, spec, encoder, mirror=not settings.stock_routing)
+    vocabularies = {name: list(encoder.listed[name]) for name in spec.categories if name in encoder.listed}
+    wide = [name for name in spec.categories if name not in vocabularies]
+    wide_values = encoder.table.where(F.col("column_name").isin(wide)) if wide else None
     logger.info("fitted %d nodes for %s on %d rows in %.2f s", len(nodes), spec.label, nodes[ROOT].n_rows, seconds)
-    return Fit(Tree(spec, classes, nodes, vocabularies, max_bins), model, seconds)
+    return Fit(Tree(spec, classes, nodes, vocabularies, max_bins, wide_values), model, seconds)
 
 
 def _has_infinite_number(spec: FeatureSpec) -> Column:
@@ -92,44 +97,30 @@ def _has_infinite_number(spec: FeatureSpec) -> Column:
     return is_infinite(F.greatest(*numbers)) | is_infinite(F.least(*numbers))
 
 
-def _count_model_values(rows: DataFrame, spec: FeatureSpec) -> dict[str, dict[str, int]]:
-    """Count the values of the categories, of the label and of the helper column that marks infinite rows."""
-    columns = [*spec.indexed, _INFINITE]
-    vocabulary = count_values(rows.withColumn(_INFINITE, _has_infinite_number(spec).cast("string")), columns)
-    counts = list_values(vocabulary, columns, MAX_MODEL_VALUES)
-    if counts is None:
-        name, size = vocabulary.groupBy("column_name").count().orderBy(F.desc("count")).first()
-        raise UntrainableError(f"{name} has {size} values, but a model holds at most {MAX_MODEL_VALUES} in all")
-    return counts
-
-
-def _check_trainable(rows: DataFrame, counts: Mapping[str, dict[str, int]], spec: FeatureSpec, max_bins: int) -> None:
+def _check_trainable(rows: DataFrame, encoder: Encoder, spec: FeatureSpec, max_bins: int) -> None:
     """Raise if the counts show that a fit would fail. The rows are read again only to name infinite numbers."""
-    if not counts[_INFINITE]:
+    if not encoder.listed[_INFINITE]:
         raise UntrainableError("there are no rows")
     causes = []
-    if "true" in counts[_INFINITE]:
+    if "true" in encoder.listed[_INFINITE]:
         infinite = rows.agg(*(F.count_if(is_infinite(F.col(name))) for name in spec.numbers)).first()
         causes += [f"{name} is infinite in {n} row(s)" for name, n in zip(spec.numbers, infinite) if n]
     causes += [
-        f"{name} has {len(counts[name])} values, but {max_bins} bins allow at most {max_bins - 1}"
+        f"{name} has {encoder.spare_index[name]} values, but {max_bins} bins allow at most {max_bins - 1}"
         for name in spec.categories
-        if len(counts[name]) >= max_bins
+        if encoder.spare_index[name] >= max_bins
     ]
     if causes:
         raise UntrainableError(*causes)
 
 
 def _read_nodes(
-    spark: SparkSession,
-    model: DecisionTreeClassificationModel,
-    spec: FeatureSpec,
-    vocabularies: Mapping[str, list[str]],
+    spark: SparkSession, model: DecisionTreeClassificationModel, spec: FeatureSpec, encoder: Encoder, mirror: bool
 ) -> dict[int, Node]:
     """Copy the nodes out of an MLlib model. PySpark has no accessor for them, so they are read from its JVM twin.
 
     MLlib may single out one value by sending all the others left, and unseen values, which go right, would then share
-    its fate. Such a split is mirrored, so that unseen values always join the side with more values.
+    its fate. With ``mirror`` such a split is turned round, so that unseen values always join the side with more values.
     """
     as_text = spark.sparkContext._jvm.java.util.Arrays.toString
     nodes = {}
@@ -144,12 +135,11 @@ def _read_nodes(
             return
         rule, sides = java_node.split(), [java_node.leftChild(), java_node.rightChild()]
         feature = spec.features[rule.featureIndex()]
-        if feature in vocabularies:
-            values = vocabularies[feature]
-            left = {values[index] for index in whole_numbers(rule.leftCategories())}
-            if 2 * len(left) > len(values):
-                left, sides = set(values) - left, sides[::-1]
-            nodes[node_id] = Node(counts, Split(feature, left_values=sorted(left)))
+        if feature in spec.categories:
+            left, n_values = set(whole_numbers(rule.leftCategories())), encoder.spare_index[feature]
+            if mirror and 2 * len(left) > n_values:
+                left, sides = set(range(n_values)) - left, sides[::-1]
+            nodes[node_id] = Node(counts, Split(feature, left_values=sorted(encoder.values_at(feature, left).values())))
         else:
             nodes[node_id] = Node(counts, Split(feature, threshold=rule.threshold()))
         for child, side in zip(children(node_id), sides):

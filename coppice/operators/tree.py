@@ -2,7 +2,9 @@
 
 import json
 from collections import Counter
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
+
+from pyspark.sql import DataFrame
 
 from coppice.specs import FeatureSpec
 
@@ -19,6 +21,11 @@ def depth_of(node_id: int) -> int:
     return node_id.bit_length() - 1
 
 
+def path_to(node_id: int) -> list[int]:
+    """A node and all nodes above it."""
+    return [node_id >> steps for steps in range(node_id.bit_length())]
+
+
 @dataclass(frozen=True)
 class Split:
     """Rows go left if ``feature`` is at most ``threshold`` or, for a category, among ``left_values``.
@@ -33,15 +40,20 @@ class Split:
 
 @dataclass(frozen=True)
 class Node:
-    """The number of training rows of each class that reached a node, and its split unless it is a leaf."""
+    """The number of training rows of each class that reached a node, and its split unless it is a leaf.
+
+    Classes that the tree does not list are summed up: their ``other_rows``, and the ``other_squares`` of their counts.
+    """
 
     counts: list[int]
     split: Split | None = None
+    other_rows: int = 0
+    other_squares: int = 0
 
     @property
     def n_rows(self) -> int:
         """The training rows that reached the node."""
-        return sum(self.counts)
+        return sum(self.counts) + self.other_rows
 
     @property
     def n_correct(self) -> int:
@@ -63,7 +75,7 @@ class Node:
     def gini(self) -> float:
         """The chance that two rows drawn from the node differ in class."""
         pairs = self.n_rows**2
-        return (pairs - sum(count**2 for count in self.counts)) / pairs
+        return (pairs - sum(count**2 for count in self.counts) - self.other_squares) / pairs
 
 
 @dataclass(frozen=True)
@@ -71,8 +83,9 @@ class Tree:
     """A classifier for rows cleaned by ``spec``.
 
     ``classes`` names the entries of each node's counts. The last one is None, the extra class for null labels and
-    labels never seen. ``vocabularies`` lists the training values of each category in index order. A tree grown without
-    bins has neither vocabularies nor ``max_bins``.
+    labels never seen. ``vocabularies`` lists the training values of each category in index order; categories with
+    many values are kept in the table ``wide_values`` instead. A tree grown without bins has neither vocabularies nor
+    ``max_bins``, and lists only the classes that some node predicts.
     """
 
     spec: FeatureSpec
@@ -80,6 +93,12 @@ class Tree:
     nodes: dict[int, Node]
     vocabularies: dict[str, list[str]] | None = None
     max_bins: int | None = None
+    wide_values: DataFrame | None = field(default=None, compare=False)
+
+    @property
+    def wide_categories(self) -> list[str]:
+        """The categories whose values are in ``wide_values``."""
+        return [] if self.vocabularies is None else [name for name in self.spec.categories if name not in self.vocabularies]
 
     @property
     def splits(self) -> dict[int, Split]:
@@ -119,8 +138,8 @@ class Tree:
         return {feature: gain / total if total else 0.0 for feature, gain in gains.items()}
 
     def to_json(self) -> str:
-        """The whole model on one line of text."""
-        return json.dumps(asdict(self))
+        """The model, but for ``wide_values``, on one line of text."""
+        return json.dumps(asdict(replace(self, wide_values=None)))
 
     @classmethod
     def from_json(cls, text: str) -> "Tree":
@@ -128,7 +147,7 @@ class Tree:
         saved = json.loads(text)
         roles = {role: names if role == "label" else tuple(names) for role, names in saved["spec"].items()}
         nodes = {
-            int(node_id): Node(node["counts"], Split(**node["split"]) if node["split"] else None)
+            int(node_id): Node(**node | {"split": node["split"] and Split(**node["split"])})
             for node_id, node in saved["nodes"].items()
         }
         return cls(FeatureSpec(**roles), saved["classes"], nodes, saved["vocabularies"], saved["max_bins"])

@@ -5,7 +5,7 @@ the most frequent first, ties by code point. The next free number, the spare ind
 outside the vocabulary.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from coppice.functions.literals import literal
 from coppice.operators.joins import lookup_join
 from coppice.operators.ordering import number_rows
-from coppice.operators.shaping import union_sources
+from coppice.operators.shaping import report_table, union_sources
 from coppice.workspace import checkpoint
 
 VALUE_KEY = ("column_name", "category_value")
 
-# Up to this many values, vocabularies become literals in the query plan and encoding needs no join.
-MAX_LITERAL_VALUES = 1000
+# Up to this many values, searching a column's vocabulary in the query plan is as fast as a hash join, and needs no job.
+MAX_LITERAL_VALUES = 100
 
 
 def stack_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -66,7 +66,7 @@ def index_of(value: Column, values: Sequence[str]) -> Column:
 class Encoder:
     """Replaces the values of ``columns`` by their numbers in a vocabulary. The rows it encodes never change it.
 
-    Small vocabularies are looked up in the plan itself. Larger ones stay tables and are joined.
+    A column with few values is ``listed`` and looked up in the plan itself. The others stay in a ``table``, which is joined.
     """
 
     def __init__(
@@ -76,12 +76,14 @@ class Encoder:
         count: str = "n_rows",
         max_literals: int = MAX_LITERAL_VALUES,
     ) -> None:
-        self._values = list_values(vocabulary, columns, max_literals, count)
-        if self._values is None:
-            self._table = checkpoint(index_values(vocabulary, count))
-            sizes = dict(self._table.groupBy("column_name").count().collect())
-        else:
-            sizes = {name: len(values) for name, values in self._values.items()}
+        listed, self.table = list_values(vocabulary, columns, max_literals * len(columns), count), None
+        sizes = {name: len(values) for name, values in (listed or {}).items()}
+        if listed is None or any(size > max_literals for size in sizes.values()):
+            self.table = checkpoint(index_values(checkpoint(vocabulary), count))
+            sizes = dict(self.table.groupBy("column_name").count().collect())
+            narrow = [name for name in columns if sizes.get(name, 0) <= max_literals]
+            listed = list_values(self.table, narrow, max_literals * len(narrow), count)
+        self.listed = listed or {}
         self.spare_index = {name: sizes.get(name, 0) for name in columns}
 
     @classmethod
@@ -91,18 +93,27 @@ class Encoder:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add an integer ``<column>_idx`` for each column. No index is null and no row is dropped. Works on streams."""
-        if self._values is not None:
-            return rows.withColumns({f"{name}_idx": index_of(F.col(name), own) for name, own in self._values.items()})
         for name, spare in self.spare_index.items():
-            own = self._table.where(F.col("column_name") == name)
-            indices = own.select(F.col("category_value").alias(name), F.col("idx").alias(f"{name}_idx"))
-            rows = lookup_join(rows, indices, [name], "left").fillna({f"{name}_idx": spare})
-        return rows
+            if name not in self.listed:
+                indices = self._own(name).select(F.col("category_value").alias(name), F.col("idx").alias(f"{name}_idx"))
+                rows = lookup_join(rows, indices, [name], "left").fillna({f"{name}_idx": spare})
+        return rows.withColumns({f"{name}_idx": index_of(F.col(name), own) for name, own in self.listed.items()})
+
+    def values_at(self, name: str, indices: Iterable[int]) -> dict[int, str]:
+        """The values that have the given numbers in a column. Only these leave the cluster."""
+        wanted = set(indices)
+        if name in self.listed or not wanted:
+            return {index: value for index, value in enumerate(self.listed.get(name, ())) if index in wanted}
+        asked = report_table(self.table.sparkSession, zip(wanted), "idx int")
+        return dict(self._own(name).join(asked, "idx").select("idx", "category_value").collect())
 
     def any_unseen(self) -> Column:
         """Whether an encoded row got the spare index in any column."""
         return reduce(or_, (F.col(f"{name}_idx") == spare for name, spare in self.spare_index.items()))
 
+    def _own(self, name: str) -> DataFrame:
+        return self.table.where(F.col("column_name") == name)
+
 
 def label_classes(rows: DataFrame, label: str) -> DataFrame:
     """The classes of a model trained on ``rows``, with their sizes. The last one, for null labels, is always there."""

@@ -7,7 +7,7 @@ from coppice.datasets import CONNECTIONS, VIEWING
 from coppice.operators import evaluation
 from coppice.operators.baselines import accuracy_bounds, lookup_rule_accuracy
 from coppice.operators.cleaning import clean, fill_categories
-from coppice.operators.scoring import count_unseen, predicted_class, score
+from coppice.operators.scoring import count_unseen, mark_unseen, predicted_class, score
 from coppice.operators.shaping import union_sources
 from coppice.plans.trees import train_attack_tree, train_plan_tree
 from coppice.sources.models import ModelStore
@@ -53,7 +53,7 @@ def score_connection_feed(
     if model is None:
         models.publish(train_attack_tree(spark, data_dir))
     tree = models.load()
-    verdicts = score(_connection_deliveries(spark, data_dir), tree).select(
+    verdicts = score(mark_unseen(_connection_deliveries(spark, data_dir), tree), tree).select(
         "message_id",
         CONNECTIONS.label,
         F.col("predicted").alias("predicted_label"),

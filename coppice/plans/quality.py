@@ -1,9 +1,12 @@
 """Jobs that show what is wrong with the raw data before anything is trained on it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coppice.datasets import ATTACK_TREE, CONNECTION_CSV, CONNECTIONS, PLAN_TREE, VIEWING, VIEWING_CSV
 from coppice.operators import profiling
+from coppice.operators.cleaning import clean
+from coppice.operators.drift import feature_drift
 from coppice.operators.shaping import union_sources
 from coppice.sources.csv_files import audit_lines
 from coppice.sources.tables import read_table
@@ -79,3 +82,10 @@ def connection_bin_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the cuts that divide each connection number into 64 bins, the resolution at which the tree sees it."""
     records = read_table(spark, data_dir, "connection_records")
     return profiling.bin_thresholds(records, CONNECTIONS.numbers, ATTACK_TREE.max_bins)
+
+
+def viewing_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each day's deliveries have moved from the history, to spot an outdated model without labels."""
+    feed = read_table(spark, data_dir, "viewing_feed").withColumn("received_day", F.to_date("received_at"))
+    history = clean(read_table(spark, data_dir, "viewing_history"), VIEWING)
+    return feature_drift(history, clean(feed, VIEWING, keep=["received_day"]), VIEWING, "received_day")

@@ -116,3 +116,30 @@ UNION ALL
 UNION ALL
 {_readiness("connection_feed", CONNECTIONS, 64)}
 """
+
+
+def _drift(feature: str) -> str:
+    """Lay every day over every value of either table, and compare the two shares there."""
+    if feature in VIEWING.categories:
+        gap, distance = "gain", "sum(abs(gap)) / 2"
+    else:
+        gap, distance = "sum(gain) OVER (PARTITION BY received_day ORDER BY value)", "max(abs(gap))"
+    return f"""
+    SELECT received_day, '{feature}' AS feature, n_rows, {distance} AS distance FROM (
+        SELECT received_day, n_rows, {gap} AS gap FROM (
+            SELECT *, coalesce(n_fed, 0) / n_rows - coalesce(n_known, 0) / (SELECT nullif(count(*), 0) FROM history) AS gain
+            FROM (SELECT received_day, count(*) AS n_rows FROM feed GROUP BY ALL)
+            CROSS JOIN (SELECT "{feature}" AS value FROM history UNION SELECT "{feature}" FROM feed)
+            LEFT JOIN (SELECT "{feature}" AS value, count(*) AS n_known FROM history GROUP BY ALL) USING (value)
+            LEFT JOIN (
+                SELECT received_day, "{feature}" AS value, count(*) AS n_fed FROM feed GROUP BY ALL
+            ) USING (received_day, value)
+        )
+    ) GROUP BY ALL"""
+
+
+VIEWING_FEATURE_DRIFT = f"""
+WITH history AS (SELECT * FROM {cleaned("viewing_history", VIEWING)}),
+feed AS (SELECT *, received_at::DATE AS received_day FROM {cleaned("viewing_feed", VIEWING, "received_at")})
+{" UNION ALL ".join(map(_drift, VIEWING.features))}
+"""

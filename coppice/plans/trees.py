@@ -2,15 +2,18 @@
 
 from dataclasses import replace
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.datasets import ATTACK_TREE, CONNECTIONS, PLAN_TREE, VIEWING
 from coppice.operators.baselines import class_lift
 from coppice.operators.cleaning import clean, find_infinite_numbers
-from coppice.operators.evaluation import compare_trees
+from coppice.operators.evaluation import accuracy, compare_trees, unseen_routing
+from coppice.operators.export import stock_pipeline
 from coppice.operators.inspection import importance_table, node_table
-from coppice.operators.shaping import report_table, union_sources
+from coppice.operators.scoring import predicted_class
+from coppice.operators.shaping import content_digest, report_table, union_sources
 from coppice.operators.splits import best_thresholds, grow_exact_tree
 from coppice.operators.training import fit_tree, train, train_on_finite, training_rows
 from coppice.operators.tree import Tree
@@ -18,7 +21,7 @@ from coppice.operators.volume import occupy_cores
 from coppice.sources.models import ModelStore
 from coppice.sources.stored_table import StoredTable
 from coppice.sources.tables import read_table
-from coppice.workspace import output_folder
+from coppice.workspace import cached, output_folder
 
 _NODE_COLUMNS = ("node_id", "depth", "feature", "threshold", "left_values", "n_rows", "n_correct")
 
@@ -52,7 +55,8 @@ def retrain_plan_tree(spark: SparkSession, data_dir: str, output: str | None = N
 
     The first run also publishes version 1, trained on the history alone. Each version learns its vocabularies afresh
     and takes as many bins as they need. Rows with an infinite number are set aside in the same version of
-    ``output/quarantine``. A version appears in ``output/model`` only once it is complete.
+    ``output/quarantine``. A version appears in ``output/model`` only once it is complete. If the latest version
+    was trained on the very same rows, as after a scheduler's retry, nothing is published.
     """
     folder = output_folder(spark, output)
     models = ModelStore(spark, f"{folder}/model")
@@ -62,9 +66,12 @@ def retrain_plan_tree(spark: SparkSession, data_dir: str, output: str | None = N
 
     def publish_next(*tables: str) -> None:
         raw = union_sources({t: read_table(spark, data_dir, t).select("session_id", *VIEWING.columns) for t in tables})
+        trained_on = f"{' and '.join(tables)}: {content_digest(raw)}"
+        if models.versions() and models.trained_on() == trained_on:
+            return
         quarantine(models.next_version()).replace(find_infinite_numbers(raw, VIEWING.numbers))
         rows = clean(occupy_cores(raw), VIEWING)
-        models.publish(train_on_finite(rows, VIEWING, replace(PLAN_TREE, widen_bins=True)))
+        models.publish(train_on_finite(rows, VIEWING, replace(PLAN_TREE, widen_bins=True)), trained_on=trained_on)
 
     def describe(version: int) -> tuple:
         tree, rejected_rows = models.load(version), quarantine(version).read().count()
@@ -80,6 +87,50 @@ def retrain_plan_tree(spark: SparkSession, data_dir: str, output: str | None = N
     )
 
 
+def backtest_plan_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay monthly retraining, to tell how well each model predicts the next month and whether it beats the first.
+
+    Each month but the earliest is scored by a tree whose vocabularies, bins and splits come from earlier months only.
+    ``stale_accuracy`` is what the very first of those trees reaches on it. Sessions without a time take no part.
+    """
+    history = read_table(spark, data_dir, "viewing_history").where(F.isnotnull("watched_at"))
+    dated = occupy_cores(history.select(F.trunc(F.to_date("watched_at"), "month").alias("month"), *VIEWING.columns))
+    records, first_tree = [], None
+    with cached(clean(dated, VIEWING, keep=["month"])) as rows:
+        for month, n_rows in sorted(rows.groupBy("month").count().collect())[1:]:
+            tree = fit_tree(rows.where(F.col("month") < month), VIEWING, PLAN_TREE).tree
+            first_tree = first_tree or tree
+            fresh, stale = rows.where(F.col("month") == month).agg(accuracy(tree), accuracy(first_tree)).first()
+            records.append((month, tree.train_rows, n_rows, tree.train_accuracy, fresh, stale))
+    schema = (
+        "month_start date, train_rows long, test_rows long, train_accuracy double, test_accuracy double, "
+        "stale_accuracy double"
+    )
+    return report_table(spark, records, schema)
+
+
+def audit_unseen_routing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Hand the plan model over as an MLlib pipeline, and show how many predictions hang on values that it never saw.
+
+    The pipeline is saved in the new folder ``output/pipeline``, where ``PipelineModel.load`` finds it. It is loaded again
+    and must predict every new session as the listed tree does. Unseen values go right at every split; ``n_changed``
+    counts the sessions that going left there would have given another plan.
+    """
+    with training_rows(read_table(spark, data_dir, "viewing_history"), VIEWING) as rows:
+        fit = fit_tree(rows, VIEWING, replace(PLAN_TREE, stock_routing=True))
+    folder = f"{output_folder(spark, output)}/pipeline"
+    stock_pipeline(fit).save(folder)
+
+    feed = clean(read_table(spark, data_dir, "viewing_feed"), VIEWING)
+    scored = PipelineModel.load(folder).transform(feed)
+    if n_wrong := scored.where(~F.col("predicted").eqNullSafe(predicted_class(fit.tree))).count():
+        raise RuntimeError(f"the pipeline in {folder} differs from the tree on {n_wrong} session(s)")
+    nodes = node_table(spark, fit.tree).join(unseen_routing(feed, fit.tree), "node_id")
+    return nodes.drop("depth", "n_correct", "gini").withColumnsRenamed(
+        {"predicted": "predicted_plan", "n_reached": "feed_rows"}
+    )
+
+
 def grow_exact_plan_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow a plan tree that is the same on every cluster, as a repeatable model and a yardstick for the binned one."""
     with training_rows(read_table(spark, data_dir, "viewing_history"), VIEWING) as rows:

@@ -1,13 +1,18 @@
 """Saved trees."""
 
+import uuid
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from coppice.operators.shaping import report_table
 from coppice.operators.tree import Tree
+from coppice.sources.paths import literal_path
 from coppice.sources.stored_table import StoredTable
 
+_SCHEMA = "model string, values_folder string, trained_on string"
+
 
 class ModelStore:
     """The numbered versions of one model, each with its own column roles, vocabularies and classes.
@@ -15,9 +20,10 @@ class ModelStore:
     A version appears whole or not at all, and publishing one never touches the earlier ones.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, sole_writer: bool = False) -> None:
         self._spark = spark
-        self._table = StoredTable(spark, folder)
+        self._folder = folder.rstrip("/")
+        self._table = StoredTable(spark, folder, sole_writer=sole_writer)
 
     def versions(self) -> list[int]:
         """The published versions, oldest first."""
@@ -27,13 +33,26 @@ class ModelStore:
         """The number that the next model gets."""
         return self._table.next_version()
 
-    def publish(self, tree: Tree, version: int | None = None) -> None:
+    def publish(self, tree: Tree, version: int | None = None, trained_on: str | None = None) -> None:
         """Save a tree as the next version, or as ``version`` unless that was published before."""
-        self._table.replace(report_table(self._spark, [(tree.to_json(),)], "model string"), version)
+        values_folder = None
+        if tree.wide_values is not None:
+            values_folder = f"values-{uuid.uuid4().hex}"
+            tree.wide_values.write.parquet(f"{self._folder}/{values_folder}")
+        record = tree.to_json(), values_folder, trained_on
+        self._table.replace(report_table(self._spark, [record], _SCHEMA), version)
 
     def load(self, version: int | None = None) -> Tree:
         """The latest tree, or the one that was current at ``version``."""
-        return Tree.from_json(self._table.read(version).first().model)
+        saved = self._table.read(version).first()
+        tree = Tree.from_json(saved.model)
+        if not tree.wide_categories:
+            return tree
+        return replace(tree, wide_values=self._spark.read.parquet(literal_path(f"{self._folder}/{saved.values_folder}")))
+
+    def trained_on(self) -> str | None:
+        """What was noted about the training rows of the latest version."""
+        return self._table.read().first().asDict().get("trained_on")
 
     def first_or_train(self, train: Callable[[], Tree]) -> Tree:
         """The first version, trained and published now if there is none. Every restart thus gets the same model."""

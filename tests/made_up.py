@@ -40,6 +40,15 @@ def as_table(rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema(schema))
 
 
+def sparse_table(name: str, rows: list[dict]) -> pa.Table:
+    """An input table with the given values, and nulls in all its other columns."""
+    return pa.Table.from_pylist(rows, awkward_tables(trainable=True)[name].schema)
+
+
+def write_sparse_tables(folder: Path, **tables: list[dict]) -> str:
+    return write_tables(folder, {name: sparse_table(name, rows) for name, rows in tables.items()})
+
+
 def write_tables(folder: Path, tables: dict[str, pa.Table]) -> str:
     """Write each table as a folder of two files."""
     for name, table in tables.items():

@@ -76,3 +76,13 @@ def test_impurity_stays_exact_with_trillions_of_rows_on_one_side_and_three_on_th
     exact = [Counter({label: Fraction(n) for label, n in side.items()}) for side in sides.values()]
     wanted = sum(side.total() * gini(side) for side in exact) / sum(side.total() for side in exact)
     assert found.split_gini == pytest.approx(float(wanted), abs=1e-15, rel=0)
+
+
+def test_a_tree_over_very_many_classes_lists_only_those_that_it_predicts(spark):
+    rows = [(0.0, 0.0, "k", f"rare {number}") for number in range(21_000)] + [(1.0, 0.0, "k", "usual")] * 3000
+    tree = grow_exact_tree(table(spark, rows), SPEC)
+    assert tree.classes == ["rare 0", "usual", None]
+    assert_same_rows(
+        [(node.n_rows, node.gini, tree.class_of(node)) for node in tree.nodes.values()],
+        [(24_000, 1 - (21_000 + 3000**2) / 24_000**2, "usual"), (21_000, 1 - 1 / 21_000, "rare 0"), (3000, 0.0, "usual")],
+    )

@@ -9,12 +9,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from coppice.datasets import ATTACK_TREE, VIEWING
-from coppice.operators import training
 from coppice.operators.assembly import slot_columns
 from coppice.operators.cleaning import clean
-from coppice.operators.evaluation import accuracy
+from coppice.operators.evaluation import accuracy, segment_accuracy
 from coppice.operators.inspection import rule_table
-from coppice.operators.scoring import count_unseen, score
+from coppice.operators.scoring import count_unseen, mark_unseen, score
 from coppice.operators.shaping import report_table
 from coppice.operators.training import UntrainableError, fit_tree, train
 from coppice.operators.tree import Node, Split, Tree
@@ -73,7 +72,7 @@ def test_categories_with_few_values_split_the_rows_as_in_stock_stages(spark, sma
 
 def test_compiled_scoring_equals_mllibs_on_known_values_and_any_numbers(spark, trainable_dir, fit, stock_model):
     deliveries = clean(read_table(spark, trainable_dir, "viewing_feed"), VIEWING, keep=["delivery_id"])
-    feed = deliveries.where(count_unseen(fit.tree) == 0)
+    feed = mark_unseen(deliveries, fit.tree).where(count_unseen(fit.tree) == 0)
     wanted = stock_model.transform(feed).select(
         "delivery_id",
         F.col("prediction").cast("int"),
@@ -84,6 +83,14 @@ def test_compiled_scoring_equals_mllibs_on_known_values_and_any_numbers(spark, t
     assert_same_rows(found.collect(), wanted.collect())
 
 
+def test_stock_routing_equals_mllibs_on_unseen_values_too(spark, trainable_dir, history, stock_model):
+    tree = fit_tree(history, VIEWING, TreeSettings(stock_routing=True)).tree
+    feed = clean(read_table(spark, trainable_dir, "viewing_feed"), VIEWING, keep=["delivery_id"])
+    wanted = stock_model.transform(feed).select("delivery_id", vector_to_array("probability"))
+    assert not mark_unseen(feed, tree).where(count_unseen(tree) > 0).isEmpty()
+    assert_same_rows(score(feed, tree).select("delivery_id", "probability").collect(), wanted.collect())
+
+
 def test_accuracy_equals_mllibs_evaluator_and_the_leaf_counts(history, fit, stock_model):
     evaluator = MulticlassClassificationEvaluator(labelCol="subscription_plan_idx", metricName="accuracy")
     wanted = pytest.approx(evaluator.evaluate(stock_model.transform(history)))
@@ -120,7 +127,7 @@ def test_a_saved_tree_comes_back_equal_and_earlier_versions_stay(spark, tmp_path
 def test_a_null_label_is_a_class_that_can_be_predicted_and_unseen_values_go_right(spark):
     tree = fit_tree(table(spark, [("a", 0.0, "x")] * 5 + [("b", 0.0, None)] * 5), SPEC).tree
     assert tree.classes == ["x", None]
-    scored = score(table(spark, [(kind, 0.0, None) for kind in "abc"]), tree)
+    scored = score(mark_unseen(table(spark, [(kind, 0.0, None) for kind in "abc"]), tree), tree)
     assert scored.select("predicted", "confidence", count_unseen(tree)).collect() == [
         ("x", 1.0, 0),
         (None, 1.0, 0),
@@ -163,9 +170,11 @@ def test_a_category_may_fill_all_bins_but_one(spark, max_bins):
         fit_tree(table(spark, with_values(max_bins)), SPEC, settings)
 
 
+@pytest.mark.parametrize("stock_routing", [False, True])
 @pytest.mark.parametrize("n_rows", [1, 2, 3])
-def test_a_table_may_have_as_many_values_as_rows(spark, n_rows):
-    assert fit_tree(table(spark, with_values(n_rows)[:n_rows]), SPEC).tree.train_accuracy == 1.0
+def test_a_table_may_have_as_many_values_as_rows(spark, n_rows, stock_routing):
+    tree = fit_tree(table(spark, with_values(n_rows)[:n_rows]), SPEC, TreeSettings(stock_routing=stock_routing)).tree
+    assert (tree.train_rows, tree.train_accuracy) == (n_rows, 1.0)
 
 
 def test_bins_widen_on_request(spark):
@@ -185,10 +194,21 @@ def test_unusable_rows_are_refused_with_the_cause(spark, rows, cause):
         fit_tree(table(spark, rows), SPEC)
 
 
-def test_an_unbounded_label_is_refused_without_collecting_it(spark, monkeypatch):
-    monkeypatch.setattr(training, "MAX_MODEL_VALUES", 10)
-    with pytest.raises(UntrainableError, match="label has 50 values"):
-        fit_tree(table(spark, [("a", 0.0, str(number)) for number in range(50)]), SPEC)
+def test_a_wide_vocabulary_stays_a_table_through_fitting_saving_and_scoring(spark, tmp_path):
+    models = ModelStore(spark, str(tmp_path))
+    models.publish(fit_tree(table(spark, with_values(300)), SPEC, TreeSettings(widen_bins=True)).tree)
+    tree = models.load()
+    assert (tree.vocabularies, tree.wide_values.count(), tree.train_accuracy) == ({}, 300, 1.0)
+    later = table(spark, [("v7", 0.0, "b"), ("v8", 0.0, "b"), ("new", 0.0, "c")])
+    assert_same_rows(
+        segment_accuracy(later, tree).select("category_value", "seen", "accuracy").collect(),
+        [("v7", True, 1.0), ("v8", True, 0.0), ("new", False, 0.0)],
+    )
+
+
+def test_any_number_of_classes_can_be_fitted(spark):
+    tree = fit_tree(table(spark, [("a", 0.0, str(number)) for number in range(21_000)] + [("b", 0.0, "x")] * 900), SPEC).tree
+    assert (len(tree.classes), tree.train_accuracy) == (21_002, 901 / 21_900)
 
 
 def test_training_leaves_nothing_cached_even_when_it_fails(spark, awkward_dir):
