@@ -39,6 +39,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     quality.check_fit_readiness,
     quality.estimate_column_cardinality,
     quality.connection_bin_thresholds,
+    quality.viewing_feature_drift,
     upkeep.merge_viewing_feed,
     upkeep.refresh_connection_vocabulary,
     sizing.replicate_viewing_history,
@@ -56,6 +57,8 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     trees.fit_plan_tree,
     trees.fit_connection_tree,
     trees.retrain_plan_tree,
+    trees.backtest_plan_retraining,
+    trees.audit_unseen_routing,
     trees.grow_exact_plan_tree,
     trees.compare_exact_plan_tree,
     trees.best_connection_splits,
@@ -105,6 +108,8 @@ _OPTIONS = {
     "cores": {"type": int, "help": "cores to size the partitions for, instead of the cluster's"},
     "files_per_batch": {"type": int, "help": "most files in one batch of a stream"},
     "interval": {"help": "keep running and look for new files this often, for example '1 minute'"},
+    "state_partitions": {"type": int, "help": "partitions of a new stream's state (default: the shuffle partitions)"},
+    "refit_seconds": {"type": float, "help": "least time between two refits"},
 }
 
 # Parameters whose fields are set one by one.

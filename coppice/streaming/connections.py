@@ -49,7 +49,7 @@ def stream_connection_vocabulary(
     deliveries = fill_categories(read_deliveries(spark, data_dir, pace), CONNECTIONS.categories)
     messages = drop_repeats(deliveries.select("message_id", *CONNECTIONS.indexed), "message_id")
     counts = count_values(messages, CONNECTIONS.indexed, "n_messages")
-    stored = keep_current(counts, VALUE_KEY, output_folder(spark, output), "vocabulary", pace)
+    stored = keep_current(spark, counts, VALUE_KEY, output_folder(spark, output), "vocabulary", pace)
     return index_values(stored, "n_messages").select(*VALUE_KEY, "idx", "n_messages")
 
 
@@ -72,7 +72,7 @@ def stream_score_connections(
         F.count_if(~predicted.eqNullSafe(BENIGN)).alias("n_alerts"),
         F.count_if(predicted.eqNullSafe(F.col("actual"))).alias("n_correct"),
     )
-    return keep_current(hourly, key, folder, "hourly", pace)
+    return keep_current(spark, hourly, key, folder, "hourly", pace)
 
 
 def stream_connection_feed_health(
@@ -104,4 +104,4 @@ def stream_connection_feed_health(
     hourly = messages.groupBy(*_HOUR_KEY).agg(
         F.count("*").alias("n_messages"), *(F.count_if(kind).alias(f"n_{kind}") for kind in kinds)
     )
-    return keep_current(hourly, _HOUR_KEY, folder, "hourly", pace)
+    return keep_current(spark, hourly, _HOUR_KEY, folder, "hourly", pace)

@@ -28,23 +28,26 @@ def load_connection_files(
     """Load each capture file in a landing folder exactly once, and summarize all that is loaded by file and label.
 
     Cleaned rows go to the table ``output/connections``, and each file's verdict to ``output/files``. A file's id is the
-    first group of ``file_id_pattern`` in its path. The stream fixes which files make up a batch before any is read, and
-    a batch's rows appear together or not at all, so a stop never leaves a file half loaded or loads it twice.
+    first group of ``file_id_pattern`` in its path; a file without one is loaded under a null id, and its verdict says
+    ``lacks_id``. The stream fixes which files make up a batch before any is read, and a batch's rows appear together or
+    not at all, so a stop never leaves a file half loaded or loads it twice.
     """
     output = output_folder(spark, output)
     connections, verdicts = batch_table(spark, output, "connections"), batch_table(spark, output, "files")
-    file_id = F.regexp_extract("path", file_id_pattern, 1).try_cast("long")
+    # Spark gives paths as URIs, in which a space would pass for the number 20. A plus sign there is no space.
+    plain_path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    file_id = F.regexp_extract(plain_path, file_id_pattern, 1).try_cast("long")
 
     def load_batch(listing: DataFrame, batch_id: int) -> None:
         paths = [literal_path(file.path) for file in listing.collect()]  # at most pace.files_per_batch
         if paths:
             captures = read_csv(spark, paths, CONNECTION_CSV, per_file={"file_id": file_id})
             connections.add(clean(captures.rows, CONNECTIONS, keep=["file_id"]), batch_id)
-            verdicts.add(captures.files, batch_id)
+            verdicts.add(captures.files.withColumn("lacks_id", F.isnull("file_id")), batch_id)
 
     # Only the names of new files are streamed; their content is not read here.
     listing = watch_files(spark, pace).load(folder, "binaryFile", _LISTING_SCHEMA)
-    run(spark, listing.select("path").writeStream.foreachBatch(load_batch), output, pace)
+    run(listing.select("path").writeStream.foreachBatch(load_batch), output, pace)
 
     if not connections.versions():
         return report_table(spark, [], _SUMMARY_SCHEMA)

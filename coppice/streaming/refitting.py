@@ -2,13 +2,16 @@
 
 The scorer and the trainer run side by side and meet only in stored tables. The scorer, a streaming query, classifies
 each new message with the latest published model and appends it to ``output/messages``. The trainer publishes a new
-version in ``output/model`` whenever that table has grown. The scorer never waits for it, and switches at its next
-batch. With ``spark.scheduler.mode=FAIR``, which the command line sets, it also need not queue behind a fit for cores.
+version in ``output/model`` when that table has grown, and then rests. The scorer never waits for it, and switches at its
+next batch. With ``spark.scheduler.mode=FAIR``, which the command line sets, it also need not queue behind a fit for cores.
 """
 
-import logging
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import lru_cache
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +21,7 @@ from coppice.datasets import ATTACK_TREE, CONNECTIONS
 from coppice.operators.cleaning import clean
 from coppice.operators.scoring import score
 from coppice.operators.shaping import report_table
-from coppice.operators.training import UntrainableError, train_on_finite
+from coppice.operators.training import train_on_finite
 from coppice.operators.tree import Tree
 from coppice.operators.volume import occupy_cores
 from coppice.sources.models import ModelStore
@@ -28,7 +31,8 @@ from coppice.streaming.connections import read_deliveries
 from coppice.streaming.runner import Pace, add_batch, batch_table, drop_repeats, start
 from coppice.workspace import output_folder
 
-logger = logging.getLogger(__name__)
+# How long the trainer rests after a fit, so that a busy feed does not keep the cluster training.
+REFIT_SECONDS = 600.0
 
 # How long the trainer waits before it looks again for new messages.
 _POLL_SECONDS = 1
@@ -50,9 +54,8 @@ class RefittingScorer:
         self._output = output
         self._capture = StoredTable(self._spark, f"{output}/capture")
         self.messages = batch_table(self._spark, output, "messages")
-        self.models = ModelStore(self._spark, f"{output}/model")
+        self.models = ModelStore(self._spark, f"{output}/model", sole_writer=True)
         self._load_model = lru_cache(maxsize=1)(self.models.load)
-        self._tried_version = None
 
     def start_scoring(self, deliveries: DataFrame, pace: Pace) -> StreamingQuery:
         """Score a stream of raw deliveries in the background.
@@ -63,21 +66,40 @@ class RefittingScorer:
         if not self.models.versions():
             self.models.publish(self._fit(0), 0)
         messages = drop_repeats(clean(deliveries, CONNECTIONS, keep=["message_id"]), "message_id")
-        return start(self._spark, messages.writeStream.foreachBatch(self._score), self._output, pace)
+        return start(messages.writeStream.foreachBatch(self._score), self._output, pace)
 
-    def refit(self) -> None:
-        """Publish a model that covers all messages stored so far, unless the latest does.
+    @contextmanager
+    def running(self, deliveries: DataFrame, pace: Pace, refit_seconds: float = REFIT_SECONDS) -> Iterator[StreamingQuery]:
+        """Run the scorer and the trainer for the length of a ``with`` block, and end with a model of all messages.
 
-        If they cannot be trained on, that is logged and the current model stays in use.
+        A refit that fails stops the scorer too and is raised, so that a model cannot go stale unnoticed.
         """
+        query, ending = self.start_scoring(deliveries, pace), Event()
+
+        def keep_refitting() -> None:
+            try:
+                while not ending.wait(_POLL_SECONDS):
+                    if self.refit():
+                        ending.wait(refit_seconds)
+            finally:
+                query.stop()
+
+        with ThreadPoolExecutor(1) as pool:
+            trainer = pool.submit(keep_refitting)
+            try:
+                yield query
+            finally:
+                ending.set()
+                trainer.result()
+        self.refit()
+
+    def refit(self) -> bool:
+        """Publish a model that covers all messages stored so far. Returns False if the latest does so already."""
         n_batches = max(self.messages.versions(), default=-1) + 1
-        if n_batches in (self._tried_version, self.models.versions()[-1]):
-            return
-        self._tried_version = n_batches
-        try:
-            self.models.publish(self._fit(n_batches), n_batches)
-        except UntrainableError:
-            logger.exception("keeping the current model")
+        if n_batches == self.models.versions()[-1]:
+            return False
+        self.models.publish(self._fit(n_batches), n_batches)
+        return True
 
     def verdicts(self) -> DataFrame:
         """Each message scored so far, with the version of the model that scored it."""
@@ -103,25 +125,19 @@ class RefittingScorer:
         return train_on_finite(rows, CONNECTIONS, replace(ATTACK_TREE, widen_bins=True))
 
 
-def score_while_refitting(records: DataFrame, deliveries: DataFrame, output: str, pace: Pace = Pace()) -> DataFrame:
-    """Run the scorer on a stream of ``deliveries`` and the trainer beside it, until the stream ends."""
-    scorer = RefittingScorer(records, output)
-    query = scorer.start_scoring(deliveries, pace)
-    try:
-        while not query.awaitTermination(_POLL_SECONDS):
-            scorer.refit()
-    finally:
-        query.stop()
-    scorer.refit()
-    return scorer.verdicts()
-
-
 def stream_refit_connection_tree(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pace: Pace = Pace(),
+    refit_seconds: float = REFIT_SECONDS,
 ) -> DataFrame:
     """Score incoming connections while refitting the tree on all received so far, switching models without a pause.
 
-    Returns one verdict per message, with the version of the model that gave it.
+    At least ``refit_seconds`` pass between two refits. Returns one verdict per message, with the version of the model
+    that gave it.
     """
-    records = read_table(spark, data_dir, "connection_records")
-    return score_while_refitting(records, read_deliveries(spark, data_dir, pace), output_folder(spark, output), pace)
+    scorer = RefittingScorer(read_table(spark, data_dir, "connection_records"), output_folder(spark, output))
+    with scorer.running(read_deliveries(spark, data_dir, pace), pace, refit_seconds) as query:
+        query.awaitTermination()
+    return scorer.verdicts()

@@ -4,24 +4,24 @@ A job keeps its progress and state in ``output/checkpoint``, beside its tables.
 it carries on where it stopped.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from coppice.sources.paths import find_paths, literal_path
 from coppice.sources.stored_table import StoredTable
 from coppice.sources.tables import table_path
-from coppice.specs import Parallelism
 
 # By default Spark ignores a file that is a week older than the newest one. Here no file is too late.
 _ANY_AGE = "36500d"
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Repeats may come however late, so every id is remembered for good. RocksDB keeps that state on disk instead of the
 # heap, and its changelog uploads only what a batch has changed.
 _STATE_DEFAULTS = {
@@ -38,15 +38,19 @@ class Pace:
 
     Without an ``interval`` it stops once it has caught up. With one, such as ``"1 minute"``, it looks for new files
     that often until it is stopped.
+
+    A stream's first start fixes for good over how many partitions its state is spread: ``state_partitions``, or else the
+    session's shuffle partitions. Size it for the ids that will ever arrive, not for the cores present at that moment.
     """
 
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
 
 def watch_files(spark: SparkSession, pace: Pace) -> DataStreamReader:
     """A reader that takes each file once. Files must land whole, by a rename or an upload, and not change after."""
-    return spark.readStream.options(
+    return _stream_session(spark, pace).readStream.options(
         maxFilesPerTrigger=pace.files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True
     )
 
@@ -60,26 +64,26 @@ def drop_repeats(deliveries: DataFrame, key: str) -> DataFrame:
     """Let each ``key`` through once, however late it comes again. Rows with the same key must be equal.
 
     On a stream, Spark shuffles every copy of a row to the one task that holds its state, and has no step to thin them
-    out first. Dropping them within each Arrow batch keeps a row that floods the feed from flooding that task.
+    out first. Dropping them within each Arrow batch keeps a row that floods the feed from flooding that task. Only the
+    key leaves the JVM for that.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), value_set=batch[key]))
+    def is_first_in_batch(keys: pa.Array) -> pa.Array:
+        return pa.array(~keys.dictionary_encode().indices.to_pandas().duplicated())
 
-    return deliveries.mapInArrow(thin_out, deliveries.schema).dropDuplicates([key])
+    is_first = F.arrow_udf(is_first_in_batch, "boolean").asNondeterministic()
+    return deliveries.where(is_first(key)).dropDuplicates([key])
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
+def start(writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
     """Start a query from the progress recorded in ``output``."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _state_defaults(spark):
-        return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
+    return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
 
 
-def run(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> None:
+def run(writer: DataStreamWriter, output: str, pace: Pace) -> None:
     """Run a query until it has caught up or, if it has an interval, until it is stopped."""
-    query = start(spark, writer, output, pace)
+    query = start(writer, output, pace)
     try:
         query.awaitTermination()
     finally:
@@ -92,7 +96,7 @@ def batch_table(spark: SparkSession, output: str, name: str, key: Sequence[str]
     A stream that lost its progress would count from zero again, and its batches would be taken for replays and skipped.
     So a table without its checkpoint is refused.
     """
-    table = StoredTable(spark, f"{output}/{name}", key)
+    table = StoredTable(spark, f"{output}/{name}", key, sole_writer=True)
     if table.versions() and not find_paths(spark, literal_path(f"{output}/checkpoint/offsets")):
         raise RuntimeError(f"{output}/{name} has lost its checkpoint; start again with a new output folder")
     return table
@@ -105,26 +109,20 @@ def add_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
         rows.write.format("noop").mode("append").save()
 
 
-def keep_current(figures: DataFrame, key: Sequence[str], output: str, name: str, pace: Pace) -> DataFrame:
+def keep_current(
+    spark: SparkSession, figures: DataFrame, key: Sequence[str], output: str, name: str, pace: Pace
+) -> DataFrame:
     """Upsert the groups that each batch of a streaming aggregate changes into ``output/name``, and return it."""
-    spark = figures.sparkSession
     table = batch_table(spark, output, name, key)
-    run(spark, figures.writeStream.outputMode("update").foreachBatch(partial(add_batch, table)), output, pace)
+    run(figures.writeStream.outputMode("update").foreachBatch(partial(add_batch, table)), output, pace)
     return table.read() if table.versions() else spark.createDataFrame([], figures.schema)
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Lend the session the state settings that it lacks. A query copies the session's settings as it starts.
-
-    Its first start also fixes the number of state partitions for good, so that is sized to the cluster.
-    """
-    defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": Parallelism().partitions(spark)}
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _stream_session(spark: SparkSession, pace: Pace) -> SparkSession:
+    """A session with the caller's settings and those for state that it lacks, so that the caller's own never changes."""
+    session, settings = spark.newSession(), _STATE_DEFAULTS | spark.conf.getAll
+    if pace.state_partitions:
+        settings[_PARTITIONS] = str(pace.state_partitions)
+    for name, value in settings.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session

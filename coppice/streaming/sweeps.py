@@ -28,4 +28,4 @@ def stream_sweep_progress(
         last.multiplier.alias("last_multiplier"),
         (last.seconds / first.seconds).alias("time_factor"),
     )
-    return keep_current(status, ["sweep_id"], output_folder(spark, output), "sweeps", pace)
+    return keep_current(spark, status, ["sweep_id"], output_folder(spark, output), "sweeps", pace)

@@ -20,7 +20,7 @@ def stream_clean_viewing_feed(
     feed = read_feed(spark, data_dir, "viewing_feed", VIEWING_FEED_SCHEMA, pace)
     rows = clean(feed, VIEWING, keep=["delivery_id", "session_id"])
     # Spark's file sink logs the files of each finished batch, and readers of the folder see only those.
-    run(spark, rows.writeStream.format("parquet").option("path", f"{folder}/clean"), folder, pace)
+    run(rows.writeStream.format("parquet").option("path", f"{folder}/clean"), folder, pace)
     return spark.read.schema(rows.schema).parquet(f"{folder}/clean")
 
 
@@ -44,4 +44,4 @@ def stream_daily_plan_accuracy(
         )
         .withColumn("accuracy", F.col("n_correct") / F.col("n_rows"))
     )
-    return keep_current(daily, ["watched_day"], folder, "daily", pace)
+    return keep_current(spark, daily, ["watched_day"], folder, "daily", pace)

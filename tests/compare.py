@@ -2,11 +2,13 @@
 
 import math
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def query(data_dir: str, sql: str) -> pa.Table:
@@ -37,6 +39,21 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Once the block ends, the operator trees of all that ran in it: writes, checkpoints and stream batches too."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def next_id() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() + 1 if store.executionsCount() else 0
+
+    first = next_id()
+    yield plans
+    executions = (store.execution(number) for number in range(first, next_id()))
+    plans += [found.get().physicalPlanDescription().split("\n\n")[0] for found in executions if found.isDefined()]
+
+
 def largest_generated_method(rows: DataFrame) -> int:
     """The bytecode size of the largest method that Spark generates for a plan without shuffles."""
     report = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "codegen")

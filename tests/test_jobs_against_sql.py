@@ -21,7 +21,7 @@ from coppice.plans import (
     upkeep_sql,
 )
 from coppice.streaming import connections, final_tables_sql, sweeps, viewing
-from tests.compare import assert_matches_sql, physical_plan
+from tests.compare import assert_matches_sql, executed_plans
 
 JOBS_AND_SQL = [
     (preparation.clean_viewing_history, preparation_sql.CLEAN_VIEWING_HISTORY),
@@ -36,6 +36,7 @@ JOBS_AND_SQL = [
     (quality.active_flag_spellings, quality_sql.ACTIVE_FLAG_SPELLINGS),
     (quality.zero_fill_effect, quality_sql.ZERO_FILL_EFFECT),
     (quality.check_fit_readiness, quality_sql.CHECK_FIT_READINESS),
+    (quality.viewing_feature_drift, quality_sql.VIEWING_FEATURE_DRIFT),
     (sizing.replicate_viewing_history, sizing_sql.REPLICATE_VIEWING_HISTORY),
     (sizing.replicate_connection_records, sizing_sql.REPLICATE_CONNECTION_RECORDS),
     (sizing.connection_base_rows, sizing_sql.CONNECTION_BASE_ROWS),
@@ -67,13 +68,21 @@ JOBS_AND_SQL = [
     (sweeps.stream_sweep_progress, final_tables_sql.STREAM_SWEEP_PROGRESS),
 ]
 
-SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "Python", "InPandas", "InArrow")
+SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "InPandas", "InArrow")
+
+# These streams hand their key column, and nothing else, to Python to thin out floods of repeats.
+THINNING_STREAMS = (
+    connections.stream_connection_vocabulary,
+    connections.stream_connection_feed_health,
+    sweeps.stream_sweep_progress,
+)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(("job", "sql"), JOBS_AND_SQL, ids=[job.__name__ for job, _ in JOBS_AND_SQL])
 def test_job_matches_its_sql(spark, request, job, sql, tables):
     data_dir = request.getfixturevalue(tables)
-    result = job(spark, data_dir)
-    assert [name for name in SLOW_OPERATORS if name in physical_plan(result)] == []
-    assert_matches_sql(result, data_dir, sql)
+    with executed_plans(spark) as plans:
+        assert_matches_sql(job(spark, data_dir), data_dir, sql)
+    assert plans and [name for name in SLOW_OPERATORS if name in "".join(plans)] == []
+    assert job in THINNING_STREAMS or "Python" not in "".join(plans)

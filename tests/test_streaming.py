@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from threading import Event
 
 import pyarrow as pa
 import pytest
@@ -18,7 +19,7 @@ from coppice.streaming import connections, final_tables_sql, landing, refitting,
 from coppice.streaming.runner import Pace, drop_repeats, read_feed, start
 from tests.brute_force import clean_rows
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.made_up import CONNECTION_FILES, awkward_tables, land, write_csv_files, write_tables
+from tests.made_up import CAPTURE_LINE, CONNECTION_FILES, awkward_tables, land, write_csv_files, write_tables
 
 TABLES = awkward_tables(trainable=True)
 ONE_FILE = Pace(files_per_batch=1)
@@ -86,12 +87,33 @@ def test_many_small_batches_are_compacted_on_the_way(spark, trainable_dir, tmp_p
 def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
     land(tmp_path, "flood", pa.table({"id": [7] * 30_000 + list(range(100))}))
     unique = drop_repeats(read_feed(spark, str(tmp_path), "flood", "id long", Pace()), "id")
-    query = start(spark, unique.writeStream.format("memory").queryName("flood"), str(tmp_path / "state"), Pace())
+    query = start(unique.writeStream.format("memory").queryName("flood"), str(tmp_path / "state"), Pace())
     query.awaitTermination()
-    assert sorted(row.id for row in spark.table("flood").collect()) == list(range(100))
+    assert sorted(row.id for row in unique.sparkSession.table("flood").collect()) == list(range(100))
     assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
 
 
+@pytest.mark.parametrize(("pace", "wanted"), [(Pace(), 4), (Pace(state_partitions=7), 7)])
+def test_state_is_spread_as_the_pace_or_else_the_session_says(spark, tmp_path, pace, wanted):
+    land(tmp_path, "ids", pa.table({"id": [1]}))
+    settings = spark.conf.getAll
+    unique = drop_repeats(read_feed(spark, str(tmp_path), "ids", "id long", pace), "id")
+    query = start(unique.writeStream.format("noop"), str(tmp_path / "state"), pace)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == wanted and "rocksdbPutCount" in state.customMetrics
+    assert spark.conf.getAll == settings
+
+
+def test_a_files_id_is_read_from_its_plain_name(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name in ("capture 17.csv", "capture-2017.csv", "capture (3).csv", "a+b%4.csv", "no number.csv"):
+        (tmp_path / "in" / name).write_text(CAPTURE_LINE)
+    loaded = landing.load_connection_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert dict(loaded.select("file_id", "n_rows").collect()) == dict.fromkeys([17, 2017, 3, 4, None], 1)
+    assert StoredTable(spark, f"{tmp_path}/out/files").read().where("lacks_id").count() == 1
+
+
 def test_feed_health_with_a_vocabulary_too_large_to_broadcast(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(vocabulary, "list_values", lambda *_: None)
     monkeypatch.setattr(joins, "fits_broadcast", lambda *_: False)
@@ -165,13 +187,41 @@ def test_refitting_resumes_and_ends_with_a_model_of_all_finite_rows(spark, train
     assert (models.versions(), models.load().train_rows) == ([0, 1, 2], len(TABLES["connection_records"]) + n_finite)
 
 
-def test_a_refit_that_cannot_train_keeps_the_current_model(spark, trainable_dir, tmp_path, monkeypatch, caplog):
+def test_the_running_trainer_takes_in_a_burst_of_junk_while_batches_are_stored(spark, tmp_path, monkeypatch):
+    data_dir, _ = without_feed(tmp_path / "in", "connection_feed")
+    scorer = refitting.RefittingScorer(read_table(spark, data_dir, "connection_records"), str(tmp_path / "out"))
+    pace, refit_started, batch_stored = Pace(interval="100 milliseconds"), Event(), Event()
+
+    def deliver(ids):
+        land(tmp_path / "in", "connection_feed", pa.table({"message_id": ids, "service": [f"junk {n}" for n in ids]}))
+        query.processAllAvailable()
+
+    def slow_training(*arguments, train=refitting.train_on_finite):
+        refit_started.set()
+        assert batch_stored.wait(300)
+        return train(*arguments)
+
+    with scorer.running(connections.read_deliveries(spark, data_dir, pace), pace) as query:
+        monkeypatch.setattr(refitting, "train_on_finite", slow_training)
+        deliver(list(range(21_000)))
+        assert refit_started.wait(300)
+        deliver([-1])
+        assert (scorer.messages.versions(), scorer.models.versions()) == ([0, 1], [0])
+        batch_stored.set()
+        while scorer.models.versions() == [0]:
+            assert not query.awaitTermination(1)
+        deliver([-2])
+    assert dict(scorer.verdicts().where("message_id < 0").select("message_id", "model_version").collect()) == {-1: 0, -2: 1}
+    assert scorer.models.versions() == [0, 1, 3] and scorer.models.load(1).max_bins > 21_000
+
+
+def test_a_refit_that_cannot_train_stops_the_stream(spark, trainable_dir, tmp_path, monkeypatch):
     def train_only_once(*arguments, train=refitting.train_on_finite):
         if (tmp_path / "model").exists():
-            raise UntrainableError("too many values")
+            raise UntrainableError("refused by the test")
         return train(*arguments)
 
     monkeypatch.setattr(refitting, "train_on_finite", train_only_once)
-    assert refitting.stream_refit_connection_tree(spark, trainable_dir, str(tmp_path)).count() == 200
+    with pytest.raises(UntrainableError, match="refused by the test"):
+        refitting.stream_refit_connection_tree(spark, trainable_dir, str(tmp_path), Pace(interval="1 second"))
     assert ModelStore(spark, f"{tmp_path}/model").versions() == [0]
-    assert "keeping the current model" in caplog.text
