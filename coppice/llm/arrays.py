@@ -71,6 +71,11 @@ def split_words(texts: Texts, word_bytes: np.ndarray = NOT_SPACE) -> Words:
     return Words(starts, np.flatnonzero(inside & ~joined[1:]) + 1, np.searchsorted(starts, texts.offsets))
 
 
+def translate(data: np.ndarray, table: bytes) -> np.ndarray:
+    """Replace each byte by its entry in a table, without the wide index array that NumPy would make first."""
+    return np.frombuffer(data.tobytes().translate(table), np.uint8)
+
+
 def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 

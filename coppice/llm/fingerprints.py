@@ -1,11 +1,11 @@
 """Similarity digests of whole documents from quartile buckets, after Oliver, Cheng and Chen (2013).
 
 Byte triplets from a sliding window of five are hashed into 128 buckets, and each bucket is reduced to the quartile that
-its count falls in. An edit moves few buckets to another quartile, so similar texts have similar digests. The digests are
-this library's own, and cannot be compared with those of other tools.
+its count falls in. An edit moves few buckets to another quartile, so similar texts have similar digests. The digests
+are this library's own, and cannot be compared with those of other tools.
 
-A digest is 70 hexadecimal digits: a checksum byte, a length class, the ratios of the first and of the second quartile to
-the third (one digit each), and two bits for each bucket.
+A digest is 70 hexadecimal digits: a checksum byte, a length class, the ratios of the first and of the second quartile
+to the third (one digit each), and two bits for each bucket.
 """
 
 import hashlib
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coppice.llm.arrays import Texts, expand, owners, row_of
+from coppice.llm.arrays import Texts, expand, owners, row_of, translate
 from coppice.llm.tasks import text_function
 
 # Digests that differ by this much are unrelated, and a larger difference would say no more.
@@ -67,7 +67,8 @@ def difference(one: Column | str, other: Column | str) -> Column:
         total += F.greatest(steps, 1 + _HEADER_STEP_COST * (steps - 1))
     for first_digit in range(7, 7 + _BUCKETS // 2, 8):
         lower, middle, upper = (a.bitwiseXOR(b) for a, b in zip(*map(quartiles_exceeded, both(first_digit, 8))))
-        total += F.bit_count(lower) + F.bit_count(middle) + F.bit_count(upper) + 3 * F.bit_count(lower.bitwiseAND(upper))
+        opposite = lower.bitwiseAND(upper)
+        total += F.bit_count(lower) + F.bit_count(middle) + F.bit_count(upper) + 3 * F.bit_count(opposite)
     return F.when(F.isnotnull(one) & F.isnotnull(other), F.least(total, F.lit(MAX_DIFFERENCE)))
 
 
@@ -105,6 +106,6 @@ def bucket_counts(texts: Texts) -> np.ndarray:
         for salt, distances in enumerate(TRIPLETS):
             hashed = np.uint8(PERMUTATION[salt])
             for back in (0, *distances):
-                hashed = np.frombuffer((hashed ^ data[start - back : stop - back]).tobytes().translate(PERMUTATION), np.uint8)
+                hashed = translate(hashed ^ data[start - back : stop - back], PERMUTATION)
             counts[first : last + 1] += np.bincount(cells + hashed, minlength=size)[:size].reshape(-1, 256)
     return counts[:, :_BUCKETS] + counts[:, _BUCKETS:]

@@ -136,9 +136,9 @@ def _repeated_words(words: Column, width: int) -> Column:
     n_windows = F.size(words) - width + 1
     starts = F.sequence(F.lit(1), n_windows)
     hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width)))
-    windows = F.transform(
-        starts, lambda start: F.struct(F.concat_ws(" ", F.slice(words, start, width)).alias("text"), start.alias("start"))
-    )
+
+    def window_at(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", F.slice(words, start, width)).alias("text"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, index: Column) -> Column:
@@ -153,7 +153,7 @@ def _repeated_words(words: Column, width: int) -> Column:
     return (
         F.when(n_windows < 2, 0)
         .when(F.size(F.array_distinct(hashes)) == n_windows, 0)
-        .otherwise(_let(_let(F.sort_array(windows), repeated_starts), covered))
+        .otherwise(_let(_let(F.sort_array(F.transform(starts, window_at)), repeated_starts), covered))
     )
 
 

@@ -92,7 +92,8 @@ class JaccardJoin:
         self._n_parts = F.ceil(F.greatest(F.count("*") / part_sets, F.sum("n_shingles") / _PART_SHINGLES))
         self._profiles = stored(_profile(Blocks(docs, block_bytes), similarity))
         alike = [F.first(name).alias(name) for name in ("n_shingles", "n_shared", "prefix", "text")]
-        sets = self._profiles.where(F.isnotnull("digest")).groupBy("digest").agg(F.min("doc_id").alias("set_id"), *alike)
+        self._candidates = self._profiles.where(F.isnotnull("digest"))
+        sets = self._candidates.groupBy("digest").agg(F.min("doc_id").alias("set_id"), *alike)
         self._sets = stored(sets.withColumn("key", F.monotonically_increasing_id()))
         self._members = self._deal_into_cells()
 
@@ -118,7 +119,8 @@ class JaccardJoin:
         root = F.struct(F.col("root_id").alias("set_id"), F.col("root_key").alias("key"))
         roots = smallest_reachable(groups.select(node.alias("a"), root.alias("b")))
         sets = self._sets.select("digest", node.alias("node")).join(roots, "node", "left")
-        return self._per_document(sets.select("digest", F.coalesce("root", "node")["set_id"].alias("label")), "component_id")
+        labels = sets.select("digest", F.coalesce("root", "node")["set_id"].alias("label"))
+        return self._per_document(labels, "component_id")
 
     def links(self) -> DataFrame:
         """Every link between two different sets: their ``set_id`` and ``other_id``, ``overlap`` and ``similarity``.
@@ -144,7 +146,8 @@ class JaccardJoin:
         homes = postings.groupBy("shingle").agg(F.min("key").alias("cell"), F.count("*").alias("n_sets"))
         homes = checkpoint(homes.where(F.col("n_sets") > 1).drop("n_sets"))
         members = checkpoint(skew_safe_join(postings, homes, "shingle").drop("shingle").distinct())
-        cells = members.groupBy("cell").agg(self._n_parts.alias("n_parts"), F.min_by("key", "own_share").alias("leader"))
+        most_typical = F.min_by("key", "own_share")
+        cells = members.groupBy("cell").agg(self._n_parts.alias("n_parts"), most_typical.alias("leader"))
         split_cells = checkpoint(cells.where(F.col("n_parts") > 1))
         members = skew_safe_join(members, split_cells, "cell", "left").fillna({"n_parts": 1})
         return members.withColumn("part", F.pmod(F.xxhash64("key"), "n_parts"))
@@ -176,7 +179,7 @@ class JaccardJoin:
 
     def _per_document(self, labels: DataFrame, name: str) -> DataFrame:
         """Give each row the ``label`` of its set, or its own id if it has no partner."""
-        labelled = skew_safe_join(self._profiles.where(F.isnotnull("digest")), checkpoint(labels), "digest")
+        labelled = skew_safe_join(self._candidates, checkpoint(labels), "digest")
         alone = self._profiles.where(F.isnull("digest")).withColumn("label", F.col("doc_id"))
         return unwrap(labelled.unionByName(alone), "others", n_shingles=F.col("n_shingles"), **{name: F.col("label")})
 

@@ -1,9 +1,9 @@
 """SentencePiece segmentation as a best path in the max-plus semiring.
 
 The pieces that occur in a text are the edges of a lattice. In a unigram model an edge weighs its piece's log
-probability. A BPE model has no such weights, but its encoding is the only path on which every two neighbours, encoded on
-their own, stay these two pieces. So there an edge weighs zero after such a neighbour and minus infinity after any other,
-and the best path is exactly what the merges would give.
+probability. A BPE model has no such weights, but its encoding is the only path on which every two neighbours, encoded
+on their own, stay these two pieces. So there an edge weighs zero after such a neighbour and minus infinity after any
+other, and the best path is exactly what the merges would give.
 
 The state at a boundary between two chunks of a text is the piece that covers the last character before it. A chunk's
 transfer matrix holds the best score from each state at its start to each at its end.
@@ -88,7 +88,8 @@ class Lattice:
             last_word = len(inner[: inner.rindex(SPACE)].rstrip(SPACE))
             chunk = chunk[: start + inner.index(SPACE)] + chunk[start + last_word :]
         codes, stop = _code_points(before + chunk + after), len(before) + len(chunk)
-        entries, entry_ends = self._covering(codes, len(before)) if before else (np.array([self._unknown]), np.array([0]))
+        nothing_before = np.array([self._unknown]), np.array([0])
+        entries, entry_ends = self._covering(codes, len(before)) if before else nothing_before
         exits, exit_ends = self._covering(codes, stop)
 
         lanes = offsets_of(stop - entry_ends)
@@ -133,7 +134,7 @@ class Lattice:
         return lists(id_by_byte[places], np.searchsorted(places, texts.offsets))
 
     def _forward(self, codes: np.ndarray, offsets: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each character, the best score of its text up to there after the text's entry piece, and the last piece."""
+        """For each character, the best score from its text's entry piece up to there, and that path's last piece."""
         ending = self._edges(codes, offsets)
         best, last = np.full(len(codes), -np.inf), np.full(len(codes), self._unknown)
         lengths = np.diff(offsets)

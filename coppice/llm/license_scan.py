@@ -19,7 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.llm.arrays import LETTERS_AND_DIGITS, Texts, distinct, expand, lists, offsets_of, row_of, run_bounds, split_words
+from coppice.llm.arrays import (
+    LETTERS_AND_DIGITS,
+    Texts,
+    distinct,
+    expand,
+    lists,
+    offsets_of,
+    row_of,
+    run_bounds,
+    split_words,
+)
 from coppice.llm.license_templates import TEMPLATES, Template
 from coppice.llm.tasks import text_function, with_fields
 
@@ -117,7 +127,8 @@ class RareWordIndex:
             wording = self._wordings[slot]
             candidates = self._agreed(wording, rows[slots == slot], origins[slots == slot])
             for first in range(0, len(candidates), _VERIFIED_AT_ONCE):
-                starts, scores = self._verify(wording, numbers, offsets, *candidates[first : first + _VERIFIED_AT_ONCE].T)
+                some = candidates[first : first + _VERIFIED_AT_ONCE]
+                starts, scores = self._verify(wording, numbers, offsets, *some.T)
                 found.append((starts, scores, np.full(len(starts), slot)))
         starts, scores, slots = map(np.concatenate, zip(*found))
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.llm.anchor_dedup import remove_repeated_words
+from coppice.llm.fingerprints import fingerprint
 from coppice.llm.host_quality import judge_documents
 from coppice.llm.jaccard_join import JaccardJoin, Similarity
 from coppice.llm.license_scan import scan_licenses
@@ -50,9 +51,15 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(_texts(spark, data_dir), Similarity(shingle_words=3, threshold=0.9)).components()
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a short digest, by which it can later be recognised even after edits."""
+    return _texts(spark, data_dir).select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
 def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each document's quality counts, the failure rate of its host, and whether it is kept."""
-    judged = judge_documents(read_table(spark, data_dir, "documents").select("doc_id", "text", "source"), keep_text=False)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    judged = judge_documents(docs, keep_text=False)
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return judged.select("doc_id", *counts, "base_failed", "kept", "rule_failed", "host", "host_failure_rate")
 
@@ -79,7 +86,7 @@ def multi_length_packing(spark: SparkSession, data_dir: str, output: str | None
 
 
 def packed_pieces(docs: DataFrame, output: str | None = None) -> DataFrame:
-    """Pack word-level BPE ids, closed by id 1, into ``output``; list each piece with its checksum, sequence and step."""
+    """Pack word-level BPE ids, closed by id 1, into ``output``; give each piece with its sequence and step."""
     pieces, sequences = pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, output=output)
     placed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("window").join(sequences, "pack_id")
     in_document = "doc_id", "start", "length", "ids_crc32", "doc_tokens"

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from sentencepiece import SentencePieceProcessor
 
 from coppice.llm.arrays import Texts, lists
@@ -23,7 +24,8 @@ from coppice.llm.tokenizing import ENCODED_BYTES, WordCache
 CHUNK_CHARS = 2**14
 
 _CHUNKS = pa.list_(pa.struct({"before": pa.string(), "body": pa.string(), "after": pa.string()}))
-_TRANSFER = pa.struct({"entries": pa.list_(pa.int64()), "exits": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())})
+_OVERHANGS = pa.list_(pa.int64())
+_TRANSFER = pa.struct({"entries": _OVERHANGS, "exits": _OVERHANGS, "scores": pa.list_(pa.float64())})
 
 
 class SentencePieces:
@@ -35,10 +37,10 @@ class SentencePieces:
     def encode(self, docs: DataFrame, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
         """Add ``ids``, the pieces of the whole text. Texts of two chunks or more are shared among tasks.
 
-        The ids of a BPE model are those of the ``sentencepiece`` library, for any ``chunk_chars``. A unigram model gives
-        a segmentation of the best score. A character without a piece is spelt in bytes, or is one unknown id if the
-        model has none. A null or empty text has no ids. Every row is encoded, whatever its id, and an empty table gives
-        an empty result.
+        The ids of a BPE model are those of the ``sentencepiece`` library, for any ``chunk_chars``. A unigram model
+        gives a segmentation of the best score. A character without a piece is spelt in bytes, or is one unknown id if
+        the model has none. A null or empty text has no ids. Every row is encoded, whatever its id, and an empty table
+        gives an empty result.
         """
         codec = self._codec
         rows = docs.select(F.struct("*").alias("row"))
@@ -73,10 +75,8 @@ class SentencePieces:
             transfers = map(codec.get().lattice.transfer, before.to_pylist(), body.to_pylist(), after.to_pylist())
             return pa.array([(entries, exits, scores.ravel()) for entries, exits, scores in transfers], _TRANSFER)
 
-        split = text_function(
-            lambda texts: codec.get().split(texts, chunk_chars), "array<struct<before: string, body: string, after: string>>"
-        )
-        transfer = F.arrow_udf(matrices_of, "struct<entries: array<long>, exits: array<long>, scores: array<double>>")
+        split = text_function(lambda texts: codec.get().split(texts, chunk_chars), from_arrow_type(_CHUNKS))
+        transfer = F.arrow_udf(matrices_of, from_arrow_type(_TRANSFER))
         trace = text_function(lambda texts: codec.get().segment(texts), "array<int>", ENCODED_BYTES)
 
         chunks = giants.select("key", F.posexplode(split("text")).alias("number", "chunk")).repartition("key", "number")
@@ -89,7 +89,8 @@ class SentencePieces:
         length = F.length("chunk.body") - F.col("entry") + F.col("exit")
         own_text = F.substring(F.concat("chunk.body", "chunk.after"), F.col("entry") + 1, length)
         traced = chunks.join(overhangs, ["key", "number"]).select("key", "number", trace(own_text).alias("ids"))
-        return traced.groupBy("key").agg(F.flatten(F.sort_array(F.collect_list(F.struct("number", "ids")))["ids"]).alias("ids"))
+        in_order = F.sort_array(F.collect_list(F.struct("number", "ids")))
+        return traced.groupBy("key").agg(F.flatten(in_order["ids"]).alias("ids"))
 
 
 def _scan(chunks: pa.Table) -> pa.Table:

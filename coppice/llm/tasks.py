@@ -6,6 +6,7 @@ from typing import Generic, TypeVar
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from coppice.llm.arrays import portions, run_bounds
 from coppice.operators.joins import lookup_join
@@ -32,7 +33,7 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 
 def text_function(
-    compute: Callable[[pa.Array], pa.Array], returns: str, max_bytes: int = 2**20
+    compute: Callable[[pa.Array], pa.Array], returns: DataType | str, max_bytes: int = 2**20
 ) -> Callable[[Column | str], Column]:
     """A column function that hands ``compute`` whole texts, about ``max_bytes`` of them at a time."""
 
@@ -43,7 +44,7 @@ def text_function(
 
 
 def skew_safe_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join to a stored table with one row per key. It is broadcast only if it measures small; else hot keys are salted."""
+    """Join to a stored table with one row per key: by broadcast if it measures small, else with hot keys salted."""
     return lookup_join(rows, table, [key], how, _SMALL_TABLE_BYTES)
 
 

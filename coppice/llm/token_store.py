@@ -2,8 +2,8 @@
 
 A store is a folder with two tables. ``tokens`` has one file per range of ids (a shard) and one row per document. ORC
 keeps all ids of a stripe as one run-length encoded integer stream, and for every ``row_index_stride`` rows an index
-entry with the range of ``doc_id`` and a Bloom filter on it. ``shards`` has one row per shard, with the place at which it
-begins in the stream of all ids. It is written last, so a store without it is incomplete and cannot be read.
+entry with the range of ``doc_id`` and a Bloom filter on it. ``shards`` has one row per shard, with the place at which
+it begins in the stream of all ids. It is written last, so a store without it is incomplete and cannot be read.
 """
 
 from collections.abc import Iterator, Sequence

@@ -103,7 +103,8 @@ class ToxicityChain:
             for link in self.links.values():
                 earlier = np.column_stack([earlier, link.probabilities(presence, earlier)])
             has_text = pc.binary_length(texts).fill_null(0).to_numpy() > 0
-            return pa.StructArray.from_arrays([(earlier > threshold).any(axis=1) & has_text, *earlier.T], ["toxic", *names])
+            toxic = has_text & (earlier > threshold).any(axis=1)
+            return pa.StructArray.from_arrays([toxic, *earlier.T], ["toxic", *names])
 
         fields = "".join(f", `{name}`: double" for name in names)
         return with_fields(docs, text_function(compute, f"struct<toxic: boolean{fields}>")("text"))
@@ -145,7 +146,8 @@ def train_chain(
     table = examples.select("fold", "truth", text_function(present, "array<int>")("text").alias("found")).toArrow()
     found, offsets = flatten(table["found"])
     truth = flatten(table["truth"])[0].reshape(-1, len(categories))
-    links, held_out = fit_links(Presence(owners(offsets), found), len(features), truth, table["fold"].to_numpy(), settings)
+    presence, folds = Presence(owners(offsets), found), table["fold"].to_numpy()
+    links, held_out = fit_links(presence, len(features), truth, folds, settings)
     quality = [_precision_and_recall(*columns) for columns in zip(held_out.T, truth.T)]
     return ToxicityChain(features, dict(zip(categories, links)), dict(zip(categories, quality)))
 

@@ -42,7 +42,8 @@ def test_buckets_count_each_texts_own_triplets_and_become_quartiles(texts):
     expected = [counted_one_by_one(text) for text in texts]
     assert bucket_counts(Texts.of(pa.array(texts))).tolist() == expected
     for digest, counts in zip(digests(pa.array(texts)).to_pylist(), expected):
-        assert bucket_codes(digest) == [sum(count > quartile for quartile in sorted(counts)[31:96:32]) for count in counts]
+        quartiles = sorted(counts)[31:96:32]
+        assert bucket_codes(digest) == [sum(count > quartile for quartile in quartiles) for count in counts]
 
 
 def test_the_difference_equals_its_definition(spark):

@@ -73,5 +73,6 @@ def test_empty_tables_and_clashing_columns(spark):
     assert judge_documents(spark.createDataFrame([], SOURCED)).collect() == []
     docs = frame(spark, [(1, prose(random.Random(3), 30))] * 2, clashing=["source", "row", "signals", "kept", "a.b"])
     result = judge_documents(docs)
-    assert [(row.row, row.signals, row["a.b"], row.kept) for row in result.collect()] == [("row", "signals", "a.b", True)] * 2
+    found = [(row.row, row.signals, row["a.b"], row.kept) for row in result.collect()]
+    assert found == [("row", "signals", "a.b", True)] * 2
     assert len(set(result.columns)) == len(result.columns)

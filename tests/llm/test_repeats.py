@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import compress
 
 import numpy as np
 import pytest
@@ -39,7 +40,7 @@ def removed_units(rows, units_of, window):
 
 def assert_bytes_right(spark, rows, window, **sizes):
     expected = [
-        (doc_id, len(units), gone.sum(), (np.diff(gone * 1, prepend=0) == 1).sum(), bytes(np.array([*units], "u1")[~gone]))
+        (doc_id, len(units), gone.sum(), (np.diff(gone * 1, prepend=0) == 1).sum(), bytes(compress(units, ~gone)))
         for doc_id, units, gone in removed_units(rows, as_bytes, window)
     ]
     result = remove_repeated_bytes(frame(spark, rows), window, **sizes)
@@ -48,7 +49,7 @@ def assert_bytes_right(spark, rows, window, **sizes):
 
 def assert_words_right(spark, rows, window, **sizes):
     expected = [
-        (doc_id, len(units), gone.sum(), " ".join(word for word, goes in zip(units, gone) if not goes))
+        (doc_id, len(units), gone.sum(), " ".join(compress(units, ~gone)))
         for doc_id, units, gone in removed_units(rows, as_words, window)
     ]
     result = remove_repeated_words(frame(spark, rows), window, **sizes)
@@ -106,7 +107,8 @@ def test_repeats_are_exact_and_cover_what_went(spark, remove, units_of):
             assert source_id < doc_id
             assert units[doc_id][start : start + length] == units[source_id][source_start : source_start + length]
         assert len({start + i for start, length, *_ in row.repeats for i in range(length)}) == row.n_removed
-    assert [(repeat.source_id, repeat.length) for repeat in result[501].repeats] == [(500, len(units_of(f" {passage}")))]
+    (maximal,) = result[501].repeats
+    assert (maximal.source_id, maximal.length) == (500, len(units_of(f" {passage}")))
 
 
 def test_cuts_can_be_widened_to_whole_characters(spark):

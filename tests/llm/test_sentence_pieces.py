@@ -28,7 +28,7 @@ def unigram_model(scores):
     """A model file, written by hand, with the given pieces after the unknown one."""
 
     def piece(text, score, kind):
-        body = bytes([0x0A, len(text.encode())]) + text.encode() + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind])
+        body = bytes([0x0A, len(text.encode())]) + text.encode() + struct.pack("<BfBB", 0x15, score, 0x18, kind)
         return bytes([0x0A, len(body)]) + body
 
     return piece("<unk>", 0, 2) + b"".join(piece(text, score, 1) for text, score in scores.items())
@@ -71,7 +71,7 @@ def test_chunks_give_the_librarys_ids_wherever_they_are_cut(spark, model_file, c
 
 def test_a_unigram_models_first_piece_can_depend_on_the_last_chunk(spark, tmp_path):
     rng = random.Random(1)
-    scores = {"".join(letters): -3 * rng.random() - size for size in (1, 2, 3) for letters in product("xy", repeat=size)}
+    scores = {"".join(letters): -3 * rng.random() - n for n in (1, 2, 3) for letters in product("xy", repeat=n)}
     scores |= {"▁": -1.0, "▁a": -1.5, "a": -30.0, "aa": -1.0, "b": -1.0, "y▁x": -0.5}
     (tmp_path / "unigram.model").write_bytes(unigram_model(scores))
     library = SentencePieceProcessor(model_file=str(tmp_path / "unigram.model"))

@@ -129,7 +129,11 @@ def test_packed_pieces_give_back_the_documents_and_steps_are_balanced(spark):
     pieces, sequences = (table.collect() for table in pack_documents(docs, tokenizer_file(WORD_BPE), 1, plan))
 
     encode = library_ids(WORD_BPE)
-    tokens = [(p.doc_id, p.doc_tokens, *token) for p in pieces for token in enumerate(np.frombuffer(p.ids, "<u4"), p.start)]
+    tokens = [
+        (piece.doc_id, piece.doc_tokens, *token)
+        for piece in pieces
+        for token in enumerate(np.frombuffer(piece.ids, "<u4"), piece.start)
+    ]
     encoded = [(doc_id, [*encode(text), 1]) for doc_id, text in rows]
     assert bag(tokens) == bag((doc_id, len(ids), *token) for doc_id, ids in encoded for token in enumerate(ids))
 
@@ -146,7 +150,7 @@ def test_packed_pieces_give_back_the_documents_and_steps_are_balanced(spark):
     assert sorted(steps) == list(range(len(steps)))
     assert all(len({sequence.window for sequence in step}) == 1 for step in steps.values())
     assert sum(len(step) != plan.sequences_per_step(step[0].window) for step in steps.values()) <= len(plan.tiers)
-    loads = np.array([[sum(s.cost for s in step if s.device == device) for device in (0, 1)] for step in steps.values()])
+    loads = np.array([[sum(s.cost for s in step if s.device == n) for n in (0, 1)] for step in steps.values()])
     assert loads.max(axis=1).sum() < 1.02 * loads.mean(axis=1).sum()
 
 

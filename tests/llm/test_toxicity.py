@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from coppice.llm.toxicity import ChainSettings, Presence, categories_by_cues, fit_links, train_chain
 from coppice.sources.tables import read_table
-from tests.llm.corpus import ODD_ROWS, frame, prose
+from tests.llm.corpus import ODD_ROWS, bag, frame, prose
 
 WORDS = {"insult": ["snorf", "blargo", "quäx"], "threat": ["xrrash", "yzzlep"]}
 LABELS = "doc_id long, insult int, threat int, toxic boolean"
@@ -70,7 +70,7 @@ def test_held_out_sample_documents(spark, large_dir):
     is_held_out = F.col("doc_id") % 5 == 0
     chain = train_chain(docs, labels.where(~is_held_out), categories_by_cues("toxic"))
     truth = labels.where(is_held_out).select("doc_id", (F.col("toxic") == 1).alias("truth"))
-    outcomes = {(row.toxic, row.truth): row["count"] for row in chain.score(docs.join(truth, "doc_id")).groupBy("toxic", "truth").count().collect()}
+    outcomes = bag(chain.score(docs.join(truth, "doc_id")).select("toxic", "truth").collect())
     caught = outcomes[True, True]
-    assert caught / (caught + outcomes.get((True, False), 0)) > 0.9
-    assert caught / (caught + outcomes.get((False, True), 0)) > 0.9
+    assert caught / (caught + outcomes[True, False]) > 0.9
+    assert caught / (caught + outcomes[False, True]) > 0.9
