@@ -22,7 +22,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier chain, trained on the folder's labelled documents, calls toxic. Texts without words stay."""
+    """Drop what a classifier chain, trained on the folder's labelled documents, calls toxic. Empty texts stay."""
     scored = trained_toxicity_chain(spark, sf_dir).score(docs.select("text", F.struct("*").alias("row")))
     return scored.where(~F.col("toxic")).select("row.*")
 
@@ -47,12 +47,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of at most 2,048 tokens, and give the pieces with their ids. A null text is empty."""
+    """Pack every row into sequences of at most 2,048 tokens, as pieces with their ids. A null text is empty."""
     return packed_pieces(docs)
 
 
 def _other_columns() -> Column:
-    """The whole row as one struct, out of the way of an operator's own columns. Its text is emptied unless it is null."""
+    """The row as one struct, out of the way of an operator's own columns. Its text is emptied unless it is null."""
     return F.struct("*").withField("text", F.when(F.isnotnull("text"), "")).alias("row")
 
 
@@ -68,8 +68,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the ``documents`` table of a data folder. An empty table passes through as empty.
 
-    Each stage's result is written as Parquet under its name in ``output``, by default in the shared folder, and the next
-    stage reads it from there.
+    Each stage's result is written as Parquet under its name in ``output``, by default in the shared folder, and the
+    next stage reads it from there.
     """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
