@@ -14,7 +14,9 @@ from coppice.specs import Parallelism
 from coppice.streaming import connections, landing, refitting, sweeps, viewing
 from coppice.streaming.runner import Pace
 
-JOBS: tuple[Callable[..., DataFrame], ...] = (
+Job = Callable[..., DataFrame]
+
+JOBS: tuple[Job, ...] = (
     timing.classify_subscription_plans,
     timing.connection_scaling_sweep,
     ingest.read_viewing_csv,
@@ -118,11 +120,11 @@ _GROUPS = {"parallelism": Parallelism, "pace": Pace}
 _INPUTS = {"folder": "folder of CSV files", "data_dir": "folder that holds the input tables as <table>.parquet"}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="coppice", description=__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -137,9 +139,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
+def parse_arguments(argv: Sequence[str] | None = None, jobs: Sequence[Job] = JOBS) -> argparse.Namespace:
     """Parse and check a command line. ``settings`` holds the keyword arguments for the chosen ``job``."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     arguments = parser.parse_args(argv)
     given = vars(arguments)
     arguments.settings = {}
@@ -163,9 +165,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result.show(arguments.show, truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Job] = JOBS) -> None:
     """Run the job on the command line in a session of its own."""
-    arguments = parse_arguments(argv)
+    arguments = parse_arguments(argv, jobs)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("coppice").setLevel(logging.INFO)
     session = SparkSession.builder.appName(f"coppice {arguments.job.__name__}").config("spark.scheduler.mode", "FAIR")

@@ -46,7 +46,8 @@ def assemble_for_mllib(rows: DataFrame, spec: FeatureSpec, encoder: Encoder, dec
         mark = {"ml_attr": {"type": "nominal", "num_vals": n_indices}}
         return F.col(f"{name}_idx").cast("double").alias(f"{name}_idx", metadata=mark)
 
-    return assembler(spec).transform(encoder.encode(rows).select(*spec.numeric_features, *map(nominal_index, spec.indexed)))
+    indexed = encoder.encode(rows).select(*spec.numeric_features, *map(nominal_index, spec.indexed))
+    return assembler(spec).transform(indexed)
 
 
 def assembler(spec: FeatureSpec) -> VectorAssembler:

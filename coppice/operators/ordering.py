@@ -21,14 +21,17 @@ def running_totals(
     order: Sequence[Column | str],
     weights: Sequence[str],
     minima: Sequence[str] = (),
+    many_groups: bool = False,
 ) -> DataFrame:
     """Add sums of the ``weights`` columns within each group of ``keys``; null keys form groups too.
 
     ``<weight>_so_far`` is the sum up to and including the row in the given ``order``, and ``<weight>_total`` the sum
     over the group. ``<name>_min`` is the group's smallest value of each column in ``minima``. The order must not tie
     within a group, which it never does once equal values have been counted together.
+
+    Say ``many_groups`` if most groups are small. Only those at the edge of a range then meet their other blocks.
     """
-    return totals_over_ranges(*cut_into_ranges(rows, [*keys, *order]), keys, order, weights, minima)
+    return totals_over_ranges(*cut_into_ranges(rows, [*keys, *order]), keys, order, weights, minima, many_groups)
 
 
 def cut_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
@@ -45,6 +48,7 @@ def totals_over_ranges(
     order: Sequence[Column | str],
     weights: Sequence[str],
     minima: Sequence[str] = (),
+    many_groups: bool = False,
 ) -> DataFrame:
     """:func:`running_totals` for rows that are already cut into ranges, so that several totals can share one cut.
 
@@ -55,7 +59,8 @@ def totals_over_ranges(
     earlier_blocks = group.rowsBetween(Window.unboundedPreceding, -1)
     all_blocks = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     opening_rows = (
-        ranged.groupBy(RANGE, *keys)
+        (_at_range_edges(ranged, keys) if many_groups else ranged)
+        .groupBy(RANGE, *keys)
         .agg(*(F.sum(name).alias(name) for name in weights), *(F.min(name).alias(name) for name in minima))
         .select(
             RANGE,
@@ -67,19 +72,31 @@ def totals_over_ranges(
         )
     )
 
-    block = Window.partitionBy(RANGE, *keys).orderBy(F.desc("_opens"), *order).rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy(RANGE, *keys).orderBy(F.desc("_opens"), *order)
+    block = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     so_far = {f"{name}_so_far": F.sum(name).over(block) for name in weights}
-    carried = [f"{name}_total" for name in weights] + [f"{name}_min" for name in minima]
+    figures = {f"{name}_total": F.sum(name) for name in weights} | {f"{name}_min": F.min(name) for name in minima}
+    carried = {name: F.first(name).over(block) for name in figures}
+    if many_groups:
+        whole_block = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        carried = {name: F.coalesce(carried[name], figure.over(whole_block)) for name, figure in figures.items()}
     n_tasks = max(n_ranges, ranged.sparkSession.sparkContext.defaultParallelism)
     return (
         ranged.unionByName(opening_rows, allowMissingColumns=True)
         .repartitionById(n_tasks, RANGE)  # hashing would pile several ranges on some tasks
-        .withColumns(so_far | {name: F.first(name).over(block) for name in carried})
+        .withColumns(so_far | carried)
         .where(F.isnull("_opens"))
         .drop("_opens")
     )
 
 
+def _at_range_edges(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of each range's first and last group, the only ones that can go on in another range."""
+    group = F.struct(*keys)
+    edges = ranged.groupBy(RANGE).agg(F.explode(F.array(F.min(group), F.max(group))).alias("_group")).drop(RANGE)
+    return ranged.join(F.broadcast(edges), group == F.col("_group"), "left_semi")  # two rows per range
+
+
 def number_rows(
     rows: DataFrame,
     keys: Sequence[str],
@@ -88,9 +105,10 @@ def number_rows(
     start: int = 0,
     weights: Sequence[str] = (),
     minima: Sequence[str] = (),
+    many_groups: bool = False,
 ) -> DataFrame:
     """Number each group's rows from ``start`` in a column ``name``. The rest is as in :func:`running_totals`."""
-    counted = running_totals(rows.withColumn("_one", F.lit(1)), keys, order, ["_one", *weights], minima)
+    counted = running_totals(rows.withColumn("_one", F.lit(1)), keys, order, ["_one", *weights], minima, many_groups)
     number = (F.col("_one_so_far") + (start - 1)).cast("int")
     return counted.withColumn(name, number).drop(RANGE, "_one", "_one_so_far", "_one_total")
 

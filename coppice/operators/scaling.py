@@ -86,12 +86,13 @@ def relative_to_first(runs: DataFrame, series: Sequence[str], order: Sequence[st
     factor is null where either of its two figures is unusable.
     """
     marked = runs.withColumn("_run", F.struct(*order, _size_and_time().alias("figures")))
-    numbered = number_rows(marked, series, order, "run", start=1, minima=["_run"])
+    numbered = number_rows(marked, series, order, "run", start=1, minima=["_run"], many_groups=True)
     return _with_factors(numbered, F.col("_run_min.figures")).drop("_run", "_run_min")
 
 
 def _size_and_time() -> Column:
-    return F.struct(nominal_gb(F.col("multiplier")).alias("size"), usable_seconds(F.col("fit_seconds")).alias("seconds"))
+    size, seconds = nominal_gb(F.col("multiplier")), usable_seconds(F.col("fit_seconds"))
+    return F.struct(size.alias("size"), seconds.alias("seconds"))
 
 
 def _with_factors(runs: DataFrame, first: Column) -> DataFrame:

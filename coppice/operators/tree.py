@@ -98,7 +98,9 @@ class Tree:
     @property
     def wide_categories(self) -> list[str]:
         """The categories whose values are in ``wide_values``."""
-        return [] if self.vocabularies is None else [name for name in self.spec.categories if name not in self.vocabularies]
+        if self.vocabularies is None:
+            return []
+        return [name for name in self.spec.categories if name not in self.vocabularies]
 
     @property
     def splits(self) -> dict[int, Split]:

@@ -66,7 +66,8 @@ def index_of(value: Column, values: Sequence[str]) -> Column:
 class Encoder:
     """Replaces the values of ``columns`` by their numbers in a vocabulary. The rows it encodes never change it.
 
-    A column with few values is ``listed`` and looked up in the plan itself. The others stay in a ``table``, which is joined.
+    A column with few values is ``listed`` and looked up in the plan itself. The others stay in a ``table``, which is
+    joined.
     """
 
     def __init__(

@@ -62,7 +62,8 @@ def fill_lots(dealt: DataFrame, lots: int, copies: int) -> DataFrame:
     if copies > lots * _COPIES_PER_ARRAY:
         dealt = dealt.withColumn("_owed", F.explode(F.sequence(portion, F.lit(1), F.lit(-_COPIES_PER_ARRAY))))
         portion = F.least("_owed", F.lit(_COPIES_PER_ARRAY))
-    return dealt.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), portion.cast("int")))).drop("_lot", "_owed", "_copy")
+    copied = dealt.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), portion.cast("int"))))
+    return copied.drop("_lot", "_owed", "_copy")
 
 
 def any_rows(rows: DataFrame, n_rows: int, wanted: int) -> DataFrame:

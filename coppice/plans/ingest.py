@@ -14,7 +14,7 @@ logger = logging.getLogger(__name__)
 
 
 def read_and_report(spark: SparkSession, folder: str, layout: CsvLayout, output: str | None) -> CsvInput:
-    """Read a CSV folder, store every file's verdict in the table ``output/files``, and log where the rejects are listed."""
+    """Read a CSV folder, store every file's verdict in ``output/files``, and log where rejects are listed."""
     found, report = read_csv(spark, folder, layout), f"{output_folder(spark, output)}/files"
     StoredTable(spark, report).replace(found.files)
     if found.n_rejected:

@@ -112,9 +112,9 @@ def backtest_plan_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_unseen_routing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hand the plan model over as an MLlib pipeline, and show how many predictions hang on values that it never saw.
 
-    The pipeline is saved in the new folder ``output/pipeline``, where ``PipelineModel.load`` finds it. It is loaded again
-    and must predict every new session as the listed tree does. Unseen values go right at every split; ``n_changed``
-    counts the sessions that going left there would have given another plan.
+    The pipeline is saved in the new folder ``output/pipeline``, where ``PipelineModel.load`` finds it. It is loaded
+    again and must predict every new session as the listed tree does. Unseen values go right at every split;
+    ``n_changed`` counts the sessions that going left there would have given another plan.
     """
     with training_rows(read_table(spark, data_dir, "viewing_history"), VIEWING) as rows:
         fit = fit_tree(rows, VIEWING, replace(PLAN_TREE, stock_routing=True))

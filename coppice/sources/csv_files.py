@@ -67,13 +67,15 @@ def read_csv(
     # Spark drops each file's header line. Its warning that the header does not match these field names is expected.
     records = _reader(spark).csv(paths, schema=schema, header=layout.has_header, **options).select(_path(), *fields)
     if found.n_rejected:
-        records = records.where(~F.col("path").isin([file.path for file in files.where(~is_accepted).take(_PRUNED_FILES)]))
+        pruned = files.where(~is_accepted).select("path").take(_PRUNED_FILES)
+        records = records.where(~F.col("path").isin([file.path for file in pruned]))
     if found.has_invisible_lines:
         records = records.unionByName(_invisible_records(read_lines(spark, paths)), allowMissingColumns=True)
 
     accepted = files.where(is_accepted)
     if layout.has_header:
-        bound = lookup_join(records, accepted.where("NOT has_late_header").select("path", "positions", *per_file), ["path"])
+        usual = accepted.where("NOT has_late_header").select("path", "positions", *per_file)
+        bound = lookup_join(records, usual, ["path"])
         if found.has_late_headers:
             late = accepted.where("has_late_header").select("path", "first_line", "positions", *per_file)
             lines = _lines_after_header(_reader(spark).text(paths).select(_path(), F.col("value").alias("line")), late)

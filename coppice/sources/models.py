@@ -48,7 +48,8 @@ class ModelStore:
         tree = Tree.from_json(saved.model)
         if not tree.wide_categories:
             return tree
-        return replace(tree, wide_values=self._spark.read.parquet(literal_path(f"{self._folder}/{saved.values_folder}")))
+        values = self._spark.read.parquet(literal_path(f"{self._folder}/{saved.values_folder}"))
+        return replace(tree, wide_values=values)
 
     def trained_on(self) -> str | None:
         """What was noted about the training rows of the latest version."""

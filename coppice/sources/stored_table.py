@@ -52,7 +52,12 @@ class StoredTable:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str] = (), max_changes: int = 16, sole_writer: bool = False
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str] = (),
+        max_changes: int = 16,
+        sole_writer: bool = False,
     ) -> None:
         self._spark = spark
         self._folder = folder.rstrip("/")
@@ -121,7 +126,8 @@ class StoredTable:
             parts = [part for part in self._live_parts() if (part.kind, part.tier) == ("append", tier)]
             if len(parts) < max(self._max_changes, 2):
                 return
-            self._write(self._scan(*parts).hint("rebalance"), parts[-1].version, f"merged{tier + 1}from{parts[0].first}")
+            kind = f"merged{tier + 1}from{parts[0].first}"
+            self._write(self._scan(*parts).hint("rebalance"), parts[-1].version, kind)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         path = f"{self._folder}/{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"

@@ -73,8 +73,8 @@ class TreeSettings:
     A category with ``k`` values needs ``k + 1`` bins, because one is kept for values never seen in training. With
     ``widen_bins``, ``max_bins`` is raised as far as the widest category needs; without it such a category is an error.
 
-    Unseen values join the side of a split that has more values. With ``stock_routing`` they go where a pipeline of stock
-    MLlib stages sends them, which lets such a pipeline stand in for the tree.
+    Unseen values join the side of a split that has more values. With ``stock_routing`` they go where a pipeline of
+    stock MLlib stages sends them, which lets such a pipeline stand in for the tree.
     """
 
     max_depth: int = 5

@@ -2,8 +2,9 @@
 
 The scorer and the trainer run side by side and meet only in stored tables. The scorer, a streaming query, classifies
 each new message with the latest published model and appends it to ``output/messages``. The trainer publishes a new
-version in ``output/model`` when that table has grown, and then rests. The scorer never waits for it, and switches at its
-next batch. With ``spark.scheduler.mode=FAIR``, which the command line sets, it also need not queue behind a fit for cores.
+version in ``output/model`` when that table has grown, and then rests. The scorer never waits for it, and switches at
+its next batch. With ``spark.scheduler.mode=FAIR``, which the command line sets, it also need not queue behind a fit for
+cores.
 """
 
 from collections.abc import Iterator
@@ -69,7 +70,9 @@ class RefittingScorer:
         return start(messages.writeStream.foreachBatch(self._score), self._output, pace)
 
     @contextmanager
-    def running(self, deliveries: DataFrame, pace: Pace, refit_seconds: float = REFIT_SECONDS) -> Iterator[StreamingQuery]:
+    def running(
+        self, deliveries: DataFrame, pace: Pace, refit_seconds: float = REFIT_SECONDS
+    ) -> Iterator[StreamingQuery]:
         """Run the scorer and the trainer for the length of a ``with`` block, and end with a model of all messages.
 
         A refit that fails stops the scorer too and is raised, so that a model cannot go stale unnoticed.

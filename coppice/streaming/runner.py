@@ -39,8 +39,9 @@ class Pace:
     Without an ``interval`` it stops once it has caught up. With one, such as ``"1 minute"``, it looks for new files
     that often until it is stopped.
 
-    A stream's first start fixes for good over how many partitions its state is spread: ``state_partitions``, or else the
-    session's shuffle partitions. Size it for the ids that will ever arrive, not for the cores present at that moment.
+    A stream's first start fixes for good over how many partitions its state is spread: ``state_partitions``, or else
+    the session's shuffle partitions. Size it for the ids that will ever arrive, not for the cores present at that
+    moment.
     """
 
     files_per_batch: int = 1000
@@ -119,7 +120,7 @@ def keep_current(
 
 
 def _stream_session(spark: SparkSession, pace: Pace) -> SparkSession:
-    """A session with the caller's settings and those for state that it lacks, so that the caller's own never changes."""
+    """A session with the caller's settings and those for state that it lacks. The caller's own never changes."""
     session, settings = spark.newSession(), _STATE_DEFAULTS | spark.conf.getAll
     if pace.state_partitions:
         settings[_PARTITIONS] = str(pace.state_partitions)

@@ -52,8 +52,9 @@ CONTROL_CHARACTERS = ["\x00", "\x01", "\x1b", "\x7f"]
 
 
 def test_every_short_text_is_a_flag_exactly_if_it_is_one_of_the_ten_spellings(spark):
-    spellings = dict.fromkeys(["true", "t", "yes", "y", "1"], True) | dict.fromkeys(["false", "f", "no", "n", "0"], False)
-    pieces = ["", " ", "\t", "\x0c", "\x1f", "\x85", "\xa0", "T", "rue", "Y", "es", "1", "0", "n", "O", *CONTROL_CHARACTERS]
+    spellings = dict.fromkeys("true t yes y 1".split(), True) | dict.fromkeys("false f no n 0".split(), False)
+    pieces = ["", " ", "\t", "\x0c", "\x1f", "\x85", "\xa0", "T", "rue", "Y", "es", "1", "0", "n", "O"]
+    pieces += CONTROL_CHARACTERS
     texts = {"".join(chosen) for chosen in itertools.product(pieces, repeat=3)}
     parsed = report_table(spark, zip(texts), "text string").withColumn("flag", parsing.parse_flag(F.col("text")))
     assert dict(parsed.collect()) == {text: spellings.get(text.strip(" \t\x0c").lower()) for text in texts}

@@ -82,7 +82,8 @@ def test_a_tree_over_very_many_classes_lists_only_those_that_it_predicts(spark):
     rows = [(0.0, 0.0, "k", f"rare {number}") for number in range(21_000)] + [(1.0, 0.0, "k", "usual")] * 3000
     tree = grow_exact_tree(table(spark, rows), SPEC)
     assert tree.classes == ["rare 0", "usual", None]
+    root_gini = 1 - (21_000 + 3000**2) / 24_000**2
     assert_same_rows(
         [(node.n_rows, node.gini, tree.class_of(node)) for node in tree.nodes.values()],
-        [(24_000, 1 - (21_000 + 3000**2) / 24_000**2, "usual"), (21_000, 1 - 1 / 21_000, "rare 0"), (3000, 0.0, "usual")],
+        [(24_000, root_gini, "usual"), (21_000, 1 - 1 / 21_000, "rare 0"), (3000, 0.0, "usual")],
     )

@@ -45,7 +45,8 @@ def test_each_month_is_scored_by_what_was_known_before_it(spark, tmp_path):
         *sessions(50, "tv", "Undated"),
     ]
     report = trees.backtest_plan_retraining(spark, write_sparse_tables(tmp_path / "all", viewing_history=history))
-    assert_same_rows(report.collect(), [(date(2025, 1, 1), 4, 4, 1.0, 0.25, 0.25), (date(2025, 4, 1), 8, 5, 0.625, 0.8, 0.2)])
+    wanted = [(date(2025, 1, 1), 4, 4, 1.0, 0.25, 0.25), (date(2025, 4, 1), 8, 5, 0.625, 0.8, 0.2)]
+    assert_same_rows(report.collect(), wanted)
     one_month = write_sparse_tables(tmp_path / "one", viewing_history=history[:4])
     assert trees.backtest_plan_retraining(spark, one_month).collect() == []
 
@@ -55,7 +56,8 @@ def test_the_audit_and_the_saved_pipeline_equal_a_walk_through_the_listed_tree(s
     data_dir = request.getfixturevalue(tables)
     listed = trees.audit_unseen_routing(spark, data_dir, str(tmp_path)).collect()
     nodes = {node.node_id: node.asDict() | {"predicted": node.predicted_plan} for node in listed}
-    history, feed = clean_rows(data_dir, "viewing_history", VIEWING), clean_rows(data_dir, "viewing_feed", VIEWING, "delivery_id")
+    history = clean_rows(data_dir, "viewing_history", VIEWING)
+    feed = clean_rows(data_dir, "viewing_feed", VIEWING, "delivery_id")
     for row in history + feed:
         row["path"] = brute_force.path(nodes, row)
 
@@ -65,7 +67,8 @@ def test_the_audit_and_the_saved_pipeline_equal_a_walk_through_the_listed_tree(s
         if node.left_values is not None:
             known = {row[node.feature] for row in history}
             unseen = [row for row in fed if row[node.feature] not in known]
-            turned = nodes | {node.node_id: nodes[node.node_id] | {"left_values": {row[node.feature] for row in unseen}}}
+            sent_left = nodes[node.node_id] | {"left_values": {row[node.feature] for row in unseen}}
+            turned = nodes | {node.node_id: sent_left}
             changed = [row for row in unseen if brute_force.predict(turned, row) != brute_force.predict(nodes, row)]
             impurity = {
                 value: gini(Counter(row[VIEWING.label] for row in trained if row[node.feature] == value))
@@ -73,7 +76,8 @@ def test_the_audit_and_the_saved_pipeline_equal_a_walk_through_the_listed_tree(s
             }
             left = [impurity.pop(value) for value in node.left_values]
             assert len(known) <= 4 or max(left) <= min(impurity.values()) + 1e-12
-        assert (node.n_rows, node.feed_rows, node.n_unseen, node.n_changed) == tuple(map(len, (trained, fed, unseen, changed)))
+        assert (node.n_rows, node.feed_rows) == (len(trained), len(fed))
+        assert (node.n_unseen, node.n_changed) == (len(unseen), len(changed))
     assert sum(node.n_changed for node in listed) > 0
 
     cleaned = clean(read_table(spark, data_dir, "viewing_feed"), VIEWING, keep=["delivery_id"]).drop(VIEWING.label)

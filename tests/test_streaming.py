@@ -211,7 +211,8 @@ def test_the_running_trainer_takes_in_a_burst_of_junk_while_batches_are_stored(s
         while scorer.models.versions() == [0]:
             assert not query.awaitTermination(1)
         deliver([-2])
-    assert dict(scorer.verdicts().where("message_id < 0").select("message_id", "model_version").collect()) == {-1: 0, -2: 1}
+    later = scorer.verdicts().where("message_id < 0").select("message_id", "model_version")
+    assert dict(later.collect()) == {-1: 0, -2: 1}
     assert scorer.models.versions() == [0, 1, 3] and scorer.models.load(1).max_bins > 21_000
 
 

@@ -207,7 +207,8 @@ def test_a_wide_vocabulary_stays_a_table_through_fitting_saving_and_scoring(spar
 
 
 def test_any_number_of_classes_can_be_fitted(spark):
-    tree = fit_tree(table(spark, [("a", 0.0, str(number)) for number in range(21_000)] + [("b", 0.0, "x")] * 900), SPEC).tree
+    rows = [("a", 0.0, str(number)) for number in range(21_000)] + [("b", 0.0, "x")] * 900
+    tree = fit_tree(table(spark, rows), SPEC).tree
     assert (len(tree.classes), tree.train_accuracy) == (21_002, 901 / 21_900)
 
 

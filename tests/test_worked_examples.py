@@ -110,7 +110,8 @@ EXAMPLES = [
     (
         quality.active_flag_spellings,
         "true",
-        [(" Y ", True, 1.0, 2), ("no", False, 0.0, 2), *((text, None, 0.0, 1) for text in ("1.0", None, "yes\x7f", ""))],
+        [(" Y ", True, 1.0, 2), ("no", False, 0.0, 2)]
+        + [(text, None, 0.0, 1) for text in ("1.0", None, "yes\x7f", "")],
     ),
     (
         quality.zero_fill_effect,
