@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,10 @@ from coppice.llm.tasks import quoted
 
 BLOCK_BYTES = 3 * 2**20
 
+# A task takes its blocks one at a time, so these only trade the length of a task against the number of shuffle files.
+_BLOCKS_PER_TASK = 6
+_MAX_TASKS = 100_000
+
 # The place of an occurrence that is counted, but cannot be its key's home.
 NOWHERE = 2**16 - 1
 
@@ -47,8 +51,8 @@ class Tally(NamedTuple):
 class Blocks:
     """Documents dealt into blocks by a hash of id and text, so that neither sources nor copies can skew them.
 
-    A task sees a block as a table of ``doc_id``, ``text`` and a struct ``others`` of the columns beside the text, always
-    in the same order. All passes of one query read the same shuffle.
+    A task sees a block as a table of ``doc_id``, ``text`` and a struct ``others`` of the columns beside the text,
+    always in the same order. All passes of one query read the same shuffle.
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
@@ -58,7 +62,9 @@ class Blocks:
             F.struct(*(quoted(name) for name in docs.columns if name.lower() != "text")).alias("others"),
         )
         size = rows.agg(F.sum(F.zeroifnull(F.octet_length("text")).cast("long") + ROW_BYTES)).first()[0] or 0
-        self.count = max(-(-size // block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        self.count = max(-(-size // block_bytes), cores)
+        self._n_tasks = max(min(self.count // _BLOCKS_PER_TASK, _MAX_TASKS), cores)
         self.others_type = rows.schema["others"].dataType
         self._rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)))
 
@@ -70,7 +76,7 @@ class Blocks:
         def run(key: tuple, documents: pa.Table, own_notes: pa.Table) -> pa.Table:
             return task(key[0].as_py(), _in_order(documents), own_notes)
 
-        return self._rows.groupBy("block").cogroup(notes.groupBy("block")).applyInArrow(run, schema)
+        return self._grouped(self._rows, "block").cogroup(self._grouped(notes, "block")).applyInArrow(run, schema)
 
     def tally(
         self,
@@ -94,8 +100,12 @@ class Blocks:
             buckets, keys, counts, homes = _unpack(answers, "bucket", _ANSWER)
             return task(block, documents, Tally(n_buckets, buckets << 32 | keys, counts, homes))
 
-        questions = self._rows.groupBy("block").applyInArrow(ask, _schema(_QUESTION))
-        return self.combine(questions.groupBy("bucket").applyInArrow(_answers, _schema(_ANSWER)), hear, schema)
+        questions = self._grouped(self._rows, "block").applyInArrow(ask, _schema(_QUESTION))
+        return self.combine(self._grouped(questions, "bucket").applyInArrow(_answers, _schema(_ANSWER)), hear, schema)
+
+    def _grouped(self, rows: DataFrame, number: str) -> GroupedData:
+        """Blocks and buckets go round the tasks in turn. Hashing their numbers would give some tasks twice the load."""
+        return rows.withColumn(number, F.col(number).cast("int")).repartitionById(self._n_tasks, number).groupBy(number)
 
 
 def _in_order(documents: pa.Table) -> pa.Table:

@@ -2,8 +2,8 @@
 
 The suffixes of the corpus are sharded by the minimizer of their first ``min_length`` bytes, so all that share so long a
 prefix meet in one shard (see :mod:`coppice.llm.repeats`). Each shard sorts its suffixes and derives their common
-prefixes from the transform, shortest first, by the interval expansion of Beller, Gog, Ohlebusch and Schnattinger (2013).
-The expansion stops at ``min_length``: neighbours that it has not told apart by then begin with the same string.
+prefixes from the transform, shortest first, by the interval expansion of Beller, Gog, Ohlebusch and Schnattinger
+(2013). The expansion stops at ``min_length``: neighbours that it has not told apart by then begin with the same string.
 """
 
 from dataclasses import dataclass
@@ -73,7 +73,8 @@ class SuffixMatcher:
         inside = expand(np.searchsorted(bounds, firsts), np.searchsorted(bounds, limits))
         # Only periodic text has runs longer than a window. Counting their parts lets it be salted by its true size.
         run, starts, stops = split_ranges(bounds[inside], bounds[inside + 1], self.window)
-        return Anchors(np.concatenate(hashes)[inside[run]], starts // _PLACE_BYTES % NOWHERE, starts, stops)
+        # Minima crowd at the low end of the hash range, and would all select the first buckets unless mixed again.
+        return Anchors(mix(np.concatenate(hashes)[inside[run]]), starts // _PLACE_BYTES % NOWHERE, starts, stops)
 
     def first_occurrences(self, units: Units) -> np.ndarray:
         """Equal passages are indexed once, and share the intervals of their suffixes."""
