@@ -243,8 +243,8 @@ def _fit_link(
 ) -> Link:
     """Elastic-net logistic regression on the rows marked as ``training``, by coordinate descent with bounded steps.
 
-    A word's value is its log count ratio between the classes (Wang and Manning, 2012), so the penalties spare a rare
-    word that only toxic documents use. Weights cannot be negative, so no amount of harmless text hides an insult.
+    Every input is scaled by its log count ratio between the classes (Wang and Manning, 2012), so the penalties spare a
+    rare word that only toxic documents use. No word has a negative weight, so harmless text never hides an insult.
     """
     positive, negative = positive & training, ~positive & training
     if not positive.any():
@@ -255,13 +255,17 @@ def _fit_link(
 
     rate, support, against = positive.sum() / (training.sum() + 1), per_feature(positive), per_feature(negative)
     intercept = np.log(rate / (1 - rate))
-    ratios = np.log((support + rate) / (against + 1 - rate)) - intercept
+
+    def log_ratios(in_positive: np.ndarray, in_negative: np.ndarray) -> np.ndarray:
+        return np.log((in_positive + rate) / (in_negative + 1 - rate)) - np.log(rate / (1 - rate))
+
+    ratios, earlier_ratios = log_ratios(support, against), log_ratios(positive @ earlier, negative @ earlier)
     leanings = np.where(support >= _MIN_SUPPORT, _deviations(support, support + against, rate), 0)
     offered = np.argsort(-leanings, kind="stable")[: np.count_nonzero(leanings >= _MIN_DEVIATIONS)]
 
     everyone = np.flatnonzero(training)
     columns = [(holders[feature][training[holders[feature]]], ratios[feature]) for feature in offered]
-    columns += [(everyone, probabilities[everyone]) for probabilities in earlier.T]
+    columns += [(everyone, probabilities[everyone]) for probabilities in (earlier * earlier_ratios).T]
     weights, margins = np.zeros(len(columns)), np.full(len(training), intercept)
 
     def newton_step(rows: np.ndarray, values: np.ndarray | float, pull: float) -> float:
@@ -283,7 +287,7 @@ def _fit_link(
         margins += step
     word_weights = np.zeros(len(holders))
     word_weights[offered] = weights[: len(offered)] * ratios[offered]
-    return Link(float(intercept), word_weights, weights[len(offered) :])
+    return Link(float(intercept), word_weights, weights[len(offered) :] * earlier_ratios)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
