@@ -12,6 +12,8 @@ from coppice.workspace import output_folder
 
 logger = logging.getLogger(__name__)
 
+_LOGGED_EXAMPLES = 20
+
 
 def read_and_report(spark: SparkSession, folder: str, layout: CsvLayout, output: str | None) -> CsvInput:
     """Read a CSV folder, store every file's verdict in ``output/files``, and log where rejects are listed."""
@@ -19,6 +21,8 @@ def read_and_report(spark: SparkSession, folder: str, layout: CsvLayout, output:
     StoredTable(spark, report).replace(found.files)
     if found.n_rejected:
         logger.warning("rejected %d file(s); each is listed with its problem in %s", found.n_rejected, report)
+        for file in found.files.where("problem IS NOT NULL").orderBy("path").take(_LOGGED_EXAMPLES):
+            logger.warning("among them %s: %s", file.path, file.problem)
     return found
 
 

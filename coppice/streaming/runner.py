@@ -5,10 +5,12 @@ it carries on where it stopped.
 """
 
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -125,5 +127,6 @@ def _stream_session(spark: SparkSession, pace: Pace) -> SparkSession:
     if pace.state_partitions:
         settings[_PARTITIONS] = str(pace.state_partitions)
     for name, value in settings.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        with suppress(AnalysisException):  # raised for settings of the whole application, which all sessions share
+            session.conf.set(name, value)
     return session

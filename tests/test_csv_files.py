@@ -44,11 +44,12 @@ def test_exports_are_bound_by_their_own_header(spark, tmp_path, caplog):
         "file-10.csv": "only blank lines",
     }
     assert f"rejected 6 file(s); each is listed with its problem in {tmp_path}/out/files" in caplog.text
+    assert all(f"{name}: {problem}" in caplog.text for name, problem in found.items())
 
 
 def test_every_rejected_file_is_reported_even_without_an_output_folder(spark, tmp_path, caplog):
     assert ingest.read_viewing_csv(spark, write_csv_files(tmp_path, [["junk"]] * 25)).count() == 0
-    assert len(problems(StoredTable(spark, caplog.records[-1].args[1]).read())) == 25
+    assert len(problems(StoredTable(spark, caplog.records[0].args[1]).read())) == 25
 
 
 @pytest.mark.parametrize("has_header", [True, False])

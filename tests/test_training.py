@@ -196,7 +196,8 @@ def test_unusable_rows_are_refused_with_the_cause(spark, rows, cause):
 
 def test_a_wide_vocabulary_stays_a_table_through_fitting_saving_and_scoring(spark, tmp_path):
     models = ModelStore(spark, str(tmp_path))
-    models.publish(fit_tree(table(spark, with_values(300)), SPEC, TreeSettings(widen_bins=True)).tree)
+    rows = [(f"v{number}", 0.0, "b" if str(number) < "8" else "a") for number in range(300)] * 2
+    models.publish(fit_tree(table(spark, rows), SPEC, TreeSettings(widen_bins=True)).tree)
     tree = models.load()
     assert (tree.vocabularies, tree.wide_values.count(), tree.train_accuracy) == ({}, 300, 1.0)
     later = table(spark, [("v7", 0.0, "b"), ("v8", 0.0, "b"), ("new", 0.0, "c")])
