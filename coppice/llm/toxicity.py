@@ -48,16 +48,24 @@ _STEM_BYTES = (4, 6)
 _MIN_SUPPORT = 3
 _MIN_DEVIATIONS = 4.0
 
+# Features are ranked as if each also occurred in this many average documents, which holds the very rare ones back.
+_PRIOR_DOCUMENTS = 20
+
 _SWEEPS = 30
 _LONGEST_STEP = 0.5
 
 
 @dataclass(frozen=True)
 class ChainSettings:
-    """``max_examples`` bounds the labelled rows that are trained on, and ``max_features`` the words that are kept."""
+    """How a chain is trained, and how large the sample may be that is collected for it.
+
+    ``max_examples`` bounds its labelled rows, ``max_features`` its words and stems, and ``max_occurrences`` how often
+    those occur in these rows in all.
+    """
 
     max_examples: int = 40_000
     max_features: int = 8192
+    max_occurrences: int = 2_000_000
     folds: int = 3
     l1_penalty: float = 0.1
     l2_penalty: float = 3.0
@@ -137,7 +145,7 @@ def train_chain(
     if not categories or settings.folds < 2:
         raise ValueError("a chain needs at least one category and two folds")
     examples = _draw_examples(docs, labels, list(categories.values()), settings)
-    features = _telling_features(examples, len(categories), settings.max_features)
+    features = _telling_features(examples, len(categories), settings)
 
     def present(texts: pa.Array) -> pa.Array:
         documents, found = _presence(texts, features)
@@ -182,8 +190,8 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, targets: list[Column], se
     return stored(labelled.select("text", truth.alias("truth"), fold.alias("fold")))
 
 
-def _telling_features(examples: DataFrame, n_categories: int, max_features: int) -> np.ndarray:
-    """The features that lean most toward some category.
+def _telling_features(examples: DataFrame, n_categories: int, settings: ChainSettings) -> np.ndarray:
+    """The features that raise the chance of some category most, as many as the settings allow.
 
     The bar is half of what a fit asks of its own training rows, so that held-out labels do not decide what it gets.
     """
@@ -195,21 +203,23 @@ def _telling_features(examples: DataFrame, n_categories: int, max_features: int)
 
     counts = [F.zeroifnull(F.sum(F.col("truth")[k])).alias(f"positive_{k}") for k in range(n_categories)]
     n_examples, *n_positive = examples.agg(F.count("*"), *counts).first()
-    leanings = [F.lit(0.0)]
+    gains, total = [F.lit(0.0)], F.col("total")
     for k, rate in enumerate(count / max(n_examples, 1) for count in n_positive):
         if 0 < rate < 1:
             positive = F.col(f"positive_{k}")
-            leanings.append(F.when(positive >= _MIN_SUPPORT, _deviations(positive, F.col("total"), rate)))
+            leans = (positive >= _MIN_SUPPORT) & (_deviations(positive, total, rate) >= _MIN_DEVIATIONS / 2)
+            gains.append(F.when(leans, (positive - rate * total) / (total + _PRIOR_DOCUMENTS)))
     best = (
         examples.select("truth", F.explode(text_function(features_of, "array<long>")("text")).alias("feature"))
         .groupBy("feature")
         .agg(F.count("*").alias("total"), *counts)
-        .select("feature", F.array_max(F.array(*leanings)).alias("leaning"))
-        .where(F.col("leaning") >= _MIN_DEVIATIONS / 2)
-        .orderBy(F.desc("leaning"), "feature")
-        .limit(max_features)
+        .select("feature", total, F.array_max(F.array(*gains)).alias("gain"))
+        .where(F.col("gain") > 0)
+        .orderBy(F.desc("gain"), "feature")
+        .take(settings.max_features)
     )
-    return np.array([row.feature for row in best.collect()], np.int64)
+    fits = np.cumsum([row.total for row in best]) <= settings.max_occurrences
+    return np.array([row.feature for row in best], np.int64)[fits]
 
 
 def _deviations(positive, total, rate: float):
