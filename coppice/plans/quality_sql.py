@@ -127,8 +127,8 @@ def _drift(feature: str) -> str:
     return f"""
     SELECT received_day, '{feature}' AS feature, n_rows, {distance} AS distance FROM (
         SELECT received_day, n_rows, {gap} AS gap FROM (
-            SELECT *, (SELECT nullif(count(*), 0) FROM history) AS n_history,
-                coalesce(n_fed, 0) / n_rows - coalesce(n_known, 0) / n_history AS gain
+            SELECT *,
+                coalesce(n_fed, 0) / n_rows - coalesce(n_known, 0) / (SELECT nullif(count(*), 0) FROM history) AS gain
             FROM (SELECT received_day, count(*) AS n_rows FROM feed GROUP BY ALL)
             CROSS JOIN (SELECT "{feature}" AS value FROM history UNION SELECT "{feature}" FROM feed)
             LEFT JOIN (SELECT "{feature}" AS value, count(*) AS n_known FROM history GROUP BY ALL) USING (value)
