@@ -9,6 +9,7 @@ The state at a boundary between two chunks of a text is the piece that covers th
 transfer matrix holds the best score from each state at its start to each at its end.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
@@ -29,7 +30,7 @@ _KEEP_SPACES = bytes.fromhex("1a04 1800 2000")
 _CODE_POINT_BITS = 21
 _UNKNOWN_PENALTY = 10
 _PAIR_SLOT_BITS = 22
-_SEGMENTED_BYTES = 2**20
+_POSITIONS_AT_ONCE = 2**19
 
 # Scores are rounded to multiples of this. Their sums are then exact, and so the same in any order.
 _SCORE_STEP = 2.0**-16
@@ -43,6 +44,16 @@ class Transfer(NamedTuple):
     scores: np.ndarray
 
 
+class _Frame(NamedTuple):
+    """A chunk's code points, and the pieces that can lie across its two boundaries."""
+
+    codes: np.ndarray
+    entries: np.ndarray
+    entry_overhangs: np.ndarray
+    exits: np.ndarray
+    exit_overhangs: np.ndarray
+
+
 class Lattice:
     """The pieces of a serialised model, searched in many texts at once."""
 
@@ -74,41 +85,57 @@ class Lattice:
 
     def segment(self, texts: pa.Array) -> pa.ListArray:
         """The ids on the best path through each normalised text."""
-        parts = [self._segment(Texts.of(texts[rows])) for rows in portions(texts, _SEGMENTED_BYTES)]
+        parts = [self._segment(Texts.of(texts[rows])) for rows in portions(texts, _POSITIONS_AT_ONCE)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
-    def transfer(self, before: str, chunk: str, after: str) -> Transfer:
-        """The matrix of a chunk that is no shorter than the longest piece, given that many characters on either side.
+    def transfers(self, chunks: Iterable[tuple[str, str, str]]) -> Iterator[Transfer]:
+        """The matrix of each chunk, given as the text before it, its own, and that after it.
 
-        Every path crosses the whole words inside a chunk alike. Leaving them out takes the same amount off all scores.
+        A chunk, and each margin that is not an end of the text, must be as long as the longest piece.
         """
+        waiting, size = [], 0
+        for chunk in chunks:
+            waiting.append(self._frame(*chunk))
+            size += len(waiting[-1].entries) * len(waiting[-1].codes)
+            if size >= _POSITIONS_AT_ONCE:
+                yield from self._cross(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield from self._cross(waiting)
+
+    def _frame(self, before: str, chunk: str, after: str) -> _Frame:
+        """Every path crosses the whole words inside a chunk alike, so leaving them out shifts all scores alike."""
         inner = chunk[self.longest : -self.longest].strip(SPACE)
         if self.splits_words and SPACE in inner:
             start = chunk.index(inner, self.longest)
             last_word = len(inner[: inner.rindex(SPACE)].rstrip(SPACE))
             chunk = chunk[: start + inner.index(SPACE)] + chunk[start + last_word :]
         codes, stop = _code_points(before + chunk + after), len(before) + len(chunk)
-        nothing_before = np.array([self._unknown]), np.array([0])
-        entries, entry_ends = self._covering(codes, len(before)) if before else nothing_before
-        exits, exit_ends = self._covering(codes, stop)
-
-        lanes = offsets_of(stop - entry_ends)
-        best, last = self._forward(codes[expand(entry_ends, np.full_like(entry_ends, stop))], lanes, entries)
-        between = exit_ends - self._lengths[exits] - entry_ends[:, None]
-        reached = lanes[:-1, None] + np.maximum(between, 1) - 1
-        so_far = np.select([between > 0, between == 0], [best[reached], 0.0], -np.inf)
-        previous = np.where(between > 0, last[reached], entries[:, None])
-        scores = so_far + self._weights(previous.ravel(), np.tile(exits, len(entries))).reshape(so_far.shape)
-        return Transfer(entry_ends - len(before), exit_ends - stop, scores)
+        entering = self._covering(codes, len(before)) if before else (np.array([self._unknown]), np.array([0]))
+        return _Frame(codes[len(before) : stop], *entering, *self._covering(codes, stop))
+
+    def _cross(self, frames: list[_Frame]) -> Iterator[Transfer]:
+        """Run through all chunks from each of their entry states at once, and leave by each exit state."""
+        lanes = [frame.codes[overhang:] for frame in frames for overhang in frame.entry_overhangs]
+        offsets = offsets_of([len(lane) for lane in lanes])
+        best, last = self._forward(np.concatenate(lanes), offsets, np.concatenate([frame.entries for frame in frames]))
+        for codes, entries, entry_overhangs, exits, exit_overhangs in frames:
+            starts, offsets = offsets[: len(entries)], offsets[len(entries) :]
+            between = len(codes) + exit_overhangs - self._lengths[exits] - entry_overhangs[:, None]
+            reached = starts[:, None] + np.maximum(between, 1) - 1
+            so_far = np.select([between > 0, between == 0], [best[reached], 0.0], -np.inf)
+            previous = np.where(between > 0, last[reached], entries[:, None])
+            leaving = self._weights(previous.ravel(), np.tile(exits, len(entries))).reshape(so_far.shape)
+            yield Transfer(entry_overhangs, exit_overhangs, so_far + leaving)
 
     def _covering(self, codes: np.ndarray, boundary: int) -> tuple[np.ndarray, np.ndarray]:
-        """The pieces that cover the character before a boundary, and where they end."""
+        """The pieces that cover the character before a boundary, and by how many characters they overhang it."""
         first = max(boundary - self.longest, 0)
         near = codes[first : boundary + self.longest - 1]
         ending = self._edges(near, np.array([0, len(near)]))
         ends, back = np.nonzero(ending >= 0)
         covers = (first + ends - back < boundary) & (boundary <= first + ends + 1)
-        return ending[ends, back][covers], first + ends[covers] + 1
+        return ending[ends, back][covers], first + ends[covers] + 1 - boundary
 
     def _segment(self, texts: Texts) -> pa.ListArray:
         first_bytes = np.append(np.flatnonzero(texts.data & 0xC0 != 0x80), len(texts.data))

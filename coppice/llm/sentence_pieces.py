@@ -2,8 +2,8 @@
 
 Where a piece ends can depend on text arbitrarily far away, so a document cannot simply be cut and its parts encoded.
 Instead each chunk is reduced to a small transfer matrix, a max-plus scan over a document's matrices tells which piece
-lies across each cut, and each chunk then traces its own part of the path (see :mod:`coppice.llm.lattice`). A document
-of one chunk has no unknown state, and is traced where it is read.
+lies across each cut, and each chunk then traces its own part of the path (see :mod:`coppice.llm.lattice`). Any other
+document is one chunk, which has no unknown state and is traced where it is read.
 """
 
 from itertools import pairwise
@@ -21,7 +21,8 @@ from coppice.llm.lattice import SPACE, Lattice, best_states
 from coppice.llm.tasks import PerWorker, stored, text_function, unwrap
 from coppice.llm.tokenizing import ENCODED_BYTES, WordCache
 
-CHUNK_CHARS = 2**14
+GIANT_CHARS = 2**15
+CHUNK_CHARS = 2**12
 
 _CHUNKS = pa.list_(pa.struct({"before": pa.string(), "body": pa.string(), "after": pa.string()}))
 _OVERHANGS = pa.list_(pa.int64())
@@ -34,8 +35,8 @@ class SentencePieces:
     def __init__(self, spark: SparkSession, path: str):
         self._codec = PerWorker(spark, Codec, Path(path).read_bytes())
 
-    def encode(self, docs: DataFrame, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-        """Add ``ids``, the pieces of the whole text. Texts of two chunks or more are shared among tasks.
+    def encode(self, docs: DataFrame, giant_chars: int = GIANT_CHARS, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+        """Add ``ids``, the pieces of the whole text. Texts of ``giant_chars`` or more are shared among tasks.
 
         The ids of a BPE model are those of the ``sentencepiece`` library, for any ``chunk_chars``. A unigram model
         gives a segmentation of the best score. A character without a piece is spelt in bytes, or is one unknown id if
@@ -45,7 +46,7 @@ class SentencePieces:
         codec = self._codec
         rows = docs.select(F.struct("*").alias("row"))
         text = F.col("row.text").cast("string")
-        is_giant = F.coalesce(F.length(text) >= 2 * chunk_chars, F.lit(False))
+        is_giant = F.coalesce(F.length(text) >= giant_chars, F.lit(False))
 
         encode = text_function(lambda texts: codec.get().encode(texts), "array<int>", ENCODED_BYTES)
         ordinary = rows.where(~is_giant).withColumn("ids", encode(text))
@@ -72,7 +73,7 @@ class SentencePieces:
         codec = self._codec
 
         def matrices_of(before: pa.Array, body: pa.Array, after: pa.Array) -> pa.Array:
-            transfers = map(codec.get().lattice.transfer, before.to_pylist(), body.to_pylist(), after.to_pylist())
+            transfers = codec.get().lattice.transfers(zip(before.to_pylist(), body.to_pylist(), after.to_pylist()))
             return pa.array([(entries, exits, scores.ravel()) for entries, exits, scores in transfers], _TRANSFER)
 
         split = text_function(lambda texts: codec.get().split(texts, chunk_chars), from_arrow_type(_CHUNKS))

@@ -65,7 +65,7 @@ def test_chunks_give_the_librarys_ids_wherever_they_are_cut(spark, model_file, c
     texts = ["".join(rng.choices(FRAGMENTS, k=300)) for _ in range(8)]
     texts += [prose(rng, 200), prose(rng, 100).replace(" ", ""), " " * 333, "a" * 401, "x" + "=" * 500]
     rows, library = [*enumerate(texts), *ODD_ROWS], SentencePieceProcessor(model_file=model_file)
-    found = SentencePieces(spark, model_file).encode(frame(spark, rows), chunk_chars).collect()
+    found = SentencePieces(spark, model_file).encode(frame(spark, rows), 0, chunk_chars).collect()
     assert bag((row.doc_id, *row.ids) for row in found) == bag((n, *library.encode(text or "")) for n, text in rows)
 
 
@@ -77,7 +77,8 @@ def test_a_unigram_models_first_piece_can_depend_on_the_last_chunk(spark, tmp_pa
     library = SentencePieceProcessor(model_file=str(tmp_path / "unigram.model"))
     texts = ["a" * 100 + "b", "a" * 101 + "b", *("".join(rng.choices("xxyy ", k=200)) for _ in range(10)), " " * 99]
     model = SentencePieces(spark, str(tmp_path / "unigram.model"))
-    found = [row.ids for row in sorted(model.encode(frame(spark, list(enumerate(texts))), chunk_chars=7).collect())]
+    encoded = model.encode(frame(spark, list(enumerate(texts))), giant_chars=0, chunk_chars=7)
+    found = [row.ids for row in sorted(encoded.collect())]
     assert [library.id_to_piece(ids[0]) for ids in found[:2]] == ["▁", "▁a"]
     for ids, expected in zip(found, library.encode(texts), strict=True):
         assert library.decode(ids) == library.decode(expected)
@@ -85,7 +86,8 @@ def test_a_unigram_models_first_piece_can_depend_on_the_last_chunk(spark, tmp_pa
 
 
 def test_giant_texts_come_back_whole_beside_clashing_columns(spark, model_file):
-    rows = [*ODD_ROWS, (1, prose(random.Random(2), 60_000))]
+    long = prose(random.Random(2), 60_000)
+    rows = [*ODD_ROWS, (1, long), (2, long[:200_000].replace(" ", ""))]
     model, library = SentencePieces(spark, model_file), SentencePieceProcessor(model_file=model_file)
     encoded = model.encode(frame(spark, rows, clashing=["ids", "key", "row"])).withColumn("back", model.decode("ids"))
     assert bag((row.doc_id, row.back, row.key, row.row, *row.ids) for row in encoded.collect()) == bag(
