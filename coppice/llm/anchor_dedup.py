@@ -23,8 +23,8 @@ from coppice.llm.arrays import (
     window_starts,
 )
 from coppice.llm.blocks import BLOCK_BYTES, NOWHERE
+from coppice.llm.frames import unwrap
 from coppice.llm.repeats import ROUTE_OCCURRENCES, Anchors, Units, cut_repeats
-from coppice.llm.tasks import unwrap
 
 _PLACE_WORDS = 128
 

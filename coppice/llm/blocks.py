@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coppice.llm.arrays import ROW_BYTES, Texts, run_bounds
-from coppice.llm.tasks import quoted
+from coppice.llm.frames import quoted
 
 BLOCK_BYTES = 3 * 2**20
 

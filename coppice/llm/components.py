@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.llm.tasks import skew_safe_join
+from coppice.llm.frames import skew_safe_join
 from coppice.workspace import checkpoint
 
 

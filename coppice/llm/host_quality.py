@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.llm.tasks import skew_safe_join, unwrap
+from coppice.llm.frames import skew_safe_join, unwrap
 from coppice.workspace import checkpoint
 
 _WORD = r"[^\x20\x09-\x0D]+"

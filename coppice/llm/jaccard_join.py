@@ -29,7 +29,7 @@ from coppice.llm.arrays import Texts, distinct, hash_ranges, hash_windows, lists
 from coppice.llm.blocks import BLOCK_BYTES, Blocks, Tally
 from coppice.llm.components import smallest_reachable
 from coppice.llm.divide_skip import InvertedIndex
-from coppice.llm.tasks import skew_safe_join, stored, unwrap
+from coppice.llm.frames import skew_safe_join, stored, unwrap
 from coppice.workspace import checkpoint
 
 PART_SETS = 256

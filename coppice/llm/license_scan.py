@@ -30,8 +30,9 @@ from coppice.llm.arrays import (
     run_bounds,
     split_words,
 )
+from coppice.llm.frames import with_fields
 from coppice.llm.license_templates import TEMPLATES, Template
-from coppice.llm.tasks import text_function, with_fields
+from coppice.llm.tasks import text_function
 
 _SCAN = "struct<n_words: long, licenses: array<struct<label: string, start: long, score: double, outright: boolean>>>"
 _VERIFIED_AT_ONCE = 4096

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.llm.arrays import portions
-from coppice.llm.tasks import id_and_text, stored
+from coppice.llm.frames import id_and_text, stored
 from coppice.llm.tokenizing import ENCODED_BYTES, shared_encoder
 from coppice.operators.ordering import running_totals
 from coppice.workspace import output_folder

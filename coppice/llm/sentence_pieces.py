@@ -17,8 +17,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 from sentencepiece import SentencePieceProcessor
 
 from coppice.llm.arrays import Texts, lists
+from coppice.llm.frames import stored, unwrap
 from coppice.llm.lattice import SPACE, Lattice, best_states
-from coppice.llm.tasks import PerWorker, stored, text_function, unwrap
+from coppice.llm.tasks import PerWorker, text_function
 from coppice.llm.tokenizing import ENCODED_BYTES, WordCache
 
 GIANT_CHARS = 2**15

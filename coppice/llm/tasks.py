@@ -1,36 +1,17 @@
-"""Running array code in Spark tasks with bounded memory, and keeping what they make."""
+"""Running array code in Spark tasks with bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator
 from typing import Generic, TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from coppice.llm.arrays import portions, run_bounds
-from coppice.operators.joins import lookup_join
-from coppice.sources.paths import literal_path
-from coppice.workspace import output_folder
 
 T = TypeVar("T")
 
-_SMALL_TABLE_BYTES = 2**20
-
-
-def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write rows as a new table, by default in the shared folder, and read them back.
-
-    Unlike a checkpoint, the table is compressed well, and its readers skip the columns that they do not need.
-    """
-    folder = output_folder(rows.sparkSession, folder)
-    rows.write.option("parquet.block.size", 16 * 2**20).parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
-
-
-def id_and_text(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-
 
 def text_function(
     compute: Callable[[pa.Array], pa.Array], returns: DataType | str, max_bytes: int = 2**20
@@ -43,30 +24,6 @@ def text_function(
     return F.arrow_udf(in_portions, returns)
 
 
-def skew_safe_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join to a stored table with one row per key: by broadcast if it measures small, else with hot keys salted."""
-    return lookup_join(rows, table, [key], how, _SMALL_TABLE_BYTES)
-
-
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a struct as columns, in place of any of the same name."""
-    both = rows.select(F.struct("*").alias("row"), struct.alias("new"))
-    return unwrap(both, "row", **{name: F.col("new").getField(name) for name in both.schema["new"].dataType.names})
-
-
-def unwrap(rows: DataFrame, struct: str, /, **columns: Column) -> DataFrame:
-    """The fields of a struct that kept a caller's columns apart from ours, followed or replaced by ``columns``."""
-    taken = {name.lower() for name in columns}
-    names = [name for name in rows.schema[struct].dataType.names if name.lower() not in taken]
-    fields = [F.col(struct).getField(name).alias(name) for name in names]
-    return rows.select(*fields, *(column.alias(name) for name, column in columns.items()))
-
-
-def quoted(name: str) -> Column:
-    """The column of exactly this name, whatever dots or backticks it holds."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, max_bytes: int) -> Iterator[pa.Table]:
     """Regroup batches that are sorted by ``key`` into tables with about ``max_bytes`` of text, splitting no key."""
     held = []

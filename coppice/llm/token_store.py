@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coppice.llm.arrays import lists, portions
-from coppice.llm.tasks import id_and_text
+from coppice.llm.frames import id_and_text
 from coppice.llm.tokenizing import ENCODED_BYTES, shared_encoder
 from coppice.operators.joins import lookup_join
 from coppice.sources.paths import literal_path

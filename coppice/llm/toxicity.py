@@ -31,7 +31,8 @@ from coppice.llm.arrays import (
     row_of,
     split_words,
 )
-from coppice.llm.tasks import id_and_text, stored, text_function, with_fields
+from coppice.llm.frames import id_and_text, stored, with_fields
+from coppice.llm.tasks import text_function
 
 # English words that tell the kind of abuse in a document that is known to be toxic.
 CATEGORY_CUES = {
