@@ -7,11 +7,11 @@ near copies go before passages are cut, so that they leave no scraps behind.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coppice.llm.frames import stored
 from coppice.llm.host_quality import judge_documents
 from coppice.llm.jaccard_join import Similarity, drop_near_duplicates
 from coppice.llm.queries import packed_pieces, trained_toxicity_chain
 from coppice.llm.suffix_dedup import remove_repeated_bytes
-from coppice.llm.tasks import stored
 from coppice.sources.tables import read_table
 
 
