@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -191,9 +191,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     identity = F.struct("doc_id", F.xxhash64("text")).alias("identity")
     components = JaccardJoin(docs.select("doc_id", "text", identity), similarity).components()
-    later = components.where(F.col("doc_id") != F.col("component_id"))
-    rows = docs.select(identity, F.struct("*").alias("row"))
-    return rows.dropDuplicates(["identity"]).join(later, "identity", "left_anti").select("row.*")
+    later = components.where(F.col("doc_id") != F.col("component_id")).select("identity")
+    # A later copy is preceded by a marker without a row, so one shuffle drops both those copies and repeated rows.
+    rows = docs.select(identity, F.struct("*").alias("row")).unionByName(later, allowMissingColumns=True)
+    place = F.row_number().over(Window.partitionBy("identity").orderBy(F.isnotnull("row")))
+    return rows.withColumn("place", place).where((F.col("place") == 1) & F.isnotnull("row")).select("row.*")
 
 
 def _up_to(count: str) -> Column:
