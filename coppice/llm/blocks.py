@@ -6,7 +6,7 @@ counts up and answer only for the keys that occur more than once. However freque
 Blocks and buckets grow in number with the corpus, not in size.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coppice.llm.arrays import ROW_BYTES, Texts, run_bounds
+from coppice.llm.arrays import ROW_BYTES, Texts, expand, offsets_of, run_bounds
 from coppice.llm.frames import quoted
 
 BLOCK_BYTES = 3 * 2**20
@@ -28,8 +28,9 @@ _MAX_TASKS = 100_000
 # The place of an occurrence that is counted, but cannot be its key's home.
 NOWHERE = 2**16 - 1
 
-_QUESTION = {"keys": np.uint32, "counts": np.uint32, "places": np.uint16}
-_ANSWER = {"keys": np.uint32, "counts": np.uint32, "homes": np.int64}
+_PACKED = "block long, bucket long, entries binary"
+_QUESTION = np.dtype([("key", "<u4"), ("count", "<u4"), ("place", "<u2")])
+_ANSWER = np.dtype([("key", "<u4"), ("count", "<u4"), ("home", "<i8")])
 _HOMELESS = np.iinfo(np.int64).max
 
 
@@ -100,8 +101,8 @@ class Blocks:
             buckets, keys, counts, homes = _unpack(answers, "bucket", _ANSWER)
             return task(block, documents, Tally(n_buckets, buckets << 32 | keys, counts, homes))
 
-        questions = self._grouped(self._rows, "block").applyInArrow(ask, _schema(_QUESTION))
-        return self.combine(self._grouped(questions, "bucket").applyInArrow(_answers, _schema(_ANSWER)), hear, schema)
+        questions = self._grouped(self._rows, "block").applyInArrow(ask, _PACKED)
+        return self.combine(self._grouped(questions, "bucket").applyInArrow(_answers, _PACKED), hear, schema)
 
     def _grouped(self, rows: DataFrame, number: str) -> GroupedData:
         """Blocks and buckets go round the tasks in turn. Hashing their numbers would give some tasks twice the load."""
@@ -121,7 +122,9 @@ def _questions(block: int, labels: np.ndarray, places: np.ndarray) -> pa.Table:
     order = np.argsort(labels)
     bounds = run_bounds(labels[order])
     labels = labels[order[bounds[:-1]]]
-    fields = labels, np.diff(bounds), np.minimum.reduceat(places[order], bounds[:-1])
+    counts, places = np.diff(bounds), np.minimum.reduceat(places[order], bounds[:-1])
+    alike_together = np.argsort(labels >> 32 << 2 | (places == NOWHERE) << 1 | (counts == 1), kind="stable")
+    fields = [values[alike_together] for values in (labels, counts, places)]
     return _pack(np.full(len(labels), block), labels >> 32, fields, _QUESTION)
 
 
@@ -136,21 +139,43 @@ def _answers(key: tuple, questions: pa.Table) -> pa.Table:
     return _pack(blocks[told], np.full(len(told), key[0].as_py()), fields, _ANSWER)
 
 
-def _schema(layout: dict) -> str:
-    return "block long, bucket long, " + ", ".join(f"{name} binary" for name in layout)
+def _pack(blocks: np.ndarray, buckets: np.ndarray, fields: Sequence[np.ndarray], layout: np.dtype) -> pa.Table:
+    """One row for each run of entries that travel between the same block and bucket.
 
-
-def _pack(blocks: np.ndarray, buckets: np.ndarray, fields: tuple, layout: dict) -> pa.Table:
-    """One row for each run of entries that travel between the same block and bucket."""
+    Keys are sent as differences, and a row holds the first bytes of all its entries, then the second ones, and so on.
+    Most of those planes are then nearly constant, and the shuffle's compression removes them.
+    """
     bounds = run_bounds(blocks, buckets)
-    columns = {"block": blocks[bounds[:-1]], "bucket": buckets[bounds[:-1]]}
-    for values, (name, kind) in zip(fields, layout.items()):
-        columns[name] = Texts(values.astype(kind).view(np.uint8), bounds * np.dtype(kind).itemsize).to_arrow()
-    return pa.table(columns)
+    entries = np.empty(len(blocks), layout)
+    for name, values in zip(layout.names, fields):
+        entries[name] = values
+    previous = np.roll(entries["key"], 1)
+    previous[bounds[:-1]] = 0
+    entries["key"] -= previous
+
+    planes = np.empty(entries.nbytes, np.uint8)
+    for byte, places in enumerate(_plane_places(bounds, layout)):
+        planes[places] = entries.view(np.uint8)[byte :: layout.itemsize]
+    packed = Texts(planes, bounds * layout.itemsize).to_arrow()
+    return pa.table({"block": blocks[bounds[:-1]], "bucket": buckets[bounds[:-1]], "entries": packed})
 
 
-def _unpack(rows: pa.Table, sender: str, layout: dict) -> list[np.ndarray]:
+def _unpack(rows: pa.Table, sender: str, layout: np.dtype) -> list[np.ndarray]:
     """The sender of every packed entry, then its fields."""
-    packed = {name: Texts.of(rows[name]) for name in layout}
-    entries = np.diff(packed["keys"].offsets) // np.dtype(layout["keys"]).itemsize
-    return [np.repeat(rows[sender].to_numpy(), entries), *(packed[name].data.view(layout[name]) for name in layout)]
+    planes, offsets = Texts.of(rows["entries"])
+    bounds = offsets // layout.itemsize
+    entries, lengths = np.empty(bounds[-1], layout), np.diff(bounds)
+    for byte, places in enumerate(_plane_places(bounds, layout)):
+        entries.view(np.uint8)[byte :: layout.itemsize] = planes[places]
+    sums = offsets_of(entries["key"])
+    entries["key"] = sums[1:] - np.repeat(sums[bounds[:-1]], lengths)
+    return [np.repeat(rows[sender].to_numpy(), lengths), *(entries[name].copy() for name in layout.names)]
+
+
+def _plane_places(bounds: np.ndarray, layout: np.dtype) -> Iterator[np.ndarray]:
+    """For each byte of an entry, where every entry has it among the packed rows."""
+    lengths, starts = np.diff(bounds), bounds[:-1] * layout.itemsize
+    places, strides = expand(starts, starts + lengths), np.repeat(lengths, lengths)
+    for _ in range(layout.itemsize):
+        yield places
+        places += strides
