@@ -86,7 +86,10 @@ def multi_length_packing(spark: SparkSession, data_dir: str, output: str | None
 
 
 def packed_pieces(docs: DataFrame, output: str | None = None) -> DataFrame:
-    """Pack word-level BPE ids, closed by id 1, into ``output``; give each piece with its sequence and step."""
+    """Pack word-level BPE ids, closed by id 1, into ``output``; give each piece with its sequence and step.
+
+    Selecting ``ids`` from the result sends them through the join. To avoid that, read the two stored tables apart.
+    """
     pieces, sequences = pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, output=output)
     placed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("window").join(sequences, "pack_id")
     in_document = "doc_id", "start", "length", "ids_crc32", "doc_tokens"
