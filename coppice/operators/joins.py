@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 2**20
@@ -15,25 +15,35 @@ HOT_KEY_SALTS = 512
 STREAM_SALTS = 16
 
 
+def table_bytes() -> Column:
+    """Aggregate a table to its size, for which its size as JSON stands in."""
+    return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
+
+
 def fits_broadcast(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """Measure whether a table is small enough to copy to every executor. Its size as JSON stands in for its size."""
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= max_bytes
+    """Measure whether a table is small enough to copy to every executor."""
+    return table.agg(table_bytes()).first()[0] <= max_bytes
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", max_bytes: int = BROADCAST_BYTES
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_bytes: int = BROADCAST_BYTES,
+    size_bound: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key. Null keys match each other.
 
     The table is measured first, so it should be cheap to read. Up to ``max_bytes`` it is broadcast. A larger one is
-    joined by shuffle, with the rows of each hot key salted over many tasks.
+    joined by shuffle, with the rows of each hot key salted over many tasks. A caller that has already measured the
+    table, or one that holds it, can give those :func:`table_bytes` as ``size_bound``; if they fit, that spares a pass.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps or drops rows of the left side only, so it cannot be a {how} join")
     rows = rows.withColumn("_key", F.struct(*keys))
     table = table.withColumn("_key", F.struct(*keys)).drop(*keys)
-    if fits_broadcast(table, max_bytes):
+    if (size_bound is not None and size_bound <= max_bytes) or fits_broadcast(table, max_bytes):
         return rows.join(F.broadcast(table), "_key", how).drop("_key")
 
     if rows.isStreaming:

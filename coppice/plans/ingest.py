@@ -21,7 +21,7 @@ def read_and_report(spark: SparkSession, folder: str, layout: CsvLayout, output:
     StoredTable(spark, report).replace(found.files)
     if found.n_rejected:
         logger.warning("rejected %d file(s); each is listed with its problem in %s", found.n_rejected, report)
-        for file in found.files.where("problem IS NOT NULL").orderBy("path").take(_LOGGED_EXAMPLES):
+        for file in found.first_rejected[:_LOGGED_EXAMPLES]:
             logger.warning("among them %s: %s", file.path, file.problem)
     return found
 

@@ -8,11 +8,11 @@ fields, and every row is bound with the column positions of its file. Both passe
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.csv_text import count_fields, header_positions, header_problem, is_blank, is_invisible
-from coppice.operators.joins import lookup_join
+from coppice.operators.joins import lookup_join, table_bytes
 from coppice.specs import CsvLayout
 from coppice.workspace import checkpoint
 
@@ -29,13 +29,14 @@ class CsvInput:
 
     ``rows`` has the layout's columns as text. ``files`` has a row per file with its ``path``,
     ``n_records`` and ``problem``, which is null if it was accepted. ``n_rows`` counts the records of accepted files,
-    and ``n_rejected`` the other files.
+    and ``n_rejected`` the other files. ``first_rejected`` has the ``path`` and ``problem`` of the first few of those.
     """
 
     rows: DataFrame
     files: DataFrame
     n_rows: int
     n_rejected: int
+    first_rejected: Sequence[Row]
 
 
 def read_csv(
@@ -58,6 +59,7 @@ def read_csv(
         F.max(F.when(is_accepted, F.col("n_fields"))).alias("width"),
         F.bool_or(is_accepted & F.col("has_invisible_lines")).alias("has_invisible_lines"),
         F.bool_or(is_accepted & F.col("has_late_header")).alias("has_late_headers"),
+        table_bytes().alias("n_bytes"),
     ).first()
 
     fields = [f"_c{place}" for place in range(found.width or len(layout.columns))]
@@ -66,8 +68,9 @@ def read_csv(
     options = {"maxColumns": str(max(found.most_fields or 0, _USUAL_MAX_FIELDS) + 2)}
     # Spark drops each file's header line. Its warning that the header does not match these field names is expected.
     records = _reader(spark).csv(paths, schema=schema, header=layout.has_header, **options).select(_path(), *fields)
+    pruned = []
     if found.n_rejected:
-        pruned = files.where(~is_accepted).select("path").take(_PRUNED_FILES)
+        pruned = files.where(~is_accepted).select("path", "problem").orderBy("path").take(_PRUNED_FILES)
         records = records.where(~F.col("path").isin([file.path for file in pruned]))
     if found.has_invisible_lines:
         records = records.unionByName(_invisible_records(read_lines(spark, paths)), allowMissingColumns=True)
@@ -75,7 +78,7 @@ def read_csv(
     accepted = files.where(is_accepted)
     if layout.has_header:
         usual = accepted.where("NOT has_late_header").select("path", "positions", *per_file)
-        bound = lookup_join(records, usual, ["path"])
+        bound = lookup_join(records, usual, ["path"], size_bound=found.n_bytes)
         if found.has_late_headers:
             late = accepted.where("has_late_header").select("path", "first_line", "positions", *per_file)
             lines = _lines_after_header(_reader(spark).text(paths).select(_path(), F.col("value").alias("line")), late)
@@ -83,9 +86,11 @@ def read_csv(
         bound = bound.withColumn("fields", F.array(*fields))
         values = [F.get("fields", F.get("positions", place)) for place in range(len(layout.columns))]
     else:
-        bound, values = lookup_join(records, accepted.select("path", *per_file), ["path"]), fields
+        bound = lookup_join(records, accepted.select("path", *per_file), ["path"], size_bound=found.n_bytes)
+        values = fields
     rows = bound.select(*per_file, *values).toDF(*per_file, *layout.columns)
-    return CsvInput(rows, files.select("path", *per_file, "n_records", "problem"), found.n_rows or 0, found.n_rejected)
+    verdicts = files.select("path", *per_file, "n_records", "problem")
+    return CsvInput(rows, verdicts, found.n_rows or 0, found.n_rejected, pruned)
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

@@ -91,3 +91,18 @@ def test_the_broadcast_check_counts_bytes_not_rows(spark):
 def test_a_lookup_cannot_be_an_outer_join(skewed, names):
     with pytest.raises(ValueError, match="full"):
         lookup_join(skewed, names, ["key"], "full")
+
+
+@pytest.mark.parametrize(
+    ("max_bytes", "size_bound", "is_measured", "is_broadcast"),
+    [(1000, 500, False, True), (1000, 5000, True, True), (10, 5000, True, False)],
+)
+def test_a_size_bound_spares_the_measuring_only_if_it_fits(spark, max_bytes, size_bound, is_measured, is_broadcast):
+    rows, table, measured = spark.range(20), spark.range(3), []
+    table_type, aggregate = type(table), type(table).agg
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(table_type, "agg", lambda *arguments: measured.append(True) or aggregate(*arguments))
+        joined = lookup_join(rows, table, ["id"], max_bytes=max_bytes, size_bound=size_bound)
+    assert bool(measured) == is_measured
+    assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
+    assert sorted(row.id for row in joined.collect()) == [0, 1, 2]
