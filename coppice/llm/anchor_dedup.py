@@ -22,7 +22,8 @@ from coppice.llm.arrays import (
     split_words,
     window_starts,
 )
-from coppice.llm.blocks import BLOCK_BYTES, NOWHERE
+from coppice.llm.blocks import BLOCK_BYTES
+from coppice.llm.exchange import NOWHERE
 from coppice.llm.frames import unwrap
 from coppice.llm.repeats import ROUTE_OCCURRENCES, Anchors, Units, cut_repeats
 

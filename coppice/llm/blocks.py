@@ -3,20 +3,20 @@
 A Spark row per shingle or anchor would take many times the space of the text. Instead the documents are dealt into
 blocks of a few megabytes. Each block counts its own keys and sends them in packed arrays to buckets, which add the
 counts up and answer only for the keys that occur more than once. However frequent a key is, a block sends it once.
-Blocks and buckets grow in number with the corpus, not in size.
+Blocks and buckets grow in number with the corpus, not in size (see :mod:`coppice.llm.exchange`).
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coppice.llm.arrays import ROW_BYTES, Texts, expand, offsets_of, run_bounds
+from coppice.llm.arrays import ROW_BYTES, Texts
+from coppice.llm.exchange import FAN_OUT, PACKED, Counts, Hop, hops_for
 from coppice.llm.frames import quoted
 
 BLOCK_BYTES = 3 * 2**20
@@ -25,28 +25,17 @@ BLOCK_BYTES = 3 * 2**20
 _BLOCKS_PER_TASK = 6
 _MAX_TASKS = 100_000
 
-# The place of an occurrence that is counted, but cannot be its key's home.
-NOWHERE = 2**16 - 1
-
-_PACKED = "block long, bucket long, entries binary"
-_QUESTION = np.dtype([("key", "<u4"), ("count", "<u4"), ("place", "<u2")])
-_ANSWER = np.dtype([("key", "<u4"), ("count", "<u4"), ("home", "<i8")])
-_HOMELESS = np.iinfo(np.int64).max
-
 
 class Tally(NamedTuple):
     """What a block learns about its keys that occur more than once in the corpus and have a home."""
 
     n_buckets: int
-    labels: np.ndarray
-    counts: np.ndarray
-    homes: np.ndarray
+    totals: Counts
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The positions of such keys among ``hashes``, with their counts and homes."""
-        slots = pd.Index(self.labels).get_indexer(_labels(hashes, self.n_buckets))
-        found = np.flatnonzero(slots >= 0)
-        return found, self.counts[slots[found]].astype(np.int64), self.homes[slots[found]]
+        found, entries = self.totals.find(_labels(hashes, self.n_buckets))
+        return found, entries.counts.astype(np.int64), entries.homes
 
 
 class Blocks:
@@ -84,6 +73,7 @@ class Blocks:
         keys_of: Callable[[Texts], tuple[np.ndarray, np.ndarray]],
         task: Callable[[int, pa.Table, Tally], pa.Table],
         schema: StructType | str,
+        fan_out: int = FAN_OUT,
     ) -> DataFrame:
         """Count keys over the whole corpus, then call ``task(block, documents, tally)`` for every block.
 
@@ -91,18 +81,40 @@ class Blocks:
         smallest block and place. About one key in 5,000 is taken for another of its bucket, in all blocks alike: counts
         can be too high but never too low, and equal keys always get equal answers.
         """
-        n_buckets = self.count
+        first, *later = hops_for(self.count, fan_out)
+        n_buckets = first.fan_out * first.n_buckets
 
         def ask(key: tuple, documents: pa.Table) -> pa.Table:
-            hashes, places = keys_of(Texts.of(_in_order(documents)["text"]))
-            return _questions(key[0].as_py(), _labels(hashes, n_buckets), places)
+            block, (hashes, places) = key[0].as_py(), keys_of(Texts.of(_in_order(documents)["text"]))
+            return first.ask(block, Counts.of_block(block, _labels(hashes, n_buckets), places))
 
         def hear(block: int, documents: pa.Table, answers: pa.Table) -> pa.Table:
-            buckets, keys, counts, homes = _unpack(answers, "bucket", _ANSWER)
-            return task(block, documents, Tally(n_buckets, buckets << 32 | keys, counts, homes))
+            return task(block, documents, Tally(n_buckets, first.answered(answers)))
+
+        questions = self._grouped(self._rows, "block").applyInArrow(ask, PACKED)
+        answers = self._answers(questions, [first, *later])
+        return self.combine(answers.withColumnRenamed("sender", "block"), hear, schema)
+
+    def _answers(self, questions: DataFrame, hops: Sequence[Hop]) -> DataFrame:
+        """A bucket answers from its own totals. A relay passes its totals on, and answers from what comes back."""
+        hop, *later = hops
 
-        questions = self._grouped(self._rows, "block").applyInArrow(ask, _PACKED)
-        return self.combine(self._grouped(questions, "bucket").applyInArrow(_answers, _PACKED), hear, schema)
+        def count(key: tuple, rows: pa.Table) -> pa.Table:
+            senders, entries = hop.asked(rows)
+            return hop.answer(key[0].as_py(), senders, entries.keys, entries.added_up().repeated())
+
+        def pass_on(key: tuple, rows: pa.Table) -> pa.Table:
+            return later[0].ask(key[0].as_py(), hop.asked(rows)[1].added_up())
+
+        def pass_back(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
+            senders, entries = hop.asked(rows)
+            return hop.answer(key[0].as_py(), senders, entries.keys, later[0].answered(answers))
+
+        received = self._grouped(questions, "receiver")
+        if not later:
+            return received.applyInArrow(count, PACKED)
+        returned = self._answers(received.applyInArrow(pass_on, PACKED), later)
+        return received.cogroup(self._grouped(returned, "sender")).applyInArrow(pass_back, PACKED)
 
     def _grouped(self, rows: DataFrame, number: str) -> GroupedData:
         """Blocks and buckets go round the tasks in turn. Hashing their numbers would give some tasks twice the load."""
@@ -114,68 +126,5 @@ def _in_order(documents: pa.Table) -> pa.Table:
 
 
 def _labels(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-    """Replace the upper half of each hash by the bucket that it selects. Only the lower half has to be sent."""
+    """Replace the upper half of each hash by the bucket that it selects."""
     return ((hashes >> 32) * np.uint64(n_buckets) >> 32 << 32 | hashes & 0xFFFFFFFF).view(np.int64)
-
-
-def _questions(block: int, labels: np.ndarray, places: np.ndarray) -> pa.Table:
-    order = np.argsort(labels)
-    bounds = run_bounds(labels[order])
-    labels = labels[order[bounds[:-1]]]
-    counts, places = np.diff(bounds), np.minimum.reduceat(places[order], bounds[:-1])
-    alike_together = np.argsort(labels >> 32 << 2 | (places == NOWHERE) << 1 | (counts == 1), kind="stable")
-    fields = [values[alike_together] for values in (labels, counts, places)]
-    return _pack(np.full(len(labels), block), labels >> 32, fields, _QUESTION)
-
-
-def _answers(key: tuple, questions: pa.Table) -> pa.Table:
-    blocks, keys, counts, places = _unpack(questions, "block", _QUESTION)
-    slots, known = pd.factorize(keys)
-    totals = np.bincount(slots, counts).clip(max=2**32 - 1)
-    homes = np.full(len(known), _HOMELESS)
-    np.minimum.at(homes, slots, np.where(places == NOWHERE, _HOMELESS, blocks << 16 | places))
-    told = np.flatnonzero(((totals > 1) & (homes != _HOMELESS))[slots])
-    fields = keys[told], totals[slots[told]], homes[slots[told]]
-    return _pack(blocks[told], np.full(len(told), key[0].as_py()), fields, _ANSWER)
-
-
-def _pack(blocks: np.ndarray, buckets: np.ndarray, fields: Sequence[np.ndarray], layout: np.dtype) -> pa.Table:
-    """One row for each run of entries that travel between the same block and bucket.
-
-    Keys are sent as differences, and a row holds the first bytes of all its entries, then the second ones, and so on.
-    Most of those planes are then nearly constant, and the shuffle's compression removes them.
-    """
-    bounds = run_bounds(blocks, buckets)
-    entries = np.empty(len(blocks), layout)
-    for name, values in zip(layout.names, fields):
-        entries[name] = values
-    previous = np.roll(entries["key"], 1)
-    previous[bounds[:-1]] = 0
-    entries["key"] -= previous
-
-    planes = np.empty(entries.nbytes, np.uint8)
-    for byte, places in enumerate(_plane_places(bounds, layout)):
-        planes[places] = entries.view(np.uint8)[byte :: layout.itemsize]
-    packed = Texts(planes, bounds * layout.itemsize).to_arrow()
-    return pa.table({"block": blocks[bounds[:-1]], "bucket": buckets[bounds[:-1]], "entries": packed})
-
-
-def _unpack(rows: pa.Table, sender: str, layout: np.dtype) -> list[np.ndarray]:
-    """The sender of every packed entry, then its fields."""
-    planes, offsets = Texts.of(rows["entries"])
-    bounds = offsets // layout.itemsize
-    entries, lengths = np.empty(bounds[-1], layout), np.diff(bounds)
-    for byte, places in enumerate(_plane_places(bounds, layout)):
-        entries.view(np.uint8)[byte :: layout.itemsize] = planes[places]
-    sums = offsets_of(entries["key"])
-    entries["key"] = sums[1:] - np.repeat(sums[bounds[:-1]], lengths)
-    return [np.repeat(rows[sender].to_numpy(), lengths), *(entries[name].copy() for name in layout.names)]
-
-
-def _plane_places(bounds: np.ndarray, layout: np.dtype) -> Iterator[np.ndarray]:
-    """For each byte of an entry, where every entry has it among the packed rows."""
-    lengths, starts = np.diff(bounds), bounds[:-1] * layout.itemsize
-    places, strides = expand(starts, starts + lengths), np.repeat(lengths, lengths)
-    for _ in range(layout.itemsize):
-        yield places
-        places += strides

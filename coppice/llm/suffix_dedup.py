@@ -12,7 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from coppice.llm.arrays import GOLDEN, Texts, expand, mix, octets, offsets_of, split_ranges, window_starts
-from coppice.llm.blocks import BLOCK_BYTES, NOWHERE
+from coppice.llm.blocks import BLOCK_BYTES
+from coppice.llm.exchange import NOWHERE
 from coppice.llm.frames import unwrap
 from coppice.llm.repeats import ROUTE_OCCURRENCES, Anchors, Units, cut_repeats
 
