@@ -1,11 +1,11 @@
 """Cutting out what an earlier document already holds, with an exact matcher that only ever sees one small shard.
 
 A text is a row of units (bytes or words), and a window is a fixed number of consecutive units. A :class:`Matcher` names
-anchors such that two equal windows always share one. The corpus then passes through five steps:
+anchors such that two equal windows always have the same ones. The corpus then passes through five steps:
 
 1. Anchors are counted over all documents. Windows without a repeated anchor are provably unique and go no further.
-2. The other windows travel to the home of their anchor, one fixed occurrence of it. Neighbours in a copied passage have
-   the same home, so they travel as one piece of text. A frequent anchor is salted over as many routes as it needs.
+2. Every other window travels once, to the home of one of its anchors, a fixed occurrence of it. Neighbours in a copied
+   passage have the same home, so they travel as one piece of text. A frequent anchor is salted over many routes.
 3. The matcher compares the real text of a shard of routes and finds each window's first occurrence.
 4. A window that came first in a salted route is held against the winners of the other salts.
 5. The repeats return to their documents, are joined where they continue each other, and are cut out.
@@ -36,6 +36,7 @@ from coppice.llm.arrays import (
     window_starts,
 )
 from coppice.llm.blocks import Blocks, Tally
+from coppice.llm.exchange import NOWHERE
 from coppice.llm.tasks import whole_groups
 
 # An anchor is salted so that a route gets about this many of its occurrences at most.
@@ -89,7 +90,7 @@ class Matcher(Protocol):
         """Cut texts into units, spelt so that equal windows are equal bytes."""
 
     def anchors(self, units: Units) -> Anchors:
-        """Anchors such that any two equal windows share one that has a place."""
+        """Anchors in order, such that equal windows have the same hashes, and every window has one with a place."""
 
     def first_occurrences(self, units: Units) -> np.ndarray:
         """For every window, in order, the smallest position of an equal window."""
@@ -102,13 +103,6 @@ def cut_repeats(
     if matcher.window < 2:
         raise ValueError(f"a window needs at least two units, not {matcher.window}")
 
-    def keys_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        anchors = matcher.anchors(matcher.units(texts))
-        return anchors.hashes, anchors.places
-
-    def route(block: int, documents: pa.Table, tally: Tally) -> pa.Table:
-        return _passages(matcher, block, documents, tally, route_occurrences)
-
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in whole_groups(batches, "route", _SHARD_BYTES):
             yield from _matches(matcher, shard).to_batches()
@@ -117,21 +111,34 @@ def cut_repeats(
         return _cut(matcher, documents, matches, whole_characters)
 
     blocks = Blocks(docs, block_bytes)
-    passages = blocks.tally(keys_of, route, _PASSAGES).repartition("route").sortWithinPartitions("route")
+    passages = routed_passages(blocks, matcher, route_occurrences).repartition("route").sortWithinPartitions("route")
     matches = _settle(passages.mapInArrow(match, _MATCHES))
     return blocks.combine(matches, cut, StructType.fromDDL(_RESULT).add("others", blocks.others_type))
 
 
+def routed_passages(blocks: Blocks, matcher: Matcher, route_occurrences: int = ROUTE_OCCURRENCES) -> DataFrame:
+    """Steps 1 and 2: the ``text`` of all windows that may be repeated, in stretches that take the same ``route``."""
+
+    def keys_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        anchors = matcher.anchors(matcher.units(texts))
+        return anchors.hashes, anchors.places
+
+    def route(block: int, documents: pa.Table, tally: Tally) -> pa.Table:
+        return _passages(matcher, block, documents, tally, route_occurrences)
+
+    return blocks.tally(keys_of, route, _PASSAGES)
+
+
 def _passages(matcher: Matcher, block: int, documents: pa.Table, tally: Tally, route_occurrences: int) -> pa.Table:
     """The stretches of a block whose windows have a repeated anchor, each with the route that it takes."""
     units = matcher.units(Texts.of(documents["text"]))
     anchors = matcher.anchors(units)
     found, counts, homes = tally.look_up(anchors.hashes)
-    starts, stops = anchors.starts[found], anchors.stops[found]
-    rows = row_of(units.offsets, starts)
-
     # Powers of two, so that neighbouring anchors of about the same frequency stay together.
     salts = (2 ** np.ceil(np.log2(np.maximum(counts / route_occurrences, 1)))).astype(np.uint64)
+    chosen, starts, stops = _one_anchor_each(Anchors(*(values[found] for values in anchors)), salts, homes)
+    salts, homes, rows = salts[chosen], homes[chosen], row_of(units.offsets, starts)
+
     stretches = starts - (starts - units.offsets[rows]) % _SALTED_STRETCH
     routes = (mix(homes) + salts + mix(block << 32 | stretches) % salts).view(np.int64)
 
@@ -151,6 +158,28 @@ def _passages(matcher: Matcher, block: int, documents: pa.Table, tally: Tally, r
     )
 
 
+def _one_anchor_each(repeated: Anchors, salts: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Choose among the repeated anchors of each window. Returns runs of windows, as anchor number, start and stop.
+
+    The fewest salts win, and then the first home. Both depend on the text alone, so equal windows choose alike. A
+    window is unique, and left out, if its anchor with a place is not among the repeated ones.
+    """
+    _, places, starts, stops = repeated
+    if not (starts[1:] < stops[:-1]).any():
+        return np.arange(len(starts)), starts, stops
+    order = np.lexsort((homes, salts))
+    starts, widths, has_place = starts[order], (stops - starts)[order], places[order] != NOWHERE
+    best, may_repeat = np.full(stops.max(), len(order)), np.zeros(stops.max(), bool)
+    for step in range(widths.max()):
+        ranks = np.flatnonzero(widths > step)
+        np.minimum.at(best, starts[ranks] + step, ranks)
+        may_repeat[starts[ranks[has_place[ranks]]] + step] = True
+    windows = np.flatnonzero(may_repeat)
+    bounds = run_bounds(best[windows], windows - np.arange(len(windows)))
+    firsts = windows[bounds[:-1]]
+    return order[best[firsts]], firsts, firsts + np.diff(bounds)
+
+
 def _matches(matcher: Matcher, shard: pa.Table) -> pa.Table:
     """Runs of windows with their source, and the positions in one block at which they recur.
 

@@ -7,7 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from coppice.llm.anchor_dedup import remove_repeated_words
+from coppice.llm.anchor_dedup import BlockMatcher, remove_repeated_words
+from coppice.llm.blocks import Blocks
+from coppice.llm.repeats import routed_passages
 from coppice.llm.suffix_dedup import common_prefixes, remove_repeated_bytes, sort_suffixes
 from tests.llm.corpus import ODD_ROWS, bag, frame, prose, with_copies
 
@@ -111,6 +113,18 @@ def test_repeats_are_exact_and_cover_what_went(spark, remove, units_of):
     assert (maximal.source_id, maximal.length) == (500, len(units_of(f" {passage}")))
 
 
+def test_a_repeated_window_travels_once_and_a_short_common_phrase_not_at_all(spark):
+    rng = random.Random(5)
+    passage, phrase = prose(rng, 100), prose(rng, 7)
+    rows = [(shift, f"{prose(rng, shift)} {passage}") for shift in range(7)]
+    rows += [(10, f"{phrase} {prose(rng, 30)}"), (11, f"{prose(rng, 30)} {phrase} {prose(rng, 30)} {passage}")]
+    passages = routed_passages(Blocks(frame(spark, rows)), BlockMatcher(13)).collect()
+    windows = bag((row.doc_id, row.start + k) for row in passages for k in range(len(row.text.split()) - 12))
+    assert max(windows.values()) == 1
+    assert all((shift, shift + k) in windows for shift in range(7) for k in range(88))
+    assert not any((11, start) in windows for start in range(50))
+
+
 def test_cuts_can_be_widened_to_whole_characters(spark):
     shared = "-" * 60
     docs = frame(spark, [(1, f"ĩ{shared}ä"), (2, f"aé{shared}öz")])
