@@ -16,7 +16,8 @@ from coppice.operators.joins import lookup_join, table_bytes
 from coppice.specs import CsvLayout
 from coppice.workspace import checkpoint
 
-# This many rejected files are named in the query plan, so that they are not even opened. Any more are joined away.
+# This many files are named in the query plan: rejected ones, so that they are not even opened, and irregular ones, so
+# that no others are read again for their sake. Any more are told apart by a join.
 _PRUNED_FILES = 200
 
 # The parser sets aside room for the widest line. Only a line longer than this has its commas counted for that.
@@ -52,8 +53,10 @@ def read_csv(
     per_file = dict(per_file or {})
     files = checkpoint(_check_files(read_lines(spark, paths), layout).withColumns(per_file))
     is_accepted = F.col("problem").isNull()
+    is_irregular = is_accepted & (F.col("has_invisible_lines") | F.col("has_late_header"))
     found = files.agg(
         F.count("problem").alias("n_rejected"),
+        F.count_if(is_irregular).alias("n_irregular"),
         F.max("most_fields").alias("most_fields"),
         F.sum(F.when(is_accepted, F.col("n_records"))).alias("n_rows"),
         F.max(F.when(is_accepted, F.col("n_fields"))).alias("width"),
@@ -68,12 +71,16 @@ def read_csv(
     options = {"maxColumns": str(max(found.most_fields or 0, _USUAL_MAX_FIELDS) + 2)}
     # Spark drops each file's header line. Its warning that the header does not match these field names is expected.
     records = _reader(spark).csv(paths, schema=schema, header=layout.has_header, **options).select(_path(), *fields)
-    pruned = []
-    if found.n_rejected:
-        pruned = files.where(~is_accepted).select("path", "problem").orderBy("path").take(_PRUNED_FILES)
+    special = files.where(~is_accepted | is_irregular).select("path", "problem").orderBy(is_accepted, "path")
+    named = special.take(_PRUNED_FILES) if found.n_rejected or found.n_irregular else []
+    if pruned := [file for file in named if file.problem]:
         records = records.where(~F.col("path").isin([file.path for file in pruned]))
+    if found.n_irregular:
+        lines = _reader(spark).text(paths).select(_path(), F.col("value").alias("line"))
+        if len(named) == found.n_rejected + found.n_irregular:
+            lines = lines.where(F.col("path").isin([file.path for file in named if not file.problem]))
     if found.has_invisible_lines:
-        records = records.unionByName(_invisible_records(read_lines(spark, paths)), allowMissingColumns=True)
+        records = records.unionByName(_invisible_records(lines), allowMissingColumns=True)
 
     accepted = files.where(is_accepted)
     if layout.has_header:
@@ -81,7 +88,7 @@ def read_csv(
         bound = lookup_join(records, usual, ["path"], size_bound=found.n_bytes)
         if found.has_late_headers:
             late = accepted.where("has_late_header").select("path", "first_line", "positions", *per_file)
-            lines = _lines_after_header(_reader(spark).text(paths).select(_path(), F.col("value").alias("line")), late)
+            lines = _lines_after_header(lookup_join(lines, late, ["path"], size_bound=found.n_bytes))
             bound = bound.unionByName(_parse_lines(lines, schema, options), allowMissingColumns=True)
         bound = bound.withColumn("fields", F.array(*fields))
         values = [F.get("fields", F.get("positions", place)) for place in range(len(layout.columns))]
@@ -176,16 +183,16 @@ def _check_files(lines: DataFrame, layout: CsvLayout) -> DataFrame:
 
 def _invisible_records(lines: DataFrame) -> DataFrame:
     """Spark's parser skips lines of tabs or control characters. They are not blank: each is a record of one field."""
-    return lines.where(is_invisible(F.col("line"))).drop("position").withColumnRenamed("line", "_c0")
+    return lines.where(is_invisible(F.col("line"))).withColumnRenamed("line", "_c0")
 
 
-def _lines_after_header(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The records of ``files`` that begin with blank lines.
+def _lines_after_header(lines: DataFrame) -> DataFrame:
+    """The records among the lines of files that begin with blank lines. Each comes with its file's ``first_line``.
 
     Spark looks for a header only in a file's first split, and theirs may lie in any. Since records have no order, it is
     enough to drop one of the lines that equal the header. Each task counts its own, and the first gives one up.
     """
-    own = lookup_join(lines, files, ["path"]).where(~is_blank(F.col("line")))
+    own = lines.where(~is_blank(F.col("line")))
     is_like_header = F.col("line") == F.col("first_line")
     counts = own.where(is_like_header).groupBy(*own.columns, F.spark_partition_id().alias("_task")).count()
     is_first = F.row_number().over(Window.partitionBy("path").orderBy("_task")) == 1

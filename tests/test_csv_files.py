@@ -2,6 +2,7 @@
 
 import gzip
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -142,3 +143,14 @@ def test_the_audit_of_a_folder_counts_what_the_reader_pads_and_cuts(spark, tmp_p
     assert by_name["file-2.csv"] == (True, 12, 4, 2, 1, 0, 0)
     assert by_name["file-10.csv"] == (False, None, 2, 2, 0, 0, 0)
     assert sum(f.n_records for f in audit if f.accepted) == ingest.read_viewing_csv(spark, str(tmp_path)).count()
+
+
+def test_only_irregular_files_are_read_again(spark, tmp_path):
+    for number in range(5):
+        (tmp_path / f"usual {number}.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "late header.csv").write_text("\n\nb,a\n4,3\n\t\n")
+    rows = read_csv(spark, str(tmp_path), CsvLayout(("a", "b"), has_header=True)).rows
+    assert Counter(rows.collect()) == {("1", "2"): 5, ("3", "4"): 1, (None, "\t"): 1}
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan text")]
+    assert {scan.selectedPartitions().totalNumberOfFiles() for scan in scans} == {1}
