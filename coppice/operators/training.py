@@ -1,4 +1,4 @@
-"""Fitting a decision tree with MLlib."""
+"""Fitting a binned decision tree."""
 
 import json
 import logging
@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.parsing import is_infinite
-from coppice.operators.assembly import assemble_for_mllib
+from coppice.operators.assembly import assemble_for_mllib, slot_columns
+from coppice.operators.bins import MAX_CODES
 from coppice.operators.cleaning import clean
+from coppice.operators.growing import MAX_BINS, grow_binned_tree
 from coppice.operators.tree import ROOT, Node, Split, Tree, children
 from coppice.operators.vocabulary import Encoder
 from coppice.operators.volume import occupy_cores, replicate
@@ -34,7 +36,7 @@ class UntrainableError(ValueError):
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted model, as a :class:`Tree` and as MLlib made it, with the wall time of indexing and fitting."""
+    """A fitted model, as a :class:`Tree` and as an MLlib model, with the wall time of indexing and fitting."""
 
     tree: Tree
     model: DecisionTreeClassificationModel
@@ -59,11 +61,14 @@ def train_on_finite(rows: DataFrame, spec: FeatureSpec, settings: TreeSettings =
 
 
 def fit_tree(rows: DataFrame, spec: FeatureSpec, settings: TreeSettings = TreeSettings()) -> Fit:
-    """Index and fit on cleaned rows, partitioned as they are. They are read four times, so cache costly ones.
+    """Index and fit on cleaned rows, partitioned as they are. They are read several times, so cache costly ones.
 
     A single pass counts all values in the cluster and checks the rows, so that unusable input raises an
     :class:`UntrainableError` before any of the costly work starts. Of a wide vocabulary, only what the fitted tree
     itself names leaves the cluster: its classes, and the values in its splits.
+
+    The tree is grown on rows packed into bytes. With too many bins or classes for that, MLlib's own learner takes
+    over, which follows the same rules but needs several times the time and memory.
     """
     started = time.perf_counter()
     marked = rows.select(spec.label, *spec.features, _has_infinite_number(spec).cast("string").alias(_INFINITE))
@@ -74,11 +79,18 @@ def fit_tree(rows: DataFrame, spec: FeatureSpec, settings: TreeSettings = TreeSe
     learner = DecisionTreeClassifier(
         labelCol=f"{spec.label}_idx", maxDepth=settings.max_depth, maxBins=max_bins, seed=settings.seed
     )
-    assembled = assemble_for_mllib(marked, spec, encoder, declare_spares=settings.stock_routing)
-    if settings.stock_routing and encoder.listed[_INFINITE]["false"] == widest:
+    n_rows = encoder.listed[_INFINITE]["false"]
+    n_indices = {f"{name}_idx": encoder.spare_index[name] + settings.stock_routing for name in spec.categories}
+    n_indices[learner.getLabelCol()] = encoder.spare_index[spec.label] + 1
+    if settings.stock_routing and n_rows == widest:
         # MLlib allows no more bins than rows. Counting each row as two halves makes room for the spare index.
-        assembled, learner = replicate(assembled, 2).withColumn("_half", F.lit(0.5)), learner.setWeightCol("_half")
-    model = learner.fit(assembled)
+        halves = replicate(assemble_for_mllib(marked, spec, encoder, declare_spares=True), 2)
+        model = learner.setWeightCol("_half").fit(halves.withColumn("_half", F.lit(0.5)))
+    elif max_bins > MAX_BINS or n_indices[learner.getLabelCol()] > MAX_CODES:
+        model = learner.fit(assemble_for_mllib(marked, spec, encoder, declare_spares=settings.stock_routing))
+    else:
+        indexed = encoder.encode(marked).select(*slot_columns(spec), learner.getLabelCol())
+        model = grow_binned_tree(indexed, n_rows, n_indices, learner)
     seconds = time.perf_counter() - started
 
     labels = encoder.values_at(spec.label, range(model.numClasses))
