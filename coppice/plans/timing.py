@@ -48,7 +48,8 @@ def classify_subscription_plans(
     indexing and fitting.
     """
     exports = read_and_report(spark, folder, VIEWING_CSV, output)
-    with cached(spread_copies(clean(exports.rows, VIEWING), exports.n_rows, copies, parallelism)) as rows:
+    copied = spread_copies(clean(exports.rows, VIEWING), exports.n_rows, copies, parallelism)
+    with cached(copied, compressed=True) as rows:
         train_rows = rows.count()
         fit = fit_tree(rows, VIEWING, PLAN_TREE)
         train_accuracy = rows.agg(accuracy(fit.tree)).first()[0]

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -42,16 +43,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, compressed: bool = False) -> Iterator[DataFrame]:
     """Cache ``rows`` for the passes made inside the block. Lineage is kept, so lost partitions are recomputed.
 
-    Rows that were cached before are left cached.
+    Rows that were cached before are left cached. Spark's cache encodes repeated texts but keeps every double in full.
+    A ``compressed`` one is serialized, so that ``spark.rdd.compress``, which PySpark turns on, shrinks those too.
     """
     level = rows.storageLevel
     if level.useMemory or level.useDisk:
         yield rows
         return
-    rows.persist()
+    rows.persist(StorageLevel.MEMORY_AND_DISK if compressed else StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield rows
     finally:

@@ -47,6 +47,22 @@ def test_the_plan_tree_is_trained_and_scored_on_all_32_copies(spark, tmp_path, f
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+def test_the_cached_copies_take_a_few_bytes_each(spark, tmp_path, monkeypatch):
+    def cached_bytes():
+        return {rdd.id(): rdd.memSize() + rdd.diskSize() for rdd in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    def measuring_fit(rows, *arguments):
+        sizes.append(sum(size for rdd, size in cached_bytes().items() if rdd not in earlier))
+        return fit_tree(rows, *arguments)
+
+    earlier, sizes = cached_bytes(), []
+    monkeypatch.setattr(timing, "fit_tree", measuring_fit)
+    sessions = [f"Max,{n / 7},{n / 11},{n / 13},{n / 17},tv,left,,5,drama,yes" for n in range(2000)]
+    report = timing.classify_subscription_plans(spark, write_csv_files(tmp_path, [[HEADER, *sessions]])).first()
+    assert report.train_rows == 32 * 2000
+    assert 0 < sizes[0] < 8 * report.train_rows
+
+
 @pytest.mark.parametrize(
     ("job", "lines", "cause"),
     [
