@@ -9,7 +9,7 @@ from coppice.datasets import CONNECTIONS, SWEEP_BASE_ROWS, VIEWING, VIEWING_COPI
 from coppice.operators.cleaning import clean, fill_categories
 from coppice.operators.profiling import subset_coverage
 from coppice.operators.volume import leading_rows, nth_smallest, rebalance, replicate, spread_copies
-from coppice.sources.stored_table import rows_per_partition, store
+from coppice.sources.stored_table import rows_per_partition, scan_by_file, store
 from coppice.sources.tables import read_table
 from coppice.specs import Parallelism
 from coppice.workspace import output_folder
@@ -17,19 +17,23 @@ from coppice.workspace import output_folder
 # A load-test table gets more files than the cluster has tasks once they would hold more rows than this.
 _ROWS_PER_FILE = 20_000_000
 
+# Rows that are dealt out in turn give every file the whole range of values, so statistics would let no reader skip one.
+_NO_STATISTICS = {"parquet.column.statistics.enabled": False, "parquet.size.statistics.enabled": False}
+
 
 def replicate_viewing_history(
     spark: SparkSession, data_dir: str, output: str | None = None, copies: int = VIEWING_COPIES
 ) -> DataFrame:
     """Store 32 copies of the cleaned history for repeated training runs, and count the copies of each distinct row.
 
-    The table, ``output/copies``, is written in files of even size, and a rerun replaces it.
+    The table, ``output/copies``, is written in files of even size, and a rerun replaces it. Every core gets the same
+    number of files, so that none stands idle while a last few are written or counted.
     """
     base = clean(read_table(spark, data_dir, "viewing_history"), VIEWING, keep=["session_id"])
-    n_rows = base.count()
-    files = Parallelism(min_partitions=math.ceil(n_rows * copies / _ROWS_PER_FILE))
-    stored = store(spread_copies(base, n_rows, copies, files), f"{output_folder(spark, output)}/copies")
-    return stored.groupBy(*stored.columns).agg(F.count("*").alias("copies"))
+    n_rows, cores = base.count(), Parallelism().available_cores(spark)
+    files = Parallelism(min_partitions=cores * math.ceil(n_rows * copies / (cores * _ROWS_PER_FILE)), cores=cores)
+    stored = store(spread_copies(base, n_rows, copies, files), f"{output_folder(spark, output)}/copies", _NO_STATISTICS)
+    return scan_by_file(stored, cores).groupBy(*stored.columns).agg(F.count("*").alias("copies"))
 
 
 def replicate_connection_records(spark: SparkSession, data_dir: str, copies: int = 4) -> DataFrame:

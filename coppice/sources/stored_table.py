@@ -9,9 +9,10 @@ half a write, and a write that is repeated under the same version changes nothin
 import math
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import count
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,6 +50,7 @@ class StoredTable:
     parts again, so the parts to read and the times that a row is rewritten both grow only logarithmically.
 
     A ``sole_writer`` lists the folder once and then keeps track of its own writes, which suits a long-running stream.
+    ``write_options`` go to Spark's Parquet writer.
     """
 
     def __init__(
@@ -58,11 +60,13 @@ class StoredTable:
         key: Sequence[str] = (),
         max_changes: int = 16,
         sole_writer: bool = False,
+        write_options: Mapping[str, object] | None = None,
     ) -> None:
         self._spark = spark
         self._folder = folder.rstrip("/")
         self._key = list(key)
         self._max_changes = max_changes
+        self._write_options = {**(write_options or {}), "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
         self._known_parts = self._list_parts() if sole_writer else None
 
     def versions(self) -> list[int]:
@@ -131,7 +135,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         path = f"{self._folder}/{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        rows.write.options(**self._write_options).parquet(path)
         if self._known_parts is not None:
             self._known_parts = [*self._known_parts, _Part.at(path)]
 
@@ -168,13 +172,24 @@ class StoredTable:
         return self._spark.read.parquet(*(literal_path(part.path) for part in parts))
 
 
-def store(rows: DataFrame, folder: str) -> DataFrame:
+def store(rows: DataFrame, folder: str, write_options: Mapping[str, object] | None = None) -> DataFrame:
     """Make ``rows`` the table in ``folder``, and return them as read back from there."""
-    table = StoredTable(rows.sparkSession, folder)
+    table = StoredTable(rows.sparkSession, folder, write_options=write_options)
     table.replace(rows)
     return table.read()
 
 
+def scan_by_file(stored: DataFrame, cores: int) -> DataFrame:
+    """Read a table that was stored in one write, in files of even size, with about a task for each file.
+
+    Spark fills a task by bytes, and files that compress well then bring it several times the rows that they were sized
+    for. It does give every core a share of each scan, so no scan here has more files than there are cores.
+    """
+    files = sorted(literal_path(unquote(uri)) for uri in stored.inputFiles())
+    reader = stored.sparkSession.read.schema(stored.schema)
+    return union_all(reader.parquet(*files[first : first + cores]) for first in range(0, len(files), cores))
+
+
 def rows_per_partition(stored: DataFrame, n_partitions: int) -> DataFrame:
     """Count a table that was stored in one write by the partition that each row came from, empty ones included.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coppice.operators import volume
 from coppice.operators.shaping import report_table
 from coppice.plans import sizing, sizing_sql
-from coppice.sources.stored_table import StoredTable
+from coppice.sources.stored_table import StoredTable, scan_by_file
 from coppice.sources.tables import read_table
 from coppice.specs import Parallelism
 from tests.compare import assert_matches_sql, assert_same_rows, physical_plan
@@ -97,6 +97,19 @@ def test_the_load_test_table_has_even_files_and_a_rerun_replaces_it(spark, small
     assert max(sizes) <= 1.02 * min(sizes)
 
 
+def test_a_large_load_test_table_gives_every_core_as_many_files(spark, small_dir, tmp_path, monkeypatch):
+    n_rows, cores = read_table(spark, small_dir, "viewing_history").count(), spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sizing, "_ROWS_PER_FILE", math.ceil(32 * n_rows / (2 * cores + 1)))
+    output = str(tmp_path / "load [50%20] a+b")
+    report = sizing.replicate_viewing_history(spark, small_dir, output)
+    assert_matches_sql(report, small_dir, sizing_sql.REPLICATE_VIEWING_HISTORY)
+    files = [pq.read_metadata(path) for path in Path(output).rglob("*.parquet")]
+    assert len(files) == 3 * cores
+    assert not any(file.row_group(0).column(0).is_stats_set for file in files)
+    tasks = partition_sizes(scan_by_file(StoredTable(spark, f"{output}/copies").read(), cores))
+    assert sorted(tasks) == sorted(file.num_rows for file in files)
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_rebalancing_stores_the_same_rows_in_even_partitions(spark, request, tables, tmp_path):
     data_dir = request.getfixturevalue(tables)
