@@ -89,8 +89,15 @@ class Encoder:
 
     @classmethod
     def learn(cls, rows: DataFrame, columns: Sequence[str]) -> "Encoder":
-        """An encoder with the vocabulary of ``rows``, which are scanned once for all columns."""
-        return cls(count_values(rows, columns), columns)
+        """An encoder with the vocabulary of ``rows``, which are scanned once for all columns.
+
+        The columns are counted under their numbers, since a name would be hashed and compared along with every value.
+        """
+        numbers = [str(number) for number in range(len(columns))]
+        counted = count_values(rows.select(*columns).toDF(*numbers), numbers)
+        # Depending on the count keeps a filter on the name from being pushed down and run on every row.
+        name = F.when(F.col("n_rows") > 0, F.get(literal(columns), F.col("column_name").cast("int")))
+        return cls(counted.withColumn("column_name", name), columns)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add an integer ``<column>_idx`` for each column. No index is null and no row is dropped. Works on streams."""

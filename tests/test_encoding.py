@@ -1,4 +1,5 @@
 import math
+import re
 
 import pytest
 from pyspark.errors import PySparkException
@@ -27,6 +28,20 @@ def test_values_are_numbered_by_frequency_then_code_point_however_often_the_tabl
         assert [(row.idx, row.category_value) for row in numbered] == list(enumerate("abZc～\U0001f600"))
 
 
+def test_learning_a_vocabulary_does_not_carry_column_names_along_with_every_value(spark):
+    class RecordingEncoder(Encoder):
+        def __init__(self, vocabulary, columns):
+            super().__init__(vocabulary, columns)
+            self.plan = physical_plan(vocabulary.where(F.col("column_name").isin(columns)))
+
+    rows = report_table(spark, [("tv", "Max"), ("tv", None), ("phone", "tv")], "device string, plan string")
+    encoder = RecordingEncoder.learn(rows, ["device", "plan"])
+    assert encoder.listed == {"device": {"tv": 2, "phone": 1}, "plan": {"Max": 1, "tv": 1}}
+    per_value = encoder.plan[encoder.plan.index("partial_count") :]
+    assert re.findall(r"\[(\w+), \w+#\d+\]", per_value) == ["0", "1"]
+    assert " IN " not in per_value
+
+
 @pytest.mark.parametrize("max_literals", [1000, 3], ids=["literals", "joined"])
 def test_encoding_equals_mllibs_string_indexer(spark, awkward_dir, max_literals):
     history, feed = (read_table(spark, awkward_dir, name) for name in ("viewing_history", "viewing_feed"))
