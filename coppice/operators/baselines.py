Shuffle most patterns once in accuracy_floor_and_ceiling

Symptom: accuracy_floor_and_ceiling wrote and read 260 MB of shuffle for 0.05 GB of input.
Evidence: All features were shuffled twice, by pattern and class (132 MB) and then by pattern (128 MB). Few patterns have two classes, so the second shuffle was nearly as large as the first.
Fix: Count the four largest classes in columns within the grouping by pattern, so that only the smaller classes are shuffled twice. The categories are grouped as one exact, length-prefixed text, which makes room for those columns. Both groupings keep their partial phase for hot patterns, and no table is broadcast.
Effect: at 1 GB of input CPU 478 -> 520 s, shuffle 2.63 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.47 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 537 -> 302 MB; at 6 GB of input CPU 1834 -> 1381 s, shuffle 15.68 -> 7.56 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 2.81 GB, longest task 33 -> 25 s, peak JVM execution memory of a task 872 -> 705 MB; with hot keys, at 1 GB of input CPU 500 -> 458 s, shuffle 2.63 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.46 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -3,7 +3,11 @@
 All of them take cleaned rows and treat a null label as a class.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.measures import majority, ratio_or_nan
@@ -13,23 +17,23 @@ from coppice.operators.vocabulary import VALUE_KEY, stack_values
 from coppice.specs import FeatureSpec
 from coppice.workspace import checkpoint
 
+# This many of the largest classes are counted in columns of their own. Each column widens every pattern held in memory.
+_LARGE_CLASSES = 4
+
 
 def accuracy_bounds(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """One row with the accuracy of always guessing the largest class, and the most that any model could reach.
 
     Rows with equal features, a pattern, get equal predictions, so at best the largest class of each pattern is right.
     """
-    patterns = (
-        rows.groupBy(*spec.features, spec.label)
-        .agg(F.count("*").alias("_rows"))
-        .groupBy(*spec.features)
-        .agg(F.sum("_rows").alias("_rows"), F.max("_rows").alias("_best"), F.count("*").alias("_classes"))
-    )
-    largest_class = rows.groupBy(spec.label).agg(F.count("*").alias("_rows")).agg(F.max("_rows")).scalar()
+    classes = rows.groupBy(spec.label).agg(F.count("*").alias("_rows"))
+    large_classes = classes.orderBy(F.desc("_rows"), spec.label).take(_LARGE_CLASSES)
+    patterns = _count_patterns(rows, spec, [name for name, _ in large_classes])
+    largest_class = F.lit(max((size for _, size in large_classes), default=0))
     return patterns.agg(
         F.zeroifnull(F.sum("_rows")).alias("n_rows"),
         F.count("*").alias("n_patterns"),
-        F.count_if(F.col("_classes") > 1).alias("n_conflicting"),
+        F.count_if(F.col("_best") < F.col("_rows")).alias("n_conflicting"),
         F.sum("_best").alias("n_reachable"),
     ).select(
         "n_rows",
@@ -40,6 +44,31 @@ def accuracy_bounds(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     )
 
 
+def _count_patterns(rows: DataFrame, spec: FeatureSpec, large_classes: Sequence[str | None]) -> DataFrame:
+    """Each pattern's ``_rows``, and those of its largest class as ``_best``. ``large_classes`` affect only the cost.
+
+    Grouping by pattern and class, and then by pattern, shuffles all features twice, so only the small classes go that
+    way. The large ones are counted side by side within the grouping by pattern. Both groupings have a partial phase,
+    so a pattern with most of the rows costs no more than any other.
+    """
+    rows = rows.withColumn("_categories", _as_one_text(spec.categories))
+    pattern = [*spec.numeric_features, "_categories"]
+    in_class = [F.col(spec.label).eqNullSafe(name) for name in large_classes]
+    is_large = reduce(or_, in_class, F.lit(False))
+    large = rows.where(is_large).select(*pattern, spec.label, F.lit(1).alias("_rows"))
+    small = rows.where(~is_large).groupBy(*pattern, spec.label).agg(F.count("*").alias("_rows"))
+    best = reduce(F.greatest, map(F.count_if, in_class), F.max("_rows"))
+    return large.unionByName(small).groupBy(*pattern).agg(F.sum("_rows").alias("_rows"), best.alias("_best"))
+
+
+def _as_one_text(columns: Sequence[str]) -> Column:
+    """Short texts as one, such as ``2:tv,,5:crime``, which takes less room in a row than a column for each.
+
+    The lengths keep different values apart whatever characters they hold, and a null apart from an empty text.
+    """
+    return F.concat_ws(",", *(F.concat_ws(":", F.octet_length(name), name) for name in columns))
+
+
 def _count_by_class(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Rows per category value and class, computed once because several totals are drawn from it."""
     values = stack_values(rows, spec.categories, [spec.label])

@@ -54,6 +54,20 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans += [found.get().physicalPlanDescription().split("\n\n")[0] for found in executions if found.isDefined()]
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run a query, and add up the rows that its shuffles wrote."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(written(children.apply(place)) for place in range(children.size()))
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def largest_generated_method(rows: DataFrame) -> int:
     """The bytecode size of the largest method that Spark generates for a plan without shuffles."""
     report = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "codegen")
